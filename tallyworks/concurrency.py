@@ -1,11 +1,12 @@
-"""Submitting independent Spark actions side by side."""
+"""Getting work onto the cluster: actions side by side, and Python helpers into tasks."""
 
+import sys
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 from typing import Any
 
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 
@@ -21,3 +22,8 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list:
             for action in actions
         ]
     return [future.result() for future in futures]
+
+
+def ship_by_value(module_name: str) -> None:
+    """Send a module's functions along with their tasks, so executors need not install them."""
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])

@@ -39,4 +39,11 @@ def round_half_up(value: Column | str, places: int) -> Column:
     computed form of the tie 0.12345, downward.
     """
     scale = 10.0**places
-    return F.rint(column(value) * scale * _TIE_NUDGE) / scale
+    # Adding zero turns the -0.0 of a tiny negative value into 0.0.
+    return F.rint(column(value) * scale * _TIE_NUDGE) / scale + 0.0
+
+
+def middle(ordered: Column | str) -> Column:
+    """The median of a sorted array; null if it is empty."""
+    size = F.size(ordered)
+    return (F.get(ordered, F.shiftright(size - 1, 1)) + F.get(ordered, F.shiftright(size, 1))) / 2

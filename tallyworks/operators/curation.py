@@ -7,6 +7,7 @@ master. Everything else is set aside with enough detail for an analyst to trace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyworks import schemas
 from tallyworks.functions.numbers import holds
 from tallyworks.operators.frames import first_per_key, skew_join
 
@@ -14,30 +15,29 @@ TRUSTED = "trusted"
 
 
 def dedup_invoices(invoices: DataFrame) -> DataFrame:
-    """The first source row of each invoice id."""
-    return first_per_key(invoices, ["invoice_id"], "source_seq")
+    """The first source row of each invoice id, and the ``duplicate_count`` of its other rows."""
+    return first_per_key(invoices, ["invoice_id"], "source_seq", duplicate_count=F.count("*") - 1)
 
 
-def repeated_invoice_ids(invoices: DataFrame) -> DataFrame:
-    """The ids that are on several rows, each with the ``first_seq`` among those rows."""
-    return (
-        invoices.groupBy("invoice_id")
-        .agg(F.min("source_seq").alias("first_seq"), F.count("*").alias("copies"))
-        .where(F.col("copies") > 1)
-        .drop("copies")
-    )
-
+def duplicate_evidence(invoices: DataFrame, first_rows: DataFrame | None = None) -> DataFrame:
+    """The second and later source rows of each invoice id, unchanged.
 
-def duplicate_evidence(invoices: DataFrame) -> DataFrame:
-    """The second and later source rows of each invoice id, unchanged."""
-    copies = skew_join(invoices, repeated_invoice_ids(invoices), ["invoice_id"], "inner")
+    Passing the deduplicated ``first_rows``, where they are at hand, saves a shuffle.
+    """
+    if first_rows is None:
+        first_rows = invoices.groupBy("invoice_id").agg(
+            F.min("source_seq").alias("source_seq"), (F.count("*") - 1).alias("duplicate_count")
+        )
+    repeated = first_rows.where(F.col("duplicate_count") > 0).select(
+        "invoice_id", F.col("source_seq").alias("first_seq")
+    )
+    copies = skew_join(invoices, repeated, ["invoice_id"], "inner")
     return copies.where(F.col("source_seq") > F.col("first_seq")).drop("first_seq")
 
 
 def quarantine_invoices(first_rows: DataFrame, customers: DataFrame) -> DataFrame:
     """Deduplicated invoices whose customer is null or not in the master, with the reason."""
-    unknown = skew_join(first_rows, customers.select("customer_id"), ["customer_id"], "left_anti")
-    return unknown.withColumn("quarantine_reason", _quarantine_reason())
+    return quarantined(screen_invoices(first_rows, customers))
 
 
 def trust_invoices(first_rows: DataFrame, customers: DataFrame) -> DataFrame:
@@ -54,17 +54,34 @@ def screen_invoices(first_rows: DataFrame, customers: DataFrame) -> DataFrame:
     terms = customers.select(
         "customer_id", "payment_terms_days", F.lit(TRUSTED).alias("disposition")
     )
+    reason = F.when(F.isnull("customer_id"), "missing_customer_id").otherwise("unknown_customer_id")
     screened = skew_join(first_rows, terms, ["customer_id"], "left").withColumn(
-        "disposition", F.coalesce("disposition", _quarantine_reason())
+        "disposition", F.coalesce("disposition", reason)
     )
-    return _repair_due_dates(screened, F.col("disposition") == TRUSTED)
+    return _repair_due_dates(screened, is_trusted())
+
+
+def is_trusted() -> Column:
+    """Whether a screened invoice passed."""
+    return F.col("disposition") == TRUSTED
+
+
+def quarantined(screened: DataFrame) -> DataFrame:
+    """The screened invoices that did not pass, as received and with the reason."""
+    reason = F.col("disposition").alias("quarantine_reason")
+    return screened.where(~is_trusted()).select(*schemas.INVOICES.names, reason)
+
+
+def as_received(invoices: DataFrame) -> DataFrame:
+    """Screened or trusted invoices turned back into their source rows."""
+    return invoices.withColumn("due_date", F.col("source_due_date")).select(schemas.INVOICES.names)
 
 
 def trusted_keys(invoices: DataFrame, customers: DataFrame) -> DataFrame:
     """The ``invoice_id`` and ``customer_id`` of trusted invoices, from three raw columns."""
     owners = dedup_invoices(invoices.select("source_seq", "invoice_id", "customer_id"))
     known = skew_join(owners, customers.select("customer_id"), ["customer_id"], "left_semi")
-    return known.drop("source_seq")
+    return known.select("invoice_id", "customer_id")
 
 
 def applied(postings: DataFrame, trusted: DataFrame) -> DataFrame:
@@ -77,17 +94,17 @@ def unapplied(postings: DataFrame, trusted: DataFrame) -> DataFrame:
     return skew_join(postings, trusted.select("invoice_id"), ["invoice_id"], "left_anti")
 
 
+def mark_applied(postings: DataFrame, trusted: DataFrame) -> DataFrame:
+    """All payments or adjustments, with ``is_applied`` telling the two kinds apart."""
+    marks = trusted.select("invoice_id", F.lit(True).alias("is_applied"))
+    return skew_join(postings, marks, ["invoice_id"], "left").fillna(False, "is_applied")
+
+
 def due_before_issue() -> Column:
     """Whether an invoice falls due before it was issued."""
     return F.col("due_date") < F.col("invoice_date")
 
 
-def _quarantine_reason() -> Column:
-    return F.when(F.col("customer_id").isNull(), "missing_customer_id").otherwise(
-        "unknown_customer_id"
-    )
-
-
 def _repair_due_dates(invoices: DataFrame, eligible: Column) -> DataFrame:
     repair = holds(eligible & due_before_issue())
     by_terms = F.date_add("invoice_date", F.col("payment_terms_days"))

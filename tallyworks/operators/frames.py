@@ -1,16 +1,27 @@
 """Ways of combining tables that stay safe when one key holds a large share of the rows."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyworks.errors import IntegrityError
 
 _ROUTE = "_route"
 
 
+def named(columns: Mapping[str, Column]) -> list[Column]:
+    """The columns, each under its name."""
+    return [column.alias(name) for name, column in columns.items()]
+
+
+def empty(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A table without rows, which the optimiser knows to be empty."""
+    return spark.range(0).select([F.lit(None).cast(f.dataType).alias(f.name) for f in schema]).limit(0)
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; absent columns are null."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
@@ -22,15 +33,42 @@ def side_by_side(*summaries: DataFrame) -> DataFrame:
     return rows.agg(*[F.first(name, ignorenulls=True).alias(name) for name in rows.columns])
 
 
-def first_per_key(frame: DataFrame, keys: Sequence[str], order: Column | str) -> DataFrame:
-    """The row with the lowest ``order`` for each key.
+def rows_of_aggregates(frame: DataFrame, rows: Iterable[Mapping[str, Column]]) -> DataFrame:
+    """One output row per mapping of aggregates, all from a single pass over ``frame``."""
+    table = F.array(*[F.struct(*named(row)) for row in rows])
+    return frame.agg(table.alias("_rows")).select(F.inline("_rows"))
+
+
+def spread(frame: DataFrame) -> DataFrame:
+    """Deal the rows out evenly over the cluster, ahead of work that is costly per row.
+
+    Spark sizes tasks by bytes, and would give a few megabytes of such rows to a single core.
+    """
+    spark = frame.sparkSession
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return frame.repartition(max(partitions, spark.sparkContext.defaultParallelism))
+
+
+def fill_cores(table: DataFrame) -> DataFrame:
+    """A saved table in at least as many partitions as there are cores; a large one stays put."""
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    return table if len(table.inputFiles()) >= cores else table.repartition(cores)
+
+
+def first_per_key(
+    frame: DataFrame, keys: Sequence[str], order: Column | str, **aggregates: Column
+) -> DataFrame:
+    """The row with the lowest ``order`` for each key, followed by any ``aggregates`` of the key.
 
     Every task reduces its own rows first, so a key with many copies sends one row per task
     into the shuffle.
     """
     rest = [name for name in frame.columns if name not in keys]
-    firsts = frame.groupBy(*keys).agg(F.min_by(F.struct(*rest), order).alias("_first"))
-    return firsts.select(*keys, "_first.*").select(frame.columns)
+    firsts = frame.groupBy(*keys).agg(
+        F.min_by(F.struct(*rest), order).alias("_first"), *named(aggregates)
+    )
+    columns = [name if name in keys else f"_first.{name}" for name in frame.columns]
+    return firsts.select(*columns, *aggregates)
 
 
 def skew_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

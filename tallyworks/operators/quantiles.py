@@ -9,6 +9,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyworks.functions.numbers import column, middle
 from tallyworks.operators.frames import skew_join
 from tallyworks.sources.scratch import materialize
 
@@ -29,7 +30,7 @@ def exact_quantile(
 
     Returns ``keys``, ``row_count`` and ``quantile``. Rows with a null key are left out.
     """
-    values = frame.withColumn("_value", F.col(value) if isinstance(value, str) else value)
+    values = frame.withColumn("_value", column(value))
     return _select(_tally(values.select(*keys, "_value").dropna(), keys), keys, fraction)
 
 
@@ -56,19 +57,13 @@ def _spread_of_small_groups(values: DataFrame, keys: Sequence[str]) -> DataFrame
     groups = values.groupBy(*keys).agg(
         F.count("*").alias("row_count"), F.sort_array(F.collect_list("_value")).alias("_values")
     )
-    centred = groups.withColumn("median", _middle("_values"))
+    centred = groups.withColumn("median", middle("_values"))
     distances = F.transform("_values", lambda value: F.abs(value - F.col("median")))
     return centred.withColumn("_distances", F.sort_array(distances)).select(
-        *keys, "row_count", "median", _middle("_distances").alias("mad")
+        *keys, "row_count", "median", middle("_distances").alias("mad")
     )
 
 
-def _middle(name: str) -> Column:
-    """The median of a sorted array."""
-    ordered, size = F.col(name), F.size(name)
-    return (ordered[F.shiftright(size - 1, 1)] + ordered[F.shiftright(size, 1)]) / 2
-
-
 def _spread_of_large_groups(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     tally = materialize(_tally(values, keys))
     medians = materialize(_select(tally, keys, MEDIAN).withColumnRenamed("quantile", "median"))

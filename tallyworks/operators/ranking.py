@@ -36,6 +36,12 @@ def with_position(frame: DataFrame, order_by: Sequence[Column | str], name: str)
     return ordered.select(position.alias(name), *frame.columns)
 
 
+def top_rows(frame: DataFrame, order_by: Sequence[Column | str], count: int, name: str) -> DataFrame:
+    """The first ``count`` rows, numbered from 1. Each task hands on only its own first rows."""
+    place = F.row_number().over(Window.orderBy(*order_by))
+    return frame.orderBy(*order_by).limit(count).select(place.alias(name), "*")
+
+
 def with_earlier_totals(
     frame: DataFrame,
     group: str,

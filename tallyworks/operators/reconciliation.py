@@ -9,6 +9,17 @@ from tallyworks.functions.numbers import count_or_zero, holds
 from tallyworks.operators import curation
 from tallyworks.operators.frames import skew_join
 
+# The columns whose change makes an invoice count as updated.
+TRACKED_COLUMNS = (
+    "customer_id",
+    "due_date",
+    "net_amount_due",
+    "paid_amount",
+    "payment_count",
+    "outstanding_amount",
+    "reconciliation_status",
+)
+
 
 def is_open() -> Column:
     """Whether more than the tolerance is still owed."""
@@ -106,6 +117,22 @@ def unapplied_cash_candidates(unapplied: DataFrame, reconciliation: DataFrame) -
     )
 
 
+def reconciliation_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Each invoice of either reconciliation with its ``change_type`` and its later values."""
+    old, new = (
+        table.select("invoice_id", F.struct(*TRACKED_COLUMNS).alias(name))
+        for table, name in ((before, "old"), (after, "new"))
+    )
+    change = (
+        F.when(F.isnull("old"), "INSERTED")
+        .when(F.isnull("new"), "DELETED")
+        .when(F.col("old").eqNullSafe(F.col("new")), "UNCHANGED")
+        .otherwise("UPDATED")
+    )
+    both = old.join(new, "invoice_id", "full")
+    return both.select("invoice_id", change.alias("change_type"), "new.*")
+
+
 def _with_postings(invoices: DataFrame, payments: DataFrame, adjustments: DataFrame) -> DataFrame:
     """Postings are totalled first: payments cannot multiply adjustments, and no id is hot."""
     return invoices.join(payment_summary(payments), "invoice_id", "left").join(

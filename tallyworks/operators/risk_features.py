@@ -16,6 +16,7 @@ from tallyworks.operators.receivables import reporting_cutoff
 from tallyworks.operators.reconciliation import is_open
 
 LABEL = "late_30_days"
+PROBABILITY = "selected_risk_probability"
 GRACE_DAYS = 30
 TRAIN_FRACTION = 0.8
 
@@ -88,7 +89,10 @@ def scoring_features(invoices: DataFrame, labelled: DataFrame, customers: DataFr
 
 
 def train_cutoff(dataset: DataFrame, train_fraction: float = TRAIN_FRACTION) -> dt.date:
-    """The last of the earliest ``train_fraction`` of the distinct invoice dates."""
+    """The last of the earliest ``train_fraction`` of the distinct invoice dates.
+
+    Only the distinct dates are fetched, 365 a year however many invoices there are.
+    """
     days = dataset.select("invoice_date").distinct()
     dates = sorted(row.invoice_date for row in days.collect())
     if len(dates) < 2:
@@ -107,9 +111,14 @@ def chronological_split(dataset: DataFrame, train_fraction: float = TRAIN_FRACTI
     return dataset.withColumns({"split": split, "cutoff_date": cutoff})
 
 
+def rows_of(split: DataFrame, part: str) -> DataFrame:
+    """The ``train`` or the ``test`` rows of a chronological split."""
+    return split.where(F.col("split") == part)
+
+
 def history_baseline(test_rows: DataFrame) -> DataFrame:
     """Predictions that need no model: each customer is as late as they have been so far."""
-    probability = F.col("prior_late_rate").alias("selected_risk_probability")
+    probability = F.col("prior_late_rate").alias(PROBABILITY)
     return test_rows.select(*IDENTITY, LABEL, "invoice_amount", probability)
 
 

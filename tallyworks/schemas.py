@@ -201,6 +201,7 @@ SAVED_TABLES = {
     **LEDGERS,
     **CURATED,
     **STAR,
+    "touched_invoices": pick(INVOICES, "invoice_id"),
     "invoice_analytics": AGED_INVOICES,
     "budget_variance": BUDGET_VARIANCE,
     "late_payment_predictions": PREDICTIONS,

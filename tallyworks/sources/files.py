@@ -8,6 +8,9 @@ from pyspark.sql import SparkSession
 # Spark writes this file last, so a folder without it is half-written.
 SUCCESS_FILE = "_SUCCESS"
 
+# A source that starts so is a schema of named tables, not a folder.
+CATALOG_PREFIX = "catalog:"
+
 _TRUNCATION_ERRORS = ("org.apache.hadoop.fs.ChecksumException", "java.io.EOFException")
 
 
@@ -28,10 +31,24 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/{SUCCESS_FILE}")
 
 
-def absolute(spark: SparkSession, path: str) -> str:
-    """The one spelling of ``path`` that includes its scheme and full location."""
+def require_different(spark: SparkSession, source: str, target: str) -> None:
+    """Fail if a copy would be written over the very folder that it is read from."""
+    if not exists(spark, target) or str(source).startswith(CATALOG_PREFIX):
+        return
+    spellings = {
+        system.makeQualified(location).toString()
+        for system, location in (locate(spark, source), locate(spark, target))
+    }
+    if len(spellings) == 1:
+        raise ValueError(f"The output folder must differ from the input folder {source}.")
+
+
+def signature(spark: SparkSession, path: str) -> list[int]:
+    """Size, file count and time of change: numbers that move when the data is replaced."""
     system, location = locate(spark, path)
-    return system.makeQualified(location).toString()
+    content = system.getContentSummary(location)
+    changed = system.getFileStatus(location).getModificationTime()
+    return [content.getLength(), content.getFileCount(), changed]
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:

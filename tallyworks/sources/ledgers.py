@@ -4,14 +4,15 @@ A source is a folder that holds each ledger as ``<name>.parquet``, ``<name>.csv`
 folder ``<name>``, or else ``catalog:<schema>`` for named tables in Spark's catalog.
 """
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks import schemas
 from tallyworks.errors import MissingInputError
 from tallyworks.sources import csv_files, files
-
-CATALOG_PREFIX = "catalog:"
+from tallyworks.sources.files import CATALOG_PREFIX
 
 _SUFFIXES = (".parquet", ".csv", "")
 
@@ -30,6 +31,12 @@ def read_ledger(spark: SparkSession, source: str, name: str) -> DataFrame:
     return read_ledgers(spark, source, name)[name]
 
 
+def ledger_signatures(spark: SparkSession, source: str) -> dict[str, object]:
+    """For each ledger that is present, a value that changes when its files do."""
+    places = {name: _find(spark, str(source), name) for name in schemas.LEDGERS}
+    return {name: _signature(spark, place, name) for name, place in places.items() if place}
+
+
 def stream_ledger(
     spark: SparkSession, landing_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
@@ -48,6 +55,13 @@ def _find(spark: SparkSession, source: str, name: str) -> str | None:
     return next((path for path in candidates if files.exists(spark, path)), None)
 
 
+def _signature(spark: SparkSession, place: str, name: str) -> object:
+    if not place.startswith(CATALOG_PREFIX):
+        return files.signature(spark, place)
+    file_names = "\n".join(sorted(_read(spark, place, name).inputFiles()))
+    return hashlib.sha256(file_names.encode()).hexdigest()
+
+
 def _read(spark: SparkSession, place: str, name: str) -> DataFrame:
     schema = schemas.LEDGERS[name]
     if place.startswith(CATALOG_PREFIX):

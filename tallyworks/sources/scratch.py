@@ -9,9 +9,11 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyworks.concurrency import run_together
 from tallyworks.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -62,3 +64,9 @@ def materialize(frame: DataFrame, reader: SparkSession | None = None) -> DataFra
     path = f"{new_folder(spark)}/rows"
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
+
+
+def materialize_all(*frames: DataFrame) -> list[DataFrame]:
+    """Compute independent frames into scratch tables side by side."""
+    writes = (partial(materialize, frame) for frame in frames)
+    return run_together(frames[0].sparkSession, *writes)

@@ -27,6 +27,14 @@ class TableStore:
         """Whether the table was written to the end."""
         return files.is_complete(self.spark, self.path(name))
 
+    def names(self) -> list[str]:
+        """The finished Parquet tables in the folder. Fails if there is none."""
+        entries = files.list_names(self.spark, self.folder)
+        names = [name for name in entries if "." not in name and self.has(name)]
+        if not names:
+            raise MissingInputError(f"There are no saved tables in {self.folder}.")
+        return names
+
     def require(self, *names: str) -> None:
         """Fail naming every one of these tables that is absent or half-written."""
         missing = [name for name in names if not self.has(name)]
@@ -47,6 +55,8 @@ class TableStore:
         declared, stored = schemas.SAVED_TABLES[name], self._stored_schema(name).names
         return self._load(name, StructType([field for field in declared if field.name in stored]))
 
+    __getitem__ = read_available
+
     def write(self, name: str, frame: DataFrame) -> DataFrame:
         """Save a table and return it as saved, so that later steps do not recompute it."""
         self._save(name, frame)
