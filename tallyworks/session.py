@@ -1,4 +1,4 @@
-"""The Spark session that the command line runs on."""
+"""The Spark sessions that the command line and the streams run on."""
 
 from pyspark.sql import SparkSession
 
@@ -7,11 +7,15 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Streams keep one entry per invoice, which is too much for the JVM heap.
+}
+
+# Streams keep one entry per invoice, which is too much for the JVM heap.
+STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -19,3 +23,13 @@ def get_session(app_name: str = "tallyworks") -> SparkSession:
     """Return the running session, or start one. Master and sizing come from spark-submit."""
     running = SparkSession.getActiveSession()
     return running or SparkSession.builder.appName(app_name).config(map=SETTINGS).getOrCreate()
+
+
+def stream_session(spark: SparkSession) -> SparkSession:
+    """A session with the settings of ``spark``, and the stream defaults where it has none."""
+    session = spark.newSession()
+    inherited = session.conf.getAll
+    for key, value in {**STREAM_DEFAULTS, **spark.conf.getAll}.items():
+        if inherited.get(key) != value:
+            session.conf.set(key, value)
+    return session
