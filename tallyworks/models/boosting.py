@@ -29,6 +29,8 @@ _MODEL_TYPE = (
 )
 # Series fitted in lockstep: enough to amortise NumPy calls, few enough to stay in the cache.
 _SERIES_AT_ONCE = 16
+# Gradients are scaled to at most 1, so a smaller gain than this is rounding noise.
+_NO_GAIN = 1e-20
 
 ship_by_value(__name__)
 
@@ -87,16 +89,18 @@ def _fit(x: np.ndarray, y: np.ndarray, real: np.ndarray) -> tuple[np.ndarray, ..
     ordered = np.take_along_axis(x, order, -1)
     can_cut = ordered < np.roll(ordered, -1, axis=-1)
     series = np.arange(len(y))[:, None]
+    order += series[..., None] * y.shape[1]
 
     start = _quantile(y, real, 0.5)
     residual = y - start
     for tree in range(TREES):
         limit = _quantile(np.abs(residual), real, HUBER_QUANTILE)
-        gradient = np.clip(residual, -limit, limit)[series[..., None], order]
+        gradient = np.clip(residual, -limit, limit) / np.where(limit > 0, limit, 1)
+        gradient = gradient.take(order)
         node = real.astype(np.int8)
         for level in range(DEPTH):
             nodes = np.arange(1 << level, 2 << level, dtype=np.int8)
-            inside = node[series[..., None], order][:, None] == nodes[:, None, None]
+            inside = node.take(order)[:, None] == nodes[:, None, None]
             splits = _best_splits(ordered, can_cut, gradient, inside)
             feature[:, tree, nodes], threshold[:, tree, nodes] = splits
             values = np.take_along_axis(x, feature[series, tree, node][:, None], 1)[:, 0]
@@ -112,23 +116,28 @@ def _fit(x: np.ndarray, y: np.ndarray, real: np.ndarray) -> tuple[np.ndarray, ..
     return start[:, 0], feature, threshold, step
 
 
-def _best_splits(ordered, can_cut, gradient, inside) -> tuple[np.ndarray, np.ndarray]:
-    """Per series and node, the feature and threshold that reduce squared error the most."""
-    left_rows = inside.cumsum(-1, dtype=np.float64)
+def _best_splits(
+    ordered: np.ndarray, can_cut: np.ndarray, gradient: np.ndarray, inside: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Per series and node, the feature and threshold that reduce squared error the most.
+
+    Gains are compared in single precision, so that a tie goes to the first candidate and is not
+    decided by rounding noise.
+    """
+    left_rows = inside.cumsum(-1, dtype=np.int32)
     left_sum = (gradient[:, None] * inside).cumsum(-1)
     rows = left_rows[..., -1:]
     left_sum -= left_rows * (left_sum[..., -1:] / np.maximum(rows, 1))
-    balance = left_rows * (rows - left_rows) * can_cut[:, None]
-    gain = np.divide(left_sum**2, balance, out=np.zeros_like(balance), where=balance > 0)
+    balance = np.maximum(left_rows * (rows - left_rows), 1)
+    gain = (left_sum**2 / balance).astype(np.float32) * can_cut[:, None]
 
     series, node = np.indices(gain.shape[:2], sparse=True)
     feature, place = np.divmod(gain.reshape(*gain.shape[:2], -1).argmax(-1), gain.shape[-1])
     values, members = ordered[series, feature], inside[series, node, feature]
-    is_left = np.arange(gain.shape[-1]) <= place[..., None]
-    splits = gain[series, node, feature, place] > 0
-    below = np.where(splits, values.max(-1, where=members & is_left, initial=-np.inf), np.inf)
-    above = values.min(-1, where=members & ~is_left, initial=np.inf)
-    return feature, np.where(splits, np.minimum((below + above) / 2, np.nextafter(above, -np.inf)), np.inf)
+    below = values[series, node, place]
+    above = values.min(-1, where=members & (values > below[..., None]), initial=np.inf)
+    midway = np.minimum((below + above) / 2, np.nextafter(above, -np.inf))
+    return feature, np.where(gain[series, node, feature, place] > _NO_GAIN, midway, np.inf)
 
 
 def _quantile(values: np.ndarray, chosen: np.ndarray, level: float) -> np.ndarray:
@@ -136,5 +145,6 @@ def _quantile(values: np.ndarray, chosen: np.ndarray, level: float) -> np.ndarra
     counts = chosen.sum(-1, keepdims=True)
     ordered = np.sort(np.where(chosen, values, np.where(counts > 0, np.inf, 0.0)), axis=-1)
     place = np.maximum(counts - 1, 0) * level
-    low, high = (np.take_along_axis(ordered, end(place).astype(int), -1) for end in (np.floor, np.ceil))
+    low = np.take_along_axis(ordered, np.floor(place).astype(int), -1)
+    high = np.take_along_axis(ordered, np.ceil(place).astype(int), -1)
     return low + (high - low) * (place % 1)

@@ -131,5 +131,5 @@ def _with_profile(invoices: DataFrame, customers: DataFrame) -> DataFrame:
         "customer_tenure_days": F.when(tenure < 0, 0).otherwise(tenure),
         "invoice_month": F.month("invoice_date"),
     }
-    joined = skew_join(invoices, profiles, ["customer_id"], "left")
+    joined = skew_join(invoices.drop(*profiles.columns[1:]), profiles, ["customer_id"], "left")
     return joined.withColumns(derived).drop("signup_date")

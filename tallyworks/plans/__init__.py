@@ -3,3 +3,34 @@
 Each is a function of a Spark session and a ledger source. The ``*_sql`` module beside it states
 the same answer in plain DuckDB SQL, against which the tests check it.
 """
+
+import inspect
+from collections.abc import Callable
+from importlib import import_module
+
+SUBJECTS = (
+    "quality",
+    "curation",
+    "receivables",
+    "budgets",
+    "late_payment",
+    "outreach",
+    "anomalies",
+    "cash_flow",
+    "dashboard",
+    "trial_runs",
+)
+
+
+def all_queries() -> dict[str, Callable]:
+    """Every query by name: the public functions of the subject modules that return a table."""
+    modules = [import_module(f"{__name__}.{subject}") for subject in SUBJECTS]
+    return {
+        name: member
+        for module in modules
+        for name, member in vars(module).items()
+        if inspect.isfunction(member)
+        and member.__module__ == module.__name__
+        and not name.startswith("_")
+        and member.__annotations__["return"] is module.DataFrame
+    }

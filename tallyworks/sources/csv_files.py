@@ -1,5 +1,8 @@
 """Headed UTF-8 CSV that survives a round trip: blanks, quotes, line breaks and cents."""
 
+import csv
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
@@ -20,6 +23,8 @@ _DIALECT = {
 _STRICT_READING = {
     **_DIALECT,
     "multiLine": True,
+    # Left unset, this makes the parser swallow a NUL character next to a quote.
+    "charToEscapeQuoteEscaping": '"',
     "mode": "FAILFAST",
     "enforceSchema": False,
     "enableDateTimeParsingFallback": False,
@@ -28,22 +33,34 @@ _STRICT_READING = {
 # Quoted line breaks make a file unsplittable, so files are kept small enough for one task each.
 ROWS_PER_FILE = 1_000_000
 
+_BYTE_ORDER_MARK = "\ufeff"
+
+
+class Header(NamedTuple):
+    """The column names of a file, and whether its lines end in carriage return and line feed."""
+
+    columns: list[str]
+    crlf: bool
+
 
 def write_csv(frame: DataFrame, path: str) -> None:
     """Write a folder of headed CSV files, replacing an earlier export."""
     frame.write.mode("overwrite").options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE).csv(path)
 
 
-def read_header(spark: SparkSession, path: str) -> list[str]:
-    """The column names in the first file at ``path``."""
-    return spark.read.options(**_STRICT_READING).csv(path).columns
+def read_header(spark: SparkSession, path: str) -> Header:
+    """The first line of a file at ``path``."""
+    first = spark.read.text(path, lineSep="\n").first()
+    line = first.value.removeprefix(_BYTE_ORDER_MARK) if first else ""
+    return Header(next(csv.reader([line])), line.endswith("\r"))
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: StructType, crlf: bool = False) -> DataFrame:
     """Read a CSV file or folder. A wrong header or an ill-fitting value fails the read."""
     amounts = [field.name for field in schema if field.dataType == MONEY]
     as_read = StructType([StructField(f.name, TEXT) if f.name in amounts else f for f in schema])
-    rows = spark.read.schema(as_read).options(**_STRICT_READING).csv(path)
+    reader = spark.read.schema(as_read).options(**_STRICT_READING)
+    rows = reader.csv(path, lineSep=None if crlf else "\n")
     return rows.withColumns({name: _exact_money(name) for name in amounts})
 
 

@@ -69,11 +69,12 @@ def _read(spark: SparkSession, place: str, name: str) -> DataFrame:
     if not place.endswith(".csv"):
         return spark.read.schema(schema).parquet(place)
 
-    header = csv_files.read_header(spark, place)
+    header, crlf = csv_files.read_header(spark, place)
     if header == schema.names:
-        return csv_files.read_csv(spark, place, schema)
+        return csv_files.read_csv(spark, place, schema, crlf)
     if ["source_seq", *header] == schema.names:
-        return _numbered_by_line(csv_files.read_csv(spark, place, schemas.pick(schema, *header)))
+        unnumbered = csv_files.read_csv(spark, place, schemas.pick(schema, *header), crlf)
+        return _numbered_by_line(unnumbered)
     raise ValueError(f"{place} has the header {header}; expected {schema.names}.")
 
 

@@ -105,4 +105,4 @@ class CsvStore(TableStore):
 
     def _stored_schema(self, name: str) -> StructType:
         header = csv_files.read_header(self.spark, self.path(f"{name}.csv"))
-        return schemas.table(**dict.fromkeys(header, schemas.TEXT))
+        return schemas.table(**dict.fromkeys(header.columns, schemas.TEXT))

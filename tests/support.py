@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tallyworks import schemas
+from tallyworks.operators.reconciliation import reconcile_raw
 
 # What a ledger row holds unless a test says otherwise. All names are made up for the tests.
 DEFAULTS = {
@@ -76,6 +77,16 @@ def ledger(spark: SparkSession, name: str, *rows: dict) -> DataFrame:
     return spark.createDataFrame(ledger_table(name, list(rows)), schemas.LEDGERS[name])
 
 
+def reconciled(spark: SparkSession, invoices: list[dict], payments=(), adjustments=()) -> DataFrame:
+    """The reconciliation of invoices that belong to the default customer."""
+    return reconcile_raw(
+        ledger(spark, "customers", {}),
+        ledger(spark, "invoices", *invoices),
+        ledger(spark, "payments", *payments),
+        ledger(spark, "adjustments", *adjustments),
+    )
+
+
 def write_ledgers(folder: Path, **ledgers: list[dict]) -> str:
     """Write all six ledgers; those not given are empty."""
     folder.mkdir(parents=True, exist_ok=True)
