@@ -62,12 +62,12 @@ def forecast_department_expenses(
     Departments with too short a history are listed in a table of their own and stop nothing.
     """
     forecasting.require_method(method)
-    store = TableStore(spark, output_dir)
-    series = materialize(weekly.department_series(CuratedLayer(spark, output_dir)["expenses_clean"]))
+    layer, store = CuratedLayer(spark, output_dir), TableStore(spark, output_dir)
+    series = materialize(weekly.department_series(layer["expenses_clean"]))
     long_enough = forecasting.has_enough_history()
     short = series.where(~long_enough).select("department", F.size("amounts").alias("weeks"))
     if skipped := store.write(SHORT_DEPARTMENTS, short).count():
-        logger.warning("%d departments are too new to forecast; see %s.", skipped, SHORT_DEPARTMENTS)
+        logger.warning("Too new to forecast: %d departments in %s.", skipped, SHORT_DEPARTMENTS)
 
     outlook = forecasting.forecast(series.where(long_enough), method, horizon).weeks.select(
         "department",

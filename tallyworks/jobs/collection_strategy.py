@@ -36,4 +36,5 @@ def evaluate_collection_strategy(
         }
     )
     recommendation = outreach.operating_threshold(saved[THRESHOLDS], [minimum_recall])
-    return store.write_report(REPORT, recommendation).drop("policy_met")
+    policy, threshold, _policy_met, *outcome = recommendation.columns
+    return store.write_report(REPORT, recommendation).select(threshold, policy, *outcome)

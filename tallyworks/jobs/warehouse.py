@@ -19,7 +19,9 @@ def reconcile_in_warehouse(spark: SparkSession, raw_dir: str, output_dir: str) -
     return TableStore(spark, output_dir).write(RECONCILIATION, warehouse.reconcile(**ledgers))
 
 
-def age_in_warehouse(spark: SparkSession, output_dir: str, as_of: dt.date | None = None) -> DataFrame:
+def age_in_warehouse(
+    spark: SparkSession, output_dir: str, as_of: dt.date | None = None
+) -> DataFrame:
     """Age the saved warehouse reconciliation at the given date, or else today."""
     store = TableStore(spark, output_dir)
     return store.write(AGING, warehouse.age(store.read(RECONCILIATION), as_of))

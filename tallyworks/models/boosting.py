@@ -28,7 +28,7 @@ _MODEL_TYPE = (
     "struct<start double, feature array<tinyint>, threshold array<double>, step array<double>>"
 )
 # Series fitted in lockstep: enough to amortise NumPy calls, few enough to stay in the cache.
-_SERIES_AT_ONCE = 16
+_SERIES_AT_ONCE = 32
 # Gradients are scaled to at most 1, so a smaller gain than this is rounding noise.
 _NO_GAIN = 1e-20
 
@@ -82,62 +82,77 @@ def _padded(examples: list, targets: list) -> tuple[np.ndarray, np.ndarray, np.n
 
 
 def _fit(x: np.ndarray, y: np.ndarray, real: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Fit all series in lockstep. Sums run left to right, so padding changes no result."""
+    """Fit all series in lockstep. Padding stays in the unused node 0 and changes no result."""
     shape = (len(y), TREES, _LEAVES)
     feature, threshold, step = np.zeros(shape, np.int8), np.full(shape, np.inf), np.zeros(shape)
-    order = np.argsort(x, axis=-1, kind="stable")
-    ordered = np.take_along_axis(x, order, -1)
-    can_cut = ordered < np.roll(ordered, -1, axis=-1)
     series = np.arange(len(y))[:, None]
-    order += series[..., None] * y.shape[1]
+    sorted_x = np.sort(x, axis=-1)
+    sorted_rows = np.argsort(x, axis=-1, kind="stable") + series[..., None] * y.shape[1]
 
     start = _quantile(y, real, 0.5)
     residual = y - start
     for tree in range(TREES):
         limit = _quantile(np.abs(residual), real, HUBER_QUANTILE)
-        gradient = np.clip(residual, -limit, limit) / np.where(limit > 0, limit, 1)
-        gradient = gradient.take(order)
+        gradient = np.clip(residual, -limit, limit) / np.where(limit > 0, limit, 1) * real
         node = real.astype(np.int8)
         for level in range(DEPTH):
-            nodes = np.arange(1 << level, 2 << level, dtype=np.int8)
-            inside = node.take(order)[:, None] == nodes[:, None, None]
-            splits = _best_splits(ordered, can_cut, gradient, inside)
+            nodes = np.arange(1 << level, 2 << level)
+            splits = _best_splits(sorted_x, sorted_rows, gradient, node, nodes)
             feature[:, tree, nodes], threshold[:, tree, nodes] = splits
-            values = np.take_along_axis(x, feature[series, tree, node][:, None], 1)[:, 0]
+            values = x[series, feature[series, tree, node], np.arange(y.shape[1])]
             node += node + (values > threshold[series, tree, node])
 
         # A leaf moves by its median residual plus the mean clipped distance from that median.
         inside = node[:, None] == np.arange(_LEAVES, 2 * _LEAVES)[:, None]
-        median = _quantile(residual[:, None], inside, 0.5)
-        pull = np.clip(residual[:, None] - median, -limit[:, None], limit[:, None]) * inside
-        mean_pull = pull.cumsum(-1)[..., -1] / np.maximum(inside.sum(-1), 1)
-        step[:, tree] = LEARNING_RATE * (median[..., 0] + mean_pull)
-        residual -= step[series, tree, node % _LEAVES]
+        median = _quantile(residual[:, None], inside, 0.5)[..., 0]
+        leaf = node % _LEAVES
+        _, pull = _node_means(np.clip(residual - median[series, leaf], -limit, limit), node)
+        step[:, tree] = LEARNING_RATE * (median + pull[:, _LEAVES:])
+        residual -= step[series, tree, leaf]
     return start[:, 0], feature, threshold, step
 
 
 def _best_splits(
-    ordered: np.ndarray, can_cut: np.ndarray, gradient: np.ndarray, inside: np.ndarray
+    sorted_x: np.ndarray,
+    sorted_rows: np.ndarray,
+    gradient: np.ndarray,
+    node: np.ndarray,
+    nodes: np.ndarray,
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Per series and node, the feature and threshold that reduce squared error the most.
+    """Per series and one of ``nodes``, the feature and threshold that reduce squared error most.
 
-    Gains are compared in single precision, so that a tie goes to the first candidate and is not
-    decided by rounding noise.
+    Rows are lined up by node and then by feature value, so that one running sum prices every
+    cut of every node. Gains are compared in single precision: a tie then goes to the smallest
+    left side and the first feature, and is not decided by rounding noise.
     """
-    left_rows = inside.cumsum(-1, dtype=np.int32)
-    left_sum = (gradient[:, None] * inside).cumsum(-1)
-    rows = left_rows[..., -1:]
-    left_sum -= left_rows * (left_sum[..., -1:] / np.maximum(rows, 1))
-    balance = np.maximum(left_rows * (rows - left_rows), 1)
-    gain = (left_sum**2 / balance).astype(np.float32) * can_cut[:, None]
-
-    series, node = np.indices(gain.shape[:2], sparse=True)
-    feature, place = np.divmod(gain.reshape(*gain.shape[:2], -1).argmax(-1), gain.shape[-1])
-    values, members = ordered[series, feature], inside[series, node, feature]
-    below = values[series, node, place]
-    above = values.min(-1, where=members & (values > below[..., None]), initial=np.inf)
+    series, length = np.arange(len(node))[:, None], node.shape[1]
+    sizes, means = _node_means(gradient, node)
+    line = np.argsort(node.take(sorted_rows), axis=-1, kind="stable")
+    line += np.arange(0, line.size, length).reshape(len(node), -1, 1)
+    rows, values = sorted_rows.take(line), sorted_x.take(line)
+
+    owner = node.take(rows[:, 0])
+    right = sizes.cumsum(-1)[series, owner] - np.arange(1, length + 1)
+    weight = (right > 0) / np.maximum(right * (sizes[series, owner] - right), 1)
+    left_sum = (gradient - means[series, node]).take(rows).cumsum(-1)
+    gain = (left_sum * left_sum * weight[:, None]).astype(np.float32)
+    gain[..., :-1] *= values[..., :-1] < values[..., 1:]
+
+    best = gain.max(1)[:, None] * (owner[:, None] == nodes[:, None])
+    place = best.argmax(-1)
+    feature = gain[series, :, place].argmax(-1)
+    below, above = values[series, feature, place], values[series, feature, (place + 1) % length]
     midway = np.minimum((below + above) / 2, np.nextafter(above, -np.inf))
-    return feature, np.where(gain[series, node, feature, place] > _NO_GAIN, midway, np.inf)
+    return feature, np.where(best.max(-1) > _NO_GAIN, midway, np.inf)
+
+
+def _node_means(values: np.ndarray, node: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The number and the mean of the values, by (series, node)."""
+    width = 2 * _LEAVES
+    slots = (node + np.arange(len(node))[:, None] * width).ravel()
+    sizes = np.bincount(slots, minlength=len(node) * width).reshape(-1, width)
+    sums = np.bincount(slots, values.ravel(), len(node) * width).reshape(-1, width)
+    return sizes, sums / np.maximum(sizes, 1)
 
 
 def _quantile(values: np.ndarray, chosen: np.ndarray, level: float) -> np.ndarray:

@@ -1,11 +1,7 @@
 """Isolation forest (Liu, Ting and Zhou, ICDM 2008), which MLlib does not offer.
 
 Random cuts set an unusual row apart sooner than an ordinary one. Spark draws each tree's small
-sample from the whole table and grows the trees in parallel tasks. The forest has a fixed size,
-about 1.5 MB, and is broadcast to score the rows where they lie.
-
-A tree is stored as a full binary heap: node ``i`` has the children ``2i`` and ``2i + 1``. A node
-that does not split has an infinite threshold, so its rows go left down to the last level.
+sample from the whole table, grows the trees in parallel tasks, and scores rows where they lie.
 """
 
 import math
@@ -13,11 +9,12 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.concurrency import ship_by_value
+from tallyworks.models.packed_forest import TREE_SCHEMA, PackedForest, Tree
 
 # Settings of the forest.
 TREES = 350
@@ -32,72 +29,57 @@ ship_by_value(__name__)
 
 @dataclass(frozen=True)
 class IsolationForest:
-    """Per tree: each node's feature and threshold, and each last-level node's path length."""
+    """Trees over ``columns`` whose values are path lengths."""
 
     columns: tuple[str, ...]
     sample_rows: int
-    feature: np.ndarray
-    threshold: np.ndarray
-    path_length: np.ndarray
+    trees: PackedForest
 
     @classmethod
     def fit(
-        cls,
-        rows: DataFrame,
-        key: str,
-        columns: Sequence[str],
-        trees: int = TREES,
-        seed: int = SEED,
+        cls, rows: DataFrame, key: str, columns: Sequence[str], seed: int = SEED
     ) -> "IsolationForest":
         """Fit on a saved table. Samples follow a hash of ``key``, never the partitioning."""
         row_count = rows.count()
         size = min(SAMPLE_ROWS, row_count)
 
-        def grow(offered: pd.DataFrame) -> pd.DataFrame:
-            tree = int(offered["tree"].iat[0])
-            chosen = np.argsort(offered["draw"].to_numpy())[:size]
-            points = offered[list(columns)].to_numpy()[chosen]
-            return pd.DataFrame([(tree, *_grow(points, np.random.default_rng([seed, tree])))])
-
-        grown = (
-            _offers(rows, key, columns, row_count, trees, seed)
-            .repartition(min(trees, rows.sparkSession.sparkContext.defaultParallelism), "tree")
-            .groupBy("tree")
-            .applyInPandas(
-                grow, "tree int, feature array<int>, threshold array<double>, length array<double>"
-            )
-        )
-        forest = grown.toArrow().sort_by("tree").drop_columns("tree")
-        return cls(tuple(columns), size, *(np.array(part.to_pylist()) for part in forest.columns))
+        def grow(offered: pa.Table) -> pa.Table:
+            number = offered["tree"][0].as_py()
+            sample = offered.sort_by("draw")["point"].to_numpy()[:size]
+            tree = _grow(np.stack(sample), np.random.default_rng([seed, number]))
+            arrays = {name: [values] for name, values in vars(tree).items()}
+            return pa.table({"tree": offered["tree"][:1], **arrays})
+
+        tasks = min(TREES, rows.sparkSession.sparkContext.defaultParallelism)
+        offers = _offers(rows.select(key, _point(columns).alias("point")), key, row_count, seed)
+        grown = offers.repartition(tasks, "tree").groupBy("tree").applyInArrow(grow, TREE_SCHEMA)
+        return cls(tuple(columns), size, PackedForest.from_table(grown))
 
     def score(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the anomaly score, between 0 and 1; higher is more unusual."""
-        shared = rows.sparkSession.sparkContext.broadcast(
-            (self.feature, self.threshold, self.path_length)
-        )
-        expected = _expected_path(self.sample_rows)
+        if self.sample_rows < 2:
+            return rows.withColumn(name, F.lit(0.5))
+        path = self.trees.mean_value(rows.sparkSession, _point(self.columns))
+        return rows.withColumn(name, F.pow(2.0, -path / _expected_path(self.sample_rows)))
+
 
-        @F.pandas_udf("double")
-        def mean_path(*values: pd.Series) -> pd.Series:
-            return pd.Series(_mean_path(np.column_stack(values), *shared.value))
+def _point(columns: Sequence[str]) -> Column:
+    return F.array(*[F.coalesce(column, F.lit(0.0)) for column in columns])
 
-        path = mean_path(*[F.coalesce(column, F.lit(0.0)) for column in self.columns])
-        return rows.withColumn(name, F.pow(2.0, -path / expected) if expected else F.lit(0.5))
 
+def _offers(rows: DataFrame, key: str, row_count: int, seed: int) -> DataFrame:
+    """For each ``tree``, a few more random rows than it needs, each with a random ``draw``.
 
-def _offers(
-    rows: DataFrame, key: str, columns: Sequence[str], row_count: int, trees: int, seed: int
-) -> DataFrame:
-    """For each ``tree``, a few more random rows than it needs, ordered by their ``draw``."""
+    Rows are first thinned to a pool of bounded size, so the work does not grow with the table.
+    """
 
-    def uniform(*salt):
+    def uniform(*salt: str) -> Column:
         return F.xxhash64(F.lit(seed), key, *salt) / 2.0**64 + 0.5
 
-    pool_rows = max(min(row_count, max(trees, TREES) * SAMPLE_ROWS), 1)
-    pool = rows.where(uniform() * row_count <= pool_rows).select(key, *columns)
+    pool_rows = max(min(row_count, TREES * SAMPLE_ROWS), 1)
     return (
-        pool.fillna(0.0, list(columns))
-        .withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(trees - 1))))
+        rows.where(uniform() * row_count <= pool_rows)
+        .withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))))
         .withColumn("draw", uniform("tree"))
         .where(F.col("draw") <= _SURPLUS * SAMPLE_ROWS / pool_rows)
         .drop(key)
@@ -111,32 +93,19 @@ def _expected_path(rows: int) -> float:
     return 2 * (math.log(rows - 1) + np.euler_gamma - (rows - 1) / rows)
 
 
-def _grow(points: np.ndarray, random: np.random.Generator) -> tuple[np.ndarray, ...]:
+def _grow(points: np.ndarray, random: np.random.Generator) -> Tree:
     height = (len(points) - 1).bit_length()
-    width = 1 << height
-    feature, threshold, length = np.zeros(width, np.int32), np.full(width, np.inf), np.zeros(width)
-    waiting = [(1, 0, points)]
+    tree, waiting = Tree(height), [(1, 0, points)]
     while waiting:
         node, depth, inside = waiting.pop()
         low, high = inside.min(axis=0), inside.max(axis=0)
         varying = np.flatnonzero(low < high)
         if depth == height or not len(varying):
-            length[(node << (height - depth)) - width] = depth + _expected_path(len(inside))
+            tree.end(node, depth + _expected_path(len(inside)))
             continue
         axis = varying[random.integers(len(varying))]
-        cut = min(random.uniform(low[axis], high[axis]), np.nextafter(high[axis], -np.inf))
-        feature[node], threshold[node] = axis, cut
+        cut = min(random.uniform(low[axis], high[axis]), math.nextafter(high[axis], -math.inf))
+        tree.split(node, axis, cut)
         right = inside[:, axis] > cut
         waiting += [(2 * node, depth + 1, inside[~right]), (2 * node + 1, depth + 1, inside[right])]
-    return feature, threshold, length
-
-
-def _mean_path(points: np.ndarray, *forest: np.ndarray) -> np.ndarray:
-    values, row_starts = points.ravel(), np.arange(len(points)) * points.shape[1]
-    total = np.zeros(len(points))
-    for feature, threshold, length in zip(*forest):
-        node = np.ones(len(points), np.intp)
-        for _ in range(len(length).bit_length() - 1):
-            node += node + (values.take(row_starts + feature.take(node)) > threshold.take(node))
-        total += length.take(node - len(length))
-    return total / len(forest[0])
+    return tree

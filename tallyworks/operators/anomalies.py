@@ -38,8 +38,8 @@ ISOLATED_PERCENTILE = 0.99
 _SCORE_PLACES = 6
 # Rounding the peer signal keeps arithmetic noise from splitting ties.
 _SIGNAL_PLACES = 9
-# A quantile sketch of this accuracy misses the wanted rank by at most 0.01% of the rows.
-_CUTOFF_ACCURACY = 10_000
+# The share of all rows by which an estimated cutoff may miss its rank.
+_CUTOFF_RANK_ERROR = 0.0001
 
 
 class Review(NamedTuple):
@@ -127,10 +127,10 @@ def review_expenses(features: DataFrame, review_fraction: float = REVIEW_FRACTIO
 
 def explain_ratios(*more_reasons: Column) -> Column:
     """The unusual ratios in words, then any further reasons; null if there is nothing to say."""
-    reasons = [
-        F.when(F.col(ratio) >= peers.UNUSUAL_RATIO, F.format_string(RATIO_REASON.format(kind=kind), ratio))
-        for kind, ratio in zip(peers.EXPENSE_PEERS, RATIOS)
-    ]
+    reasons = []
+    for kind, ratio in zip(peers.EXPENSE_PEERS, RATIOS):
+        in_words = F.format_string(RATIO_REASON.format(kind=kind), ratio)
+        reasons.append(F.when(F.col(ratio) >= peers.UNUSUAL_RATIO, in_words))
     return F.nullif(F.concat_ws(REASON_SEPARATOR, *reasons, *more_reasons), F.lit(""))
 
 
@@ -183,7 +183,7 @@ def approx_review_cutoffs(features: DataFrame, fractions: Sequence[float]) -> Da
     signal = F.col("robust_signal")
     signals = materialize(features.select(signal))
     levels = [1 - fraction for fraction in fractions]
-    cutoffs = signals.agg(F.percentile_approx(signal, levels, _CUTOFF_ACCURACY)).first()[0]
+    cutoffs = signals.approxQuantile("robust_signal", levels, _CUTOFF_RANK_ERROR)
 
     def outcome(fraction: float, cutoff: float | None) -> dict[str, Column]:
         return {

@@ -77,11 +77,20 @@ def as_received(invoices: DataFrame) -> DataFrame:
     return invoices.withColumn("due_date", F.col("source_due_date")).select(schemas.INVOICES.names)
 
 
-def trusted_keys(invoices: DataFrame, customers: DataFrame) -> DataFrame:
-    """The ``invoice_id`` and ``customer_id`` of trusted invoices, from three raw columns."""
-    owners = dedup_invoices(invoices.select("source_seq", "invoice_id", "customer_id"))
-    known = skew_join(owners, customers.select("customer_id"), ["customer_id"], "left_semi")
-    return known.select("invoice_id", "customer_id")
+def trusted_ids(invoices: DataFrame, customers: DataFrame) -> DataFrame:
+    """Just the ``invoice_id`` of trusted invoices, straight from the raw ledger.
+
+    Customers are looked up first, so that deduplication carries one flag and need not sort.
+    """
+    rows = screen_invoices(invoices, customers)
+    verdicts = rows.groupBy("invoice_id").agg(F.min_by(is_trusted(), "source_seq").alias("passed"))
+    return verdicts.where("passed").select("invoice_id")
+
+
+def latest_trusted_date(first_rows: DataFrame, customers: DataFrame) -> Column:
+    """The date of the latest trusted invoice. Only one date per customer meets the master."""
+    latest = first_rows.groupBy("customer_id").agg(F.max("invoice_date").alias("latest"))
+    return latest.join(customers, "customer_id", "left_semi").agg(F.max("latest")).scalar()
 
 
 def applied(postings: DataFrame, trusted: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ and within its own row, so features, fits and recursion need no window and no sh
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -39,7 +39,7 @@ ORIGINS = 16
 COVERAGE = 0.8
 
 _LOOKBACK = max(*LAGS, *AVERAGES)
-# Wide enough to divide cents by four at every step of the horizon without loss.
+# Absolute errors are added up as decimals, so that a mean of exactly half a cent rounds up.
 _EXACT = "decimal(36,18)"
 
 
@@ -136,14 +136,16 @@ def champion_report(errors: DataFrame) -> DataFrame:
 
 
 def baseline_forecast(series: DataFrame, horizon: int = HORIZON) -> DataFrame:
-    """Each coming week as the mean of the four before it, earlier forecasts included."""
+    """Each coming week as the mean of the four before it, earlier forecasts included.
+
+    It is worked in cents, where doubles divide by four exactly and a half cent stays a half.
+    """
 
     def mean_of_latest(path: Column, _step: Column) -> Column:
         latest = _latest(path, BASELINE_WEEKS)
-        added = F.aggregate(latest, F.lit(0).cast(_EXACT), lambda a, b: (a + b).cast(_EXACT))
-        return added / F.size(latest)
+        return F.aggregate(latest, F.lit(0.0), lambda added, cents: added + cents) / F.size(latest)
 
-    return _recurse(series, _keys(series), mean_of_latest, _EXACT, horizon)
+    return _recurse(series, _keys(series), mean_of_latest, horizon, scale=100)
 
 
 def model_forecast(series: DataFrame, horizon: int = HORIZON) -> DataFrame:
@@ -153,7 +155,7 @@ def model_forecast(series: DataFrame, horizon: int = HORIZON) -> DataFrame:
     def prediction(path: Column, step: Column) -> Column:
         return _predict(_features(path, add_weeks("last_week", step), weeks + step - 1))
 
-    return _recurse(_with_model(series, weeks), _keys(series), prediction, "double", horizon)
+    return _recurse(_with_model(series, weeks), _keys(series), prediction, horizon)
 
 
 def forecast_by_method(series: DataFrame, horizon: int = HORIZON) -> DataFrame:
@@ -175,7 +177,7 @@ def forecast(series: DataFrame, method: str | None = None, horizon: int = HORIZO
     return Forecast(forecast_by_method(series.join(errors, _keys(series)), horizon), errors)
 
 
-def cash_outlook(weeks: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
+def cash_outlook(weeks: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Forecasts of the two targets side by side, with net cash and any selected methods."""
 
     def per_target(column: str, name: str) -> dict[str, Column]:
@@ -315,27 +317,29 @@ def _recurse(
     series: DataFrame,
     keys: list[str],
     next_value: Callable[[Column, Column], Column],
-    number_type: str,
     horizon: int,
+    scale: int = 1,
 ) -> DataFrame:
-    """Extend each series week by week. A value is raised to 0 and fed back unrounded."""
+    """Extend each series, times ``scale``, week by week.
+
+    A value is raised to 0 if negative and fed back unrounded.
+    """
     if horizon < 1:
         raise ValueError(f"The horizon must be at least one week; got {horizon}.")
 
     def extend(path: Column, step: Column) -> Column:
-        value = F.greatest(next_value(path, step).cast(number_type), F.lit(0).cast(number_type))
-        return F.concat(path, F.array(value))
+        return F.concat(path, F.array(F.greatest(next_value(path, step), F.lit(0.0))))
 
-    recent = _latest("amounts", _LOOKBACK).cast(f"array<{number_type}>")
+    recent = F.transform(_latest("amounts", _LOOKBACK), lambda past: (past * scale).cast("double"))
     path = F.aggregate(F.sequence(F.lit(1), F.lit(horizon)), recent, extend)
     coming = F.posexplode(F.slice(path, -horizon, horizon)).alias("_index", "_amount")
-    step = F.col("_index") + 1
+    step, amount = F.col("_index") + 1, F.col("_amount") / scale
     return series.select(*keys, "last_week", coming).select(
         *keys,
         add_weeks("last_week", step).alias("week"),
         step.alias("horizon"),
-        money("_amount").alias("forecast_amount"),
-        F.col("_amount").cast(_EXACT).alias("unrounded_amount"),
+        money(amount).alias("forecast_amount"),
+        amount.alias("unrounded_amount"),
     )
 
 

@@ -1,4 +1,4 @@
-"""Ways of combining tables that stay safe when one key holds a large share of the rows."""
+"""Shaping and joining tables in ways that stay safe when one key holds a large share of rows."""
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
@@ -19,7 +19,8 @@ def named(columns: Mapping[str, Column]) -> list[Column]:
 
 def empty(spark: SparkSession, schema: StructType) -> DataFrame:
     """A table without rows, which the optimiser knows to be empty."""
-    return spark.range(0).select([F.lit(None).cast(f.dataType).alias(f.name) for f in schema]).limit(0)
+    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+    return spark.range(0).select(nulls).limit(0)
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
@@ -39,6 +40,12 @@ def rows_of_aggregates(frame: DataFrame, rows: Iterable[Mapping[str, Column]]) -
     return frame.agg(table.alias("_rows")).select(F.inline("_rows"))
 
 
+def with_overall(summary: DataFrame, **aggregates: Column) -> DataFrame:
+    """Add aggregates over all rows to each row of a summary that has a handful of them."""
+    everything = summary.agg(F.collect_list(F.struct("*")).alias("_rows"), *named(aggregates))
+    return everything.select(F.inline(F.sort_array("_rows")), *aggregates)
+
+
 def spread(frame: DataFrame) -> DataFrame:
     """Deal the rows out evenly over the cluster, ahead of work that is costly per row.
 

@@ -182,7 +182,9 @@ def fact_rows(
         raise ValueError(f"Unknown attributes: {', '.join(unknown)}.")
 
     day = F.col(date or FACT_DATES[fact])
-    rows = rows.withColumns({n: CALENDAR_ATTRIBUTES[n](day) for n in wanted if n in CALENDAR_ATTRIBUTES})
+    rows = rows.withColumns(
+        {name: attribute(day) for name, attribute in CALENDAR_ATTRIBUTES.items() if name in wanted}
+    )
     profile = [name for name in wanted if name in schemas.CUSTOMERS.names]
     if profile and fact in CUSTOMER_FACTS:
         customers = star["dim_customer"].select("customer_id", *profile)

@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.functions.money import money, total
-from tallyworks.functions.numbers import ratio_or_zero, round_half_up
+from tallyworks.functions.numbers import count_or_zero, ratio_or_zero, round_half_up
 from tallyworks.operators.evaluation import confusion_rates
-from tallyworks.operators.frames import named, require_columns, rows_of_aggregates
+from tallyworks.operators.frames import named, require_columns, rows_of_aggregates, with_overall
 from tallyworks.operators.ranking import with_percentiles, with_position
 from tallyworks.operators.risk_features import IDENTITY, LABEL, PROBABILITY
 
@@ -115,30 +115,19 @@ def threshold_costs(
     ``saving_vs_no_screening`` compares the total with the cost of missing every late invoice.
     """
     price, rate = Decimal(str(contact_cost)), Decimal(str(miss_cost_rate))
-    late, amount = F.col(LABEL) == 1, F.col("invoice_amount")
-
-    def costs(threshold: float) -> Column:
-        flagged = F.col(PROBABILITY) >= threshold
-        needless, missed_value = F.count_if(flagged & ~late), total(F.when(late & ~flagged, amount))
-        error_cost = money(missed_value * rate) + money(needless * price)
-        unscreened_cost = money(total(F.when(late, amount)) * rate)
-        return F.struct(
-            F.lit(float(threshold)).alias("threshold"),
-            F.count_if(flagged).alias("flagged_invoices"),
-            needless.alias("needless_contacts"),
-            F.count_if(late & ~flagged).alias("missed_late_invoices"),
-            missed_value.alias("missed_late_value"),
-            money(needless * price).alias("needless_contact_cost"),
-            money(missed_value * rate).alias("missed_late_cost"),
-            money(error_cost).alias("total_error_cost"),
-            money(unscreened_cost - error_cost).alias("saving_vs_no_screening"),
-        )
-
-    table = predictions.agg(F.array(*map(costs, thresholds)).alias("rows"))
-    return (
-        table.select(F.inline("rows"), F.array_min("rows.total_error_cost").alias("lowest"))
-        .withColumn("is_cheapest", F.col("total_error_cost") == F.col("lowest"))
-        .drop("lowest")
+    contacts, misses = money(F.col("fp") * price), money(F.col("missed_value") * rate)
+    error_cost = money(contacts + misses)
+    return with_overall(_outcomes(predictions, thresholds), lowest=F.min(error_cost)).select(
+        "threshold",
+        "flagged_invoices",
+        F.col("fp").alias("needless_contacts"),
+        F.col("fn").alias("missed_late_invoices"),
+        F.col("missed_value").alias("missed_late_value"),
+        contacts.alias("needless_contact_cost"),
+        misses.alias("missed_late_cost"),
+        error_cost.alias("total_error_cost"),
+        money(money(F.col("late_value") * rate) - error_cost).alias("saving_vs_no_screening"),
+        (error_cost == F.col("lowest")).alias("is_cheapest"),
     )
 
 
@@ -170,17 +159,27 @@ def risk_concentration(
 
 
 def _outcomes(predictions: DataFrame, thresholds: Sequence[float]) -> DataFrame:
-    late = F.col(LABEL) == 1
+    """Invoices are counted by how many thresholds they reach; only those counts are unrolled."""
+    rising = sorted(map(float, thresholds))
+    reached = sum((F.col(PROBABILITY) >= threshold).cast("int") for threshold in rising)
+    counts = predictions.groupBy(reached.alias("reached"), LABEL).agg(
+        F.count("*").alias("invoices"), F.sum("invoice_amount").alias("value")
+    )
+    flagged, late = F.col("index") < F.col("reached"), F.col(LABEL) == 1
 
-    def outcome(threshold: float) -> dict[str, Column]:
-        flagged = F.col(PROBABILITY) >= threshold
-        return {
-            "threshold": F.lit(float(threshold)),
-            "flagged_invoices": F.count_if(flagged),
-            "tp": F.count_if(flagged & late),
-            "fp": F.count_if(flagged & ~late),
-            "fn": F.count_if(~flagged & late),
-            "tn": F.count_if(~flagged & ~late),
-        }
+    def invoices(chosen: Column) -> Column:
+        return count_or_zero(F.sum(F.when(chosen, F.col("invoices"))))
 
-    return rows_of_aggregates(predictions, map(outcome, thresholds))
+    return (
+        counts.select("*", F.posexplode(F.lit(rising)).alias("index", "threshold"))
+        .groupBy("threshold")
+        .agg(
+            invoices(flagged).alias("flagged_invoices"),
+            invoices(flagged & late).alias("tp"),
+            invoices(flagged & ~late).alias("fp"),
+            invoices(~flagged & late).alias("fn"),
+            invoices(~flagged & ~late).alias("tn"),
+            total(F.when(late, F.col("value"))).alias("late_value"),
+            total(F.when(late & ~flagged, F.col("value"))).alias("missed_value"),
+        )
+    )

@@ -85,9 +85,10 @@ def compare_with_peers(
     """
     value = F.col(amount).cast("double")
     for kind, column in peers.items():
-        median = F.col(f"{kind}_median_amount")
+        name = f"{kind}_median_amount"
+        median = F.col(name)
         lookup = statistics.where(F.col("peer_type") == kind).select(
-            F.col("peer").alias(column), F.col("median_amount").alias(f"{kind}_median_amount"), "mad"
+            F.col("peer").alias(column), F.col("median_amount").alias(name), "mad"
         )
         comparisons = {
             f"{kind}_robust_z": MAD_SCALE * (value - median) / (F.col("mad") + DIVISOR_GUARD),

@@ -1,38 +1,56 @@
 """Column profiles that show whether a load kept every value."""
 
+from collections import defaultdict
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
+from pyspark.sql.types import DataType
 
 from tallyworks.functions.money import money
+from tallyworks.functions.numbers import count_or_zero
 from tallyworks.operators.frames import stack
 from tallyworks.schemas import DATE, MONEY, TEXT
 
+_COLUMN = ["ledger", "column_name"]
+
 
 def profile_ledgers(ledgers: Mapping[str, DataFrame]) -> DataFrame:
-    """Counts and control totals for every column of every ledger, from one scan of each."""
-    return stack(
-        rows.agg(F.array(*map(_column_profile, rows.schema)).alias("profiles")).select(
-            F.lit(name).alias("ledger"), F.inline("profiles")
-        )
-        for name, rows in ledgers.items()
-    )
+    """Counts and control totals for every column of every ledger.
 
+    All columns of one type are tallied together as narrow rows, and every figure follows from
+    that tally of distinct values.
+    """
+    by_type = defaultdict(list)
+    for ledger, rows in ledgers.items():
+        for kind in dict.fromkeys(field.dataType for field in rows.schema):
+            names = [field.name for field in rows.schema if field.dataType == kind]
+            values = rows.unpivot([], names, "column_name", "value")
+            by_type[kind].append(values.withColumn("ledger", F.lit(ledger)))
+    profiles = stack(_profile(stack(values), kind) for kind, values in by_type.items())
 
-def _column_profile(field: StructField) -> Column:
-    text, amount, date = (
-        F.col(field.name) if field.dataType == kind else F.lit(None).cast(kind)
-        for kind in (TEXT, MONEY, DATE)
+    # An empty ledger has no values to tally, and its columns still get their rows.
+    columns = [f"{ledger}.{name}" for ledger, rows in ledgers.items() for name in rows.columns]
+    listed = profiles.sparkSession.tvf.explode(F.lit(columns)).select(
+        F.substring_index("col", ".", 1).alias("ledger"),
+        F.substring_index("col", ".", -1).alias("column_name"),
     )
-    return F.struct(
-        F.lit(field.name).alias("column_name"),
-        F.count("*").alias("row_count"),
-        F.count_if(F.isnull(field.name)).alias("null_count"),
-        F.count_distinct(field.name).alias("distinct_count"),
-        F.sum(F.length(text)).alias("text_length"),
-        money(F.sum(amount)).alias("amount_total"),
-        F.min(date).alias("first_date"),
-        F.max(date).alias("last_date"),
+    counts = {name: count_or_zero(name) for name in ("row_count", "null_count", "distinct_count")}
+    return listed.join(profiles, _COLUMN, "left").withColumns(counts)
+
+
+def _profile(values: DataFrame, kind: DataType) -> DataFrame:
+    def value_if(wanted: DataType) -> Column:
+        return F.col("value") if kind == wanted else F.lit(None).cast(wanted)
+
+    rows = F.col("count")
+    tally = values.groupBy(*_COLUMN, "value").count()
+    return tally.groupBy(*_COLUMN).agg(
+        F.sum(rows).alias("row_count"),
+        F.sum(F.when(F.isnull("value"), rows)).alias("null_count"),
+        F.count("value").alias("distinct_count"),
+        F.sum(F.length(value_if(TEXT)) * rows).alias("text_length"),
+        money(F.sum(value_if(MONEY) * rows)).alias("amount_total"),
+        F.min(value_if(DATE)).alias("first_date"),
+        F.max(value_if(DATE)).alias("last_date"),
     )

@@ -20,7 +20,7 @@ from tallyworks.sources.scratch import materialize
 _ROW_BITS = 33
 # Several value ranges per shuffle partition, so that hashing them to tasks evens out.
 _RANGES_PER_PARTITION = 4
-_MAX_RANGES = 20_000
+_MAX_RANGES = 10_000
 
 
 def with_position(frame: DataFrame, order_by: Sequence[Column | str], name: str) -> DataFrame:
@@ -36,7 +36,9 @@ def with_position(frame: DataFrame, order_by: Sequence[Column | str], name: str)
     return ordered.select(position.alias(name), *frame.columns)
 
 
-def top_rows(frame: DataFrame, order_by: Sequence[Column | str], count: int, name: str) -> DataFrame:
+def top_rows(
+    frame: DataFrame, order_by: Sequence[Column | str], count: int, name: str
+) -> DataFrame:
     """The first ``count`` rows, numbered from 1. Each task hands on only its own first rows."""
     place = F.row_number().over(Window.orderBy(*order_by))
     return frame.orderBy(*order_by).limit(count).select(place.alias(name), "*")
@@ -94,7 +96,7 @@ def with_percentiles(frame: DataFrame, row_key: str, scores: Mapping[str, str])
     partitions = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     wanted = min(partitions * _RANGES_PER_PARTITION, _MAX_RANGES)
     cuts = frame.approxQuantile(
-        list(scores.values()), [step / wanted for step in range(wanted + 1)], 0.25 / wanted
+        list(scores.values()), [step / wanted for step in range(wanted + 1)], 0.5 / wanted
     )
     ranged = frame
     for (name, score), points in zip(scores.items(), cuts):

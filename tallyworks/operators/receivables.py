@@ -21,10 +21,13 @@ REVIEW_BUCKET = "REVIEW"
 OPEN_BUCKETS = [*BUCKET_LIMITS, OLDEST_BUCKET, REVIEW_BUCKET]
 ALL_BUCKETS = [*BUCKET_LIMITS, OLDEST_BUCKET, CLOSED_BUCKET, REVIEW_BUCKET]
 
+# A report date, an expression for one, or None for the date of the latest invoice.
+AsOf = dt.date | Column | None
 
-def reporting_cutoff(invoices: DataFrame, as_of: dt.date | None = None) -> Column:
+
+def reporting_cutoff(invoices: DataFrame, as_of: AsOf = None) -> Column:
     """The given date, or else the latest invoice date, which keeps reruns reproducible."""
-    return F.lit(as_of) if as_of else invoices.agg(F.max("invoice_date")).scalar()
+    return invoices.agg(F.max("invoice_date")).scalar() if as_of is None else F.lit(as_of)
 
 
 def bucket_by_age(days_past_due: Column) -> Column:
@@ -61,7 +64,7 @@ def split_balance(reconciliation: DataFrame) -> DataFrame:
     )
 
 
-def age_invoices(reconciliation: DataFrame, as_of: dt.date | None = None) -> DataFrame:
+def age_invoices(reconciliation: DataFrame, as_of: AsOf = None) -> DataFrame:
     """Age each invoice at the reporting cutoff.
 
     The cutoff moves the ages only: later invoices and postings still count. For the books as
@@ -112,20 +115,22 @@ def customer_summary(aged: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
-def month_end_history(trusted: DataFrame, payments: DataFrame, adjustments: DataFrame) -> DataFrame:
-    """The aging summary at every month end, from only what had been posted by then.
+def month_end_history(
+    trusted: DataFrame, payments: DataFrame, adjustments: DataFrame, as_of: AsOf = None
+) -> DataFrame:
+    """The aging summary at each month end up to the cutoff's, from what had been posted by then.
 
     A balance holds from the month of one posting until the month of the next. Invoices that
     share such a span and a due date are added up before the span is unrolled into month ends,
     so the work follows the postings and not invoices times months.
     """
-    last_month = trusted.agg(F.max(month_index("invoice_date"))).scalar()
     spans = (
         _balance_spans(trusted, payments, adjustments)
         .where(is_open())
         .groupBy("since", "until", "due_date")
         .agg(F.count("*").alias("invoices"), F.sum("outstanding_amount").alias("balance"))
-        .withColumn("until", F.least("until", last_month))
+        .withColumn("cutoff", reporting_cutoff(trusted, as_of))
+        .withColumn("until", F.least("until", month_index("cutoff")))
         .where(F.col("since") <= F.col("until"))
     )
     month_ends = spans.withColumn("month", F.explode(F.sequence("since", "until"))).withColumn(
@@ -137,8 +142,11 @@ def month_end_history(trusted: DataFrame, payments: DataFrame, adjustments: Data
     )
 
 
-def monthly_collection_rate(first_rows: DataFrame, payments: DataFrame) -> DataFrame:
+def monthly_collection_rate(invoices: DataFrame, payments: DataFrame) -> DataFrame:
     """Deduplicated revenue by month of issue, beside all cash received in that month."""
+    first_rows = invoices.groupBy("invoice_id").agg(
+        *[F.min_by(name, "source_seq").alias(name) for name in ("invoice_date", "invoice_amount")]
+    )
     entries = stack(
         [
             first_rows.select(month_start("invoice_date").alias("month"), "invoice_amount"),

@@ -59,15 +59,14 @@ def reconcile(trusted: DataFrame, payments: DataFrame, adjustments: DataFrame) -
     return settle(_with_postings(trusted, payments, adjustments))
 
 
-def reconcile_raw(
-    customers: DataFrame, invoices: DataFrame, payments: DataFrame, adjustments: DataFrame
+def reconcile_unscreened(
+    first_rows: DataFrame, customers: DataFrame, payments: DataFrame, adjustments: DataFrame
 ) -> DataFrame:
-    """The same reconciliation, straight from the raw ledgers.
+    """The same reconciliation, from invoices that are only deduplicated so far.
 
     Postings are joined before customers, while the invoices are still partitioned by id from
     deduplication. That saves a shuffle whenever the master is too large to broadcast.
     """
-    first_rows = curation.dedup_invoices(invoices.drop("subtotal_amount", "tax_amount"))
     posted = _with_postings(first_rows, payments, adjustments)
     return settle(curation.trust_invoices(posted, customers))
 

@@ -10,7 +10,7 @@ from tallyworks.functions.money import money, total
 from tallyworks.functions.numbers import ratio
 from tallyworks.operators import outreach
 from tallyworks.operators.budgets import OVER_BUDGET
-from tallyworks.operators.frames import rows_of_aggregates
+from tallyworks.operators.frames import rows_of_aggregates, with_overall
 from tallyworks.operators.measures import (
     BUDGETS,
     INVOICES,
@@ -102,19 +102,16 @@ def receivables_by_bucket(
 def status_distribution(star: Star, filters: Filters | None = None) -> DataFrame:
     """The number and the share of invoices in each reconciliation status."""
     statuses = evaluate(star, ["invoice_count"], ["reconciliation_status"], filters)
-    with_total = statuses.agg(
-        F.collect_list(F.struct("*")).alias("statuses"), F.sum("invoice_count").alias("invoices")
-    ).select(F.inline("statuses"), "invoices")
-    return with_total.select(
-        *statuses.columns, ratio("invoice_count", "invoices").alias("invoice_share")
-    )
+    share = ratio("invoice_count", "invoices").alias("invoice_share")
+    return with_overall(statuses, invoices=F.sum("invoice_count")).select(*statuses.columns, share)
 
 
 def overdue_by_segment(star: Star, filters: Filters | None = None) -> DataFrame:
     """Where overdue receivables sit: by customer, by industry and by region."""
     dimensions = {"customer": "customer_id", "industry": "industry", "region": "region"}
     overdue = {**(filters or {}), "is_overdue": True}
-    rows = materialize(breakdown(star, ["overdue_invoice_count", "overdue_ar"], dimensions, overdue))
+    measures = ["overdue_invoice_count", "overdue_ar"]
+    rows = materialize(breakdown(star, measures, dimensions, overdue))
     is_overall = F.col("dimension") == "all"
     everything = rows.where(is_overall).select("overdue_ar").scalar()
     return rows.where(~is_overall).withColumn("share_of_overdue", ratio("overdue_ar", everything))
@@ -183,8 +180,8 @@ def priority_worklist(star: Star, filters: Filters | None = None) -> DataFrame:
     """All priority invoices, numbered from the riskiest, with customer and remaining balance."""
     priority = {**(filters or {}), "collection_priority": outreach.PRIORITY}
     balances = star[INVOICES].select("invoice_id", "outstanding_amount")
-    invoices = fact_rows(star, RISK, ["company_name"], priority).join(balances, "invoice_id", "left")
-    worklist = invoices.select(
+    invoices = fact_rows(star, RISK, ["company_name"], priority)
+    worklist = invoices.join(balances, "invoice_id", "left").select(
         "invoice_id",
         "customer_id",
         "company_name",

@@ -12,7 +12,7 @@ from tallyworks.functions.money import TOLERANCE
 from tallyworks.functions.numbers import holds, ratio_or_zero
 from tallyworks.operators.frames import skew_join, stack
 from tallyworks.operators.ranking import with_earlier_totals
-from tallyworks.operators.receivables import reporting_cutoff
+from tallyworks.operators.receivables import AsOf, reporting_cutoff
 from tallyworks.operators.reconciliation import is_open
 
 LABEL = "late_30_days"
@@ -39,7 +39,7 @@ def is_mature(cutoff: Column) -> Column:
     return F.datediff(cutoff, "due_date") >= GRACE_DAYS
 
 
-def label_invoices(reconciliation: DataFrame, as_of: dt.date | None = None) -> DataFrame:
+def label_invoices(reconciliation: DataFrame, as_of: AsOf = None) -> DataFrame:
     """Label the invoices whose outcome is known: 1 if not settled within the grace period.
 
     Younger invoices are left out, since they would look good merely for lack of time, and so

@@ -48,12 +48,12 @@ class Star(Protocol):
 
 def published(table: DataFrame, name: str) -> DataFrame:
     """Those declared columns of the star table ``name`` that ``table`` holds."""
-    return table.select([column for column in schemas.STAR[name].names if column in table.columns])
+    return _available(table, schemas.STAR[name].names)
 
 
 def date_span(tables: Iterable[DataFrame]) -> tuple[dt.date, dt.date]:
     """The earliest and the latest date that the calendar must cover."""
-    dates = stack(table.select([c for c in CALENDAR_DATES if c in table.columns]) for table in tables)
+    dates = stack(_available(table, CALENDAR_DATES) for table in tables)
     first, last = dates.agg(
         F.array_min(F.array(*map(F.min, dates.columns))),
         F.array_max(F.array(*map(F.max, dates.columns))),
@@ -78,7 +78,8 @@ def aging_buckets(spark: SparkSession) -> DataFrame:
 
 def expense_fact(scored: DataFrame, unscored: DataFrame) -> DataFrame:
     """Every expense. Those that could not be scored are unflagged and have no score."""
-    return published(stack([scored, unscored.withColumn("review_flag", F.lit(False))]), "fact_expense")
+    unflagged = unscored.withColumn("review_flag", F.lit(False))
+    return published(stack([scored, unflagged]), "fact_expense")
 
 
 def build_star(
@@ -135,3 +136,7 @@ def star_summary(star: Mapping[str, DataFrame]) -> DataFrame:
         *[f"{name}_rows" for name in schemas.STAR],
         *[field for fields in figures.values() for field in fields],
     )
+
+
+def _available(table: DataFrame, columns: Iterable[str]) -> DataFrame:
+    return table.select([name for name in columns if name in table.columns])

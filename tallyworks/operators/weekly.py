@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.functions.dates import add_weeks, week_start, weeks_between
 from tallyworks.functions.money import money, money_or_zero, total
-from tallyworks.operators.frames import skew_join, stack
+from tallyworks.operators.frames import named, skew_join, stack
 from tallyworks.sources.scratch import materialize
 
 TARGETS = ("collections", "expenses")
@@ -84,10 +84,9 @@ def _histories(
 ) -> DataFrame:
     """Turn each amount column of weekly sums into one array per key, with 0 for empty weeks."""
     values = [name for name in sums.columns if name not in (*keys, "week")]
+    by_week = {name: F.map_from_entries(F.collect_list(F.struct("week", name))) for name in values}
     series = sums.groupBy(*keys).agg(
-        F.min("week").alias("first_week"),
-        F.max("week").alias("last_week"),
-        *[F.map_from_entries(F.collect_list(F.struct("week", name))).alias(name) for name in values],
+        F.min("week").alias("first_week"), F.max("week").alias("last_week"), *named(by_week)
     )
     if last_week is not None:
         series = series.withColumn("last_week", last_week)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyworks.operators import anomalies, peers, reports
 from tallyworks.operators.anomalies import REVIEW_FRACTION
 from tallyworks.operators.measures import Filters, evaluate
-from tallyworks.plans.books import Books
+from tallyworks.plans.books import Books, LiveStar
 
 # The standard share of expenses under review, and two wider ones for planning capacity.
 REVIEW_FRACTIONS = (REVIEW_FRACTION, 0.02, 0.05)
@@ -90,22 +90,23 @@ def anomaly_summary(
 
 def fact_expense(spark: SparkSession, source: str, saved_dir: str | None = None) -> DataFrame:
     """Every expense, scorable or not, with its risk score, flag, reason and peer ratios."""
-    return Books(spark, source, saved_dir).fact_expense
+    return Books(spark, source, saved_dir).reviewed_expenses
 
 
 def review_spend_by_group(
     spark: SparkSession, source: str, saved_dir: str | None = None, filters: Filters | None = None
 ) -> DataFrame:
     """Spend and its review queue overall, by department and by vendor."""
-    return reports.review_spend_by_group(Books(spark, source, saved_dir), filters)
+    star = LiveStar(Books(spark, source, saved_dir), with_reviews=True)
+    return reports.review_spend_by_group(star, filters)
 
 
 def review_spend_by_month(
     spark: SparkSession, source: str, saved_dir: str | None = None, filters: Filters | None = None
 ) -> DataFrame:
     """Spend and its review queue per calendar month."""
-    books = Books(spark, source, saved_dir)
-    return evaluate(books, reports.REVIEW_MEASURES, ["year_month"], filters)
+    star = LiveStar(Books(spark, source, saved_dir), with_reviews=True)
+    return evaluate(star, reports.REVIEW_MEASURES, ["year_month"], filters)
 
 
 def payment_peer_outliers(spark: SparkSession, source: str) -> DataFrame:

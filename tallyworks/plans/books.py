@@ -1,13 +1,13 @@
 """The tables that queries derive from the raw ledgers, each built only when it is asked for."""
 
 import datetime as dt
+from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from tallyworks.functions.dates import add_weeks, week_start
 from tallyworks.jobs import expense_anomalies, late_payment
-from tallyworks.jobs.star_export import saved_star
 from tallyworks.operators import (
     anomalies,
     budgets,
@@ -26,7 +26,7 @@ from tallyworks.sources.store import TableStore
 
 
 class Books:
-    """Live books over raw ledgers. Indexed by table name, they also serve as a star schema.
+    """Live books over the raw ledgers in ``source``.
 
     Late-payment probabilities and isolation scores come from the fitted models whose outputs lie
     in ``saved_dir``. Without it they come from baselines that need no fitting.
@@ -53,28 +53,34 @@ class Books:
 
     @cached_property
     def first_rows(self) -> DataFrame:
-        return curation.dedup_invoices(self.ledger("invoices"))
+        """Deduplicated invoices without the tax split, which no calculation reads."""
+        invoices = self.ledger("invoices").drop("subtotal_amount", "tax_amount")
+        return curation.dedup_invoices(invoices)
+
+    @cached_property
+    def cutoff(self) -> Column | dt.date:
+        return self.as_of or curation.latest_trusted_date(self.first_rows, self.ledger("customers"))
 
     @cached_property
     def trusted(self) -> DataFrame:
         return curation.trust_invoices(self.first_rows, self.ledger("customers"))
 
     @cached_property
-    def trusted_keys(self) -> DataFrame:
-        return curation.trusted_keys(*self.ledgers("invoices", "customers"))
+    def trusted_ids(self) -> DataFrame:
+        return curation.trusted_ids(*self.ledgers("invoices", "customers"))
 
     @cached_property
     def reconciliation(self) -> DataFrame:
-        raw = self.ledgers("customers", "invoices", "payments", "adjustments")
-        return reconciliation.reconcile_raw(*raw)
+        others = self.ledgers("customers", "payments", "adjustments")
+        return reconciliation.reconcile_unscreened(self.first_rows, *others)
 
     @cached_property
     def aged(self) -> DataFrame:
-        return receivables.age_invoices(self.reconciliation, self.as_of)
+        return receivables.age_invoices(self.reconciliation, self.cutoff)
 
     @cached_property
     def labelled(self) -> DataFrame:
-        return risk_features.label_invoices(self.reconciliation, self.as_of)
+        return risk_features.label_invoices(self.reconciliation, self.cutoff)
 
     @cached_property
     def modeling_rows(self) -> DataFrame:
@@ -92,6 +98,14 @@ class Books:
         split = risk_features.chronological_split(risk_features.with_payment_history(self.labelled))
         return risk_features.history_baseline(risk_features.rows_of(split, "test"))
 
+    @cached_property
+    def ranked_predictions(self) -> DataFrame:
+        return outreach.collection_risk(materialize(self.predictions))
+
+    @cached_property
+    def budget_variance(self) -> DataFrame:
+        return budgets.budget_variance(*self.ledgers("expenses", "budgets"))
+
     @cached_property
     def scorable_expenses(self) -> DataFrame:
         return self.ledger("expenses").where(anomalies.is_scorable())
@@ -110,9 +124,14 @@ class Books:
             scored = anomalies.vendor_baseline(self.expense_features)
         return anomalies.review_expenses(scored, review_fraction)
 
+    @cached_property
+    def reviewed_expenses(self) -> DataFrame:
+        unscored = self.ledger("expenses").where(~anomalies.is_scorable())
+        return star.expense_fact(self.review().scored, unscored)
+
     @cached_property
     def weekly_cash(self) -> DataFrame:
-        applied = curation.applied(self.ledger("payments"), self.trusted_keys)
+        applied = curation.applied(self.ledger("payments"), self.trusted_ids)
         return weekly.weekly_cash_flow(applied, self.ledger("expenses"))
 
     @cached_property
@@ -122,15 +141,13 @@ class Books:
         forecasting.require_history(series)
         return series
 
-    def __getitem__(self, name: str) -> DataFrame:
-        return star.published(getattr(self, name), name)
-
-    @property
-    def dim_customer(self) -> DataFrame:
-        return self.ledger("customers")
+    @cached_property
+    def baseline_outlook(self) -> DataFrame:
+        series = weekly.cash_series(self.weekly_cash)
+        return forecasting.cash_outlook(forecasting.baseline_forecast(series))
 
     @cached_property
-    def dim_date(self) -> DataFrame:
+    def calendar(self) -> DataFrame:
         def with_outlook_end(rows: DataFrame, cash_date: str) -> DataFrame:
             return rows.withColumn("week", add_weeks(week_start(cash_date), forecasting.HORIZON))
 
@@ -141,47 +158,39 @@ class Books:
         ]
         return star.calendar(self.spark, *star.date_span(dated))
 
-    @property
-    def fact_invoice(self) -> DataFrame:
-        return self.aged
-
-    @cached_property
-    def fact_expense(self) -> DataFrame:
-        unscored = self.ledger("expenses").where(~anomalies.is_scorable())
-        return star.expense_fact(self.review().scored, unscored)
-
-    @cached_property
-    def fact_budget(self) -> DataFrame:
-        return budgets.budget_variance(*self.ledgers("expenses", "budgets"))
 
-    @cached_property
-    def fact_collection_risk(self) -> DataFrame:
-        return outreach.collection_risk(materialize(self.predictions))
+@dataclass(frozen=True)
+class LiveStar:
+    """The books as a star schema, with the baseline outlook as its forecast.
 
-    @cached_property
-    def fact_cash_forecast(self) -> DataFrame:
-        series = weekly.cash_series(self.weekly_cash)
-        return forecasting.cash_outlook(forecasting.baseline_forecast(series))
-
-
-class UnrankedBooks(Books):
-    """Books whose risk fact lacks its percentile, for reports that need no global ranking."""
-
-    @cached_property
-    def fact_collection_risk(self) -> DataFrame:
-        return outreach.with_priority(self.predictions)
-
-
-class UnscoredBooks(UnrankedBooks):
-    """Books whose expense fact is the plain ledger, for reports that only add up spend."""
-
-    @property
-    def fact_expense(self) -> DataFrame:
-        return self.ledger("expenses")
+    Review verdicts and risk percentiles each cost a global ranking, so they come on request.
+    """
 
+    books: Books
+    with_reviews: bool = False
+    with_percentiles: bool = False
 
-def open_star(
-    spark: SparkSession, source: str, saved_dir: str | None, books: type[Books] = UnrankedBooks
-) -> star.Star:
-    """The star schema exported to ``saved_dir``, or else a live one over the raw ledgers."""
-    return saved_star(spark, saved_dir) if saved_dir else books(spark, source)
+    def __getitem__(self, name: str) -> DataFrame:
+        return star.published(self._table(name), name)
+
+    def _table(self, name: str) -> DataFrame:
+        match name:
+            case "dim_customer":
+                return self.books.ledger("customers")
+            case "dim_date":
+                return self.books.calendar
+            case "fact_invoice":
+                return self.books.aged
+            case "fact_expense" if self.with_reviews:
+                return self.books.reviewed_expenses
+            case "fact_expense":
+                return self.books.ledger("expenses")
+            case "fact_budget":
+                return self.books.budget_variance
+            case "fact_collection_risk" if self.with_percentiles:
+                return self.books.ranked_predictions
+            case "fact_collection_risk":
+                return outreach.with_priority(self.books.predictions)
+            case "fact_cash_forecast":
+                return self.books.baseline_outlook
+        raise KeyError(name)

@@ -21,7 +21,7 @@ def monthly_expense(spark: SparkSession, source: str) -> DataFrame:
 
 def budget_variance(spark: SparkSession, source: str) -> DataFrame:
     """Each department-month's budget beside its actual spend."""
-    return Books(spark, source).fact_budget
+    return Books(spark, source).budget_variance
 
 
 def budget_baseline(

@@ -21,7 +21,7 @@ BUDGET_BASELINE = statement(
     grid="""
         SELECT department, start::DATE AS month
         FROM (SELECT department FROM spend_by_month UNION SELECT department FROM budgets),
-            generate_series(DATE '2024-01-01', DATE '2025-12-01', INTERVAL 1 MONTH) months(start)""",
+            generate_series(DATE '2024-01-01', DATE '2025-12-01', INTERVAL 1 MONTH) m(start)""",
     usual_months="""
         SELECT department, median((actual_expense * 1000)::BIGINT)::BIGINT * 0.001 AS usual
         FROM spend_by_month GROUP BY department""",

@@ -30,7 +30,7 @@ def forecast_champion(spark: SparkSession, source: str) -> DataFrame:
 
 def recursive_baseline_forecast(spark: SparkSession, source: str) -> DataFrame:
     """The cash outlook by a four-week moving average that feeds on itself."""
-    return Books(spark, source).fact_cash_forecast
+    return Books(spark, source).baseline_outlook
 
 
 def recursive_model_forecast(spark: SparkSession, source: str, horizon: int = HORIZON) -> DataFrame:
@@ -57,7 +57,7 @@ def customer_collections_forecast(
 ) -> DataFrame:
     """The baseline outlook of collections for every customer who has ever paid."""
     books = Books(spark, source)
-    series = weekly.customer_series(books.ledger("payments"), books.trusted_keys, BASELINE_WEEKS)
+    series = weekly.customer_series(books.ledger("payments"), books.trusted, BASELINE_WEEKS)
     return forecasting.baseline_forecast(series, horizon).select(
         "customer_id", "week", F.col("forecast_amount").alias("forecast_collections")
     )

@@ -10,7 +10,7 @@ from tallyworks.plans.books import Books
 
 def dedup_invoices(spark: SparkSession, source: str) -> DataFrame:
     """The first source row of each invoice id, with the number of its other rows."""
-    return Books(spark, source).first_rows
+    return curation.dedup_invoices(Books(spark, source).ledger("invoices"))
 
 
 def duplicate_evidence(spark: SparkSession, source: str) -> DataFrame:
@@ -20,13 +20,15 @@ def duplicate_evidence(spark: SparkSession, source: str) -> DataFrame:
 
 def quarantine_invoices(spark: SparkSession, source: str) -> DataFrame:
     """Invoices that cannot be tied to the customer master, with the reason."""
-    books = Books(spark, source)
-    return curation.quarantine_invoices(books.first_rows, books.ledger("customers"))
+    invoices, customers = Books(spark, source).ledgers("invoices", "customers")
+    return curation.quarantine_invoices(curation.dedup_invoices(invoices), customers)
 
 
 def trusted_invoices(spark: SparkSession, source: str) -> DataFrame:
     """One row per invoice of a known customer, with impossible due dates repaired."""
-    return Books(spark, source).trusted.select(schemas.TRUSTED_INVOICES.names)
+    invoices, customers = Books(spark, source).ledgers("invoices", "customers")
+    trusted = curation.trust_invoices(curation.dedup_invoices(invoices), customers)
+    return trusted.select(schemas.TRUSTED_INVOICES.names)
 
 
 def due_date_repairs(spark: SparkSession, source: str) -> DataFrame:
@@ -50,27 +52,27 @@ def invoices_with_customers(spark: SparkSession, source: str) -> DataFrame:
 def unapplied_payments(spark: SparkSession, source: str) -> DataFrame:
     """Cash that cannot be tied to a trusted invoice."""
     books = Books(spark, source)
-    return curation.unapplied(books.ledger("payments"), books.trusted_keys)
+    return curation.unapplied(books.ledger("payments"), books.trusted_ids)
 
 
 def orphan_adjustments(spark: SparkSession, source: str) -> DataFrame:
     """Credits, refunds, write-offs and reversals that have no trusted invoice."""
     books = Books(spark, source)
-    return curation.unapplied(books.ledger("adjustments"), books.trusted_keys)
+    return curation.unapplied(books.ledger("adjustments"), books.trusted_ids)
 
 
 def payment_summary(spark: SparkSession, source: str) -> DataFrame:
     """Amount, count and dates of the payments on each trusted invoice that has any."""
     books = Books(spark, source)
     totals = reconciliation.payment_summary(books.ledger("payments"))
-    return totals.join(books.trusted_keys, "invoice_id", "left_semi")
+    return totals.join(books.trusted_ids, "invoice_id", "left_semi")
 
 
 def adjustment_summary(spark: SparkSession, source: str) -> DataFrame:
     """Signed amount and count of the adjustments on each trusted invoice that has any."""
     books = Books(spark, source)
     totals = reconciliation.adjustment_summary(books.ledger("adjustments"))
-    return totals.join(books.trusted_keys, "invoice_id", "left_semi")
+    return totals.join(books.trusted_ids, "invoice_id", "left_semi")
 
 
 def invoice_reconciliation(spark: SparkSession, source: str) -> DataFrame:
@@ -81,5 +83,5 @@ def invoice_reconciliation(spark: SparkSession, source: str) -> DataFrame:
 def unapplied_cash_candidates(spark: SparkSession, source: str) -> DataFrame:
     """For each unapplied payment, the payer's open invoices with that very balance."""
     books = Books(spark, source)
-    unapplied = curation.unapplied(books.ledger("payments"), books.trusted_keys)
+    unapplied = curation.unapplied(books.ledger("payments"), books.trusted)
     return reconciliation.unapplied_cash_candidates(unapplied, books.reconciliation)

@@ -8,9 +8,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyworks.jobs.star_export import saved_star
 from tallyworks.operators import reports, star
 from tallyworks.operators.measures import Filters, evaluate
-from tallyworks.plans.books import UnscoredBooks, open_star
+from tallyworks.plans.books import Books, LiveStar
 
 # The standing view of the largest accounts: measures of all five facts, month by month.
 KEY_ACCOUNT_MEASURES = (
@@ -36,43 +37,43 @@ def slice_measures(
     filters: Filters | None = KEY_ACCOUNT_FILTERS,
 ) -> DataFrame:
     """Any measures side by side under shared filters; by default the key-account view."""
-    return evaluate(open_star(spark, source, saved_dir), measures, by, filters)
+    return evaluate(_star(spark, source, saved_dir, with_reviews=True), measures, by, filters)
 
 
 def dim_customer(spark: SparkSession, source: str, saved_dir: str | None = None) -> DataFrame:
     """The customer dimension."""
-    return open_star(spark, source, saved_dir)["dim_customer"]
+    return _star(spark, source, saved_dir)["dim_customer"]
 
 
 def dim_date(spark: SparkSession, source: str, saved_dir: str | None = None) -> DataFrame:
     """The calendar that covers every fact date and the forecast horizon."""
-    return open_star(spark, source, saved_dir)["dim_date"]
+    return _star(spark, source, saved_dir)["dim_date"]
 
 
 def star_integrity(spark: SparkSession, source: str, saved_dir: str | None = None) -> DataFrame:
     """Whether the star's keys are unique and its customer references resolve."""
-    return star.star_integrity(open_star(spark, source, saved_dir, UnscoredBooks))
+    return star.star_integrity(_star(spark, source, saved_dir))
 
 
 def executive_overview(
     spark: SparkSession, source: str, saved_dir: str | None = None, filters: Filters | None = None
 ) -> DataFrame:
     """The eight headline measures in one row."""
-    return reports.executive_overview(open_star(spark, source, saved_dir, UnscoredBooks), filters)
+    return reports.executive_overview(_star(spark, source, saved_dir), filters)
 
 
 def receivable_measures_by_slicers(
     spark: SparkSession, source: str, saved_dir: str | None = None, filters: Filters | None = None
 ) -> DataFrame:
     """The seven invoice measures for every combination of the four slicers."""
-    return reports.receivables_by_slicers(open_star(spark, source, saved_dir), filters)
+    return reports.receivables_by_slicers(_star(spark, source, saved_dir), filters)
 
 
 def receivables_by_month(
     spark: SparkSession, source: str, saved_dir: str | None = None, filters: Filters | None = None
 ) -> DataFrame:
     """The seven invoice measures per month of issue."""
-    tables = open_star(spark, source, saved_dir)
+    tables = _star(spark, source, saved_dir)
     return evaluate(tables, reports.RECEIVABLE_MEASURES, ["year_month"], filters)
 
 
@@ -80,14 +81,14 @@ def monthly_invoiced_vs_collected(
     spark: SparkSession, source: str, saved_dir: str | None = None, filters: Filters | None = None
 ) -> DataFrame:
     """Each month's invoiced value beside what has been collected on those invoices."""
-    return reports.invoiced_vs_collected(open_star(spark, source, saved_dir), filters)
+    return reports.invoiced_vs_collected(_star(spark, source, saved_dir), filters)
 
 
 def due_date_ar(
     spark: SparkSession, source: str, saved_dir: str | None = None, filters: Filters | None = None
 ) -> DataFrame:
     """Receivables by the month they fall due, beside the same by the month of issue."""
-    return reports.due_date_receivables(open_star(spark, source, saved_dir), filters)
+    return reports.due_date_receivables(_star(spark, source, saved_dir), filters)
 
 
 def ar_by_bucket(
@@ -98,7 +99,7 @@ def ar_by_bucket(
     include_closed: bool = True,
 ) -> DataFrame:
     """Gross receivables per aging bucket, in display order."""
-    tables = open_star(spark, source, saved_dir)
+    tables = _star(spark, source, saved_dir)
     return reports.receivables_by_bucket(tables, filters, include_closed)
 
 
@@ -106,53 +107,61 @@ def overdue_ar_by_segment(
     spark: SparkSession, source: str, saved_dir: str | None = None, filters: Filters | None = None
 ) -> DataFrame:
     """Overdue receivables by customer, by industry and by region."""
-    return reports.overdue_by_segment(open_star(spark, source, saved_dir), filters)
+    return reports.overdue_by_segment(_star(spark, source, saved_dir), filters)
 
 
 def top_overdue_customers(
     spark: SparkSession, source: str, saved_dir: str | None = None, filters: Filters | None = None
 ) -> DataFrame:
     """The twenty customers with the largest overdue balances."""
-    return reports.top_overdue_customers(open_star(spark, source, saved_dir), filters)
+    return reports.top_overdue_customers(_star(spark, source, saved_dir), filters)
 
 
 def status_distribution(
     spark: SparkSession, source: str, saved_dir: str | None = None, filters: Filters | None = None
 ) -> DataFrame:
     """How many invoices are paid, partly paid, unpaid, overpaid or in need of review."""
-    return reports.status_distribution(open_star(spark, source, saved_dir), filters)
+    return reports.status_distribution(_star(spark, source, saved_dir), filters)
 
 
 def open_invoice_detail(
     spark: SparkSession, source: str, saved_dir: str | None = None, filters: Filters | None = None
 ) -> DataFrame:
     """Every open invoice with its customer, amounts, age and status."""
-    return reports.open_invoice_detail(open_star(spark, source, saved_dir), filters)
+    return reports.open_invoice_detail(_star(spark, source, saved_dir), filters)
 
 
 def budget_vs_actual(
     spark: SparkSession, source: str, saved_dir: str | None = None, filters: Filters | None = None
 ) -> DataFrame:
     """The five budget measures overall, by department and by month."""
-    return reports.budget_vs_actual(open_star(spark, source, saved_dir), filters)
+    return reports.budget_vs_actual(_star(spark, source, saved_dir), filters)
 
 
 def budget_variance_matrix(
     spark: SparkSession, source: str, saved_dir: str | None = None, filters: Filters | None = None
 ) -> DataFrame:
     """Relative variance as a department-by-month matrix for a heat map."""
-    return reports.budget_variance_matrix(open_star(spark, source, saved_dir), filters)
+    return reports.budget_variance_matrix(_star(spark, source, saved_dir), filters)
 
 
 def over_budget_exceptions(
     spark: SparkSession, source: str, saved_dir: str | None = None, filters: Filters | None = None
 ) -> DataFrame:
     """The department-months that overspent, worst first."""
-    return reports.over_budget_exceptions(open_star(spark, source, saved_dir), filters)
+    return reports.over_budget_exceptions(_star(spark, source, saved_dir), filters)
 
 
 def cumulative_forecast(
     spark: SparkSession, source: str, saved_dir: str | None = None, filters: Filters | None = None
 ) -> DataFrame:
     """The cash outlook with running net cash, for all its weeks and for each month alone."""
-    return reports.cumulative_forecast(open_star(spark, source, saved_dir), filters)
+    return reports.cumulative_forecast(_star(spark, source, saved_dir), filters)
+
+
+def _star(
+    spark: SparkSession, source: str, saved_dir: str | None, with_reviews: bool = False
+) -> star.Star:
+    if saved_dir:
+        return saved_star(spark, saved_dir)
+    return LiveStar(Books(spark, source), with_reviews)

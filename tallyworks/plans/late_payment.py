@@ -20,7 +20,8 @@ def late_payment_label(spark: SparkSession, source: str, as_of: dt.date | None =
 
 def prior_payment_history(spark: SparkSession, source: str) -> DataFrame:
     """For each labelled invoice, the number and late rate of its customer's earlier ones."""
-    return risk_features.with_payment_history(Books(spark, source).labelled.select(*IDENTITY, LABEL))
+    labelled = Books(spark, source).labelled
+    return risk_features.with_payment_history(labelled.select(*IDENTITY, LABEL))
 
 
 def modeling_dataset(spark: SparkSession, source: str, as_of: dt.date | None = None) -> DataFrame:
@@ -39,7 +40,8 @@ def chronological_split(
 def impute_and_scale(spark: SparkSession, source: str) -> DataFrame:
     """The numeric features, filled and standardised with statistics of the train rows."""
     split = Books(spark, source).split
-    return split.select("invoice_id", "split", *named(Scaler.fit(rows_of(split, "train")).columns()))
+    scaler = Scaler.fit(rows_of(split, "train"))
+    return split.select("invoice_id", "split", *named(scaler.columns()))
 
 
 def impute_and_encode(spark: SparkSession, source: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyworks.operators import evaluation, outreach, reports
 from tallyworks.operators.measures import Filters, evaluate
-from tallyworks.plans.books import Books, UnrankedBooks
+from tallyworks.plans.books import Books, LiveStar
 
 # The standard recall floor, between a looser and a stricter one.
 RECALL_POLICIES = (0.50, outreach.MINIMUM_RECALL, 0.90)
@@ -26,7 +26,9 @@ def threshold_table(spark: SparkSession, source: str, saved_dir: str | None = No
     return outreach.threshold_table(Books(spark, source, saved_dir).predictions)
 
 
-def operating_threshold(spark: SparkSession, source: str, saved_dir: str | None = None) -> DataFrame:
+def operating_threshold(
+    spark: SparkSession, source: str, saved_dir: str | None = None
+) -> DataFrame:
     """The most precise threshold that meets each recall policy."""
     return outreach.operating_threshold(threshold_table(spark, source, saved_dir), RECALL_POLICIES)
 
@@ -40,33 +42,34 @@ def fact_collection_risk(
     spark: SparkSession, source: str, saved_dir: str | None = None
 ) -> DataFrame:
     """Each scored invoice with its priority label and portfolio-wide percentile."""
-    return Books(spark, source, saved_dir).fact_collection_risk
+    return Books(spark, source, saved_dir).ranked_predictions
 
 
 def risk_histogram(
     spark: SparkSession, source: str, saved_dir: str | None = None, filters: Filters | None = None
 ) -> DataFrame:
     """The distribution of the probabilities in ten bins."""
-    return reports.risk_histogram(UnrankedBooks(spark, source, saved_dir), filters)
+    return reports.risk_histogram(LiveStar(Books(spark, source, saved_dir)), filters)
 
 
 def risk_by_segment(
     spark: SparkSession, source: str, saved_dir: str | None = None, filters: Filters | None = None
 ) -> DataFrame:
     """Predicted and actual lateness overall and by credit rating, industry and size."""
-    return reports.risk_by_segment(UnrankedBooks(spark, source, saved_dir), filters)
+    return reports.risk_by_segment(LiveStar(Books(spark, source, saved_dir)), filters)
 
 
 def risk_by_month(
     spark: SparkSession, source: str, saved_dir: str | None = None, filters: Filters | None = None
 ) -> DataFrame:
     """Predicted and actual lateness per month of issue, which shows a score drifting."""
-    books = UnrankedBooks(spark, source, saved_dir)
-    return evaluate(books, reports.RISK_MEASURES, ["year_month"], filters)
+    star = LiveStar(Books(spark, source, saved_dir))
+    return evaluate(star, reports.RISK_MEASURES, ["year_month"], filters)
 
 
 def priority_worklist(
     spark: SparkSession, source: str, saved_dir: str | None = None, filters: Filters | None = None
 ) -> DataFrame:
     """The ranked list of priority invoices, with customer and remaining balance."""
-    return reports.priority_worklist(Books(spark, source, saved_dir), filters)
+    star = LiveStar(Books(spark, source, saved_dir), with_percentiles=True)
+    return reports.priority_worklist(star, filters)

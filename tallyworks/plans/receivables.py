@@ -20,7 +20,9 @@ def ar_aging_summary(spark: SparkSession, source: str, as_of: dt.date | None = N
     return receivables.aging_summary(Books(spark, source, as_of=as_of).aged)
 
 
-def customer_ar_summary(spark: SparkSession, source: str, as_of: dt.date | None = None) -> DataFrame:
+def customer_ar_summary(
+    spark: SparkSession, source: str, as_of: dt.date | None = None
+) -> DataFrame:
     """Each customer's billing, open and overdue exposure, credit balance and payment habits."""
     books = Books(spark, source, as_of=as_of)
     return receivables.customer_summary(books.aged, books.ledger("customers"))
@@ -29,17 +31,19 @@ def customer_ar_summary(spark: SparkSession, source: str, as_of: dt.date | None
 def financial_kpis(spark: SparkSession, source: str, as_of: dt.date | None = None) -> DataFrame:
     """The nineteen finance KPIs, without saving the layers behind them."""
     books = Books(spark, source, as_of=as_of)
-    unapplied = curation.unapplied(books.ledger("payments"), books.trusted_keys)
-    return kpis.financial_kpis(books.aged, unapplied, books.ledger("expenses"), books.fact_budget)
+    unapplied = curation.unapplied(books.ledger("payments"), books.trusted)
+    expenses = books.ledger("expenses")
+    return kpis.financial_kpis(books.aged, unapplied, expenses, books.budget_variance)
 
 
 def month_end_ar_history(spark: SparkSession, source: str) -> DataFrame:
     """The aging summary at every month end, from only what had been posted by then."""
     books = Books(spark, source)
-    return receivables.month_end_history(books.trusted, *books.ledgers("payments", "adjustments"))
+    postings = books.ledgers("payments", "adjustments")
+    return receivables.month_end_history(books.trusted, *postings, as_of=books.cutoff)
 
 
 def monthly_collection_rate(spark: SparkSession, source: str) -> DataFrame:
     """Invoiced revenue, cash collected and their ratio per calendar month."""
-    books = Books(spark, source)
-    return receivables.monthly_collection_rate(books.first_rows, books.ledger("payments"))
+    invoices, payments = Books(spark, source).ledgers("invoices", "payments")
+    return receivables.monthly_collection_rate(invoices, payments)

@@ -37,13 +37,13 @@ _INPUTS: dict[str, Callable[[Books], DataFrame]] = {
     "customers_clean": lambda books: books.ledger("customers"),
     "expenses_clean": lambda books: books.ledger("expenses"),
     "budgets_clean": lambda books: books.ledger("budgets"),
-    "payments_clean": lambda books: curation.applied(books.ledger("payments"), books.trusted_keys),
+    "payments_clean": lambda books: curation.applied(books.ledger("payments"), books.trusted_ids),
     "unapplied_payments": lambda books: curation.unapplied(
-        books.ledger("payments"), books.trusted_keys
+        books.ledger("payments"), books.trusted_ids
     ),
     "invoice_reconciliation": lambda books: books.reconciliation,
     "invoice_analytics": lambda books: books.aged,
-    "budget_variance": lambda books: books.fact_budget,
+    "budget_variance": lambda books: books.budget_variance,
 }
 
 

@@ -70,7 +70,8 @@ class CuratedLayer:
         revisions = [store for store, marker in self._revisions if name in marker["tables"]]
         if not revisions:
             return self._base.read(name)
-        key, keys_table = ("customer_id", name) if name == "customers_clean" else ("invoice_id", _TOUCHED)
+        is_master = name == "customers_clean"
+        key, keys_table = ("customer_id", name) if is_master else ("invoice_id", _TOUCHED)
         rows = stack(
             store.read(name).withColumn("_revision", F.lit(number))
             for number, store in enumerate([self._base, *revisions])

@@ -6,6 +6,7 @@ from decimal import Decimal
 
 START = dt.date(2024, 7, 1)
 DAYS = 330
+DAYS_TO_PAY = [-2, 9, 9, 30, 60, 61]
 
 CENT = Decimal("0.01")
 FLAT_FEE = Decimal("250.00")
@@ -78,13 +79,14 @@ def _payments(chance: random.Random, invoices: list[dict]) -> list[dict]:
     rows = []
     for number, invoice in enumerate(chance.sample(invoices, len(invoices) * 9 // 10)):
         owed = invoice["invoice_amount"] or FLAT_FEE
+        references = [invoice["invoice_id"], "ON-ACCOUNT", None]
         amounts = [owed] * 12 + [owed - CENT, owed + CENT, owed - 2 * CENT, 40, 0, -owed, None]
         rows.append(
             {
                 "payment_id": f"P{number}",
-                "invoice_id": chance.choices([invoice["invoice_id"], "ON-ACCOUNT", None], [9, 1, 1])[0],
+                "invoice_id": chance.choices(references, [9, 1, 1])[0],
                 "customer_id": chance.choice([invoice["customer_id"]] * 5 + ["C2", None]),
-                "payment_date": _later(invoice["invoice_date"], chance.choice([-2, 9, 9, 30, 60, 61])),
+                "payment_date": _later(invoice["invoice_date"], chance.choice(DAYS_TO_PAY)),
                 "payment_amount": chance.choice(amounts),
             }
         )

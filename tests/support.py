@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tallyworks import schemas
-from tallyworks.operators.reconciliation import reconcile_raw
+from tallyworks.operators.curation import dedup_invoices
+from tallyworks.operators.reconciliation import reconcile_unscreened
 
 # What a ledger row holds unless a test says otherwise. All names are made up for the tests.
 DEFAULTS = {
@@ -79,9 +80,9 @@ def ledger(spark: SparkSession, name: str, *rows: dict) -> DataFrame:
 
 def reconciled(spark: SparkSession, invoices: list[dict], payments=(), adjustments=()) -> DataFrame:
     """The reconciliation of invoices that belong to the default customer."""
-    return reconcile_raw(
+    return reconcile_unscreened(
+        dedup_invoices(ledger(spark, "invoices", *invoices)),
         ledger(spark, "customers", {}),
-        ledger(spark, "invoices", *invoices),
         ledger(spark, "payments", *payments),
         ledger(spark, "adjustments", *adjustments),
     )

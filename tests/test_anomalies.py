@@ -71,8 +71,9 @@ def test_planted_outliers_lead_the_queue_with_their_reasons(spark):
     ]
     planted = [{"expense_id": f"big {n}", "vendor": "V1", "amount": 4000 * n} for n in (1, 2, 3, 4)]
     features = anomalies.expense_features(ledger(spark, "expenses", *usual, *planted))
-    queue = rows_of(anomalies.review_queue(anomalies.review_expenses(anomalies.isolate(features)).scored))
-    assert column_by(queue, "queue_position", "expense_id") == {5 - n: f"big {n}" for n in (1, 2, 3, 4)}
+    review = anomalies.review_expenses(anomalies.isolate(features))
+    queue = rows_of(anomalies.review_queue(review.scored).orderBy("queue_position"))
+    assert [row["expense_id"] for row in queue] == ["big 4", "big 3", "big 2", "big 1"]
     for row in queue:
         kinds = [reason.split(" ", 1)[1] for reason in row["review_reason"].split("; ")]
         assert kinds == [

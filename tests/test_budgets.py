@@ -14,7 +14,8 @@ def test_variance_has_a_row_per_budget_and_none_for_unbudgeted_spend(spark):
     spenders = ("zero", "unset", "one cent", "unbudgeted", None)
     expenses = ledger(spark, "expenses", *({"department": d, "amount": 5} for d in spenders))
     variance = budgets.budget_variance(expenses, plans)
-    assert column_by(variance, "budget_key", "variance_amount", "variance_pct", "budget_status") == {
+    columns = ("variance_amount", "variance_pct", "budget_status")
+    assert column_by(variance, "budget_key", *columns) == {
         "zero|2024-01": (5, None, "OVER_BUDGET"),
         "idle|2024-01": (-100, -1.0, "AT_OR_UNDER_BUDGET"),
         "unset|2024-01": (None, None, "AT_OR_UNDER_BUDGET"),

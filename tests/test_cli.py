@@ -29,7 +29,8 @@ def test_every_job_and_query_explains_itself(capsys):
 
 def test_a_job_saves_and_shows_its_report(raw, tmp_path, capsys):
     assert cli.main(["validate", "--raw-dir", raw, "--output-dir", str(tmp_path)]) == 0
-    assert json.loads((tmp_path / "validation_report.json").read_text())["nonpositive_expenses"] == 1
+    report = json.loads((tmp_path / "validation_report.json").read_text())
+    assert report["nonpositive_expenses"] == 1
     assert "total_detected_issues" in capsys.readouterr().out
 
 
@@ -46,7 +47,8 @@ def test_a_stream_takes_its_standing_tables_from_the_curated_layer(raw, tmp_path
     (tmp_path / "expenses").mkdir()
     shutil.copy(f"{raw}/expenses.parquet", tmp_path / "expenses")
     assert cli.main(["curate", "--raw-dir", raw, *books]) == 0
-    assert cli.main(["stream", "--stream", "budget_monitor", "--landing-dir", str(tmp_path), *books]) == 0
+    stream = ["--stream", "budget_monitor", "--landing-dir", str(tmp_path)]
+    assert cli.main(["stream", *stream, *books]) == 0
     assert "-101.00" in capsys.readouterr().out
 
 

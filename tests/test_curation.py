@@ -59,7 +59,7 @@ def test_payment_on_a_quarantined_invoice_is_unapplied_but_no_orphan(spark):
     customers = ledger(spark, "customers", {})
     invoices = ledger(spark, "invoices", {"invoice_id": "I", "customer_id": "stranger"})
     payments = ledger(spark, "payments", {"invoice_id": "I"})
-    assert curation.unapplied(payments, curation.trusted_keys(invoices, customers)).count() == 1
+    assert curation.unapplied(payments, curation.trusted_ids(invoices, customers)).count() == 1
     report = quality.validation_report(customers, invoices, payments, ledger(spark, "expenses"))
     assert {rule: count for rule, count in rows_of(report)[0].items() if count} == {
         "orphan_invoice_customer_refs": 1,

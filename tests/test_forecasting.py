@@ -1,6 +1,7 @@
 import datetime as dt
 import math
 from decimal import Decimal
+from itertools import repeat
 
 import numpy as np
 import pytest
@@ -32,19 +33,21 @@ def payroll(weeks: int) -> np.ndarray:
 
 
 def plain_booster(x: np.ndarray, y: np.ndarray):
-    """Huber boosting that tries every split of every node one by one; the first best wins."""
+    """Huber boosting that tries every split of every node one by one, smallest left side first."""
 
     def grow(rows, residual, limit, depth):
         gradient = np.clip(residual[rows], -limit, limit)
-        best_gain, best = 0.0, None
+        cuts = []
         for axis in range(x.shape[1]) if depth < 3 else ():
-            values = np.unique(x[rows, axis])
-            for cut in (values[1:] + values[:-1]) / 2:
-                left = x[rows, axis] <= cut
-                gap = (gradient[left].mean() - gradient[~left].mean()) / limit
-                gain = gap**2 * left.sum() * (~left).sum()
-                if gain > best_gain and not math.isclose(gain, best_gain, abs_tol=1e-18):
-                    best_gain, best = gain, (axis, cut, left)
+            values, counts = np.unique(x[rows, axis], return_counts=True)
+            cuts += zip(counts.cumsum(), repeat(axis), (values[1:] + values[:-1]) / 2)
+        best_gain, best = 0.0, None
+        for left_rows, axis, cut in sorted(cuts):
+            left = x[rows, axis] <= cut
+            gap = (gradient[left].mean() - gradient[~left].mean()) / limit
+            gain = gap**2 * left_rows * (len(rows) - left_rows)
+            if gain > best_gain and not math.isclose(gain, best_gain, abs_tol=1e-18):
+                best_gain, best = gain, (axis, cut, left)
         if best is None:
             median = np.median(residual[rows])
             value = median + np.clip(residual[rows] - median, -limit, limit).mean()
@@ -141,15 +144,12 @@ def test_holdout_weeks_never_reach_the_fit(spark):
 
 def test_a_series_gets_the_same_forecast_alone_or_among_others(spark):
     others = {f"other {n}": noisy(35 + 3 * n, n) * n for n in range(30)}
-    alone, among = (
-        column_by(
-            forecasting.model_forecast(series(spark, own=noisy(50, 99), **rest)).where("name = 'own'"),
-            "week",
-            "unrounded_amount",
-        )
-        for rest in ({}, others)
-    )
-    assert alone == among
+
+    def own_forecast(**company) -> dict:
+        weeks = forecasting.model_forecast(series(spark, own=noisy(50, 99), **company))
+        return column_by(weeks.where("name = 'own'"), "week", "unrounded_amount")
+
+    assert own_forecast() == own_forecast(**others)
 
 
 def test_recursion_rebuilds_the_features_from_earlier_forecasts(spark):

@@ -51,7 +51,8 @@ def test_increments_add_up_even_when_stopped_or_repeated(spark, raw, fresh, tmp_
     assert len(CuratedLayer(spark, folder).labels) == 1
 
     increments.merge_rows(spark, folder, **second)
-    increments.merge_rows(spark, folder, **{name: rows.repartition(3) for name, rows in first.items()})
+    first_again = {name: rows.repartition(3) for name, rows in first.items()}
+    increments.merge_rows(spark, folder, **first_again)
     assert len(CuratedLayer(spark, folder).labels) == 2
     increments.compact_curated_layer(spark, folder, compacted)
     assert_same_layer(spark, compacted, fresh)

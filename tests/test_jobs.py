@@ -171,7 +171,8 @@ def test_forecast_job_can_be_told_to_use_the_baseline(spark, awkward, copy):
 
 def test_a_department_that_is_too_new_is_reported_and_stops_no_other(spark, copy):
     outlook = cash_forecast.forecast_department_expenses(spark, copy.folder)
-    assert column_by(copy.read(cash_forecast.SHORT_DEPARTMENTS), "department", "weeks") == {"New": 1}
+    too_new = copy.read(cash_forecast.SHORT_DEPARTMENTS)
+    assert column_by(too_new, "department", "weeks") == {"New": 1}
     weeks = outlook.dropna().where("forecast_expenses >= 0").groupBy("department").count()
     departments = ("Sales", "sales", "Plant", "Café", "Closed")
     assert column_by(weeks, "department", "count") == dict.fromkeys(departments, 8)
@@ -179,7 +180,9 @@ def test_a_department_that_is_too_new_is_reported_and_stops_no_other(spark, copy
 
 def test_exported_star_matches_the_books_and_serves_the_dashboard(spark, awkward, saved):
     tables = star_export.saved_star(spark, saved.folder)
-    invoices = f"SELECT * EXCLUDE (as_of_date) REPLACE (nullif(invoice_id, '') AS invoice_id) FROM ({receivables_sql.AR_AGING})"
+    invoices = f"""
+        SELECT * EXCLUDE (as_of_date) REPLACE (nullif(invoice_id, '') AS invoice_id)
+        FROM ({receivables_sql.AR_AGING})"""
     assert_same_rows(tables["fact_invoice"], expected_rows(invoices, awkward))
     assert_same_rows(tables["dim_date"], expected_rows(dashboard_sql.DIM_DATE, awkward))
 

@@ -1,11 +1,14 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
 from tallyworks.errors import MissingInputError, ShortHistoryError
 from tallyworks.models import late_payment
 from tallyworks.models.late_payment import LOGISTIC_REGRESSION, RANDOM_FOREST, RiskModel
+from tallyworks.models.packed_forest import PackedForest
 from tallyworks.models.preprocessing import Preprocessor
 from tallyworks.operators.frames import named
 from tallyworks.operators.risk_features import CATEGORICAL_FEATURES, LABEL, NUMERIC_FEATURES
@@ -80,10 +83,19 @@ def test_model_ranks_held_out_invoices_about_as_well_as_their_history(held_out,
     assert roc_area("risk_probability") > max(0.55, roc_area("prior_late_rate") - 0.05)
 
 
-def test_forest_has_its_full_size(models):
-    trees = [tree for grove in models[RANDOM_FOREST].classifiers for tree in grove.trees]
-    assert len({tree.toDebugString.split("\n", 1)[1] for tree in trees}) == 300
-    assert max(tree.depth for tree in trees) == 12
+def test_forest_has_three_hundred_different_trees_of_depth_twelve(models):
+    leaves = models[RANDOM_FOREST].classifier.trees.value
+    assert np.unique(leaves, axis=0).shape == (300, 2**12)
+
+
+def test_packed_trees_predict_what_mllib_predicts(spark):
+    point = F.array(F.randn(1), F.floor(F.rand(2) * 3), F.rand(3) * 1e-9).alias("point")
+    rows = spark.range(400).select(point, F.rand(4).alias("label"))
+    rows = rows.withColumn("features", array_to_vector(F.col("point")))
+    forest = RandomForestRegressor(numTrees=5, maxDepth=7, minInstancesPerNode=4).fit(rows)
+    packed = PackedForest.from_mllib([forest]).mean_value(spark, F.col("point"))
+    expected, found = zip(*forest.transform(rows).select("prediction", packed).collect())
+    assert found == pytest.approx(expected, rel=1e-14)
 
 
 def test_forest_does_not_depend_on_how_the_rows_are_stored(train, held_out, models):
@@ -115,7 +127,7 @@ def test_features_without_any_train_value_contribute_nothing(train, held_out):
     )
     fitted = Preprocessor.fit(blank)
     prepared = held_out.select(
-        *named({**fitted.scaler.columns(), **fitted.encoder.columns(), "vector": fitted.vector()})
+        *named({**fitted.scaler.columns(), **fitted.encoder.columns(), "inputs": fitted.inputs()})
     ).collect()
     assert {(row.payment_terms_days_z, row.region_slot) for row in prepared} == {(0.0, None)}
-    assert {len(row.vector) - row.slot_count for row in prepared} == {len(NUMERIC_FEATURES)}
+    assert {len(row.inputs) - row.slot_count for row in prepared} == {len(NUMERIC_FEATURES)}

@@ -22,7 +22,7 @@ def tables(spark):
     expenses = ledger(spark, "expenses", *({"expense_date": "2025-01-10"},) * 3)
     flagged = expenses.withColumn("review_flag", F.col("expense_id") == "E1")
     variance = budgets.budget_variance(expenses, ledger(spark, "budgets", {"month": "2025-01-01"}))
-    predictions = aged.select("invoice_id", "customer_id", "invoice_date", "invoice_amount").withColumns(
+    predictions = aged.withColumns(
         {
             "late_30_days": F.lit(0),
             "selected_risk_probability": F.when(F.col("invoice_id") == "old", 0.75).otherwise(0.25),
@@ -86,7 +86,8 @@ def test_calendar_filter_reaches_each_fact_by_its_own_date(tables):
 
 
 def test_overall_row_survives_a_filter_that_leaves_nothing(tables):
-    rows = breakdown(tables, ["total_expense", "review_queue_count"], {"v": "vendor"}, {"year": 1999})
+    measures = ["total_expense", "review_queue_count"]
+    rows = breakdown(tables, measures, {"vendor": "vendor"}, {"year": 1999})
     assert [tuple(row) for row in rows.collect()] == [("all", None, None, 0)]
 
 

@@ -40,7 +40,7 @@ def test_no_cross_join_global_window_or_python(spark, sample, like_a_cluster, pl
     assert not re.search(r"windowspecdefinition\((\S+ (ASC|DESC)|specified)", plan)
 
 
-def test_reconciliation_shuffles_each_ledger_once_by_invoice(spark, sample, like_a_cluster, plan_of):
+def test_reconciliation_shuffles_by_invoice_only_once(spark, sample, like_a_cluster, plan_of):
     plan = plan_of(QUERIES["invoice_reconciliation"](spark, sample))
     assert plan.count("Exchange hashpartitioning(invoice_id") == 3
     assert plan.count("Exchange hashpartitioning(customer_id") == 2
@@ -49,7 +49,7 @@ def test_reconciliation_shuffles_each_ledger_once_by_invoice(spark, sample, like
 
 def test_scans_read_only_the_ledgers_and_columns_that_a_report_needs(spark, sample, plan_of):
     plan = plan_of(QUERIES["monthly_invoiced_vs_collected"](spark, sample), "formatted")
-    read = {name for line in re.findall("ReadSchema: (.*)", plan) for name in re.findall(r"(\w+):", line)}
+    read = set(re.findall(r"(\w+):", " ".join(re.findall("ReadSchema: (.*)", plan))))
     assert not read & {"adjustment_amount", "reason", "tax_amount", "company_name", "payment_date"}
 
 

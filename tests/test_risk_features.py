@@ -21,7 +21,8 @@ def test_label_allows_thirty_days_of_grace_and_skips_undecided_invoices(spark):
         {"invoice_id": "day 30", "payment_date": "2024-03-10"},
         {"invoice_id": "day 31", "payment_date": "2024-03-11"},
     ]
-    labelled = risk_features.label_invoices(reconciled(spark, invoices, payments), day("2024-06-01"))
+    balances = reconciled(spark, invoices, payments)
+    labelled = risk_features.label_invoices(balances, day("2024-06-01"))
     assert column_by(labelled, "invoice_id", "late_30_days") == {
         "day 30": 0,
         "day 31": 1,
@@ -55,7 +56,8 @@ def test_invoices_being_scored_see_only_labelled_ones_before_them(spark, labelle
         {"invoice_id": "newer", "invoice_date": "2024-04-01"},
         {"invoice_id": "other", "customer_id": "C2"},
     )
-    features = risk_features.scoring_features(invoices, labelled, ledger(spark, "customers", {}, {}))
+    customers = ledger(spark, "customers", {}, {})
+    features = risk_features.scoring_features(invoices, labelled, customers)
     assert column_by(features, "invoice_id", "prior_invoice_count", "prior_late_rate") == {
         "a": (1, 1.0),
         "new": (3, 2 / 3),
