@@ -7,12 +7,14 @@ inputs that it saw, so a stage is done again when they have changed since, and n
 import logging
 import uuid
 from collections.abc import Callable
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks import schemas
+from tallyworks.concurrency import run_together
 from tallyworks.jobs import (
     analytics,
     cash_forecast,
@@ -41,6 +43,10 @@ class Stage(NamedTuple):
     tables: tuple[str, ...] = ()
     store: Callable[[SparkSession, str], TableStore] = TableStore
 
+    @property
+    def needs(self) -> set[str]:
+        return {job.__name__ for job in self.after}
+
 
 STAGES = {
     stage.job.__name__: stage
@@ -101,18 +107,20 @@ def refresh(
 ) -> DataFrame:
     """Run the stages that are not finished yet, and list the run that finished each.
 
-    ``only`` runs that one stage, finished or not. ``stop_after`` ends the run early.
+    Stages that do not depend on each other run side by side. ``only`` runs that one stage,
+    finished or not, and ``stop_after`` leaves out the later ones.
     """
     if unknown := {only, stop_after} - {None, *STAGES}:
         raise ValueError(f"Unknown stage {unknown.pop()!r}; choose from {', '.join(STAGES)}.")
     names = list(STAGES)
     chosen = [only] if only else names[: names.index(stop_after or names[-1]) + 1]
     progress = _Progress(spark, raw_dir, output_dir)
-    for name in chosen:
-        if only or not progress.is_finished(name):
-            progress.run(name)
-        else:
-            logger.info("Skipping %s, which is finished.", name)
+    waiting = list(chosen)
+    while waiting:
+        ready = [name for name in waiting if not STAGES[name].needs.intersection(waiting)]
+        unfinished = [name for name in ready if only or not progress.is_finished(name)]
+        run_together(spark, *(partial(progress.run, name) for name in unfinished))
+        waiting = [name for name in waiting if name not in ready]
     return stack(map(progress.status, chosen))
 
 
@@ -160,7 +168,7 @@ class _Progress:
     def _input_versions(self, stage: Stage) -> dict:
         if not stage.after:
             return ledger_signatures(self.spark, self.raw_dir)
-        versions = {job.__name__: self.receipts[job.__name__].get("version") for job in stage.after}
+        versions = {name: self.receipts[name].get("version") for name in stage.needs}
         return {**versions, "curated_layer": CuratedLayer(self.spark, self.output_dir).version}
 
     def _record(self, name: str, **outcome: object) -> None:

@@ -83,7 +83,8 @@ def isolate(features: DataFrame) -> DataFrame:
     """Add the score of an isolation forest fitted on these expenses."""
     saved = materialize(features.drop(*MEDIANS))
     forest = IsolationForest.fit(saved, "expense_id", FEATURES)
-    return forest.score(fill_cores(saved), ISOLATION_SCORE)
+    scored = forest.score(fill_cores(saved), ISOLATION_SCORE)
+    return scored.withColumn(ISOLATION_SCORE, round_half_up(ISOLATION_SCORE, _SCORE_PLACES))
 
 
 def vendor_baseline(features: DataFrame) -> DataFrame:

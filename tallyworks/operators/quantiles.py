@@ -29,9 +29,10 @@ def exact_quantile(
     """The linearly interpolated quantile of each group's non-null values.
 
     Returns ``keys``, ``row_count`` and ``quantile``. Rows with a null key are left out.
+    ``frame`` is read twice, and only counts and a sliver of its values are shuffled.
     """
-    values = frame.withColumn("_value", column(value))
-    return _select(_tally(values.select(*keys, "_value").dropna(), keys), keys, fraction)
+    values = frame.select(*keys, column(value).alias("_value"), F.lit(1).alias("_rows"))
+    return _select(values.dropna(), keys, fraction)
 
 
 def median_and_mad(
@@ -65,7 +66,7 @@ def _spread_of_small_groups(values: DataFrame, keys: Sequence[str]) -> DataFrame
 
 
 def _spread_of_large_groups(values: DataFrame, keys: Sequence[str]) -> DataFrame:
-    tally = materialize(_tally(values, keys))
+    tally = materialize(_tally(values.withColumn("_rows", F.lit(1)), *keys, "_value"))
     medians = materialize(_select(tally, keys, MEDIAN).withColumnRenamed("quantile", "median"))
     # A median can end in a half, so distances are doubled to stay whole.
     doubled = F.abs(2 * F.col("_value") - (2 * F.col("median")).cast("long"))
@@ -76,41 +77,36 @@ def _spread_of_large_groups(values: DataFrame, keys: Sequence[str]) -> DataFrame
     return medians.join(mads, list(keys))
 
 
-def _tally(values: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return values.groupBy(*keys, "_value").agg(F.count("*").alias("_rows"))
+def _tally(values: DataFrame, *columns: str) -> DataFrame:
+    return values.groupBy(*columns).agg(F.sum("_rows").alias("_rows"))
 
 
-def _select(tally: DataFrame, keys: Sequence[str], fraction: Decimal) -> DataFrame:
+def _select(values: DataFrame, keys: Sequence[str], fraction: Decimal) -> DataFrame:
     """Find the quantile from a histogram of bands, then from the values of one or two bands.
 
-    Neither window grows with the number of rows: the first sees a group's bands and the second
-    the distinct numbers of one narrow band.
+    Each ``_value`` stands for ``_rows`` rows. Neither window grows with the number of rows: the
+    first sees a group's bands and the second the distinct numbers of one narrow band.
     """
-    banded = tally.withColumn("_band", F.floor(F.asinh("_value") * _BAND_RESOLUTION))
-    rows, place = F.col("_rows"), F.col("_place")
+    banded = values.withColumn("_band", F.floor(F.asinh("_value") * _BAND_RESOLUTION))
+    rows, place, before_band = F.col("_rows"), F.col("_place"), F.col("_before_band")
 
     def spans(before: Column, index: Column) -> Column:
         return (before <= index) & (index < before + rows)
 
     group = Window.partitionBy(*keys)
-    bands = (
-        banded.groupBy(*keys, "_band")
-        .agg(F.sum(rows).alias("_rows"))
+    wanted = materialize(
+        _tally(banded, *keys, "_band")
         .withColumn("_before_band", F.sum(rows).over(group.orderBy("_band")) - rows)
         .withColumn("row_count", F.sum(rows).over(group))
         .withColumn("_place", (F.col("row_count") - 1) * F.lit(fraction))
+        .where(spans(before_band, F.floor(place)) | spans(before_band, F.ceil(place)))
+        .drop("_rows")
     )
-    before_band = F.col("_before_band")
-    wanted = bands.where(spans(before_band, F.floor(place)) | spans(before_band, F.ceil(place)))
 
-    up_to_value = (
-        Window.partitionBy(*keys, "_band")
-        .orderBy("_value")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    candidates = banded.join(wanted.drop("_rows"), [*keys, "_band"]).withColumn(
-        "_before", before_band + F.sum(rows).over(up_to_value) - rows
-    )
+    in_band = Window.partitionBy(*keys, "_band").orderBy("_value")
+    candidates = _tally(
+        skew_join(banded, wanted, [*keys, "_band"], "inner"), *wanted.columns, "_value"
+    ).withColumn("_before", before_band + F.sum(rows).over(in_band) - rows)
     low, high = (
         F.max(F.when(spans(F.col("_before"), index), F.col("_value")))
         for index in (F.floor(place), F.ceil(place))

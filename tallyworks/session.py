@@ -1,5 +1,8 @@
 """The Spark sessions that the command line and the streams run on."""
 
+from contextlib import suppress
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -7,6 +10,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Beyond 2,000 partitions Spark reports average block sizes, which would hide a hot key.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
 }
 
 # Streams keep one entry per invoice, which is too much for the JVM heap.
@@ -30,6 +35,8 @@ def stream_session(spark: SparkSession) -> SparkSession:
     session = spark.newSession()
     inherited = session.conf.getAll
     for key, value in {**STREAM_DEFAULTS, **spark.conf.getAll}.items():
-        if inherited.get(key) != value:
-            session.conf.set(key, value)
+        # Settings of the whole application cannot be set per session, and apply anyway.
+        with suppress(AnalysisException):
+            if inherited.get(key) != value:
+                session.conf.set(key, value)
     return session

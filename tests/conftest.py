@@ -12,7 +12,15 @@ TEST_SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
     "spark.driver.memory": "4g",
     "spark.ui.showConsoleProgress": "false",
+    # On tiny tables the time goes into planning and compiling, which these settings shorten.
+    "spark.driver.extraJavaOptions": (
+        "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+    ),
+    "spark.buffer.pageSize": "1m",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.ui.explainMode": "simple",
 }
 
 

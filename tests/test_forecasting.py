@@ -156,7 +156,8 @@ def test_recursion_rebuilds_the_features_from_earlier_forecasts(spark):
     history = payroll(60)
     forecast = forecasting.model_forecast(series(spark, a=history))
     steps = column_by(forecast, "horizon", "unrounded_amount")
-    path = [*(Decimal(f"{amount:.2f}") for amount in history), *(steps[n] for n in range(1, 9))]
+    path = [Decimal(f"{amount:.2f}") for amount in history]
+    path += [Decimal(steps[horizon]) for horizon in range(1, 9)]
 
     def features(index: int) -> list[float]:
         angle = 2 * math.pi * (LAST_WEEK + dt.timedelta(weeks=index - 59)).isocalendar().week / 52
