@@ -38,6 +38,7 @@ BASELINE_WEEKS = 4
 ORIGINS = 16
 COVERAGE = 0.8
 
+_HISTORY = ("last_week", "amounts")
 _LOOKBACK = max(*LAGS, *AVERAGES)
 # Absolute errors are added up as decimals, so that a mean of exactly half a cent rounds up.
 _EXACT = "decimal(36,18)"
@@ -76,20 +77,9 @@ def time_features(series: DataFrame) -> DataFrame:
     )
 
 
-def backtest(series: DataFrame, holdout_only: bool = False) -> DataFrame:
+def backtest(series: DataFrame) -> DataFrame:
     """One-week-ahead predictions of the baseline and of a model fitted before the holdout."""
-    train_weeks = F.size("amounts") - HOLDOUT_WEEKS
-    fitted = _with_model(series, train_weeks)
-    features = _features_at(F.col("_index"))
-    weeks = _weeks_from(fitted, train_weeks if holdout_only else F.lit(_LOOKBACK))
-    return weeks.select(
-        *_keys(series),
-        "week",
-        "split",
-        "actual",
-        features[f"rolling_{BASELINE_WEEKS}"].alias("baseline_prediction"),
-        _predict(features).alias("model_prediction"),
-    )
+    return _backtest(series, F.lit(_LOOKBACK)).drop(*_HISTORY)
 
 
 def error_metrics(actual: Column, prediction: Column) -> dict[str, Column]:
@@ -108,18 +98,7 @@ def holdout_errors(series: DataFrame) -> DataFrame:
 
     The model is selected only if its mean absolute error is lower once rounded to cents.
     """
-    errors = {
-        f"{method}_{name}": metric
-        for method in ("baseline", "model")
-        for name, metric in error_metrics(F.col("actual"), F.col(f"{method}_prediction")).items()
-    }
-    model_wins = round_half_up("model_mae", 2) < round_half_up("baseline_mae", 2)
-    return (
-        backtest(series, holdout_only=True)
-        .groupBy(*_keys(series))
-        .agg(F.min("week").alias("test_start"), F.max("week").alias("test_end"), *named(errors))
-        .withColumn("selected_method", F.when(model_wins, BOOSTING).otherwise(BASELINE))
-    )
+    return _judged(series).drop(*_HISTORY)
 
 
 def champion_report(errors: DataFrame) -> DataFrame:
@@ -172,9 +151,9 @@ def forecast_by_method(series: DataFrame, horizon: int = HORIZON) -> DataFrame:
 def forecast(series: DataFrame, method: str | None = None, horizon: int = HORIZON) -> Forecast:
     """Backtest each series, then forecast it by the better method, or by the one given."""
     require_method(method)
-    errors = holdout_errors(series)
-    errors = materialize(errors.withColumn("selected_method", F.lit(method)) if method else errors)
-    return Forecast(forecast_by_method(series.join(errors, _keys(series)), horizon), errors)
+    judged = _judged(series)
+    judged = materialize(judged.withColumn("selected_method", F.lit(method)) if method else judged)
+    return Forecast(forecast_by_method(judged, horizon), judged.drop(*_HISTORY))
 
 
 def cash_outlook(weeks: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -228,8 +207,7 @@ def prediction_intervals(
     if not 0 < rank <= origins:
         raise ValueError(f"{origins} origins cannot support a coverage of {coverage}.")
     keys = _keys(series)
-    methods = holdout_errors(series).select(*keys, "selected_method")
-    chosen = materialize(series.join(methods, keys))
+    chosen = materialize(_judged(series).select(*series.columns, "selected_method"))
     present_and_past = stack([chosen, _rewound(chosen, origins, horizon)])
 
     amount, is_present = F.col("forecast_amount"), F.isnull("outcomes")
@@ -257,7 +235,36 @@ def prediction_intervals(
 
 
 def _keys(series: DataFrame) -> list[str]:
-    return [name for name in series.columns if name not in ("last_week", "amounts")]
+    return [name for name in series.columns if name not in _HISTORY]
+
+
+def _backtest(series: DataFrame, first_index: Column) -> DataFrame:
+    fitted = _with_model(series, F.size("amounts") - HOLDOUT_WEEKS)
+    features = _features_at(F.col("_index"))
+    return _weeks_from(fitted, first_index).select(
+        *series.columns,
+        "week",
+        "split",
+        "actual",
+        features[f"rolling_{BASELINE_WEEKS}"].alias("baseline_prediction"),
+        _predict(features).alias("model_prediction"),
+    )
+
+
+def _judged(series: DataFrame) -> DataFrame:
+    """Each series with its holdout errors and the method that they select."""
+    errors = {
+        f"{method}_{name}": metric
+        for method in ("baseline", "model")
+        for name, metric in error_metrics(F.col("actual"), F.col(f"{method}_prediction")).items()
+    }
+    model_wins = round_half_up("model_mae", 2) < round_half_up("baseline_mae", 2)
+    return (
+        _backtest(series, F.size("amounts") - HOLDOUT_WEEKS)
+        .groupBy(*series.columns)
+        .agg(F.min("week").alias("test_start"), F.max("week").alias("test_end"), *named(errors))
+        .withColumn("selected_method", F.when(model_wins, BOOSTING).otherwise(BASELINE))
+    )
 
 
 def _latest(amounts: Column | str, weeks: int) -> Column:

@@ -94,6 +94,14 @@ def skew_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str)
     return joined.select(*rows.columns, *added)
 
 
+def mentioned_in(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    """The part of a large lookup that ``rows`` refer to.
+
+    For a few rows Spark broadcasts their keys, so the lookup is scanned but not shuffled.
+    """
+    return lookup.join(rows.select(key).distinct(), key, "left_semi")
+
+
 def require_unique(frame: DataFrame, keys: Sequence[str], table: str) -> None:
     """Fail, naming an example, if a key of ``table`` is on more than one row."""
     repeated = frame.groupBy(*keys).count().where(F.col("count") > 1)

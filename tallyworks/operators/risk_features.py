@@ -53,21 +53,9 @@ def label_invoices(reconciliation: DataFrame, as_of: AsOf = None) -> DataFrame:
     )
 
 
-def with_payment_history(invoices: DataFrame) -> DataFrame:
-    """Add the number and the late rate of the customer's earlier labelled invoices.
-
-    Invoices are ordered by date, then id. A row with a null label adds nothing to the history
-    and sorts ahead of a labelled row of the same invoice, so no invoice sees its own outcome.
-    """
-    label = F.col(LABEL)
-    history = with_earlier_totals(
-        invoices,
-        "customer_id",
-        ["invoice_date", "invoice_id", label.asc_nulls_first()],
-        {"prior_invoice_count": label.isNotNull().cast("int"), "_prior_late": label},
-    )
-    rate = ratio_or_zero("_prior_late", "prior_invoice_count")
-    return history.withColumn("prior_late_rate", rate).drop("_prior_late")
+def with_payment_history(labelled: DataFrame) -> DataFrame:
+    """Add the number and the late rate of the customer's earlier invoices, by date and then id."""
+    return _with_history(labelled, F.lit(1))
 
 
 def modeling_dataset(labelled: DataFrame, customers: DataFrame) -> DataFrame:
@@ -81,11 +69,19 @@ def modeling_dataset(labelled: DataFrame, customers: DataFrame) -> DataFrame:
 def scoring_features(invoices: DataFrame, labelled: DataFrame, customers: DataFrame) -> DataFrame:
     """Add the ten features to any invoices, taking payment history from ``labelled``.
 
-    The two tables are merged into one timeline per customer, which avoids pairing every
-    invoice with every earlier one.
+    The two tables are merged into one timeline per customer, which avoids pairing every invoice
+    with every earlier one. All that precedes a customer's first invoice here is one opening row.
     """
-    timeline = with_payment_history(stack([invoices, labelled.select(*IDENTITY, LABEL)]))
-    return _with_profile(timeline.where(F.col(LABEL).isNull()).drop(LABEL), customers)
+    starts = invoices.groupBy("customer_id").agg(F.min("invoice_date").alias("_start"))
+    overlaps = F.col("invoice_date") >= F.col("_start")
+    place = [F.when(overlaps, F.col(name)).alias(name) for name in ("invoice_date", "invoice_id")]
+    history = (
+        skew_join(labelled.select(*IDENTITY, LABEL), starts, ["customer_id"], "inner")
+        .groupBy("customer_id", *place)
+        .agg(F.count("*").alias("_invoices"), F.sum(LABEL).alias(LABEL))
+    )
+    timeline = _with_history(stack([invoices, history]), F.col("_invoices"))
+    return _with_profile(timeline.where(F.isnull(LABEL)).drop(LABEL, "_invoices"), customers)
 
 
 def train_cutoff(dataset: DataFrame, train_fraction: float = TRAIN_FRACTION) -> dt.date:
@@ -122,6 +118,18 @@ def history_baseline(test_rows: DataFrame) -> DataFrame:
     return test_rows.select(*IDENTITY, LABEL, "invoice_amount", probability)
 
 
+def _with_history(timeline: DataFrame, invoices: Column) -> DataFrame:
+    """A row without a label sorts ahead of its labelled twin, and so never sees its outcome."""
+    history = with_earlier_totals(
+        timeline,
+        "customer_id",
+        ["invoice_date", "invoice_id", F.asc_nulls_first(LABEL)],
+        {"prior_invoice_count": invoices, "_prior_late": F.col(LABEL)},
+    )
+    rate = ratio_or_zero("_prior_late", "prior_invoice_count")
+    return history.withColumn("prior_late_rate", rate).drop("_prior_late")
+
+
 def _with_profile(invoices: DataFrame, customers: DataFrame) -> DataFrame:
     profiles = customers.select(
         "customer_id", "signup_date", "payment_terms_days", *CATEGORICAL_FEATURES

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyworks import schemas
 from tallyworks.concurrency import run_together
 from tallyworks.operators import curation, reconciliation, weekly
-from tallyworks.operators.frames import stack
+from tallyworks.operators.frames import mentioned_in, stack
 from tallyworks.schemas import DATE, MONEY
 from tallyworks.streaming.runtime import StreamJob
 
@@ -67,7 +67,8 @@ def track_weekly_cash(job: StreamJob, trusted: DataFrame) -> DataFrame:
     invoice_ids = job.standing("trusted_invoices", lambda: trusted.select("invoice_id"))
 
     def handle(batch: int, payments: DataFrame, expenses: DataFrame) -> None:
-        cash = weekly.cash_by_week(curation.applied(payments, invoice_ids), expenses)
+        applied = curation.applied(payments, mentioned_in(payments, invoice_ids, "invoice_id"))
+        cash = weekly.cash_by_week(applied, expenses)
         weeks.add(weekly.with_net_cash_flow(cash), batch)
 
     job.run(

@@ -14,44 +14,36 @@ from tallyworks import schemas
 from tallyworks.concurrency import run_together
 from tallyworks.functions.dates import month_start
 from tallyworks.operators import quality
-from tallyworks.operators.frames import skew_join, stack
+from tallyworks.operators.frames import mentioned_in, skew_join, stack
 from tallyworks.schemas import DATE, LONG, TEXT
 from tallyworks.sources.scratch import materialize_all
 from tallyworks.streaming.runtime import StreamJob
 
 COUNTS = schemas.table(rule=TEXT, month=DATE, violation_count=LONG)
-EARLY_PAYMENTS = schemas.pick(schemas.PAYMENTS, "invoice_id", "payment_date")
+ORPHANS = schemas.table(COUNTS, invoice_id=TEXT)
 
 
 def monitor_quality(job: StreamJob, customers: DataFrame) -> DataFrame:
     """Count violations per rule and month as rows arrive. Findings never stop the streams."""
     report = job.keyed_table("quality_violations", COUNTS, ["rule", "month"])
-    early_payments = job.append_table("payments_before_invoice", EARLY_PAYMENTS)
+    orphan_log = job.append_table("payments_before_invoice", ORPHANS)
 
     def handle(
         batch: int, invoices: DataFrame, payments: DataFrame, expenses: DataFrame, seen: DataFrame
     ) -> None:
-        known = seen.where(F.col("rows") > 0)
-        earlier, orphans = materialize_all(
-            _before_batch(known, invoices), skew_join(payments, known, ["invoice_id"], "left_anti")
-        )
-        new_ids = earlier.where(F.col("rows") == 0)
-        adopted = skew_join(early_payments.read(batch), new_ids, ["invoice_id"], "left_semi")
-        repeats = skew_join(invoices, seen.where(F.col("rows") > 1), ["invoice_id"], "left_semi")
-        # Where one row came earlier, the sum of earlier days is that row's own day.
-        no_longer_alone = earlier.where(F.col("rows") == 1)
-        standalone = quality.standalone_violations(customers, invoices, payments, expenses)
+        earlier, orphans = materialize_all(_before_batch(seen, invoices), _orphans(payments, seen))
+        billed = mentioned_in(invoices, customers, "customer_id")
+        standalone = quality.standalone_violations(billed, invoices, payments, expenses)
         changes = [
-            _count(standalone, F.col("rule"), "record_date"),
-            _count(repeats, quality.DUPLICATE_INVOICE, "invoice_date"),
-            _count(no_longer_alone, quality.DUPLICATE_INVOICE, F.date_from_unix_date("days")),
-            _count(orphans, quality.UNKNOWN_INVOICE, "payment_date"),
-            _count(adopted, quality.UNKNOWN_INVOICE, "payment_date", each=-1),
+            _one_each(standalone, F.col("rule"), "record_date"),
+            _new_duplicates(invoices, seen, earlier),
+            orphans,
+            _adopted(orphan_log.read(before=batch), earlier),
         ]
         run_together(
             job.spark,
             partial(report.add, stack(changes), batch),
-            partial(early_payments.append, orphans.where(F.isnotnull("invoice_id")), batch),
+            partial(orphan_log.append, orphans, batch),
         )
 
     invoices = job.ledger("invoices").drop("subtotal_amount", "tax_amount")
@@ -79,5 +71,28 @@ def _before_batch(seen: DataFrame, invoices: DataFrame) -> DataFrame:
     )
 
 
-def _count(rows: DataFrame, rule: Column | str, date: Column | str, each: int = 1) -> DataFrame:
-    return rows.select(F.lit(rule), month_start(date), F.lit(each)).toDF(*COUNTS.names)
+def _new_duplicates(invoices: DataFrame, seen: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The batch's rows of repeated ids, and the earlier rows that were alone until now."""
+    repeats = skew_join(invoices, seen.where(F.col("rows") > 1), ["invoice_id"], "left_semi")
+    # Where one row came earlier, the sum of earlier days is that row's own day.
+    no_longer_alone = earlier.where(F.col("rows") == 1).select(F.date_from_unix_date("days"))
+    dates = repeats.select("invoice_date").union(no_longer_alone)
+    return _one_each(dates, F.lit(quality.DUPLICATE_INVOICE), "invoice_date")
+
+
+def _orphans(payments: DataFrame, seen: DataFrame) -> DataFrame:
+    """The batch's payments whose invoice has not come, counted per invoice id and month."""
+    counts = payments.groupBy("invoice_id", month_start("payment_date").alias("month")).agg(
+        F.lit(quality.UNKNOWN_INVOICE).alias("rule"), F.count("*").alias("violation_count")
+    )
+    return counts.join(seen.where(F.col("rows") > 0), "invoice_id", "left_anti")
+
+
+def _adopted(orphans: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Negative counts that take back the orphans whose invoice came with this batch."""
+    found = orphans.join(earlier.where(F.col("rows") == 0), "invoice_id", "left_semi")
+    return found.withColumn("violation_count", -F.col("violation_count"))
+
+
+def _one_each(rows: DataFrame, rule: Column, date: str) -> DataFrame:
+    return rows.select(rule, month_start(date), F.lit(1)).toDF(*COUNTS.names)
