@@ -78,7 +78,7 @@ def scoring_features(invoices: DataFrame, labelled: DataFrame, customers: DataFr
     history = (
         skew_join(labelled.select(*IDENTITY, LABEL), starts, ["customer_id"], "inner")
         .groupBy("customer_id", *place)
-        .agg(F.count("*").alias("_invoices"), F.sum(LABEL).alias(LABEL))
+        .agg(*_history_step())
     )
     timeline = _with_history(stack([invoices, history]), F.col("_invoices"))
     return _with_profile(timeline.where(F.isnull(LABEL)).drop(LABEL, "_invoices"), customers)
@@ -112,10 +112,20 @@ def rows_of(split: DataFrame, part: str) -> DataFrame:
     return split.where(F.col("split") == part)
 
 
-def history_baseline(test_rows: DataFrame) -> DataFrame:
-    """Predictions that need no model: each customer is as late as they have been so far."""
-    probability = F.col("prior_late_rate").alias(PROBABILITY)
-    return test_rows.select(*IDENTITY, LABEL, "invoice_amount", probability)
+def history_baseline(split: DataFrame) -> DataFrame:
+    """Predictions for the test rows that need no model: a customer stays as late as so far.
+
+    The train rows all come earlier, so they enter as one opening row per customer.
+    """
+    test = rows_of(split, "test").select(*IDENTITY, LABEL, "invoice_amount")
+    opening = rows_of(split, "train").groupBy("customer_id").agg(*_history_step())
+    timeline = stack([test.withColumn("_invoices", F.lit(1)), opening])
+    history = _with_history(timeline, F.col("_invoices")).where(F.isnotnull("invoice_id"))
+    return history.select(*test.columns, F.col("prior_late_rate").alias(PROBABILITY))
+
+
+def _history_step() -> list[Column]:
+    return [F.count("*").alias("_invoices"), F.sum(LABEL).alias(LABEL)]
 
 
 def _with_history(timeline: DataFrame, invoices: Column) -> DataFrame:

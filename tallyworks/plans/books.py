@@ -95,8 +95,8 @@ class Books:
     def predictions(self) -> DataFrame:
         if self._saved:
             return self._saved.read_available(late_payment.PREDICTIONS)
-        split = risk_features.chronological_split(risk_features.with_payment_history(self.labelled))
-        return risk_features.history_baseline(risk_features.rows_of(split, "test"))
+        split = risk_features.chronological_split(materialize(self.labelled.drop("due_date")))
+        return risk_features.history_baseline(split)
 
     @cached_property
     def ranked_predictions(self) -> DataFrame:

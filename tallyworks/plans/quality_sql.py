@@ -44,6 +44,15 @@ QUALITY_RULE_VIOLATIONS = """
     SELECT 'nonpositive_expenses', 'expenses', expense_id, NULL, expense_date, amount
     FROM expenses WHERE amount <= 0"""
 
+MONTHLY_VIOLATIONS = f"""
+    SELECT rule, date_trunc('month', record_date)::DATE AS month, count(*) AS violation_count
+    FROM ({QUALITY_RULE_VIOLATIONS}) GROUP BY ALL"""
+
+MONTHLY_DISTINCT_COUNTS = """
+    SELECT coalesce(strftime(invoice_date, '%Y-%m'), 'all') AS period, count(*) AS raw_rows,
+        count(DISTINCT invoice_id) AS ids, count(DISTINCT customer_id) AS billed
+    FROM invoices GROUP BY ROLLUP (strftime(invoice_date, '%Y-%m'))"""
+
 
 def _key_check(kind: str, ledger: str, columns: list[str], violators: str) -> str:
     return f"""

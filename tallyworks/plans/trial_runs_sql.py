@@ -1,4 +1,4 @@
-"""DuckDB statements of what the jobs without a fitted model report."""
+"""DuckDB statements of what the jobs report, as far as no fitted model decides it."""
 
 from tallyworks.operators.quality import RULES
 from tallyworks.plans.books_sql import statement
@@ -74,6 +74,15 @@ CONTROL_TOTALS = statement(_control_totals({**_CURATED_TABLES, **_ANALYTICS_TABL
 CURATED_ROW_COUNTS = statement(f"""
     SELECT table_name, row_count FROM ({_control_totals(_CURATED_TABLES)})""")
 
+# The scored open invoices, without the two columns that come from the model.
+OPEN_INVOICE_HISTORY = statement("""
+    SELECT a.invoice_id, a.customer_id, a.due_date, outstanding_amount,
+        count(late_30_days) AS prior_invoice_count,
+        coalesce(avg(late_30_days), 0) AS prior_late_rate
+    FROM aged a LEFT JOIN labelled l ON l.customer_id = a.customer_id
+        AND (l.invoice_date, l.invoice_id) < (a.invoice_date, a.invoice_id)
+    WHERE outstanding_amount > 0.01 AND a.due_date > as_of_date - 30 GROUP BY ALL""")
+
 _WAREHOUSE_BALANCES = """
     SELECT i.*, coalesce(a.adjustment_amount, 0) AS adjustment_amount,
         invoice_amount + coalesce(a.adjustment_amount, 0) AS net_amount_due,

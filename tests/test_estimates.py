@@ -6,7 +6,7 @@ import pytest
 
 from tallyworks.operators import anomalies
 from tallyworks.operators.peers import EXPENSE_PEERS
-from tallyworks.plans import anomalies_sql
+from tallyworks.plans import anomalies_sql, quality_sql
 from tallyworks.plans.anomalies import approx_peer_medians, approx_review_cutoff
 from tallyworks.plans.quality import approx_monthly_distinct_counts
 from tests.support import column_by, expected_rows, rows_of, sample_dir
@@ -53,11 +53,8 @@ def test_there_is_no_cutoff_without_signals(spark):
 
 
 def test_distinct_counts_are_within_five_percent(spark, source):
-    sql = """
-        SELECT coalesce(strftime(invoice_date, '%Y-%m'), 'all') AS period, count(*) AS n,
-            count(DISTINCT invoice_id) AS ids, count(DISTINCT customer_id) AS billed
-        FROM invoices GROUP BY ROLLUP (strftime(invoice_date, '%Y-%m'))"""
-    exact = column_by(expected_rows(sql, source), "period", "n", "ids", "billed")
+    counted = expected_rows(quality_sql.MONTHLY_DISTINCT_COUNTS, source)
+    exact = column_by(counted, "period", "raw_rows", "ids", "billed")
     estimates = approx_monthly_distinct_counts(spark, source)
     assert column_by(estimates, *estimates.columns) == {
         period: (rows, *(pytest.approx(count, rel=0.05, abs=2) for count in counts))

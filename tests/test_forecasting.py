@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallyworks.errors import ShortHistoryError
 from tallyworks.models import boosting
 from tallyworks.operators import forecasting, weekly
+from tallyworks.plans import cash_flow
 from tests.support import column_by, day, ledger, rows_of
 
 LAST_WEEK = day("2025-12-29")
@@ -131,6 +132,20 @@ def test_model_is_selected_only_where_it_beats_the_baseline(spark):
         assert amounts["payroll", step] == pytest.approx(5000 if step % 2 else 10_000, abs=900)
 
 
+def test_champion_reports_the_errors_of_the_backtest(spark, awkward):
+    weeks = cash_flow.forecast_backtest(spark, awkward).where("split = 'test'").toPandas()
+    for report in rows_of(cash_flow.forecast_champion(spark, awkward)):
+        holdout = weeks[weeks["target"] == report["target"]]
+        actual = holdout["actual"].astype(float)
+        assert (report["test_start"], report["test_end"]) == (min(holdout.week), max(holdout.week))
+        for method in ("baseline", "model"):
+            errors = (actual - holdout[f"{method}_prediction"]).abs()
+            relative = errors / actual.abs().clip(lower=1)
+            assert report[f"{method}_mae"] == round(errors.mean(), 2)
+            assert report[f"{method}_rmse"] == round((errors**2).mean() ** 0.5, 2)
+            assert report[f"{method}_mape"] == round(relative.mean(), 4)
+
+
 def test_holdout_weeks_never_reach_the_fit(spark):
     changed = np.concatenate([payroll(60)[:-16], np.full(16, 1e6)])
     rows = forecasting.backtest(series(spark, plain=payroll(60), changed=changed))

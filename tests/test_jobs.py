@@ -20,18 +20,20 @@ from tallyworks.jobs import (
     warehouse,
 )
 from tallyworks.jobs.refresh import refresh
-from tallyworks.operators import star
+from tallyworks.operators import forecasting, star
 from tallyworks.plans import (
     anomalies,
     anomalies_sql,
+    cash_flow,
     cash_flow_sql,
     dashboard,
     dashboard_sql,
     late_payment_sql,
     outreach,
     receivables_sql,
+    trial_runs_sql,
 )
-from tallyworks.plans.books_sql import statement
+from tallyworks.plans.late_payment import threshold_error_costs
 from tallyworks.sources.store import TableStore
 from tests.support import (
     assert_same_rows,
@@ -120,15 +122,19 @@ def test_recommendation_is_the_most_precise_threshold_that_meets_the_policy(save
     )
 
 
+def test_error_costs_follow_from_the_saved_predictions(spark, awkward, saved):
+    predictions = saved.read(late_payment.PREDICTIONS).toPandas()
+    late = predictions["late_30_days"] == 1
+    costs = threshold_error_costs(spark, awkward, saved.folder, contact_cost=2, miss_cost_rate=1)
+    for threshold, cost in column_by(costs, "threshold", "total_error_cost").items():
+        flagged = predictions["selected_risk_probability"] >= threshold
+        missed_value = predictions["invoice_amount"][late & ~flagged].sum()
+        assert cost == 2 * int((flagged & ~late).sum()) + missed_value
+
+
 def test_saved_model_scores_the_open_invoices_without_an_outcome(spark, awkward, copy):
     scores = late_payment.score_open_invoices(spark, copy.folder)
-    expected = statement("""
-        SELECT a.invoice_id, a.customer_id, a.due_date, outstanding_amount,
-            count(late_30_days) AS prior_invoice_count,
-            coalesce(avg(late_30_days), 0) AS prior_late_rate
-        FROM aged a LEFT JOIN labelled l ON l.customer_id = a.customer_id
-            AND (l.invoice_date, l.invoice_id) < (a.invoice_date, a.invoice_id)
-        WHERE outstanding_amount > 0.01 AND a.due_date > as_of_date - 30 GROUP BY ALL""")
+    expected = trial_runs_sql.OPEN_INVOICE_HISTORY
     modelled = ("risk_probability", "collection_priority")
     assert_same_rows(scores.drop(*modelled), expected_rows(expected, awkward))
     for probability, priority in scores.select(*modelled).collect():
@@ -151,6 +157,15 @@ def test_anomaly_job_accounts_for_every_expense_and_queues_the_highest(spark, aw
     assert top == sorted(top, reverse=True) and top[-1] > highest_outside
 
 
+def test_queries_on_the_raw_ledgers_repeat_what_the_jobs_saved(spark, awkward, saved):
+    isolation = anomalies.isolation_forest_score(spark, awkward)
+    assert_same_rows(isolation, saved.read(expense_anomalies.SCORES)[isolation.columns])
+    totals = forecasting.outlook_summary(saved.read(cash_forecast.OUTLOOK))
+    assert_same_rows(cash_flow.forecast_summary(spark, awkward), totals)
+    checks = dashboard.star_integrity(spark, awkward, saved.folder)
+    assert_same_rows(dashboard.star_integrity(spark, awkward), checks.where("passed"))
+
+
 def test_forecast_job_uses_the_method_with_the_lower_error(awkward, saved):
     history = expected_rows(cash_flow_sql.WEEKLY_CASH_FLOW, awkward)
     assert_same_rows(saved.read(cash_forecast.HISTORY), history)

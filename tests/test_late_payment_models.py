@@ -13,6 +13,7 @@ from tallyworks.models.preprocessing import Preprocessor
 from tallyworks.operators.frames import named
 from tallyworks.operators.risk_features import CATEGORICAL_FEATURES, LABEL, NUMERIC_FEATURES
 from tallyworks.plans.books import Books
+from tallyworks.plans.late_payment import risk_logistic_regression
 from tests.support import column_by
 
 
@@ -54,8 +55,8 @@ def design_matrix(rows: pd.DataFrame, train: pd.DataFrame) -> np.ndarray:
     return np.column_stack(columns)
 
 
-def test_regression_reaches_the_optimum_that_newton_steps_find(train, held_out, models):
-    seen, unseen = train.toPandas(), held_out.toPandas()
+def optimal_probabilities(seen: pd.DataFrame, unseen: pd.DataFrame) -> dict[str, float]:
+    """The penalised, class-balanced regression solved by Newton steps."""
     x, y = design_matrix(seen, seen), seen[LABEL].to_numpy()
     weight = len(y) / (2 * np.bincount(y)[y])
     penalty = np.diag([0.0] + [1.0] * (x.shape[1] - 1))
@@ -64,11 +65,19 @@ def test_regression_reaches_the_optimum_that_newton_steps_find(train, held_out,
         p = 1 / (1 + np.exp(-x @ beta))
         curvature = (x.T * weight * p * (1 - p)) @ x + penalty
         beta -= np.linalg.solve(curvature, x.T @ (weight * (p - y)) + penalty @ beta)
+    return dict(zip(unseen["invoice_id"], 1 / (1 + np.exp(-design_matrix(unseen, seen) @ beta))))
 
-    expected = 1 / (1 + np.exp(-design_matrix(unseen, seen) @ beta))
-    assert probabilities(models[LOGISTIC_REGRESSION], held_out) == pytest.approx(
-        dict(zip(unseen["invoice_id"], expected)), rel=0.005
-    )
+
+def test_regression_reaches_the_optimum_for_unseen_categories_too(train, held_out, models):
+    expected = pytest.approx(optimal_probabilities(train.toPandas(), held_out.toPandas()), 0.005)
+    assert probabilities(models[LOGISTIC_REGRESSION], held_out) == expected
+
+
+def test_regression_query_reaches_the_optimum_on_awkward_ledgers(spark, awkward):
+    rows = Books(spark, awkward).split.toPandas()
+    expected = optimal_probabilities(rows[rows.split == "train"], rows[rows.split == "test"])
+    scores = column_by(risk_logistic_regression(spark, awkward), "invoice_id", "risk_probability")
+    assert scores == pytest.approx(expected, rel=0.005)
 
 
 @pytest.mark.parametrize("kind", late_payment.MODEL_KINDS)

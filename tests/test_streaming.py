@@ -122,11 +122,8 @@ def test_expense_screening(books, job, crash_and_resume):
 
 
 def test_quality_monitor(books, awkward, crash_and_resume):
-    expected = f"""
-        SELECT rule, date_trunc('month', record_date)::DATE AS month, count(*) AS violation_count
-        FROM ({quality_sql.QUALITY_RULE_VIOLATIONS}) GROUP BY ALL"""
     result = crash_and_resume(quality.monitor_quality, books.ledger("customers"))
-    assert_same_rows(result, expected_rows(expected, awkward))
+    assert_same_rows(result, expected_rows(quality_sql.MONTHLY_VIOLATIONS, awkward))
 
 
 def test_keyed_table_survives_full_copies_deletions_and_torn_writes(spark, tmp_path, monkeypatch):
