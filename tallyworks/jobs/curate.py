@@ -6,7 +6,7 @@ from tallyworks import schemas
 from tallyworks.operators.curated_layer import curate_receivables, curation_summary
 from tallyworks.operators.frames import require_unique
 from tallyworks.sources.curated import CuratedLayer
-from tallyworks.sources.ledgers import read_ledgers
+from tallyworks.sources.ledgers import read_checked_ledgers
 from tallyworks.sources.scratch import scratch_scope
 from tallyworks.sources.store import TableStore
 
@@ -16,7 +16,7 @@ REPORT = "curation_summary"
 
 def curate_ledgers(spark: SparkSession, raw_dir: str, output_dir: str) -> DataFrame:
     """Save trusted tables, exception tables and the reconciliation, and return their summary."""
-    raw = read_ledgers(spark, raw_dir)
+    raw = read_checked_ledgers(spark, raw_dir)
     layer = save_curated_layer(spark, output_dir, **raw)
     return TableStore(spark, output_dir).write_report(
         REPORT, curation_summary(layer, raw["invoices"])

@@ -6,6 +6,7 @@ from tallyworks.jobs.cash_forecast import OUTLOOK
 from tallyworks.jobs.expense_anomalies import SCORES, UNSCORED
 from tallyworks.jobs.late_payment import PREDICTIONS
 from tallyworks.operators import outreach, star
+from tallyworks.sources import files
 from tallyworks.sources.curated import CuratedLayer
 from tallyworks.sources.store import CsvStore, TableStore
 
@@ -13,20 +14,29 @@ INPUTS = ("customers_clean", "invoice_analytics", SCORES, "budget_variance", PRE
 FOLDER = "star"
 REPORT = "star_summary"
 
+# CSV suits any reporting tool. Parquet lets a measure read only its own columns of a large star.
+FORMATS = {"csv": CsvStore, "parquet": TableStore}
 
-def saved_star(spark: SparkSession, output_dir: str) -> CsvStore:
-    """The exported star schema, on which measures and reports can be evaluated."""
-    return CsvStore(spark, f"{output_dir}/{FOLDER}")
+
+def saved_star(spark: SparkSession, output_dir: str) -> TableStore:
+    """The latest export, on which measures and reports can be evaluated."""
+    manifest = files.read_json(spark, _manifest_path(output_dir)) or {"format": "csv"}
+    return FORMATS[manifest["format"]](spark, f"{output_dir}/{FOLDER}")
 
 
 def export_star_schema(
-    spark: SparkSession, output_dir: str, priority_threshold: float = outreach.PRIORITY_THRESHOLD
+    spark: SparkSession,
+    output_dir: str,
+    priority_threshold: float = outreach.PRIORITY_THRESHOLD,
+    file_format: str = "csv",
 ) -> DataFrame:
-    """Gather the saved outputs into a star schema, check it, and export it as headed CSV.
+    """Gather the saved outputs into a star schema, check it, and export it.
 
     A failed check leaves the earlier export as it was.
     """
-    store, export = TableStore(spark, output_dir), saved_star(spark, output_dir)
+    if file_format not in FORMATS:
+        raise ValueError(f"Unknown format {file_format!r}; choose from {', '.join(FORMATS)}.")
+    store = TableStore(spark, output_dir)
     store.require(*INPUTS, UNSCORED)
     tables = star.build_star(
         customers=CuratedLayer(spark, output_dir)["customers_clean"],
@@ -38,5 +48,11 @@ def export_star_schema(
         priority_threshold=priority_threshold,
     )
     star.require_integrity(tables)
+    export = FORMATS[file_format](spark, store.path(FOLDER))
     export.write_all({**tables, "dim_aging_bucket": star.aging_buckets(spark)})
+    files.write_json(spark, _manifest_path(output_dir), {"format": file_format})
     return export.write_report(REPORT, star.star_summary(tables))
+
+
+def _manifest_path(output_dir: str) -> str:
+    return f"{output_dir}/{FOLDER}/export.json"

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyworks.operators import quality
-from tallyworks.sources.ledgers import read_ledgers
+from tallyworks.sources.ledgers import read_checked_ledgers
 from tallyworks.sources.store import TableStore
 
 REPORT = "validation_report"
@@ -14,7 +14,7 @@ def validate_ledgers(spark: SparkSession, raw_dir: str, output_dir: str) -> Data
 
     A missing ledger stops the job; findings never do.
     """
-    raw = read_ledgers(spark, raw_dir)
+    raw = read_checked_ledgers(spark, raw_dir)
     report = quality.validation_report(
         raw["customers"], raw["invoices"], raw["payments"], raw["expenses"]
     )

@@ -55,7 +55,7 @@ def label_invoices(reconciliation: DataFrame, as_of: AsOf = None) -> DataFrame:
 
 def with_payment_history(labelled: DataFrame) -> DataFrame:
     """Add the number and the late rate of the customer's earlier invoices, by date and then id."""
-    return _with_history(labelled, F.lit(1))
+    return _with_history(_one_step_each(labelled))
 
 
 def modeling_dataset(labelled: DataFrame, customers: DataFrame) -> DataFrame:
@@ -78,10 +78,10 @@ def scoring_features(invoices: DataFrame, labelled: DataFrame, customers: DataFr
     history = (
         skew_join(labelled.select(*IDENTITY, LABEL), starts, ["customer_id"], "inner")
         .groupBy("customer_id", *place)
-        .agg(*_history_step())
+        .agg(*_one_step_together())
     )
-    timeline = _with_history(stack([invoices, history]), F.col("_invoices"))
-    return _with_profile(timeline.where(F.isnull(LABEL)).drop(LABEL, "_invoices"), customers)
+    timeline = _with_history(stack([invoices.withColumn("_scored", F.lit(True)), history]))
+    return _with_profile(timeline.where("_scored").drop("_scored"), customers)
 
 
 def train_cutoff(dataset: DataFrame, train_fraction: float = TRAIN_FRACTION) -> dt.date:
@@ -118,26 +118,32 @@ def history_baseline(split: DataFrame) -> DataFrame:
     The train rows all come earlier, so they enter as one opening row per customer.
     """
     test = rows_of(split, "test").select(*IDENTITY, LABEL, "invoice_amount")
-    opening = rows_of(split, "train").groupBy("customer_id").agg(*_history_step())
-    timeline = stack([test.withColumn("_invoices", F.lit(1)), opening])
-    history = _with_history(timeline, F.col("_invoices")).where(F.isnotnull("invoice_id"))
+    opening = rows_of(split, "train").groupBy("customer_id").agg(*_one_step_together())
+    history = _with_history(stack([_one_step_each(test), opening])).where(F.isnotnull("invoice_id"))
     return history.select(*test.columns, F.col("prior_late_rate").alias(PROBABILITY))
 
 
-def _history_step() -> list[Column]:
-    return [F.count("*").alias("_invoices"), F.sum(LABEL).alias(LABEL)]
+def _one_step_each(labelled: DataFrame) -> DataFrame:
+    return labelled.withColumns({"_invoices": F.lit(1), "_late": F.col(LABEL)})
 
 
-def _with_history(timeline: DataFrame, invoices: Column) -> DataFrame:
-    """A row without a label sorts ahead of its labelled twin, and so never sees its outcome."""
+def _one_step_together() -> list[Column]:
+    return [F.count("*").alias("_invoices"), F.sum(LABEL).alias("_late")]
+
+
+def _with_history(timeline: DataFrame) -> DataFrame:
+    """Add up the earlier steps, each of which brings some ``_invoices``, some of them ``_late``.
+
+    A row that is no step sorts ahead of its labelled twin, and so never sees its own outcome.
+    """
     history = with_earlier_totals(
         timeline,
         "customer_id",
-        ["invoice_date", "invoice_id", F.asc_nulls_first(LABEL)],
-        {"prior_invoice_count": invoices, "_prior_late": F.col(LABEL)},
+        ["invoice_date", "invoice_id", F.asc_nulls_first("_late")],
+        {"prior_invoice_count": F.col("_invoices"), "_prior_late": F.col("_late")},
     )
     rate = ratio_or_zero("_prior_late", "prior_invoice_count")
-    return history.withColumn("prior_late_rate", rate).drop("_prior_late")
+    return history.withColumn("prior_late_rate", rate).drop("_prior_late", "_invoices", "_late")
 
 
 def _with_profile(invoices: DataFrame, customers: DataFrame) -> DataFrame:

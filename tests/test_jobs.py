@@ -210,9 +210,10 @@ def test_exported_star_matches_the_books_and_serves_the_dashboard(spark, awkward
     assert_same_rows(dashboard.executive_overview(spark, awkward, saved.folder), [expected])
 
 
-def test_export_tolerates_absent_optional_columns(spark, saved, copy):
+@pytest.mark.parametrize("file_format", star_export.FORMATS)
+def test_export_tolerates_absent_optional_columns(spark, saved, copy, file_format):
     copy.write("invoice_analytics", saved.read("invoice_analytics").drop("paid_late"))
-    star_export.export_star_schema(spark, copy.folder)
+    star_export.export_star_schema(spark, copy.folder, file_format=file_format)
     columns = star_export.saved_star(spark, copy.folder)["fact_invoice"].columns
     assert set(schemas.STAR["fact_invoice"].names) - set(columns) == {"paid_late"}
 

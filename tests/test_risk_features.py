@@ -1,8 +1,11 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
+from tallyworks import schemas
 from tallyworks.errors import ShortHistoryError
+from tallyworks.functions.money import money
 from tallyworks.operators import risk_features
 from tests.support import column_by, day, ledger, reconciled
 
@@ -66,6 +69,14 @@ def test_invoices_being_scored_see_only_labelled_ones_before_them(spark, labelle
     }
 
 
+def test_baseline_predictions_have_the_types_of_model_predictions(labelled):
+    priced = labelled.withColumn("invoice_amount", money(F.lit(5)))
+    baseline = risk_features.history_baseline(risk_features.chronological_split(priced))
+    assert column_by(baseline, "invoice_id", "selected_risk_probability") == {"A": 0.5}
+    declared = schemas.pick(schemas.PREDICTIONS, *baseline.columns)
+    assert baseline.schema.simpleString() == declared.simpleString()
+
+
 def dated_rows(spark, dates: int):
     first = day("2024-01-01")
     days = [first + dt.timedelta(number) for number in range(dates)] + [first] * 50

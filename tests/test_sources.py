@@ -3,15 +3,24 @@ from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 
 from tallyworks import schemas
-from tallyworks.errors import MissingInputError
+from tallyworks.errors import IntegrityError, MissingInputError
 from tallyworks.jobs import csv_exchange
 from tallyworks.sources import scratch
-from tallyworks.sources.ledgers import read_ledger, read_ledgers
+from tallyworks.sources.ledgers import read_checked_ledgers, read_ledger, read_ledgers
 from tallyworks.sources.store import CsvStore, TableStore
-from tests.support import assert_same_rows, column_by, day, ledger, rows_of
+from tests.support import (
+    assert_same_rows,
+    column_by,
+    day,
+    ledger,
+    ledger_table,
+    rows_of,
+    write_ledgers,
+)
 
 BUDGET_HEADER = "department,month,budget_amount\n"
 
@@ -79,6 +88,14 @@ def test_an_invoice_export_without_sequence_numbers_is_ordered_by_line(spark, tm
     }
 
 
+def test_a_parquet_ledger_must_hold_every_declared_column(spark, tmp_path):
+    write_ledgers(tmp_path)
+    unordered = ledger_table("invoices", []).drop_columns("source_seq")
+    pq.write_table(unordered, tmp_path / "invoices.parquet")
+    with pytest.raises(IntegrityError, match="invoices.parquet lacks .* source_seq"):
+        read_checked_ledgers(spark, tmp_path)
+
+
 def test_ledgers_can_be_named_tables(spark):
     rows = ledger(spark, "budgets", {})
     rows.createOrReplaceGlobalTempView("budgets")
