@@ -45,12 +45,9 @@ ANOMALY_SUMMARY = statement("""
 FACT_EXPENSE = statement("SELECT * FROM expense_facts")
 
 REVIEW_SPEND_BY_GROUP = statement(f"""
-    SELECT dimension, member, {_REVIEW_MEASURES}
-    FROM (
-        SELECT *, unnest(['all', 'department', 'vendor']) AS dimension,
-            unnest([NULL, department, vendor]) AS member
-        FROM expense_facts
-    ) GROUP BY dimension, member""")
+    SELECT ['department', 'vendor', 'all'][grouping(department, vendor)] AS dimension,
+        coalesce(department, vendor) AS member, {_REVIEW_MEASURES}
+    FROM expense_facts GROUP BY GROUPING SETS ((), (department), (vendor))""")
 
 REVIEW_SPEND_BY_MONTH = statement(f"""
     SELECT strftime(expense_date, '%Y-%m') AS year_month, {_REVIEW_MEASURES}

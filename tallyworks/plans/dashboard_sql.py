@@ -130,16 +130,14 @@ OPEN_INVOICE_DETAIL = statement("""
     FROM aged JOIN customers USING (customer_id) WHERE outstanding_amount > 0.01""")
 
 BUDGET_VS_ACTUAL = statement("""
-    SELECT dimension, member, sum(b.budget_amount) AS budget_amount,
+    SELECT ['department', 'month', 'all'][grouping(department, period)] AS dimension,
+        coalesce(department, period) AS member, sum(b.budget_amount) AS budget_amount,
         sum(actual_expense) AS budget_actual,
         budget_actual - coalesce(sum(b.budget_amount), 0) AS budget_variance,
         budget_variance / nullif(sum(b.budget_amount), 0) AS budget_variance_pct,
         count(*) FILTER (budget_status = 'OVER_BUDGET') AS over_budget_department_months
-    FROM (
-        SELECT *, unnest(['all', 'department', 'month']) AS dimension,
-            unnest([NULL, department, strftime(month, '%Y-%m')]) AS member
-        FROM variances
-    ) b GROUP BY dimension, member""")
+    FROM (SELECT *, strftime(month, '%Y-%m') AS period FROM variances) b
+    GROUP BY GROUPING SETS ((), (department), (period))""")
 
 _MONTH_CELLS = ", ".join(
     f'max(variance_pct) FILTER (month(month) = {number}) AS "{name}"'
