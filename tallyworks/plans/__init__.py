@@ -8,6 +8,8 @@ import inspect
 from collections.abc import Callable
 from importlib import import_module
 
+from pyspark.sql import DataFrame
+
 SUBJECTS = (
     "quality",
     "curation",
@@ -32,5 +34,5 @@ def all_queries() -> dict[str, Callable]:
         if inspect.isfunction(member)
         and member.__module__ == module.__name__
         and not name.startswith("_")
-        and member.__annotations__["return"] is module.DataFrame
+        and member.__annotations__["return"] is DataFrame
     }

@@ -32,11 +32,13 @@ def slice_measures(
     spark: SparkSession,
     source: str,
     saved_dir: str | None = None,
-    measures: Sequence[str] = KEY_ACCOUNT_MEASURES,
+    measures: Sequence[str] | None = None,
     by: Sequence[str] = ("year_month",),
-    filters: Filters | None = KEY_ACCOUNT_FILTERS,
+    filters: Filters | None = None,
 ) -> DataFrame:
-    """Any measures side by side under shared filters; by default the key-account view."""
+    """Any measures side by side under shared filters. Without measures, the key-account view."""
+    if measures is None:
+        measures, filters = KEY_ACCOUNT_MEASURES, {**KEY_ACCOUNT_FILTERS, **(filters or {})}
     return evaluate(_star(spark, source, saved_dir, with_reviews=True), measures, by, filters)
 
 

@@ -136,6 +136,18 @@ PREDICTIONS = table(
     selected_model=TEXT,
     selected_risk_probability=DOUBLE,
 )
+MODELING_ROWS = table(
+    pick(PREDICTIONS, "invoice_id", "customer_id", "invoice_date", "late_30_days"),
+    table(
+        invoice_amount=MONEY,
+        payment_terms_days=INT,
+        customer_tenure_days=INT,
+        prior_invoice_count=LONG,
+        prior_late_rate=DOUBLE,
+        invoice_month=INT,
+    ),
+    pick(CUSTOMERS, "credit_rating", "customer_size", "industry", "region"),
+)
 EXPENSE_DETAILS = pick(
     EXPENSES, "expense_id", "expense_date", "department", "vendor", "expense_category", "amount"
 )
@@ -201,6 +213,7 @@ SAVED_TABLES = {
     **LEDGERS,
     **CURATED,
     **STAR,
+    "late_payment_modeling_dataset": MODELING_ROWS,
     "touched_invoices": pick(INVOICES, "invoice_id"),
     "invoice_analytics": AGED_INVOICES,
     "budget_variance": BUDGET_VARIANCE,
