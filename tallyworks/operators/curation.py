@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyworks import schemas
 from tallyworks.functions.numbers import holds
-from tallyworks.operators.frames import first_per_key, skew_join
+from tallyworks.operators.frames import first_per_key, salted_join, skew_join
 
 TRUSTED = "trusted"
 
@@ -95,18 +95,18 @@ def latest_trusted_date(first_rows: DataFrame, customers: DataFrame) -> Column:
 
 def applied(postings: DataFrame, trusted: DataFrame) -> DataFrame:
     """The payments or adjustments that belong to a trusted invoice."""
-    return skew_join(postings, trusted.select("invoice_id"), ["invoice_id"], "left_semi")
+    return salted_join(postings, trusted.select("invoice_id"), "invoice_id", "left_semi")
 
 
 def unapplied(postings: DataFrame, trusted: DataFrame) -> DataFrame:
     """The payments or adjustments whose invoice is null, unknown or quarantined."""
-    return skew_join(postings, trusted.select("invoice_id"), ["invoice_id"], "left_anti")
+    return salted_join(postings, trusted.select("invoice_id"), "invoice_id", "left_anti")
 
 
 def mark_applied(postings: DataFrame, trusted: DataFrame) -> DataFrame:
     """All payments or adjustments, with ``is_applied`` telling the two kinds apart."""
     marks = trusted.select("invoice_id", F.lit(True).alias("is_applied"))
-    return skew_join(postings, marks, ["invoice_id"], "left").fillna(False, "is_applied")
+    return salted_join(postings, marks, "invoice_id", "left").fillna(False, "is_applied")
 
 
 def due_before_issue() -> Column:

@@ -10,6 +10,10 @@ from pyspark.sql.types import StructType
 from tallyworks.errors import IntegrityError
 
 _ROUTE = "_route"
+_SALT = "_salt"
+
+# A key on more than this share of the rows is salted, so there are at most fifty of them.
+HOT_SHARE = 0.02
 
 
 def named(columns: Mapping[str, Column]) -> list[Column]:
@@ -94,6 +98,22 @@ def skew_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str)
     return joined.select(*rows.columns, *added)
 
 
+def salted_join(rows: DataFrame, lookup: DataFrame, key: str, how: str) -> DataFrame:
+    """``skew_join`` for a stored table and a lookup that is too large ever to be broadcast.
+
+    One scan of the key finds the hot values. Their rows, and those without a key, are scattered
+    over all tasks by their dates and numbers, and only their lookup rows are copied to each.
+    """
+    [frequent] = rows.freqItems([key], HOT_SHARE).first()
+    is_hot = F.isnull(key) | F.col(key).isin(frequent)
+    salts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    figures = [name for name, kind in rows.dtypes if kind != "string"]
+    salt = F.when(is_hot, F.pmod(F.hash(key, *figures), F.lit(salts))).otherwise(0)
+    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
+    salted = rows.withColumn(_SALT, salt), lookup.withColumn(_SALT, every_salt)
+    return skew_join(*salted, [key, _SALT], how).drop(_SALT)
+
+
 def mentioned_in(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
     """The part of a large lookup that ``rows`` refer to.
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyworks.functions.dates import month_start, year_month
 from tallyworks.functions.numbers import count_or_zero
 from tallyworks.operators.curation import due_before_issue
-from tallyworks.operators.frames import side_by_side, skew_join, stack
+from tallyworks.operators.frames import salted_join, side_by_side, skew_join, stack
 
 DUPLICATE_INVOICE = "duplicate_invoice_rows"
 MISSING_CUSTOMER = "missing_invoice_customer_id"
@@ -101,7 +101,7 @@ def rule_violations(
     """One row per raw row and rule that it breaks."""
     per_id = invoices.groupBy("invoice_id").count()
     repeated = skew_join(invoices, per_id.where(F.col("count") > 1), ["invoice_id"], "left_semi")
-    orphans = skew_join(payments, per_id, ["invoice_id"], "left_anti")
+    orphans = salted_join(payments, per_id, "invoice_id", "left_anti")
     return stack(
         [
             _violations(DUPLICATE_INVOICE, "invoices", repeated),

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.functions.dates import add_weeks, week_start, weeks_between
 from tallyworks.functions.money import money, money_or_zero, total
-from tallyworks.operators.frames import named, skew_join, stack
+from tallyworks.operators.frames import named, salted_join, stack
 from tallyworks.sources.scratch import materialize
 
 TARGETS = ("collections", "expenses")
@@ -70,7 +70,7 @@ def customer_series(payments: DataFrame, trusted: DataFrame, weeks: int | None =
     """Cash received on each customer's trusted invoices, up to the latest week of all."""
     receipts = payments.select("invoice_id", "payment_date", "payment_amount")
     owners = trusted.select("invoice_id", "customer_id")
-    credited = skew_join(receipts, owners, ["invoice_id"], "inner")
+    credited = salted_join(receipts, owners, "invoice_id", "inner")
     sums = materialize(_sums(credited, "customer_id", "payment_date", "payment_amount"))
     return _histories(sums, ["customer_id"], sums.agg(F.max("week")).scalar(), weeks)
 

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.operators.frames import skew_join
+from tallyworks.operators.frames import salted_join, skew_join
 from tallyworks.plans import all_queries
 
 QUERIES = all_queries()
@@ -68,3 +68,14 @@ def test_a_hot_key_is_split_even_beside_aggregations_on_that_key(spark, configur
     totals = joined.groupBy("key").agg(F.sum("amount"), F.max("count"))
     assert len(totals.collect()) == 40_001
     assert "skew=true" in plan_of(totals)
+
+
+@pytest.mark.parametrize(("how", "kept"), [("left", 9000), ("semi", 4500), ("anti", 4500)])
+def test_salting_evens_out_hot_and_null_keys_unaided(spark, like_a_cluster, configure, how, kept):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    key = F.expr("CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END").alias("key")
+    rows, even_keys = spark.range(9000).select(key, "id"), spark.range(0, 9000, 2).toDF("key")
+    joined = salted_join(rows, even_keys, "key", how)
+    per_task = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == joined.distinct().count() == kept
+    assert max(per_task) < kept / 4
