@@ -1,5 +1,6 @@
 """Flat NumPy views of Arrow batches, so that tasks handle a batch of texts without a row loop."""
 
+import string
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -45,6 +46,12 @@ def mix(first: np.ndarray, second: np.ndarray | int) -> np.ndarray:
     return mixed ^ (mixed >> np.uint64(31))
 
 
+def among(data: np.ndarray, characters: str) -> np.ndarray:
+    """Which bytes are one of these ASCII characters."""
+    table = bytes(chr(byte) in characters for byte in range(256))
+    return np.frombuffer(data.tobytes().translate(table), bool)
+
+
 def distinct(values: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The distinct values, and the place of every value among them."""
     encoded = pc.dictionary_encode(values)
@@ -104,6 +111,10 @@ class Ragged:
         """The row of every value."""
         return np.repeat(np.arange(len(self)), self.lengths)
 
+    def sums(self) -> np.ndarray:
+        """The sum of each row, which does not depend on the other rows of the batch."""
+        return np.bincount(self.owners, self.values, len(self)).astype(float, copy=False)
+
     def take(self, rows: np.ndarray) -> "Ragged":
         lengths = self.lengths[rows]
         return Ragged(self.values[ranges(self.offsets[rows], lengths)], offsets_of(lengths))
@@ -123,6 +134,10 @@ class Ragged:
         return pa.LargeListArray.from_arrays(self.offsets, self.values)
 
 
+def sigmoid(values: np.ndarray) -> np.ndarray:
+    return np.exp(-np.logaddexp(0, -values))
+
+
 def struct_lists(offsets: np.ndarray, **fields: np.ndarray | pa.Array) -> pa.Array:
     """An Arrow column of lists of records, from the flat values of each field."""
     records = pa.StructArray.from_arrays(list(fields.values()), list(fields))
@@ -136,16 +151,15 @@ def affix(texts: pa.Array, before: str = "", after: str = "") -> pa.Array:
 
 
 class Words:
-    """The words of a batch of texts: maximal runs of anything but ASCII white space.
+    """The words of a batch of texts: what lies between ASCII white space and ``separators``.
 
     ``starts`` and ``ends`` are byte positions in ``text``, where a line feed follows each text.
     Text ``i`` has the words from ``offsets[i]`` up to ``offsets[i + 1]``.
     """
 
-    def __init__(self, texts: pa.Array):
+    def __init__(self, texts: pa.Array, separators: str = ""):
         self.text = Ragged.of_binary(affix(texts, after="\n"))
-        data = self.text.values
-        self._inside = (data != 0x20) & ((data < 0x09) | (data > 0x0D))
+        self._inside = ~among(self.text.values, string.whitespace + separators)
         edges = np.flatnonzero(np.diff(self._inside, prepend=False))
         self.starts, self.ends = edges[0::2], edges[1::2]
         self.offsets = np.searchsorted(edges, self.text.offsets) // 2

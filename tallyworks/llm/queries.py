@@ -7,18 +7,42 @@ to compare two runs.
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.llm import packing, sentence_piece, simhash, substring_dedup
+from tallyworks.llm import (
+    embedding_dedup,
+    licenses,
+    packing,
+    quality_rules,
+    sentence_piece,
+    simhash,
+    substring_dedup,
+    url_filter,
+)
 from tallyworks.llm.arrays import TOKEN
+from tallyworks.llm.quality_classifier import QualityModel, score_quality
 from tallyworks.llm.texts import words_of
+from tallyworks.llm.toxicity import ToxicityModel, score_toxicity
+from tallyworks.llm.training import is_held_out, labelled_sample
 from tallyworks.llm.word_bpe import load_tokenizer
 
 PACKING_VOCABULARY = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
 PIECE_MODEL = "piece_bpe_32k.model"
 
+# The scores from which a document counts as good, and as toxic.
+QUALITY_THRESHOLD = 0.5
+TOXICITY_THRESHOLD = 0.7
+
+URL_RULES = {
+    "net/": url_filter.BLOCK,
+    "example.net/en/": url_filter.ALLOW,
+    "example.com/de/": url_filter.BLOCK,
+    "org/fr/": url_filter.ALLOW,
+}
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -29,6 +53,12 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def training_sample(spark: SparkSession, folder: str, label: str) -> pa.Table:
+    """The sample to learn ``label`` from, which holds no held-out document."""
+    labels = read_table(spark, folder, "labels").where(~is_held_out())
+    return labelled_sample(read_table(spark, folder, "documents"), labels, label)
+
+
 def packed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The pieces of ``docs`` in sequences of 2,048 tokens, with their ids and a checksum."""
     tokenizer = load_tokenizer(tokenizer_file(PACKING_VOCABULARY, tokenizer_dir))
@@ -53,6 +83,38 @@ def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def find_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """The standard licences, headers and notices that each document is or holds."""
+    docs = read_table(spark, folder, "documents")
+    return licenses.scan_licenses(docs, licenses.known_licenses(spark))
+
+
+def rate_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is to be toxic, and the sentences that make it so."""
+    model = ToxicityModel.fit(training_sample(spark, folder, "toxic"))
+    scores = score_toxicity(read_table(spark, folder, "documents"), model)
+    return scores.select(*_prediction(TOXICITY_THRESHOLD), "offending")
+
+
+def apply_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's counts, and whether it passes the fixed rules and is no outlier."""
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    judged = quality_rules.judge_documents(read_table(spark, folder, "documents"))
+    return judged.select("doc_id", *counts, "base_failed", "kept", "distance")
+
+
+def group_by_embedding(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's links at a cosine of 0.95 or more, and the group that they form."""
+    return embedding_dedup.near_duplicates(read_table(spark, folder, "embeddings"))
+
+
+def rate_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is to be of good quality."""
+    model = QualityModel.fit(training_sample(spark, folder, "quality"))
+    scores = score_quality(read_table(spark, folder, "documents"), model)
+    return scores.select(_prediction(QUALITY_THRESHOLD))
+
+
 def group_by_simhash(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's fingerprint over 4-word shingles, and its group within 4 bits."""
     groups = simhash.near_duplicates(read_table(spark, folder, "documents"))
@@ -72,3 +134,15 @@ def round_trip_pieces(
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("text", 256).alias("decoded_sha256"),
     )
+
+
+def filter_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page is allowed: by a rule, or else by the labelled pages of its host."""
+    pages, docs, labels = (read_table(spark, folder, t) for t in ("pages", "documents", "labels"))
+    outcomes = url_filter.page_outcomes(pages, docs, labels)
+    return url_filter.judge_urls(pages, url_filter.rule_table(spark, URL_RULES), outcomes)
+
+
+def _prediction(threshold: float) -> list[Column | str]:
+    predicted = (F.col("score") >= threshold).cast("int")
+    return ["doc_id", is_held_out().alias("held_out"), "score", predicted.alias("predicted")]

@@ -3,6 +3,7 @@
 import random
 import re
 
+import duckdb
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -77,3 +78,32 @@ def smallest_reachable(count: int, links) -> list[int]:
 
 def plan_of(table: DataFrame) -> str:
     return table._jdf.queryExecution().executedPlan().toString()
+
+
+def assert_runs_without_python(table: DataFrame) -> None:
+    assert not re.search("Python|Arrow|Pandas|ExistingRDD", plan_of(table))
+
+
+def rows_by_sql(sql: str, folder: str) -> list[tuple]:
+    """What DuckDB returns for ``sql`` over the corpus in ``folder``, by its first column."""
+    with duckdb.connect() as connection:
+        for name in ("documents", "pages"):
+            connection.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
+        return sorted(connection.sql(sql).fetchall())
+
+
+def spoil(rng: random.Random, text: str, kind: int) -> str:
+    """The text, deliberately corrupted in one of four ways."""
+    words = text.split()
+    ways = (
+        " | ".join(words),
+        " ".join(word + rng.choice("#*$%&") * 3 for word in words),
+        " ".join(f"{word.upper()}!!" for word in words),
+        " ".join(word for word in words[: len(words) // 9 + 3] for _ in range(9)),
+    )
+    return ways[kind % 4]
+
+
+def area_under_roc(scored: list[tuple[float, int]]) -> float:
+    ones, zeros = ([score for score, label in scored if label == side] for side in (1, 0))
+    return sum((a > b) + (a == b) / 2 for a in ones for b in zeros) / len(ones) / len(zeros)

@@ -7,11 +7,19 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tallyworks.llm import queries
+from tallyworks.llm import queries, queries_sql
 from tallyworks.llm.arrays import mix
 from tallyworks.llm.recompression import anchors, interior_symbols
 from tallyworks.llm.substring_dedup import remove_repeats, without_repeats
-from tests.llm.support import ODD_TEXTS, documents, plan_of, prose, with_clashing_columns, words_in
+from tests.llm.support import (
+    ODD_TEXTS,
+    documents,
+    plan_of,
+    prose,
+    rows_by_sql,
+    with_clashing_columns,
+    words_in,
+)
 
 
 def brute_force(rows: list[tuple], window: int) -> list[tuple]:
@@ -121,5 +129,6 @@ def test_sample_corpus_is_shuffled_once(spark, sample, like_a_cluster):
     expected = [(*r[:3], hashlib.sha256(r[3].encode()).hexdigest()) for r in brute_force(rows, 50)]
     result = queries.remove_repeated_passages(spark, sample)
     assert sorted(map(tuple, result.collect())) == expected
+    assert rows_by_sql(queries_sql.WORDS_AFTER_PASSAGE_REMOVAL, sample) == expected
     assert any(row[2] for row in expected)
     assert "ReusedExchange" in plan_of(result)
