@@ -5,13 +5,11 @@ folder ``<name>``, or else ``catalog:<schema>`` for named tables in Spark's cata
 """
 
 import hashlib
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks import schemas
-from tallyworks.concurrency import run_together
 from tallyworks.errors import MissingInputError
 from tallyworks.operators.frames import require_columns
 from tallyworks.sources import csv_files, files
@@ -21,7 +19,7 @@ _SUFFIXES = (".parquet", ".csv", "")
 
 
 def read_ledgers(spark: SparkSession, source: str, *names: str) -> dict[str, DataFrame]:
-    """Read the named ledgers, or all six. Fails naming every one that is missing."""
+    """Read the named ledgers, or all six. Fails if any is missing or lacks a column."""
     places = {name: _find(spark, str(source), name) for name in names or schemas.LEDGERS}
     missing = [name for name, place in places.items() if place is None]
     if missing:
@@ -34,19 +32,6 @@ def read_ledger(spark: SparkSession, source: str, name: str) -> DataFrame:
     return read_ledgers(spark, source, name)[name]
 
 
-def read_checked_ledgers(spark: SparkSession, source: str) -> dict[str, DataFrame]:
-    """All six ledgers. Fails if a Parquet ledger lacks a column, which Spark would read as null."""
-    ledgers = read_ledgers(spark, source)
-
-    def check(name: str) -> None:
-        place = _find(spark, str(source), name)
-        if not place.startswith(CATALOG_PREFIX) and not place.endswith(".csv"):
-            require_columns(spark.read.parquet(place), schemas.LEDGERS[name].names, place)
-
-    run_together(spark, *(partial(check, name) for name in ledgers))
-    return ledgers
-
-
 def ledger_signatures(spark: SparkSession, source: str) -> dict[str, object]:
     """For each ledger that is present, a value that changes when its files do."""
     places = {name: _find(spark, str(source), name) for name in schemas.LEDGERS}
@@ -83,6 +68,8 @@ def _read(spark: SparkSession, place: str, name: str) -> DataFrame:
     if place.startswith(CATALOG_PREFIX):
         return spark.table(place.removeprefix(CATALOG_PREFIX)).select(schema.names).to(schema)
     if not place.endswith(".csv"):
+        # Spark would read an absent column as null, and the books would silently come out wrong.
+        require_columns(spark.read.parquet(place), schema.names, place)
         return spark.read.schema(schema).parquet(place)
 
     header, crlf = csv_files.read_header(spark, place)

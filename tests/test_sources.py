@@ -9,8 +9,9 @@ import pytest
 from tallyworks import schemas
 from tallyworks.errors import IntegrityError, MissingInputError
 from tallyworks.jobs import csv_exchange
+from tallyworks.plans import all_queries
 from tallyworks.sources import scratch
-from tallyworks.sources.ledgers import read_checked_ledgers, read_ledger, read_ledgers
+from tallyworks.sources.ledgers import read_ledger, read_ledgers
 from tallyworks.sources.store import CsvStore, TableStore
 from tests.support import (
     assert_same_rows,
@@ -88,12 +89,13 @@ def test_an_invoice_export_without_sequence_numbers_is_ordered_by_line(spark, tm
     }
 
 
-def test_a_parquet_ledger_must_hold_every_declared_column(spark, tmp_path):
+@pytest.mark.parametrize("name", ["curate_ledgers", "financial_kpis", "sql_reconciliation"])
+def test_a_parquet_ledger_must_hold_every_declared_column(spark, tmp_path, name):
     write_ledgers(tmp_path)
     unordered = ledger_table("invoices", []).drop_columns("source_seq")
     pq.write_table(unordered, tmp_path / "invoices.parquet")
     with pytest.raises(IntegrityError, match="invoices.parquet lacks .* source_seq"):
-        read_checked_ledgers(spark, tmp_path)
+        all_queries()[name](spark, str(tmp_path))
 
 
 def test_ledgers_can_be_named_tables(spark):
