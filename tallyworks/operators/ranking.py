@@ -20,7 +20,6 @@ from tallyworks.sources.scratch import materialize
 _ROW_BITS = 33
 # Several value ranges per shuffle partition, so that hashing them to tasks evens out.
 _RANGES_PER_PARTITION = 4
-_MAX_RANGES = 10_000
 
 
 def with_position(frame: DataFrame, order_by: Sequence[Column | str], name: str) -> DataFrame:
@@ -94,7 +93,7 @@ def with_percentiles(frame: DataFrame, row_key: str, scores: Mapping[str, str])
     a range to itself. Such ties need no sorting and are scattered by ``row_key``.
     """
     partitions = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    wanted = min(partitions * _RANGES_PER_PARTITION, _MAX_RANGES)
+    wanted = partitions * _RANGES_PER_PARTITION
     cuts = frame.approxQuantile(
         list(scores.values()), [step / wanted for step in range(wanted + 1)], 0.5 / wanted
     )
