@@ -75,6 +75,7 @@ OPTIONS: dict[str, tuple[Callable, str]] = {
     "increment_dir": (str, "folder of the new rows, laid out like the raw ledgers"),
     "landing_dir": (str, "folder with one sub-folder of arriving Parquet files per ledger"),
     "file_format": (str, " or ".join(star_export.FORMATS)),
+    "splittable": (bool, "whether no field holds a line break, so that tasks can share a file"),
     "as_of": (dt.date.fromisoformat, "report date, as YYYY-MM-DD"),
     "only": (str, f"run just this stage: {', '.join(refresh.STAGES)}"),
     "stop_after": (str, "the last stage to run"),

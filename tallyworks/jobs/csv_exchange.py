@@ -10,14 +10,18 @@ from tallyworks.sources.ledgers import read_ledgers
 from tallyworks.sources.store import CsvStore, TableStore
 
 
-def load_ledger_csv(spark: SparkSession, raw_dir: str, output_dir: str) -> DataFrame:
+def load_ledger_csv(
+    spark: SparkSession, raw_dir: str, output_dir: str, splittable: bool = False
+) -> DataFrame:
     """Load the six CSV ledgers into typed Parquet tables, and profile what was loaded.
 
     A missing file, a wrong header or an ill-fitting value stops the job. The output folder can
-    then serve as the raw folder of every other job.
+    then serve as the raw folder of every other job. One task reads each file, since text may hold
+    line breaks; where it does not, ``splittable`` lets the whole cluster share a large file.
     """
     files.require_different(spark, raw_dir, output_dir)
-    return profile_ledgers(TableStore(spark, output_dir).write_all(read_ledgers(spark, raw_dir)))
+    ledgers = read_ledgers(spark, raw_dir, splittable=splittable)
+    return profile_ledgers(TableStore(spark, output_dir).write_all(ledgers))
 
 
 def export_ledger_csv(spark: SparkSession, raw_dir: str, export_dir: str) -> DataFrame:

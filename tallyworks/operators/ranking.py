@@ -35,6 +35,16 @@ def with_position(frame: DataFrame, order_by: Sequence[Column | str], name: str)
     return ordered.select(position.alias(name), *frame.columns)
 
 
+def with_stored_position(table: DataFrame, name: str) -> DataFrame:
+    """Number the rows of a table just read from 1 as they lie: files by name, top to bottom."""
+    place = {
+        "_file": F.col("_metadata.file_path"),
+        "_split": F.col("_metadata.file_block_start"),
+        "_line": F.monotonically_increasing_id(),
+    }
+    return with_position(table.withColumns(place), list(place), name).drop(*place)
+
+
 def top_rows(
     frame: DataFrame, order_by: Sequence[Column | str], count: int, name: str
 ) -> DataFrame:

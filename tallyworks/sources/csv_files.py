@@ -22,7 +22,6 @@ _DIALECT = {
 }
 _STRICT_READING = {
     **_DIALECT,
-    "multiLine": True,
     # Left unset, this makes the parser swallow a NUL character next to a quote.
     "charToEscapeQuoteEscaping": '"',
     "mode": "FAILFAST",
@@ -55,11 +54,16 @@ def read_header(spark: SparkSession, path: str) -> Header:
     return Header(next(csv.reader([line])), line.endswith("\r"))
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType, crlf: bool = False) -> DataFrame:
-    """Read a CSV file or folder. A wrong header or an ill-fitting value fails the read."""
+def read_csv(
+    spark: SparkSession, path: str, schema: StructType, crlf: bool = False, splittable: bool = False
+) -> DataFrame:
+    """Read a CSV file or folder. A wrong header or an ill-fitting value fails the read.
+
+    If ``splittable``, every line is a record, and a large file is read by many tasks.
+    """
     amounts = [field.name for field in schema if field.dataType == MONEY]
     as_read = StructType([StructField(f.name, TEXT) if f.name in amounts else f for f in schema])
-    reader = spark.read.schema(as_read).options(**_STRICT_READING)
+    reader = spark.read.schema(as_read).options(**_STRICT_READING, multiLine=not splittable)
     rows = reader.csv(path, lineSep=None if crlf else "\n")
     return rows.withColumns({name: _exact_money(name) for name in amounts})
 

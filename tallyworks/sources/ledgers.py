@@ -7,24 +7,31 @@ folder ``<name>``, or else ``catalog:<schema>`` for named tables in Spark's cata
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyworks import schemas
 from tallyworks.errors import MissingInputError
 from tallyworks.operators.frames import require_columns
+from tallyworks.operators.ranking import with_stored_position
 from tallyworks.sources import csv_files, files
 from tallyworks.sources.files import CATALOG_PREFIX
 
 _SUFFIXES = (".parquet", ".csv", "")
+_BY_LINE = {"numbered_by_line": True}
 
 
-def read_ledgers(spark: SparkSession, source: str, *names: str) -> dict[str, DataFrame]:
-    """Read the named ledgers, or all six. Fails if any is missing or lacks a column."""
+def read_ledgers(
+    spark: SparkSession, source: str, *names: str, splittable: bool = False
+) -> dict[str, DataFrame]:
+    """Read the named ledgers, or all six. Fails if any is missing or lacks a column.
+
+    ``splittable`` promises that no CSV field holds a line break, so many tasks can share a file.
+    CSV invoices without ``source_seq`` are numbered from 1 by file name and line.
+    """
     places = {name: _find(spark, str(source), name) for name in names or schemas.LEDGERS}
     missing = [name for name, place in places.items() if place is None]
     if missing:
         raise MissingInputError(f"Missing raw ledgers in {source}: {', '.join(missing)}.")
-    return {name: _read(spark, place, name) for name, place in places.items()}
+    return {name: _read(spark, place, name, splittable) for name, place in places.items()}
 
 
 def read_ledger(spark: SparkSession, source: str, name: str) -> DataFrame:
@@ -32,6 +39,11 @@ def read_ledger(spark: SparkSession, source: str, name: str) -> DataFrame:
     return read_ledgers(spark, source, name)[name]
 
 
+def is_numbered_by_line(invoices: DataFrame) -> bool:
+    """Whether ``source_seq`` only orders the rows of one delivery, which came without it."""
+    return invoices.schema["source_seq"].metadata == _BY_LINE
+
+
 def ledger_signatures(spark: SparkSession, source: str) -> dict[str, object]:
     """For each ledger that is present, a value that changes when its files do."""
     places = {name: _find(spark, str(source), name) for name in schemas.LEDGERS}
@@ -63,7 +75,7 @@ def _signature(spark: SparkSession, place: str, name: str) -> object:
     return hashlib.sha256(file_names.encode()).hexdigest()
 
 
-def _read(spark: SparkSession, place: str, name: str) -> DataFrame:
+def _read(spark: SparkSession, place: str, name: str, splittable: bool = False) -> DataFrame:
     schema = schemas.LEDGERS[name]
     if place.startswith(CATALOG_PREFIX):
         return spark.table(place.removeprefix(CATALOG_PREFIX)).select(schema.names).to(schema)
@@ -74,15 +86,8 @@ def _read(spark: SparkSession, place: str, name: str) -> DataFrame:
 
     header, crlf = csv_files.read_header(spark, place)
     if header == schema.names:
-        return csv_files.read_csv(spark, place, schema, crlf)
+        return csv_files.read_csv(spark, place, schema, crlf, splittable)
     if ["source_seq", *header] == schema.names:
-        unnumbered = csv_files.read_csv(spark, place, schemas.pick(schema, *header), crlf)
-        return _numbered_by_line(unnumbered)
+        rows = csv_files.read_csv(spark, place, schemas.pick(schema, *header), crlf, splittable)
+        return with_stored_position(rows, "source_seq").withMetadata("source_seq", _BY_LINE)
     raise ValueError(f"{place} has the header {header}; expected {schema.names}.")
-
-
-def _numbered_by_line(invoices: DataFrame) -> DataFrame:
-    """Give an invoice export without ``source_seq`` the order of its lines."""
-    if len(invoices.inputFiles()) > 1:
-        raise ValueError("Invoices in several files need a source_seq column to order them.")
-    return invoices.select((F.monotonically_increasing_id() + 1).alias("source_seq"), "*")

@@ -5,12 +5,14 @@ from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tallyworks import schemas
 from tallyworks.errors import IntegrityError, MissingInputError
 from tallyworks.jobs import csv_exchange
+from tallyworks.operators.curation import dedup_invoices
 from tallyworks.plans import all_queries
-from tallyworks.sources import scratch
+from tallyworks.sources import csv_files, scratch
 from tallyworks.sources.ledgers import read_ledger, read_ledgers
 from tallyworks.sources.store import CsvStore, TableStore
 from tests.support import (
@@ -89,6 +91,28 @@ def test_an_invoice_export_without_sequence_numbers_is_ordered_by_line(spark, tm
     }
 
 
+def test_many_tasks_share_a_splittable_file_and_keep_its_order(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "4k", "spark.sql.files.openCostInBytes": "0"})
+    folder, schema = tmp_path / "invoices.csv", schemas.INVOICES[1:]
+    folder.mkdir()
+    for name, amounts in (("b.csv", range(1501, 1601)), ("a.csv", range(1, 1501))):
+        lines = (f'I{n % 7},"C, 1",2024-01-01,,,,{n}' for n in amounts)
+        (folder / name).write_text("\n".join([",".join(schema.names), *lines]))
+
+    one_file = csv_files.read_csv(spark, f"{folder}/a.csv", schema, splittable=True)
+    assert one_file.select(F.spark_partition_id()).distinct().count() > 8
+    [invoices] = read_ledgers(spark, tmp_path, "invoices", splittable=True).values()
+    assert column_by(invoices, "source_seq", "invoice_amount") == {n: n for n in range(1, 1601)}
+    first_rows = column_by(dedup_invoices(invoices), "invoice_id", "invoice_amount")
+    assert first_rows == {f"I{n % 7}": n for n in range(1, 8)}
+
+
+def test_a_line_break_in_a_splittable_file_fails_the_read(spark, tmp_path):
+    (tmp_path / "budgets.csv").write_text(f'{BUDGET_HEADER}"Sales\nNorth",2024-01-01,5\n')
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        read_ledgers(spark, tmp_path, "budgets", splittable=True)["budgets"].collect()
+
+
 @pytest.mark.parametrize("name", ["curate_ledgers", "financial_kpis", "sql_reconciliation"])
 def test_a_parquet_ledger_must_hold_every_declared_column(spark, tmp_path, name):
     write_ledgers(tmp_path)
