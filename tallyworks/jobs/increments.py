@@ -15,7 +15,7 @@ from tallyworks.operators.frames import require_unique, skew_join, stack
 from tallyworks.operators.reconciliation import reconciliation_changes
 from tallyworks.sources import files
 from tallyworks.sources.curated import CuratedLayer
-from tallyworks.sources.ledgers import read_ledger, read_ledgers
+from tallyworks.sources.ledgers import is_numbered_by_line, read_ledger, read_ledgers
 from tallyworks.sources.scratch import materialize, materialize_all, scratch_scope
 
 # The saved tables over which the rows of each ledger are spread.
@@ -37,10 +37,14 @@ def release_quarantine(spark: SparkSession, increment_dir: str, output_dir: str)
 
 
 def compact_curated_layer(spark: SparkSession, output_dir: str, export_dir: str) -> None:
-    """Copy the layer, with all its revisions applied, into another folder as plain tables."""
+    """Copy the layer, with all its revisions applied, into another folder as plain tables.
+
+    The copy remembers which increments it holds, so merging one of them again changes nothing.
+    """
     files.require_different(spark, output_dir, export_dir)
     layer = CuratedLayer(spark, output_dir)
-    CuratedLayer.replace(spark, export_dir, {name: layer[name] for name in schemas.CURATED})
+    tables = {name: layer[name] for name in schemas.CURATED}
+    CuratedLayer.replace(spark, export_dir, tables, [*layer.absorbed, *layer.labels])
 
 
 @scratch_scope()
@@ -54,12 +58,19 @@ def merge_rows(
     """Merge new ledger rows into the saved layer, and give each invoice a ``change_type``.
 
     An increment is known by its contents. One that was merged before changes nothing, and gets
-    the report of that first merge.
+    the report of that first merge, or after a compaction one without changes. Invoices that came
+    without ``source_seq`` count as later than all saved ones. Any other row that repeats both the
+    id and the ``source_seq`` of an invoice row fails the merge.
     """
     layer = CuratedLayer(spark, output_dir)
     arrivals = {"invoices": invoices, "payments": payments, "adjustments": adjustments}
     label = _fingerprint(arrivals)
+    if label in layer.absorbed:
+        balances = layer["invoice_reconciliation"]
+        return reconciliation_changes(balances, balances, balances.limit(0))
     if label not in layer.labels:
+        if is_numbered_by_line(invoices):
+            arrivals["invoices"] = _numbered_after(layer, invoices)
         # Postings on an id that has no invoice, such as a placeholder, are only ever added.
         posted = stack([payments, adjustments]).select("invoice_id").distinct()
         touched = posted.join(_first_rows(layer), "invoice_id", "left_semi")
@@ -68,7 +79,9 @@ def merge_rows(
 
     number = layer.labels.index(label)
     before, after = (CuratedLayer(spark, output_dir, count) for count in (number, number + 1))
-    return reconciliation_changes(before["invoice_reconciliation"], after["invoice_reconciliation"])
+    return reconciliation_changes(
+        before["invoice_reconciliation"], after["invoice_reconciliation"], after.last_touched
+    )
 
 
 @scratch_scope()
@@ -113,6 +126,12 @@ def _first_rows(layer: CuratedLayer) -> DataFrame:
     return both.select("invoice_id", "customer_id")
 
 
+def _numbered_after(layer: CuratedLayer, invoices: DataFrame) -> DataFrame:
+    saved = stack(layer[name].select("source_seq") for name in _HOMES["invoices"])
+    highest = saved.agg(F.max("source_seq")).first()[0] or 0
+    return invoices.withColumn("source_seq", F.col("source_seq") + highest)
+
+
 def _revise(
     layer: CuratedLayer,
     master: DataFrame,
@@ -131,7 +150,9 @@ def _revise(
         rows = skew_join(saved, touched, ["invoice_id"], "left_semi")
         return rows.unionByName(arrivals[ledger]) if ledger in arrivals else rows
 
-    tables = curate_receivables(master, *materialize_all(*map(source_rows, _HOMES)))
+    invoices, *postings = materialize_all(*map(source_rows, _HOMES))
+    require_unique(invoices, ["invoice_id", "source_seq"], "The invoice ledger")
+    tables = curate_receivables(master, invoices, *postings)
     if "customers" in arrivals:
         tables["customers_clean"] = arrivals["customers"]
     layer.revise(tables, touched, label)

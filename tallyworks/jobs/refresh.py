@@ -154,7 +154,9 @@ class _Progress:
     def status(self, name: str) -> DataFrame:
         stage = STAGES[name]
         store = stage.store(self.spark, self.output_dir)
-        if stage.tables:
+        if stage.job is curate.curate_ledgers:
+            output = CuratedLayer(self.spark, self.output_dir)[stage.tables[0]]
+        elif stage.tables:
             output = store.read(stage.tables[0])
         else:
             output = self.spark.read.json(store.path(f"{stage.report}.json"), multiLine=True)

@@ -63,10 +63,11 @@ def curation_summary(layer: Mapping[str, DataFrame], raw_invoices: DataFrame) ->
         total("paid_amount").alias("total_paid_value"),
         total("outstanding_amount").alias("total_outstanding_value"),
     )
+    unique_ids = F.count_distinct("invoice_id").alias("unique_invoice_ids")
     repaired = F.count_if("due_date_repaired").alias("due_dates_repaired")
     unapplied_cash = total("payment_amount").alias("unapplied_cash_value")
     return side_by_side(
-        rows(raw_invoices, "raw_invoice_rows"),
+        rows(raw_invoices, "raw_invoice_rows", unique_ids),
         rows(layer["duplicate_invoice_rows"], "duplicate_rows_removed"),
         rows(layer["quarantined_invoices"], "invoices_quarantined"),
         rows(layer["invoices_clean"], "trusted_invoice_rows", repaired),
@@ -75,7 +76,7 @@ def curation_summary(layer: Mapping[str, DataFrame], raw_invoices: DataFrame) ->
         reconciled,
     ).select(
         "raw_invoice_rows",
-        (F.col("trusted_invoice_rows") + F.col("invoices_quarantined")).alias("unique_invoice_ids"),
+        "unique_invoice_ids",
         "duplicate_rows_removed",
         "invoices_quarantined",
         "due_dates_repaired",

@@ -116,10 +116,14 @@ def unapplied_cash_candidates(unapplied: DataFrame, reconciliation: DataFrame) -
     )
 
 
-def reconciliation_changes(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Each invoice of either reconciliation with its ``change_type`` and its later values."""
+def reconciliation_changes(before: DataFrame, after: DataFrame, touched: DataFrame) -> DataFrame:
+    """Each invoice of either reconciliation with its ``change_type`` and its later values.
+
+    Only the ``touched`` ids can differ, so only they are compared.
+    """
+    ids = touched.select("invoice_id")
     old, new = (
-        table.select("invoice_id", F.struct(*TRACKED_COLUMNS).alias(name))
+        table.select("invoice_id", F.struct(*TRACKED_COLUMNS).alias(name)).join(ids, "invoice_id")
         for table, name in ((before, "old"), (after, "new"))
     )
     change = (
@@ -128,8 +132,11 @@ def reconciliation_changes(before: DataFrame, after: DataFrame) -> DataFrame:
         .when(F.col("old").eqNullSafe(F.col("new")), "UNCHANGED")
         .otherwise("UPDATED")
     )
-    both = old.join(new, "invoice_id", "full")
-    return both.select("invoice_id", change.alias("change_type"), "new.*")
+    compared = old.join(new, "invoice_id", "full")
+    rest = after.join(ids, "invoice_id", "left_anti")
+    return compared.select("invoice_id", change.alias("change_type"), "new.*").union(
+        rest.select("invoice_id", F.lit("UNCHANGED"), *TRACKED_COLUMNS)
+    )
 
 
 def _with_postings(invoices: DataFrame, payments: DataFrame, adjustments: DataFrame) -> DataFrame:

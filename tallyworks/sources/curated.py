@@ -7,7 +7,7 @@ tables change together or not at all.
 """
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +32,7 @@ class CuratedLayer:
         if not manifest["edition"]:
             raise MissingInputError(f"The curated layer in {folder} is half-written; curate again.")
         self._edition = manifest["edition"]
+        self.absorbed: list[str] = manifest.get("absorbed", [])
         self._revisions: list[tuple[TableStore, dict]] = []
         while len(self._revisions) != revisions:
             store = self._next_revision()
@@ -41,14 +42,20 @@ class CuratedLayer:
 
     @staticmethod
     def replace(
-        spark: SparkSession, folder: str, tables: Mapping[str, DataFrame]
+        spark: SparkSession,
+        folder: str,
+        tables: Mapping[str, DataFrame],
+        absorbed: Sequence[str] = (),
     ) -> dict[str, DataFrame]:
-        """Save full tables as a new edition, to which earlier revisions do not apply."""
+        """Save full tables as a new edition, to which earlier revisions do not apply.
+
+        ``absorbed`` are the labels of the revisions whose rows the tables already hold.
+        """
         store = TableStore(spark, folder)
         manifest = store.path(f"{_MANIFEST}.json")
         files.write_json(spark, manifest, {"edition": None})
         saved = store.write_all(tables)
-        files.write_json(spark, manifest, {"edition": uuid.uuid4().hex})
+        files.write_json(spark, manifest, {"edition": uuid.uuid4().hex, "absorbed": list(absorbed)})
         return saved
 
     @property
@@ -56,6 +63,11 @@ class CuratedLayer:
         """What each revision brought, oldest first."""
         return [marker["label"] for _, marker in self._revisions]
 
+    @property
+    def last_touched(self) -> DataFrame:
+        """The invoice ids that the latest revision replaced."""
+        return self._revisions[-1][0].read(_TOUCHED)
+
     @property
     def version(self) -> str:
         """A name for the present contents; it changes with every edition and revision."""

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from tallyworks import schemas
 from tallyworks.concurrency import run_together
-from tallyworks.errors import MissingInputError
+from tallyworks.errors import IntegrityError, MissingInputError
 from tallyworks.jobs import increments
 from tallyworks.jobs.curate import save_curated_layer
+from tallyworks.jobs.refresh import refresh
 from tallyworks.sources import files
 from tallyworks.sources.curated import CuratedLayer
 from tallyworks.sources.ledgers import read_ledgers
@@ -88,6 +89,44 @@ def test_merge_reports_each_kind_of_change_and_a_new_curation_starts_afresh(spar
     assert set(column_by(CuratedLayer(spark, folder)["invoices_clean"], "invoice_id")) == set(names)
 
 
+def test_an_increment_counts_once_even_after_compactions(spark, tmp_path):
+    old = write_ledgers(tmp_path / "old", customers=[{}], invoices=[{"invoice_id": "a"}])
+    new = write_ledgers(tmp_path / "new", payments=[{"invoice_id": "a"}])
+    first, second, third = (str(tmp_path / name) for name in ("first", "second", "third"))
+    save_curated_layer(spark, first, **read_ledgers(spark, old))
+    increments.merge_increment(spark, new, first)
+    increments.compact_curated_layer(spark, first, second)
+    increments.compact_curated_layer(spark, second, third)
+
+    changes = increments.merge_increment(spark, new, third)
+    found = column_by(changes, "invoice_id", "change_type", "paid_amount", "payment_count")
+    assert found == {"a": ("UNCHANGED", 100, 1)} and not CuratedLayer(spark, third).labels
+
+
+def test_unnumbered_invoices_come_after_the_saved_ones_and_none_is_lost(spark, tmp_path):
+    amounts = {"x": 10, "y": 20, "z": 30}
+    invoices = [{"invoice_id": name, "invoice_amount": amount} for name, amount in amounts.items()]
+    old, folder = write_ledgers(tmp_path / "old", customers=[{}], invoices=invoices), f"{tmp_path}/out"
+    refresh(spark, old, folder, stop_after="curate_ledgers")
+    lines = [f"{name},C1,2024-01-10,,,,{amount}" for name, amount in zip("zyw", (999, 888, 40))]
+    for name in POSTINGS:
+        header = ",".join(column for column in schemas.LEDGERS[name].names if column != "source_seq")
+        (tmp_path / f"{name}.csv").write_text("\n".join([header, *lines * (name == "invoices")]))
+
+    for _ in range(2):
+        increments.merge_increment(spark, str(tmp_path), folder)
+    layer = CuratedLayer(spark, folder)
+    kept, set_aside = layer["invoices_clean"], layer["duplicate_invoice_rows"]
+    assert column_by(kept, "invoice_id", "invoice_amount") == {**amounts, "w": 40}
+    assert column_by(set_aside, "source_seq", "invoice_amount") == {4: 999, 5: 888}
+    stages = refresh(spark, old, folder, stop_after="curate_ledgers")
+    assert column_by(stages, "stage", "completed_in_run", "output_rows")["curate_ledgers"] == (1, 4)
+
+    clash = write_ledgers(tmp_path / "clash", invoices=[{"invoice_id": "x", "invoice_amount": 7}])
+    with pytest.raises(IntegrityError, match="source_seq"):
+        increments.merge_increment(spark, clash, folder)
+
+
 def test_new_and_corrected_customers_bring_the_layer_up_to_date(spark, raw, fresh, tmp_path):
     folder, is_late = str(tmp_path), F.col("customer_id").isin("C1", "C2")
     outdated = raw["customers"].where(~is_late).withColumn("payment_terms_days", F.lit(7))
