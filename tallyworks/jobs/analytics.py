@@ -38,5 +38,6 @@ def build_financial_analytics(
             "customer_ar_summary": receivables.customer_summary(aged, layer["customers_clean"]),
         }
     )
-    figures = kpis.financial_kpis(aged, layer["unapplied_payments"], expenses, variance)
+    unapplied = layer["unapplied_payments"]
+    figures = kpis.financial_kpis(aged, unapplied, expenses, variance, only_unapplied=True)
     return store.write_report(REPORT, figures)

@@ -9,8 +9,8 @@ from tallyworks import schemas
 from tallyworks.functions.money import total
 from tallyworks.operators import curation
 from tallyworks.operators.frames import side_by_side
-from tallyworks.operators.reconciliation import reconcile
-from tallyworks.sources.scratch import materialize, materialize_all
+from tallyworks.operators.reconciliation import adjustment_summary, payment_summary, settle
+from tallyworks.sources.scratch import materialize_all
 
 # The summary field that counts each reconciliation status.
 _STATUS_FIELDS = {
@@ -27,13 +27,22 @@ def curate_receivables(
     """The three trusted tables, the four exception tables and the reconciliation, by name.
 
     Each ledger is sorted into kept and set-aside rows by a single join, whose result both
-    tables then read.
+    tables then read. The totals per invoice id serve both the reconciliation and the salting of
+    hot ids, such as a placeholder, in those joins.
     """
-    screened = materialize(curation.screen_invoices(curation.dedup_invoices(invoices), customers))
+    screened, paid, adjusted = materialize_all(
+        curation.screen_invoices(curation.dedup_invoices(invoices), customers),
+        payment_summary(payments),
+        adjustment_summary(adjustments),
+    )
     trusted = screened.where(curation.is_trusted())
     marked_payments, marked_adjustments = materialize_all(
-        curation.mark_applied(payments, trusted), curation.mark_applied(adjustments, trusted)
+        curation.mark_applied(payments, trusted, paid.withColumnRenamed("payment_count", "count")),
+        curation.mark_applied(
+            adjustments, trusted, adjusted.withColumnRenamed("adjustment_count", "count")
+        ),
     )
+    posted = trusted.join(paid, "invoice_id", "left").join(adjusted, "invoice_id", "left")
     is_applied = F.col("is_applied")
     tables = {
         "invoices_clean": trusted,
@@ -43,7 +52,7 @@ def curate_receivables(
         "unapplied_payments": marked_payments.where(~is_applied),
         "adjustments_clean": marked_adjustments.where(is_applied),
         "orphan_adjustments": marked_adjustments.where(~is_applied),
-        "invoice_reconciliation": reconcile(trusted, payments, adjustments),
+        "invoice_reconciliation": settle(posted),
     }
     return {name: rows.select(schemas.CURATED[name].names) for name, rows in tables.items()}
 

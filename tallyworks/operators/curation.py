@@ -103,10 +103,13 @@ def unapplied(postings: DataFrame, trusted: DataFrame) -> DataFrame:
     return salted_join(postings, trusted.select("invoice_id"), "invoice_id", "left_anti")
 
 
-def mark_applied(postings: DataFrame, trusted: DataFrame) -> DataFrame:
-    """All payments or adjustments, with ``is_applied`` telling the two kinds apart."""
+def mark_applied(postings: DataFrame, trusted: DataFrame, counts: DataFrame) -> DataFrame:
+    """All payments or adjustments, with ``is_applied`` telling the two kinds apart.
+
+    ``counts`` holds the ``count`` of these postings per invoice id.
+    """
     marks = trusted.select("invoice_id", F.lit(True).alias("is_applied"))
-    return salted_join(postings, marks, "invoice_id", "left").fillna(False, "is_applied")
+    return salted_join(postings, marks, "invoice_id", "left", counts).fillna(False, "is_applied")
 
 
 def due_before_issue() -> Column:

@@ -12,8 +12,8 @@ from tallyworks.errors import IntegrityError
 _ROUTE = "_route"
 _SALT = "_salt"
 
-# A key on more than this share of the rows is salted, so there are at most fifty of them.
-HOT_SHARE = 0.02
+# A key is hot if its rows would fill more than one part in so many of an average partition.
+_PARTS_PER_PARTITION = 8
 
 
 def named(columns: Mapping[str, Column]) -> list[Column]:
@@ -98,20 +98,28 @@ def skew_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str)
     return joined.select(*rows.columns, *added)
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, key: str, how: str) -> DataFrame:
-    """``skew_join`` for a stored table and a lookup that is too large ever to be broadcast.
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, key: str, how: str, counts: DataFrame | None = None
+) -> DataFrame:
+    """``skew_join`` that evens out its tasks without the help of adaptive execution.
 
-    One scan of the key finds the hot values. Their rows, and those without a key, are scattered
-    over all tasks by their dates and numbers, and only their lookup rows are copied to each.
+    Hot keys follow from the exact ``count`` of rows per key; passing ``counts`` that are at hand
+    saves an aggregation. Their rows, and those without a key, are scattered by a hash of the
+    whole row, and only their lookup rows are copied. There are at most eight hot keys per
+    partition, so the list of them is safe to broadcast.
     """
-    [frequent] = rows.freqItems([key], HOT_SHARE).first()
-    is_hot = F.isnull(key) | F.col(key).isin(frequent)
-    salts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    figures = [name for name, kind in rows.dtypes if kind != "string"]
-    salt = F.when(is_hot, F.pmod(F.hash(key, *figures), F.lit(salts))).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-    salted = rows.withColumn(_SALT, salt), lookup.withColumn(_SALT, every_salt)
-    return skew_join(*salted, [key, _SALT], how).drop(_SALT)
+    counts = rows.groupBy(key).count() if counts is None else counts
+    parts = _PARTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    share = F.col("count") / counts.agg(F.sum("count")).scalar()
+    needed = counts.select(key, F.least(F.ceil(share * parts), "count").alias(_SALT))
+    hot = F.broadcast(needed.where(F.col(_SALT) > 1))
+
+    salts = F.coalesce(_SALT, F.lit(1))
+    salt = F.pmod(F.hash(*rows.columns), F.when(F.isnull(key), parts).otherwise(salts))
+    scattered = rows.join(hot, key, "left").select(*rows.columns, salt.alias(_SALT))
+    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
+    copied = lookup.join(hot, key, "left").withColumn(_SALT, every_salt)
+    return skew_join(scattered, copied, [key, _SALT], how).drop(_SALT)
 
 
 def mentioned_in(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:

@@ -15,12 +15,16 @@ from tallyworks.operators.reconciliation import is_open
 
 def financial_kpis(
     aged: DataFrame,
-    unapplied_payments: DataFrame,
+    payments: DataFrame,
     expenses: DataFrame,
     variance: DataFrame,
+    only_unapplied: bool = False,
 ) -> DataFrame:
     """One row of nineteen figures on billing, collections, receivables, spend and budget.
 
+    Unapplied cash is what ``payments`` hold beyond the collections, which takes no join. With
+    ``only_unapplied`` they are just the unapplied ones, as curation has saved them.
+
     The budget variance covers budgeted months only, so it need not equal spend minus budget.
     """
     figures = side_by_side(
@@ -39,7 +43,7 @@ def financial_kpis(
             F.count_if("paid_late").alias("paid_late"),
             F.avg("days_to_last_payment").alias("mean_days"),
         ),
-        unapplied_payments.agg(total("payment_amount").alias("unapplied_cash")),
+        payments.agg(total("payment_amount").alias("cash")),
         expenses.agg(total("amount").alias("total_expense")),
         variance.agg(
             total("budget_amount").alias("total_budget"),
@@ -47,6 +51,7 @@ def financial_kpis(
             F.count_if(F.col("budget_status") == OVER_BUDGET).alias("over_budget"),
         ),
     )
+    applied = 0 if only_unapplied else F.col("total_collections")
     net_due = F.col("net_amount_due")
     coverage = F.when(F.abs(net_due) > TOLERANCE, ratio("total_collections", net_due))
     share = overdue_share(F.col("overdue_ar"), F.col("gross_outstanding_ar"))
@@ -61,7 +66,7 @@ def financial_kpis(
         "gross_outstanding_ar",
         "overdue_ar",
         "customer_credit_balances",
-        "unapplied_cash",
+        money(F.col("cash") - applied).alias("unapplied_cash"),
         round_half_up(coverage, 4).alias("cash_coverage_ratio"),
         round_half_up(share, 4).alias("overdue_ar_share"),
         round_half_up(ratio_or_zero("paid_late", "with_payment"), 4).alias("late_payment_rate"),

@@ -101,7 +101,7 @@ def rule_violations(
     """One row per raw row and rule that it breaks."""
     per_id = invoices.groupBy("invoice_id").count()
     repeated = skew_join(invoices, per_id.where(F.col("count") > 1), ["invoice_id"], "left_semi")
-    orphans = salted_join(payments, per_id, "invoice_id", "left_anti")
+    orphans = salted_join(payments, per_id.drop("count"), "invoice_id", "left_anti")
     return stack(
         [
             _violations(DUPLICATE_INVOICE, "invoices", repeated),

@@ -12,12 +12,21 @@ from pyspark.sql import functions as F
 
 from tallyworks.functions.dates import add_weeks, week_start, weeks_between
 from tallyworks.functions.money import money, money_or_zero, total
-from tallyworks.operators.frames import named, salted_join, stack
+from tallyworks.operators.frames import named, stack
 from tallyworks.sources.scratch import materialize
 
 TARGETS = ("collections", "expenses")
 
 
+def weekly_receipts(payments: DataFrame, trusted: DataFrame) -> DataFrame:
+    """The payments on ``trusted`` invoices, as one per invoice and week, dated on its Monday.
+
+    They are added up before the join, which leaves no id with more rows than there are weeks.
+    """
+    by_week = payments.groupBy("invoice_id", week_start("payment_date").alias("payment_date"))
+    return by_week.agg(total("payment_amount").alias("payment_amount")).join(trusted, "invoice_id")
+
+
 def cash_by_week(payments: DataFrame, expenses: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """``collections`` and ``expenses`` of each week that holds a payment or an expense."""
 
@@ -68,9 +77,7 @@ def department_series(expenses: DataFrame, weeks: int | None = None) -> DataFram
 
 def customer_series(payments: DataFrame, trusted: DataFrame, weeks: int | None = None) -> DataFrame:
     """Cash received on each customer's trusted invoices, up to the latest week of all."""
-    receipts = payments.select("invoice_id", "payment_date", "payment_amount")
-    owners = trusted.select("invoice_id", "customer_id")
-    credited = salted_join(receipts, owners, "invoice_id", "inner")
+    credited = weekly_receipts(payments, trusted.select("invoice_id", "customer_id"))
     sums = materialize(_sums(credited, "customer_id", "payment_date", "payment_amount"))
     return _histories(sums, ["customer_id"], sums.agg(F.max("week")).scalar(), weeks)
 

@@ -131,8 +131,8 @@ class Books:
 
     @cached_property
     def weekly_cash(self) -> DataFrame:
-        applied = curation.applied(self.ledger("payments"), self.trusted_ids)
-        return weekly.weekly_cash_flow(applied, self.ledger("expenses"))
+        receipts = weekly.weekly_receipts(self.ledger("payments"), self.trusted_ids)
+        return weekly.weekly_cash_flow(receipts, self.ledger("expenses"))
 
     @cached_property
     def cash_series(self) -> DataFrame:
@@ -143,7 +143,9 @@ class Books:
 
     @cached_property
     def baseline_outlook(self) -> DataFrame:
-        series = weekly.cash_series(self.weekly_cash)
+        """From ``trusted``, whose deduplication it shares with the invoice fact beside it."""
+        receipts = weekly.weekly_receipts(self.ledger("payments"), self.trusted)
+        series = weekly.cash_series(weekly.weekly_cash_flow(receipts, self.ledger("expenses")))
         return forecasting.cash_outlook(forecasting.baseline_forecast(series))
 
     @cached_property

@@ -6,6 +6,7 @@ from tallyworks import schemas
 from tallyworks.operators import curation, reconciliation
 from tallyworks.operators.frames import checked_join
 from tallyworks.plans.books import Books
+from tallyworks.sources.scratch import materialize
 
 
 def dedup_invoices(spark: SparkSession, source: str) -> DataFrame:
@@ -83,5 +84,6 @@ def invoice_reconciliation(spark: SparkSession, source: str) -> DataFrame:
 def unapplied_cash_candidates(spark: SparkSession, source: str) -> DataFrame:
     """For each unapplied payment, the payer's open invoices with that very balance."""
     books = Books(spark, source)
-    unapplied = curation.unapplied(books.ledger("payments"), books.trusted)
-    return reconciliation.unapplied_cash_candidates(unapplied, books.reconciliation)
+    balances = materialize(books.reconciliation["invoice_id", "customer_id", "outstanding_amount"])
+    unapplied = curation.unapplied(books.ledger("payments"), balances)
+    return reconciliation.unapplied_cash_candidates(unapplied, balances)

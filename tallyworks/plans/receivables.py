@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyworks import schemas
-from tallyworks.operators import curation, kpis, receivables
+from tallyworks.operators import kpis, receivables
 from tallyworks.plans.books import Books
 
 
@@ -31,9 +31,8 @@ def customer_ar_summary(
 def financial_kpis(spark: SparkSession, source: str, as_of: dt.date | None = None) -> DataFrame:
     """The nineteen finance KPIs, without saving the layers behind them."""
     books = Books(spark, source, as_of=as_of)
-    unapplied = curation.unapplied(books.ledger("payments"), books.trusted)
-    expenses = books.ledger("expenses")
-    return kpis.financial_kpis(books.aged, unapplied, expenses, books.budget_variance)
+    payments, expenses = books.ledgers("payments", "expenses")
+    return kpis.financial_kpis(books.aged, payments, expenses, books.budget_variance)
 
 
 def month_end_ar_history(spark: SparkSession, source: str) -> DataFrame:

@@ -1,11 +1,13 @@
 """Properties of the physical plans that decide whether the queries scale."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyworks.operators.curation import mark_applied
 from tallyworks.operators.frames import salted_join, skew_join
 from tallyworks.plans import all_queries
 
@@ -79,3 +81,36 @@ def test_salting_evens_out_hot_and_null_keys_unaided(spark, like_a_cluster, conf
     per_task = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(per_task) == joined.distinct().count() == kept
     assert max(per_task) < kept / 4
+
+
+def test_a_placeholder_on_equal_fees_is_spread_over_many_tasks(spark, like_a_cluster, configure):
+    configure({"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "400"})
+    numbers = spark.range(120_000, numPartitions=2)
+    payments = numbers.selectExpr(
+        "string(id) AS payment_id",
+        "if(id % 100 = 0, 'ON-ACCOUNT', string(id)) AS invoice_id",
+        "DATE '2024-01-01' AS payment_date",
+        "25.00 AS payment_amount",
+    )
+    trusted = numbers.selectExpr("string(id) AS invoice_id")
+    tracker = spark.sparkContext.statusTracker()
+    jobs_before = set(tracker.getJobIdsForGroup())
+    marked = mark_applied(payments, trusted, payments.groupBy("invoice_id").count())
+    assert set(tracker.getJobIdsForGroup()) <= jobs_before
+
+    tasks = marked.groupBy(F.spark_partition_id()).agg(F.count("*"), F.count_if("is_applied"))
+    _, rows, applied = zip(*tasks.collect())
+    assert (sum(rows), sum(applied)) == (120_000, 118_800)
+    assert max(rows) < 1.6 * 120_000 / 400
+
+
+@pytest.mark.parametrize(
+    ("name", "payment_scans"), [("financial_kpis", 1), ("executive_overview", 2)]
+)
+def test_headline_figures_read_the_invoices_once(
+    spark, sample, like_a_cluster, configure, plan_of, name, payment_scans
+):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    plan = plan_of(QUERIES[name](spark, sample), "formatted")
+    scans = Counter(re.findall(r"Location: .*/(\w+)\.parquet", plan))
+    assert (scans["invoices"], scans["payments"]) == (1, payment_scans)
