@@ -45,7 +45,8 @@ class IsolationForest:
 
         def grow(offered: pa.Table) -> pa.Table:
             number = offered["tree"][0].as_py()
-            sample = offered.sort_by("draw")["point"].to_numpy()[:size]
+            in_order = offered.sort_by([("draw", "ascending"), ("hash", "ascending")])
+            sample = in_order["point"].to_numpy()[:size]
             tree = _grow(np.stack(sample), np.random.default_rng([seed, number]))
             arrays = {name: [values] for name, values in vars(tree).items()}
             return pa.table({"tree": offered["tree"][:1], **arrays})
@@ -68,22 +69,19 @@ def _point(columns: Sequence[str]) -> Column:
 
 
 def _offers(rows: DataFrame, key: str, row_count: int, seed: int) -> DataFrame:
-    """For each ``tree``, a few more random rows than it needs, each with a random ``draw``.
+    """For each ``tree``, a few more random rows than it needs, ordered by ``draw`` and ``hash``.
 
-    Rows are first thinned to a pool of bounded size, so the work does not grow with the table.
+    Every row is hashed to one of as many slots as there are rows, and each tree draws slots of
+    its own. That table has the same size for any input, so it is safe to broadcast.
     """
-
-    def uniform(*salt: str) -> Column:
-        return F.xxhash64(F.lit(seed), key, *salt) / 2.0**64 + 0.5
-
-    pool_rows = max(min(row_count, TREES * SAMPLE_ROWS), 1)
-    return (
-        rows.where(uniform() * row_count <= pool_rows)
-        .withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))))
-        .withColumn("draw", uniform("tree"))
-        .where(F.col("draw") <= _SURPLUS * SAMPLE_ROWS / pool_rows)
-        .drop(key)
-    )
+    slots = max(row_count, 1)
+    wanted = min(slots, math.ceil(_SURPLUS * SAMPLE_ROWS))
+    random = np.random.default_rng([seed, TREES])
+    drawn = np.concatenate([random.choice(slots, wanted, replace=False) for _ in range(TREES)])
+    tree, draw = np.divmod(np.arange(len(drawn), dtype=np.int32), wanted)
+    draws = rows.sparkSession.createDataFrame(pa.table({"tree": tree, "draw": draw, "slot": drawn}))
+    hashed = rows.withColumn("hash", F.xxhash64(F.lit(seed), key)).drop(key)
+    return hashed.withColumn("slot", F.pmod("hash", F.lit(slots))).join(F.broadcast(draws), "slot")
 
 
 def _expected_path(rows: int) -> float:

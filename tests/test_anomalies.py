@@ -4,7 +4,9 @@ import numpy as np
 import pandas as pd
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
+from tallyworks.models import isolation_forest
 from tallyworks.models.isolation_forest import IsolationForest
 from tallyworks.operators import anomalies, peers
 from tests.support import column_by, ledger, rows_of
@@ -58,6 +60,13 @@ def test_forest_does_not_depend_on_the_partitioning(spark, points):
     assert (forest_scores(spark, points, 1) == forest_scores(spark, points, 7)).all()
 
 
+def test_trees_draw_from_the_whole_of_a_large_table(spark):
+    rows = spark.range(2_000_000).withColumn("point", F.col("id"))
+    offers = isolation_forest._offers(rows, "id", 2_000_000, seed=1).toPandas()
+    assert offers.groupby("tree").size().min() >= 256 and offers["tree"].nunique() == 350
+    assert offers["point"].nunique() > 0.95 * len(offers)
+
+
 @pytest.mark.parametrize("rows", [0, 1, 2, 40])
 def test_rows_that_are_all_alike_are_not_unusual(spark, rows):
     assert forest_scores(spark, np.ones((rows, 3))) == pytest.approx([0.5] * rows)
