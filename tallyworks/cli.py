@@ -40,6 +40,7 @@ JOBS: dict[str, Callable] = {
     "score-open": late_payment.score_open_invoices,
     "strategy": collection_strategy.evaluate_collection_strategy,
     "anomalies": expense_anomalies.detect_expense_anomalies,
+    "audit-anomalies": expense_anomalies.audit_anomaly_scores,
     "forecast": cash_forecast.forecast_cash_flow,
     "forecast-departments": cash_forecast.forecast_department_expenses,
     "export-star": star_export.export_star_schema,

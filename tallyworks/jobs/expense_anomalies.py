@@ -5,9 +5,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyworks import schemas
 from tallyworks.concurrency import run_together
 from tallyworks.operators import anomalies
-from tallyworks.operators.frames import side_by_side
+from tallyworks.operators.frames import require_columns, side_by_side
 from tallyworks.sources.curated import CuratedLayer
 from tallyworks.sources.scratch import materialize, scratch_scope
 from tallyworks.sources.store import TableStore
@@ -33,13 +34,13 @@ def detect_expense_anomalies(
     expenses = CuratedLayer(spark, output_dir)["expenses_clean"]
     features = anomalies.expense_features(expenses.where(anomalies.is_scorable()))
     review = anomalies.review_expenses(anomalies.isolate(features), review_fraction)
+    review = review._replace(scored=store.write(SCORES, review.scored))
 
     def save_queue() -> DataFrame:
         return store.write(QUEUE, anomalies.review_queue(review.scored).orderBy("queue_position"))
 
-    scores, _, queue, summary = run_together(
+    _, queue, summary = run_together(
         spark,
-        partial(store.write, SCORES, review.scored),
         partial(store.write, UNSCORED, expenses.where(~anomalies.is_scorable())),
         save_queue,
         partial(materialize, anomalies.review_summary(review)),
@@ -48,4 +49,16 @@ def detect_expense_anomalies(
         F.sort_array(F.collect_list(F.struct("*"))).alias("top_of_queue")
     )
     store.write_report(REPORT, side_by_side(summary, top))
-    return scores
+    return review.scored.select(schemas.SCORED_EXPENSES.names)
+
+
+def audit_anomaly_scores(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Trace every saved risk score to its peer medians, robust z-scores and percentiles.
+
+    Nothing is computed again. Fails if the scores are missing or were saved without that evidence.
+    """
+    scores = TableStore(spark, output_dir).read_available(SCORES)
+    verdict = schemas.SCORED_EXPENSES[len(schemas.EXPENSE_DETAILS) :]
+    columns = ["expense_id", "amount", *schemas.PEER_EVIDENCE.names, *verdict.names]
+    require_columns(scores, columns, SCORES)
+    return scores.select(columns)

@@ -81,7 +81,7 @@ def expense_features(expenses: DataFrame, statistics: DataFrame | None = None) -
 
 def isolate(features: DataFrame) -> DataFrame:
     """Add the score of an isolation forest fitted on these expenses."""
-    saved = materialize(features.drop(*MEDIANS))
+    saved = materialize(features)
     forest = IsolationForest.fit(saved, "expense_id", FEATURES)
     scored = forest.score(fill_cores(saved), ISOLATION_SCORE)
     return scored.withColumn(ISOLATION_SCORE, round_half_up(ISOLATION_SCORE, _SCORE_PLACES))
@@ -102,12 +102,11 @@ def rank_signals(features: DataFrame) -> DataFrame:
 def review_expenses(features: DataFrame, review_fraction: float = REVIEW_FRACTION) -> Review:
     """Blend isolation score and peer signal into one risk score, and flag the highest.
 
-    Expenses that tie at the cutoff are all flagged. Every expense gets a readable reason.
+    Expenses that tie at the cutoff are all flagged. Every expense gets a readable reason. Only
+    ids and the two signals are ranked; the other columns of ``features`` are joined back once.
     """
     require_review_fraction(review_fraction)
-    signals = materialize(
-        features.select(*schemas.EXPENSE_DETAILS.names, *RATIOS, "robust_signal", ISOLATION_SCORE)
-    )
+    signals = materialize(features.select("expense_id", "robust_signal", ISOLATION_SCORE))
     ranked = with_percentiles(
         signals,
         "expense_id",
@@ -123,7 +122,8 @@ def review_expenses(features: DataFrame, review_fraction: float = REVIEW_FRACTIO
         "review_flag": holds(F.col("expense_risk_score") >= F.lit(cutoff)),
         "review_reason": F.coalesce(reasons, F.lit(DEFAULT_REASON)),
     }
-    return Review(scored.withColumns(verdict).select(schemas.SCORED_EXPENSES.names), cutoff)
+    detailed = features.drop(ISOLATION_SCORE).join(scored, "expense_id")
+    return Review(detailed.withColumns(verdict).select(schemas.AUDITED_EXPENSES.names), cutoff)
 
 
 def explain_ratios(*more_reasons: Column) -> Column:

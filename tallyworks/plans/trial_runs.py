@@ -100,6 +100,13 @@ def detect_expense_anomalies(spark: SparkSession, source: str) -> DataFrame:
     return expense_anomalies.detect_expense_anomalies(spark, folder)
 
 
+def anomaly_score_audit(spark: SparkSession, source: str) -> DataFrame:
+    """Each risk score beside the peer statistics that the anomaly job saved with it."""
+    folder = _folder_with(spark, source, "expenses_clean")
+    expense_anomalies.detect_expense_anomalies(spark, folder)
+    return expense_anomalies.audit_anomaly_scores(spark, folder)
+
+
 def forecast_cash_flow(spark: SparkSession, source: str) -> DataFrame:
     """The forecast job's cash outlook."""
     folder = _folder_with(spark, source, *cash_forecast.INPUTS)

@@ -161,6 +161,16 @@ SCORED_EXPENSES = table(
     ),
     REVIEW_VERDICT,
 )
+PEER_EVIDENCE = table(
+    log_amount=DOUBLE,
+    vendor_median_amount=DOUBLE,
+    category_median_amount=DOUBLE,
+    department_median_amount=DOUBLE,
+    vendor_robust_z=DOUBLE,
+    category_robust_z=DOUBLE,
+    department_robust_z=DOUBLE,
+)
+AUDITED_EXPENSES = table(SCORED_EXPENSES, PEER_EVIDENCE)
 CASH_OUTLOOK = table(
     week=DATE, forecast_collections=MONEY, forecast_expenses=MONEY, forecast_net_cash_flow=MONEY
 )
@@ -218,7 +228,7 @@ SAVED_TABLES = {
     "invoice_analytics": AGED_INVOICES,
     "budget_variance": BUDGET_VARIANCE,
     "late_payment_predictions": PREDICTIONS,
-    "expense_anomaly_scores": SCORED_EXPENSES,
+    "expense_anomaly_scores": AUDITED_EXPENSES,
     "unscored_expenses": EXPENSES,
     "cash_flow_forecast": table(CASH_OUTLOOK, collections_method=TEXT, expenses_method=TEXT),
     "warehouse_reconciliation": pick(

@@ -157,6 +157,19 @@ def test_anomaly_job_accounts_for_every_expense_and_queues_the_highest(spark, aw
     assert top == sorted(top, reverse=True) and top[-1] > highest_outside
 
 
+def test_saved_scores_can_be_traced_to_their_peer_statistics(spark, awkward, saved, copy):
+    audit = expense_anomalies.audit_anomaly_scores(spark, saved.folder)
+    features = expected_rows(anomalies_sql.ANOMALY_FEATURES, awkward)
+    assert_same_rows(audit.select(*features[0]), features)
+    for row in audit.dropna(subset="robust_signal_percentile").collect():
+        blend = 0.65 * row.isolation_percentile + 0.35 * row.robust_signal_percentile
+        assert row.expense_risk_score == pytest.approx(blend, abs=5.1e-7)
+
+    copy.write(expense_anomalies.SCORES, audit.drop("vendor_robust_z"))
+    with pytest.raises(IntegrityError, match="vendor_robust_z"):
+        expense_anomalies.audit_anomaly_scores(spark, copy.folder)
+
+
 def test_queries_on_the_raw_ledgers_repeat_what_the_jobs_saved(spark, awkward, saved):
     isolation = anomalies.isolation_forest_score(spark, awkward)
     assert_same_rows(isolation, saved.read(expense_anomalies.SCORES)[isolation.columns])
