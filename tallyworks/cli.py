@@ -44,6 +44,7 @@ JOBS: dict[str, Callable] = {
     "forecast": cash_forecast.forecast_cash_flow,
     "forecast-departments": cash_forecast.forecast_department_expenses,
     "export-star": star_export.export_star_schema,
+    "list-risk": star_export.list_risk_exports,
     "merge": increments.merge_increment,
     "release": increments.release_quarantine,
     "compact": increments.compact_curated_layer,

@@ -43,7 +43,7 @@ def train_late_payment_model(
     winner, predictions, metrics = hold_contest(split)
     run_together(
         spark,
-        partial(store.write, PREDICTIONS, predictions),
+        partial(store.write, PREDICTIONS, outreach.riskiest_first(predictions)),
         partial(winner.save, spark, store.path(MODEL)),
     )
 

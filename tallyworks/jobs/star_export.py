@@ -1,11 +1,15 @@
 """Publishing the star schema for reporting tools."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyworks.jobs.cash_forecast import OUTLOOK
 from tallyworks.jobs.expense_anomalies import SCORES, UNSCORED
 from tallyworks.jobs.late_payment import PREDICTIONS
 from tallyworks.operators import outreach, star
+from tallyworks.operators.frames import stack
+from tallyworks.operators.ranking import with_stored_position
+from tallyworks.operators.risk_features import IDENTITY, LABEL, PROBABILITY
 from tallyworks.sources import files
 from tallyworks.sources.curated import CuratedLayer
 from tallyworks.sources.store import CsvStore, TableStore
@@ -13,6 +17,7 @@ from tallyworks.sources.store import CsvStore, TableStore
 INPUTS = ("customers_clean", "invoice_analytics", SCORES, "budget_variance", PREDICTIONS, OUTLOOK)
 FOLDER = "star"
 REPORT = "star_summary"
+RISK_FACT = "fact_collection_risk"
 
 # CSV suits any reporting tool. Parquet lets a measure read only its own columns of a large star.
 FORMATS = {"csv": CsvStore, "parquet": TableStore}
@@ -32,7 +37,8 @@ def export_star_schema(
 ) -> DataFrame:
     """Gather the saved outputs into a star schema, check it, and export it.
 
-    A failed check leaves the earlier export as it was.
+    A failed check leaves the earlier export as it was. The risk fact is written riskiest first;
+    the other facts are large and stay unsorted.
     """
     if file_format not in FORMATS:
         raise ValueError(f"Unknown format {file_format!r}; choose from {', '.join(FORMATS)}.")
@@ -49,10 +55,19 @@ def export_star_schema(
     )
     star.require_integrity(tables)
     export = FORMATS[file_format](spark, store.path(FOLDER))
-    export.write_all({**tables, "dim_aging_bucket": star.aging_buckets(spark)})
+    ranked = outreach.riskiest_first(tables[RISK_FACT])
+    export.write_all({**tables, RISK_FACT: ranked, "dim_aging_bucket": star.aging_buckets(spark)})
     files.write_json(spark, _manifest_path(output_dir), {"format": file_format})
     return export.write_report(REPORT, star.star_summary(tables))
 
 
+def list_risk_exports(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The saved predictions and the exported risk fact, each numbered as it lies in its files."""
+    stores = {PREDICTIONS: TableStore(spark, output_dir), RISK_FACT: saved_star(spark, output_dir)}
+    columns = ("stored_position", *IDENTITY, LABEL, "invoice_amount", PROBABILITY)
+    numbered = {name: with_stored_position(stores[name][name], columns[0]) for name in stores}
+    return stack(numbered[name].select(F.lit(name).alias("table_name"), *columns) for name in stores)
+
+
 def _manifest_path(output_dir: str) -> str:
     return f"{output_dir}/{FOLDER}/export.json"

@@ -121,15 +121,14 @@ def department_expense_forecast(spark: SparkSession, source: str) -> DataFrame:
 
 def export_star_schema(spark: SparkSession, source: str) -> DataFrame:
     """The summary of a star schema exported from freshly fitted models."""
-    inputs = (*late_payment.INPUTS, *cash_forecast.INPUTS, "budget_variance")
-    folder = _folder_with(spark, source, *inputs)
-    models = (
-        late_payment.train_late_payment_model,
-        expense_anomalies.detect_expense_anomalies,
-        cash_forecast.forecast_cash_flow,
-    )
-    run_together(spark, *(partial(job, spark, folder) for job in models))
-    return star_export.export_star_schema(spark, folder)
+    return star_export.export_star_schema(spark, _folder_with_all_models(spark, source))
+
+
+def ranked_risk_exports(spark: SparkSession, source: str) -> DataFrame:
+    """The saved predictions and the exported risk fact, in the order of their files."""
+    folder = _folder_with_all_models(spark, source)
+    star_export.export_star_schema(spark, folder)
+    return star_export.list_risk_exports(spark, folder)
 
 
 def refresh_all_with_restart(spark: SparkSession, source: str) -> DataFrame:
@@ -165,6 +164,18 @@ def folder_with_model(spark: SparkSession, source: str) -> str:
     return folder
 
 
+def _folder_with_all_models(spark: SparkSession, source: str) -> str:
+    inputs = (*late_payment.INPUTS, *cash_forecast.INPUTS, "budget_variance")
+    folder = _folder_with(spark, source, *inputs)
+    models = (
+        late_payment.train_late_payment_model,
+        expense_anomalies.detect_expense_anomalies,
+        cash_forecast.forecast_cash_flow,
+    )
+    run_together(spark, *(partial(job, spark, folder) for job in models))
+    return folder
+
+
 def _folder_with(spark: SparkSession, source: str, *tables: str) -> str:
     """A scratch folder that holds just those curated or analytics tables that a job reads."""
     books, folder = Books(spark, source), new_folder(spark)

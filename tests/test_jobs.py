@@ -1,5 +1,6 @@
 """The batch jobs end to end: one refresh that is stopped and resumed, and what it saved."""
 
+import csv
 import shutil
 from pathlib import Path
 from types import SimpleNamespace
@@ -223,6 +224,21 @@ def test_exported_star_matches_the_books_and_serves_the_dashboard(spark, awkward
     assert_same_rows(dashboard.executive_overview(spark, awkward, saved.folder), [expected])
 
 
+def test_risk_tables_lie_riskiest_first_across_their_files(spark, copy, like_a_cluster):
+    star_export.export_star_schema(spark, copy.folder)
+    export = star_export.saved_star(spark, copy.folder)
+    parts = sorted(Path(export.path(f"{star_export.RISK_FACT}.csv")).glob("part-*"))
+    lines = [row for part in parts for row in csv.DictReader(part.read_text().splitlines())]
+    predictions = rows_of(copy.read(late_payment.PREDICTIONS))
+    ranked = sorted((-row["selected_risk_probability"], row["invoice_id"]) for row in predictions)
+    assert len(parts) > 1 and [row["invoice_id"] for row in lines] == [name for _, name in ranked]
+
+    listed = star_export.list_risk_exports(spark, copy.folder).fillna("").collect()
+    for table in (late_payment.PREDICTIONS, star_export.RISK_FACT):
+        found = sorted(row[1:3] for row in listed if row.table_name == table)
+        assert found == [(position, name) for position, (_, name) in enumerate(ranked, start=1)]
+
+
 @pytest.mark.parametrize("file_format", star_export.FORMATS)
 def test_export_tolerates_absent_optional_columns(spark, saved, copy, file_format):
     copy.write("invoice_analytics", saved.read("invoice_analytics").drop("paid_late"))
