@@ -28,6 +28,7 @@ from tallyworks.jobs import (
     warehouse,
 )
 from tallyworks.session import get_session
+from tallyworks.sources import scratch
 from tallyworks.streaming import launch
 
 JOBS: dict[str, Callable] = {
@@ -116,11 +117,13 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+@scratch.scratch_scope()
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and show the first rows of its result. Returns the exit status."""
     arguments = vars(build_parser().parse_args(argv))
     function, rows = arguments.pop("function"), arguments.pop("show")
     target = arguments.pop("save_to", None)
+    scratch.name_local_folder(arguments.pop("scratch_dir"))
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("tallyworks").setLevel(logging.INFO)
     spark = get_session()
@@ -153,5 +156,10 @@ def _add_command(commands, name: str, function: Callable) -> argparse.ArgumentPa
             help=meaning,
             **reading,
         )
+    command.add_argument(
+        "--scratch-dir",
+        default="spark-scratch",
+        help=f"folder for intermediate tables on one machine without {scratch.CHECKPOINT_SETTING}",
+    )
     command.add_argument("--show", type=int, default=40, metavar="ROWS", help="rows to print")
     return command

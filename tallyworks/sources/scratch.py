@@ -2,14 +2,17 @@
 
 A result that several passes read is written there as Parquet. That cuts its lineage, outlives
 any executor, lets each pass read only its own columns, and tells the planner its true size.
+
+Such tables last until the application ends. A long session should therefore do each piece of
+work, down to saving its result, inside a ``scratch_scope``.
 """
 
-import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import partial
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,16 +22,23 @@ from tallyworks.sources import files
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _made_in_scope: ContextVar[list | None] = ContextVar("made_in_scope", default=None)
+_local_folder: Path | None = None
+
+
+def name_local_folder(folder: str | None) -> None:
+    """Name the scratch folder for sessions on a local master that have no checkpoint folder."""
+    global _local_folder
+    _local_folder = folder and Path(folder).resolve()
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a local session may go without one."""
+    """The session's checkpoint folder. Only a local session can fall back on a local one."""
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured
-    if context.master.startswith("local"):
-        return f"file://{tempfile.gettempdir()}"
+    if _local_folder and context.master.partition("[")[0] == "local":
+        return f"file://{_local_folder}"
     raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
 
 

@@ -5,6 +5,7 @@ import pytest
 
 from tallyworks import cli
 from tallyworks.plans import all_queries
+from tallyworks.sources import files, scratch
 from tests.support import column_by, write_ledgers
 
 
@@ -42,6 +43,12 @@ def test_a_query_takes_measures_and_filters_and_saves_its_result(spark, raw, tmp
     assert column_by(spark.read.parquet(target), "region", "total_invoice_value") == {"South": 100}
 
 
+def test_a_command_leaves_no_scratch_table_behind(spark, raw):
+    before = files.list_names(spark, scratch.shared_folder(spark))
+    assert cli.main(["query", "unapplied_cash_candidates", "--source", raw]) == 0
+    assert files.list_names(spark, scratch.shared_folder(spark)) == before
+
+
 def test_a_stream_takes_its_standing_tables_from_the_curated_layer(raw, tmp_path, capsys):
     books = ["--output-dir", str(tmp_path / "books")]
     (tmp_path / "expenses").mkdir()

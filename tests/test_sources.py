@@ -162,7 +162,13 @@ def test_scratch_tables_lie_in_the_shared_folder_and_go_with_their_scope(spark):
     assert shared.exists() and not file.exists()
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]", "local[2]"])
+def test_only_a_local_master_may_use_a_local_folder_and_must_name_it(master, tmp_path, monkeypatch):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+    session = SimpleNamespace(sparkContext=context, conf={})
+    monkeypatch.setattr(scratch, "_local_folder", tmp_path)
+    if master == "local[2]":
+        assert scratch.shared_folder(session) == f"file://{tmp_path}"
+        scratch.name_local_folder(None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+        scratch.shared_folder(session)
