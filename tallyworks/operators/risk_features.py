@@ -33,6 +33,9 @@ CATEGORICAL_FEATURES = ("credit_rating", "customer_size", "industry", "region")
 
 IDENTITY = ("invoice_id", "customer_id", "invoice_date")
 
+# What a step in a customer's history brings: some invoices, some of them late.
+_STEP = ("_invoices", "_late")
+
 
 def is_mature(cutoff: Column) -> Column:
     """Whether the grace period after the due date had run out by the cutoff."""
@@ -66,19 +69,31 @@ def modeling_dataset(labelled: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
-def scoring_features(invoices: DataFrame, labelled: DataFrame, customers: DataFrame) -> DataFrame:
+def history_totals(labelled: DataFrame) -> DataFrame:
+    """Each customer's whole payment history as one row."""
+    return labelled.groupBy("customer_id").agg(*_one_step_together())
+
+
+def scoring_features(
+    invoices: DataFrame, labelled: DataFrame, customers: DataFrame, totals: DataFrame | None = None
+) -> DataFrame:
     """Add the ten features to any invoices, taking payment history from ``labelled``.
 
     The two tables are merged into one timeline per customer, which avoids pairing every invoice
     with every earlier one. All that precedes a customer's first invoice here is one opening row.
+    Given the ``history_totals``, ``labelled`` need not reach back beyond the earliest invoice.
     """
+    steps = _one_step_each(labelled.select(*IDENTITY, LABEL))
+    if totals is not None:
+        undone = steps.select("customer_id", *[(-F.col(name)).alias(name) for name in _STEP])
+        steps = stack([steps, undone, totals])
     starts = invoices.groupBy("customer_id").agg(F.min("invoice_date").alias("_start"))
     overlaps = F.col("invoice_date") >= F.col("_start")
     place = [F.when(overlaps, F.col(name)).alias(name) for name in ("invoice_date", "invoice_id")]
     history = (
-        skew_join(labelled.select(*IDENTITY, LABEL), starts, ["customer_id"], "inner")
+        skew_join(steps, starts, ["customer_id"], "inner")
         .groupBy("customer_id", *place)
-        .agg(*_one_step_together())
+        .agg(*[F.sum(name).alias(name) for name in _STEP])
     )
     timeline = _with_history(stack([invoices.withColumn("_scored", F.lit(True)), history]))
     return _with_profile(timeline.where("_scored").drop("_scored"), customers)
@@ -118,7 +133,7 @@ def history_baseline(split: DataFrame) -> DataFrame:
     The train rows all come earlier, so they enter as one opening row per customer.
     """
     test = rows_of(split, "test").select(*IDENTITY, LABEL, "invoice_amount")
-    opening = rows_of(split, "train").groupBy("customer_id").agg(*_one_step_together())
+    opening = history_totals(rows_of(split, "train"))
     history = _with_history(stack([_one_step_each(test), opening])).where(F.isnotnull("invoice_id"))
     return history.select(*test.columns, F.col("prior_late_rate").alias(PROBABILITY))
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyworks import schemas
 from tallyworks.concurrency import run_together
 from tallyworks.operators import curation, reconciliation, weekly
-from tallyworks.operators.frames import mentioned_in, stack
+from tallyworks.operators.frames import stack
 from tallyworks.schemas import DATE, MONEY
 from tallyworks.streaming.runtime import StreamJob
 
@@ -62,18 +62,23 @@ def reconcile_postings(job: StreamJob, trusted: DataFrame) -> DataFrame:
 
 
 def track_weekly_cash(job: StreamJob, trusted: DataFrame) -> DataFrame:
-    """Add arriving applied payments and expenses to their weeks; returns the weeks so far."""
+    """Add arriving applied payments and expenses to their weeks; returns the weeks so far.
+
+    The trusted ids enter the state in the first batch, so a later batch looks up only its own.
+    """
     weeks = job.keyed_table("weekly_cash_flow", WEEKS, ["week"])
-    invoice_ids = job.standing("trusted_invoices", lambda: trusted.select("invoice_id"))
 
-    def handle(batch: int, payments: DataFrame, expenses: DataFrame) -> None:
-        applied = curation.applied(payments, mentioned_in(payments, invoice_ids, "invoice_id"))
-        cash = weekly.cash_by_week(applied, expenses)
-        weeks.add(weekly.with_net_cash_flow(cash), batch)
+    def handle(batch: int, payments: DataFrame, expenses: DataFrame, named: DataFrame) -> None:
+        receipts = weekly.weekly_receipts(payments, named.where("is_trusted"))
+        weeks.add(weekly.with_net_cash_flow(weekly.cash_by_week(receipts, expenses)), batch)
 
+    marks = trusted.select("invoice_id", F.lit(True).alias("is_trusted"))
+    payments = job.ledger("payments").select("invoice_id", "payment_date", "payment_amount")
+    mentions = stack([job.opening_stream("trusted_invoices", marks), payments])
     job.run(
         handle,
-        payments=job.ledger("payments").select("invoice_id", "payment_date", "payment_amount"),
+        payments=payments,
         expenses=job.ledger("expenses").select("expense_date", "amount"),
+        named=mentions.groupBy("invoice_id").agg(F.max("is_trusted").alias("is_trusted")),
     )
     return weeks.read()

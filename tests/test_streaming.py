@@ -91,6 +91,15 @@ def test_invoice_risk_scoring(books, crash_and_resume):
     assert_same_rows(result.join(books.split, "invoice_id", "left_semi"), as_in_training)
 
 
+def test_totals_stand_in_for_the_history_before_a_batch(books):
+    customers, is_recent = books.ledger("customers"), "invoice_date >= '2025-02-01'"
+    batch, totals = books.trusted.where(is_recent), risk_features.history_totals(books.split)
+    assert_same_rows(
+        risk_features.scoring_features(batch, books.split.where(is_recent), customers, totals),
+        risk_features.scoring_features(batch, books.split, customers),
+    )
+
+
 def test_payment_reconciliation(books, awkward, job, crash_and_resume):
     result = crash_and_resume(payments.reconcile_postings, books.trusted)
     assert_same_rows(result, books.reconciliation[result.columns])
