@@ -1,6 +1,7 @@
 """Accounts receivable: how much is owed, by whom, and for how long."""
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -125,7 +126,7 @@ def month_end_history(
     so the work follows the postings and not invoices times months.
     """
     spans = (
-        _balance_spans(trusted, payments, adjustments)
+        balance_spans(trusted, payments, adjustments, month_index)
         .where(is_open())
         .groupBy("since", "until", "due_date")
         .agg(F.count("*").alias("invoices"), F.sum("outstanding_amount").alias("balance"))
@@ -160,38 +161,47 @@ def monthly_collection_rate(invoices: DataFrame, payments: DataFrame) -> DataFra
     return months.withColumn("collection_rate", ratio("cash_collected", "invoiced_revenue"))
 
 
-def _balance_spans(trusted: DataFrame, payments: DataFrame, adjustments: DataFrame) -> DataFrame:
-    """Each balance that an invoice has had, with the months ``since`` and ``until`` it held.
+def balance_spans(
+    trusted: DataFrame,
+    payments: DataFrame,
+    adjustments: DataFrame,
+    period: Callable[[Column | str], Column] = F.unix_date,
+    opening: Column | str = "invoice_date",
+) -> DataFrame:
+    """Each state that an invoice has been in since its ``opening`` date, one row per state.
 
-    The window sees one row per month in which something was posted on the invoice.
+    A state holds at the end of the periods from ``since`` to ``until``, which is null for the
+    present one; ``period`` numbers them, by default as days. Invoices without an amount have no
+    balance. The window sees one row per period in which something was posted on the invoice.
     """
 
-    def movements(rows: DataFrame, date: str, change: Column, *details: Column | str):
-        month = month_index(date).alias("since")
-        return rows.select("invoice_id", month, change.alias("change"), *details)
+    def movements(rows: DataFrame, date: Column | str, *details: str) -> DataFrame:
+        return rows.select("invoice_id", period(date).alias("since"), *details)
 
-    billed = F.col("invoice_amount")
-    monthly = (
+    constants = ("customer_id", "due_date", "invoice_amount")
+    posted = (
         stack(
             [
-                movements(trusted, "invoice_date", billed, billed, "due_date"),
-                movements(payments, "payment_date", -F.col("payment_amount")),
-                movements(adjustments, "adjustment_date", F.col("adjustment_amount")),
+                movements(trusted, opening, *constants),
+                movements(payments, "payment_date", "payment_amount", "payment_date"),
+                movements(adjustments, "adjustment_date", "adjustment_amount"),
             ]
         )
         .groupBy("invoice_id", "since")
         .agg(
-            total("change").alias("change"),
-            F.count(billed).alias("issued"),
-            F.max("due_date").alias("due_date"),
+            *[F.max(name).alias(name) for name in (*constants, "payment_date")],
+            *[total(name).alias(name) for name in ("payment_amount", "adjustment_amount")],
         )
     )
     in_order = Window.partitionBy("invoice_id").orderBy("since")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return monthly.select(
+    net_due = F.max("invoice_amount").over(so_far) + F.sum("adjustment_amount").over(so_far)
+    return posted.select(
+        "invoice_id",
         "since",
         (F.lead("since").over(in_order) - 1).alias("until"),
-        F.sum("change").over(so_far).alias("outstanding_amount"),
-        F.max("due_date").over(so_far).alias("due_date"),
-        F.max("issued").over(so_far).alias("issued"),
-    ).where(F.col("issued") > 0)
+        *[F.max(name).over(so_far).alias(name) for name in constants],
+        F.max("payment_date").over(so_far).alias("last_payment_date"),
+        money(net_due).alias("net_amount_due"),
+        money(net_due - F.sum("payment_amount").over(so_far)).alias("outstanding_amount"),
+    ).where(F.isnotnull("invoice_amount"))

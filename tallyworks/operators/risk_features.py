@@ -4,15 +4,15 @@ import datetime as dt
 import math
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyworks.errors import ShortHistoryError
 from tallyworks.functions.money import TOLERANCE
-from tallyworks.functions.numbers import holds, ratio_or_zero
+from tallyworks.functions.numbers import count_or_zero, holds, ratio_or_zero
 from tallyworks.operators.frames import skew_join, stack
 from tallyworks.operators.ranking import with_earlier_totals
-from tallyworks.operators.receivables import AsOf, reporting_cutoff
+from tallyworks.operators.receivables import AsOf, balance_spans, reporting_cutoff
 from tallyworks.operators.reconciliation import is_open
 
 LABEL = "late_30_days"
@@ -48,11 +48,9 @@ def label_invoices(reconciliation: DataFrame, as_of: AsOf = None) -> DataFrame:
     Younger invoices are left out, since they would look good merely for lack of time, and so
     are invoices on which nothing was owed.
     """
-    paid_after_grace = F.datediff("last_payment_date", "due_date") > GRACE_DAYS
-    late = holds(paid_after_grace | is_open()).cast("int")
     known = is_mature(reporting_cutoff(reconciliation, as_of))
     return reconciliation.where(known & (F.col("net_amount_due") > TOLERANCE)).select(
-        *IDENTITY, "due_date", "invoice_amount", late.alias(LABEL)
+        *IDENTITY, "due_date", "invoice_amount", _lateness().alias(LABEL)
     )
 
 
@@ -61,6 +59,40 @@ def with_payment_history(labelled: DataFrame) -> DataFrame:
     return _with_history(_one_step_each(labelled))
 
 
+def history_known_at_issue(
+    trusted: DataFrame, payments: DataFrame, adjustments: DataFrame
+) -> DataFrame:
+    """For each invoice, its customer's late payments as far as they were known the day before.
+
+    An earlier invoice counts once its grace period is over and while something is due on it, and
+    its outcome can change with each posting. Those changes are added up per customer and day, so
+    no invoice is paired with another and no customer has more rows than the calendar.
+    """
+    judged_from = F.greatest("invoice_date", F.date_add("due_date", GRACE_DAYS))
+    dated = trusted.where(F.isnotnull("due_date"))
+    states = balance_spans(dated, payments, adjustments, opening=judged_from)
+    edges = F.stack(F.lit(2), F.col("since") + 1, F.lit(1), F.col("until") + 2, F.lit(-1))
+    changes = (
+        states.where(F.col("net_amount_due") > TOLERANCE)
+        .select("customer_id", _lateness().alias("late"), edges.alias("day", "counted"))
+        .where(F.isnotnull("day"))
+    )
+    issued = trusted.select(*IDENTITY, F.unix_date("invoice_date").alias("day"))
+    so_far = Window.partitionBy("customer_id").orderBy("day")
+    daily = stack([changes, issued]).groupBy("customer_id", "day").agg(
+        F.sum("counted").alias("counted"), F.sum(F.col("counted") * F.col("late")).alias("late")
+    )
+    known = daily.select(
+        "customer_id",
+        "day",
+        count_or_zero(F.sum("counted").over(so_far)).alias("prior_invoice_count"),
+        count_or_zero(F.sum("late").over(so_far)).alias("prior_late_count"),
+    )
+    rate = ratio_or_zero("prior_late_count", "prior_invoice_count")
+    history = skew_join(issued, known, ["customer_id", "day"], "left")
+    return history.drop("day").withColumn("prior_late_rate", rate)
+
+
 def modeling_dataset(labelled: DataFrame, customers: DataFrame) -> DataFrame:
     """The label and the ten features of each labelled invoice."""
     history = with_payment_history(labelled.select(*IDENTITY, "invoice_amount", LABEL))
@@ -138,6 +170,11 @@ def history_baseline(split: DataFrame) -> DataFrame:
     return history.select(*test.columns, F.col("prior_late_rate").alias(PROBABILITY))
 
 
+def _lateness() -> Column:
+    paid_after_grace = F.datediff("last_payment_date", "due_date") > GRACE_DAYS
+    return holds(paid_after_grace | is_open()).cast("int")
+
+
 def _one_step_each(labelled: DataFrame) -> DataFrame:
     return labelled.withColumns({"_invoices": F.lit(1), "_late": F.col(LABEL)})
 

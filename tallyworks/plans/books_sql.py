@@ -29,6 +29,13 @@ STEPS = {
         SELECT invoice_id, coalesce(sum(adjustment_amount), 0) AS adjustment_amount,
             count(*) AS adjustment_count
         FROM adjustments GROUP BY invoice_id""",
+    "postings": """
+        SELECT invoice_id, payment_date AS booked, payment_date, payment_amount,
+            NULL AS adjustment_type, NULL AS adjustment_amount
+        FROM payments
+        UNION ALL
+        SELECT invoice_id, adjustment_date, NULL, NULL, adjustment_type, adjustment_amount
+        FROM adjustments""",
     "posted": """
         SELECT invoice_id, customer_id, invoice_date, due_date, invoice_amount,
             coalesce(paid_amount, 0) AS paid_amount, coalesce(payment_count, 0) AS payment_count,

@@ -24,6 +24,13 @@ def prior_payment_history(spark: SparkSession, source: str) -> DataFrame:
     return risk_features.with_payment_history(labelled.select(*IDENTITY, LABEL))
 
 
+def point_in_time_payment_history(spark: SparkSession, source: str) -> DataFrame:
+    """For each trusted invoice, its customer's late payments as known on the invoice date."""
+    books = Books(spark, source)
+    postings = books.ledgers("payments", "adjustments")
+    return risk_features.history_known_at_issue(books.trusted, *postings)
+
+
 def modeling_dataset(spark: SparkSession, source: str, as_of: dt.date | None = None) -> DataFrame:
     """The label and the ten features of each labelled invoice."""
     return Books(spark, source, as_of=as_of).modeling_rows

@@ -9,6 +9,26 @@ PRIOR_PAYMENT_HISTORY = statement("""
     SELECT invoice_id, customer_id, invoice_date, late_30_days, prior_invoice_count, prior_late_rate
     FROM modeling""")
 
+POINT_IN_TIME_PAYMENT_HISTORY = statement(
+    """
+    SELECT invoice_id, customer_id, invoice_date, count(was_late) AS prior_invoice_count,
+        count(*) FILTER (was_late) AS prior_late_count,
+        coalesce(prior_late_count / nullif(prior_invoice_count, 0), 0) AS prior_late_rate
+    FROM trusted LEFT JOIN known USING (customer_id, invoice_date)
+    GROUP BY invoice_id, customer_id, invoice_date""",
+    known="""
+        SELECT asked.customer_id, asked.invoice_date,
+            e.invoice_amount + coalesce(sum(adjustment_amount), 0) AS net_due,
+            coalesce(max(payment_date) > e.due_date + 30, false)
+                OR net_due - coalesce(sum(payment_amount), 0) > 0.01 AS was_late
+        FROM (SELECT DISTINCT customer_id, invoice_date FROM trusted) asked
+        JOIN trusted e ON e.customer_id = asked.customer_id
+            AND e.invoice_date < asked.invoice_date AND e.due_date + 30 < asked.invoice_date
+        LEFT JOIN postings p ON p.invoice_id = e.invoice_id AND booked < asked.invoice_date
+        GROUP BY asked.customer_id, asked.invoice_date, e.invoice_id, e.due_date, e.invoice_amount
+        HAVING net_due > 0.01""",
+)
+
 MODELING_DATASET = statement("SELECT * FROM modeling")
 
 CHRONOLOGICAL_SPLIT = statement("""
