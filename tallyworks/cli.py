@@ -22,6 +22,7 @@ from tallyworks.jobs import (
     increments,
     late_payment,
     ledgers_to_kpis,
+    receivable_movements,
     refresh,
     star_export,
     validate,
@@ -37,6 +38,8 @@ JOBS: dict[str, Callable] = {
     "validate": validate.validate_ledgers,
     "curate": curate.curate_ledgers,
     "analytics": analytics.build_financial_analytics,
+    "roll-forward": receivable_movements.roll_forward_receivables,
+    "forecast-open": receivable_movements.forecast_open_receivables,
     "train": late_payment.train_late_payment_model,
     "score-open": late_payment.score_open_invoices,
     "strategy": collection_strategy.evaluate_collection_strategy,

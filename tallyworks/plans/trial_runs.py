@@ -19,6 +19,7 @@ from tallyworks.jobs import (
     expense_anomalies,
     late_payment,
     ledgers_to_kpis,
+    receivable_movements,
     refresh,
     star_export,
     validate,
@@ -38,6 +39,10 @@ _INPUTS: dict[str, Callable[[Books], DataFrame]] = {
     "expenses_clean": lambda books: books.ledger("expenses"),
     "budgets_clean": lambda books: books.ledger("budgets"),
     "payments_clean": lambda books: curation.applied(books.ledger("payments"), books.trusted_ids),
+    "adjustments_clean": lambda books: curation.applied(
+        books.ledger("adjustments"), books.trusted_ids
+    ),
+    "invoices_clean": lambda books: books.trusted,
     "unapplied_payments": lambda books: curation.unapplied(
         books.ledger("payments"), books.trusted_ids
     ),
@@ -65,6 +70,20 @@ def build_financial_analytics(
     return analytics.build_financial_analytics(spark, folder, as_of)
 
 
+def roll_forward_receivables(spark: SparkSession, source: str) -> DataFrame:
+    """Each customer's receivables month by month, tied to the reconciliation."""
+    inputs = (*receivable_movements.INPUTS, receivable_movements.RECONCILIATION)
+    return receivable_movements.roll_forward_receivables(spark, _folder_with(spark, source, *inputs))
+
+
+def forecast_open_receivables(
+    spark: SparkSession, source: str, as_of: dt.date | None = None
+) -> DataFrame:
+    """The cash that each open invoice should bring in each of the next eight weeks."""
+    folder = _folder_with(spark, source, *receivable_movements.INPUTS)
+    return receivable_movements.forecast_open_receivables(spark, folder, as_of)
+
+
 def run_ledgers_to_kpis(spark: SparkSession, source: str) -> DataFrame:
     """Control totals of the fifteen tables that the core run saves."""
     return ledgers_to_kpis.run_ledgers_to_kpis(spark, source, new_folder(spark))

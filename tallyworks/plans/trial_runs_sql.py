@@ -1,6 +1,7 @@
 """DuckDB statements of what the jobs report, as far as no fitted model decides it."""
 
 from tallyworks.operators.quality import RULES
+from tallyworks.operators.roll_forward import ADJUSTMENT_TYPES
 from tallyworks.plans.books_sql import statement
 from tallyworks.plans.quality_sql import QUALITY_RULE_VIOLATIONS
 
@@ -131,3 +132,70 @@ WAREHOUSE_TOTALS = statement(
     )""",
     balances=_WAREHOUSE_BALANCES,
 )
+
+_ADJUSTMENT_SUMS = ", ".join(
+    f"coalesce(sum(adjustment_amount) FILTER (adjustment_type = '{kind}'), 0) AS {kind}_amount"
+    for kind in ADJUSTMENT_TYPES
+)
+
+RECEIVABLES_ROLL_FORWARD = statement(
+    """
+    SELECT * EXCLUDE (adjusted),
+        adjusted - credit_amount - refund_amount - write_off_amount - reversal_amount
+            AS other_adjustment_amount,
+        sum(invoiced_amount + adjusted - paid_amount)
+            OVER (PARTITION BY customer_id ORDER BY month) AS closing_balance,
+        closing_balance - invoiced_amount - adjusted + paid_amount AS opening_balance
+    FROM monthly""",
+    entries="""
+        SELECT customer_id, booked, NULL AS invoice_amount, payment_amount, adjustment_type,
+            adjustment_amount
+        FROM postings JOIN trusted USING (invoice_id)
+        UNION ALL SELECT customer_id, invoice_date, invoice_amount, NULL, NULL, NULL FROM trusted""",
+    monthly=f"""
+        SELECT customer_id, date_trunc('month', booked)::DATE AS month,
+            coalesce(sum(invoice_amount), 0) AS invoiced_amount, {_ADJUSTMENT_SUMS},
+            coalesce(sum(adjustment_amount), 0) AS adjusted,
+            coalesce(sum(payment_amount), 0) AS paid_amount
+        FROM entries GROUP BY ALL""",
+)
+
+
+def expected_collections(as_of: str) -> str:
+    """The schedule at the date that the expression ``as_of`` gives over the trusted invoices."""
+    return statement(
+        """
+        SELECT invoice_id, customer_id, o.age_weeks, open_balance, o.horizon, week,
+            coalesce(rate, 0) AS collection_rate,
+            open_balance * collection_rate AS expected_collections
+        FROM ahead o
+        LEFT JOIN rates r ON r.age_weeks IS NOT DISTINCT FROM o.age_weeks AND r.horizon = o.horizon
+        WHERE k = 0""",
+        days=f"""
+            SELECT k, (today - 7 * k::INT) AS day
+            FROM (SELECT {as_of} AS today, min(invoice_date) AS start FROM trusted),
+                generate_series(0, (today - start) // 7) weeks(k)""",
+        observations="""
+            SELECT k, day, t.invoice_id, customer_id,
+                if(day - due_date > 91, 13, floor((day - due_date) / 7))::INT AS age_weeks,
+                invoice_amount + coalesce(sum(adjustment_amount), 0)
+                    - coalesce(sum(payment_amount), 0) AS open_balance
+            FROM trusted t JOIN days ON invoice_date <= day
+            LEFT JOIN postings p ON p.invoice_id = t.invoice_id AND booked <= day
+            GROUP BY k, day, t.invoice_id, customer_id, due_date, invoice_amount
+            HAVING open_balance > 0.01""",
+        ahead="""
+            SELECT o.*, h::INT AS horizon, date_trunc('week', day)::DATE + 7 * h::INT AS week
+            FROM observations o, generate_series(1, 8) weeks(h)""",
+        rates="""
+            SELECT age_weeks, horizon, greatest(sum(received) / sum(open_balance), 0) AS rate
+            FROM ahead LEFT JOIN (
+                SELECT invoice_id, date_trunc('week', payment_date)::DATE AS week,
+                    sum(payment_amount) AS received
+                FROM payments GROUP BY ALL
+            ) USING (invoice_id, week)
+            WHERE k >= 9 GROUP BY ALL""",
+    )
+
+
+EXPECTED_COLLECTIONS = expected_collections("max(invoice_date)")

@@ -17,6 +17,7 @@ from tallyworks.jobs import (
     curate,
     expense_anomalies,
     late_payment,
+    receivable_movements,
     star_export,
     warehouse,
 )
@@ -256,6 +257,25 @@ def test_failed_check_leaves_the_earlier_export_in_place(spark, saved, copy):
     assert file_times(Path(copy.path(star_export.FOLDER))) == exported
 
 
+def test_roll_forward_must_tie_to_the_saved_reconciliation(spark, saved, copy):
+    receivable_movements.roll_forward_receivables(spark, copy.folder)
+    written = file_times(Path(copy.path(receivable_movements.ROLL_FORWARD)))
+    balances = saved.read("invoice_reconciliation")
+    copy.write("invoice_reconciliation", balances.where("customer_id != 'C2'"))
+    with pytest.raises(IntegrityError, match="C2"):
+        receivable_movements.roll_forward_receivables(spark, copy.folder)
+    assert file_times(Path(copy.path(receivable_movements.ROLL_FORWARD))) == written
+
+
+def test_open_receivables_can_be_forecast_from_an_earlier_date(spark, awkward, copy):
+    schedule = receivable_movements.forecast_open_receivables(spark, copy.folder, day("2025-02-02"))
+    expected = expected_rows(trial_runs_sql.expected_collections("DATE '2025-02-02'"), awkward)
+    assert_same_rows(schedule, expected)
+    weeks = column_by(copy.read(receivable_movements.WEEKLY_TOTALS), "week", "expected_collections")
+    assert (min(weeks), len(weeks)) == (day("2025-02-03"), 8)
+    assert sum(weeks.values()) == pytest.approx(sum(row["expected_collections"] for row in expected))
+
+
 def test_analytics_accept_a_report_date_and_replace_their_outputs(spark, saved, copy):
     figures = analytics.build_financial_analytics(spark, copy.folder, day("2030-01-01")).first()
     assert figures.as_of_date == day("2030-01-01")
@@ -273,6 +293,9 @@ def test_analytics_accept_a_report_date_and_replace_their_outputs(spark, saved,
         (expense_anomalies.detect_expense_anomalies, "expenses_clean"),
         (cash_forecast.forecast_cash_flow, "payments_clean, expenses_clean"),
         (star_export.export_star_schema, "cash_flow_forecast"),
+        (expense_anomalies.audit_anomaly_scores, "expense_anomaly_scores"),
+        (receivable_movements.roll_forward_receivables, "invoice_reconciliation"),
+        (receivable_movements.forecast_open_receivables, "invoices_clean, payments_clean"),
         (warehouse.age_in_warehouse, "warehouse_reconciliation"),
     ],
 )

@@ -15,6 +15,8 @@ JOB_STATEMENTS = {
     "curate_ledgers": trial_runs_sql.CURATION_SUMMARY,
     "build_financial_analytics": receivables_sql.FINANCIAL_KPIS,
     "run_ledgers_to_kpis": trial_runs_sql.CONTROL_TOTALS,
+    "roll_forward_receivables": trial_runs_sql.RECEIVABLES_ROLL_FORWARD,
+    "forecast_open_receivables": trial_runs_sql.EXPECTED_COLLECTIONS,
     "export_curated_csv": trial_runs_sql.CURATED_ROW_COUNTS,
     "sql_reconciliation": trial_runs_sql.WAREHOUSE_RECONCILIATION,
     "sql_ar_aging": trial_runs_sql.WAREHOUSE_AGING,
