@@ -86,6 +86,8 @@ OPTIONS: dict[str, tuple[Callable, str]] = {
     "only": (str, f"run just this stage: {', '.join(refresh.STAGES)}"),
     "stop_after": (str, "the last stage to run"),
     "train_fraction": (float, "share of the invoice dates to train on"),
+    "partitions": (int, "tasks that fit the regression; by default the shuffle partitions"),
+    "forest_rows": (int, "about how many train rows the forest is fitted on at most"),
     "minimum_recall": (float, "share of late invoices that screening must catch"),
     "priority_threshold": (float, "probability from which an invoice gets priority"),
     "contact_cost": (float, "cost of contacting one customer"),

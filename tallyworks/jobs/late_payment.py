@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.concurrency import run_together
-from tallyworks.models.late_payment import RiskModel, hold_contest
+from tallyworks.models.late_payment import FOREST_ROWS, RiskModel, hold_contest
 from tallyworks.operators import evaluation, outreach, risk_features
 from tallyworks.operators.frames import side_by_side
 from tallyworks.operators.reconciliation import is_open
@@ -29,18 +29,24 @@ TARGET_DEFINITION = (
 
 @scratch_scope()
 def train_late_payment_model(
-    spark: SparkSession, output_dir: str, as_of: dt.date | None = None
+    spark: SparkSession,
+    output_dir: str,
+    as_of: dt.date | None = None,
+    partitions: int | None = None,
+    forest_rows: int = FOREST_ROWS,
 ) -> DataFrame:
     """Fit both classifiers, save the better with its predictions, and report on each.
 
-    Outcomes are judged at ``as_of``, or else at the cutoff of the saved invoice analytics.
+    Outcomes are judged at ``as_of``, or else at the cutoff of the saved invoice analytics. The
+    regression is fitted on all train rows in ``partitions`` tasks, and the forest on about
+    ``forest_rows`` of them. Every test row is scored, and saved riskiest first.
     """
     store = TableStore(spark, output_dir)
     aged, customers, cutoff = _read_inputs(store)
     labelled = risk_features.label_invoices(aged, as_of or cutoff)
     dataset = store.write(DATASET, risk_features.modeling_dataset(labelled, customers))
     split = risk_features.chronological_split(dataset)
-    winner, predictions, metrics = hold_contest(split)
+    winner, predictions, metrics = hold_contest(split, partitions, forest_rows)
     run_together(
         spark,
         partial(store.write, PREDICTIONS, outreach.riskiest_first(predictions)),

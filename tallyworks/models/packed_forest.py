@@ -1,16 +1,12 @@
-"""Fitted decision trees packed into arrays, and their evaluation on Arrow batches.
+"""Isolation trees packed into arrays, and their evaluation on Arrow batches.
 
-Sending a whole batch through one tree at a time keeps that tree in the processor's cache. On a
-deep forest this is some twenty times faster than MLlib's walk of each row through every tree.
+Sending a whole batch through one tree at a time keeps that tree in the processor's cache.
 """
 
-import re
-from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,9 +14,6 @@ from tallyworks.concurrency import ship_by_value
 
 TREE_SCHEMA = "tree int, feature array<int>, threshold array<double>, value array<double>"
 
-# MLlib describes a forest node by node, depth first: a split, or the value of a leaf.
-_MLLIB_NODE = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)")
-
 ship_by_value(__name__)
 
 
@@ -43,9 +36,6 @@ class Tree:
         width = len(self.value)
         self.value[(node << (width.bit_length() - node.bit_length())) - width] = value
 
-    def arrays(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        return self.feature, self.threshold, self.value
-
 
 @dataclass(frozen=True)
 class PackedForest:
@@ -65,17 +55,6 @@ class PackedForest:
         table = trees.toArrow().sort_by("tree").drop_columns("tree")
         return cls(*(np.array(list(column.to_numpy())) for column in table.columns))
 
-    @classmethod
-    def from_mllib(cls, forests: Iterable[RandomForestRegressionModel]) -> "PackedForest":
-        """All trees of MLlib forests that were fitted on continuous features."""
-        trees = [tree.arrays() for forest in forests for tree in _trees_of(forest)]
-        return cls(*map(np.array, zip(*trees)))
-
-    def to_table(self, spark: SparkSession) -> DataFrame:
-        columns = {name: list(rows) for name, rows in vars(self).items()}
-        numbers = np.arange(len(self.value), dtype=np.int32)
-        return spark.createDataFrame(pa.table({"tree": numbers, **columns}))
-
     def mean_value(self, spark: SparkSession, features: Column) -> Column:
         """The mean over all trees of the value that an array of doubles arrives at."""
         shared = spark.sparkContext.broadcast((self.feature, self.threshold, self.value))
@@ -97,20 +76,3 @@ def _mean_value(points: np.ndarray, *forest: np.ndarray) -> np.ndarray:
             node += node + (flat.take(row_starts + feature.take(node)) > threshold.take(node))
         total += value.take(node - len(value))
     return total / len(forest[0])
-
-
-def _trees_of(forest: RandomForestRegressionModel) -> Iterator[Tree]:
-    nodes, height = _MLLIB_NODE.findall(forest.toDebugString), forest.getMaxDepth()
-    if len(nodes) != forest.totalNumNodes:
-        raise ValueError("The forest holds nodes other than leaves and numeric splits.")
-    tree, waiting = Tree(height), [1]
-    for feature, threshold, value in nodes:
-        node = waiting.pop()
-        if value:
-            tree.end(node, float(value))
-        else:
-            tree.split(node, int(feature), float(threshold))
-            waiting += [2 * node + 1, 2 * node]
-        if not waiting:
-            yield tree
-            tree, waiting = Tree(height), [1]

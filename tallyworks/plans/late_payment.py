@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyworks.models import late_payment
 from tallyworks.models.preprocessing import Encoder, Scaler
 from tallyworks.operators import outreach, risk_features
-from tallyworks.operators.frames import named
+from tallyworks.operators.frames import named, spread
 from tallyworks.operators.risk_features import IDENTITY, LABEL, rows_of
 from tallyworks.plans.books import Books
 from tallyworks.sources.scratch import materialize
@@ -54,8 +54,8 @@ def impute_and_scale(spark: SparkSession, source: str) -> DataFrame:
 def impute_and_encode(spark: SparkSession, source: str) -> DataFrame:
     """The indicator slots of the categorical features, as learned from the train rows."""
     split = Books(spark, source).split
-    encoder = Encoder.fit(rows_of(split, "train"))
-    return split.select("invoice_id", "split", *named(encoder.columns()))
+    encoded = Encoder.fit(rows_of(split, "train")).with_slots(split)
+    return encoded.select("invoice_id", "split", *encoded.columns[len(split.columns) :])
 
 
 def risk_logistic_regression(spark: SparkSession, source: str) -> DataFrame:
@@ -93,4 +93,5 @@ def threshold_error_costs(
 
 def _test_scores(books: Books, kind: str) -> DataFrame:
     model = late_payment.fit_models(rows_of(books.split, "train"), [kind])[kind]
-    return model.score(rows_of(books.split, "test")).select("invoice_id", LABEL, "risk_probability")
+    scored = model.score(spread(rows_of(books.split, "test")))
+    return scored.select("invoice_id", LABEL, "risk_probability")

@@ -1,20 +1,21 @@
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
 from tallyworks.errors import MissingInputError, ShortHistoryError
 from tallyworks.models import late_payment
 from tallyworks.models.late_payment import LOGISTIC_REGRESSION, RANDOM_FOREST, RiskModel
-from tallyworks.models.packed_forest import PackedForest
-from tallyworks.models.preprocessing import Preprocessor
-from tallyworks.operators.frames import named
+from tallyworks.models.preprocessing import Encoder, Preprocessor
 from tallyworks.operators.risk_features import CATEGORICAL_FEATURES, LABEL, NUMERIC_FEATURES
+from tallyworks.plans import late_payment_sql
 from tallyworks.plans.books import Books
-from tallyworks.plans.late_payment import risk_logistic_regression
-from tests.support import column_by
+from tallyworks.plans.late_payment import (
+    risk_logistic_regression,
+    risk_predictions,
+    risk_random_forest,
+)
+from tests.support import column_by, expected_rows
 
 
 @pytest.fixture(scope="module")
@@ -93,18 +94,26 @@ def test_model_ranks_held_out_invoices_about_as_well_as_their_history(held_out,
 
 
 def test_forest_has_three_hundred_different_trees_of_depth_twelve(models):
-    leaves = models[RANDOM_FOREST].classifier.trees.value
-    assert np.unique(leaves, axis=0).shape == (300, 2**12)
+    trees = [tree for grove in models[RANDOM_FOREST].classifier.model.stages for tree in grove.trees]
+    assert len({tree.toDebugString.partition("\n")[2] for tree in trees}) == 300
+    assert max(tree.depth for tree in trees) == 12
 
 
-def test_packed_trees_predict_what_mllib_predicts(spark):
-    point = F.array(F.randn(1), F.floor(F.rand(2) * 3), F.rand(3) * 1e-9).alias("point")
-    rows = spark.range(400).select(point, F.rand(4).alias("label"))
-    rows = rows.withColumn("features", array_to_vector(F.col("point")))
-    forest = RandomForestRegressor(numTrees=5, maxDepth=7, minInstancesPerNode=4).fit(rows)
-    packed = PackedForest.from_mllib([forest]).mean_value(spark, F.col("point"))
-    expected, found = zip(*forest.transform(rows).select("prediction", packed).collect())
-    assert found == pytest.approx(expected, rel=1e-14)
+def test_forest_can_be_fitted_on_fewer_rows_and_still_scores_all(train, held_out, models):
+    small = late_payment.fit_models(train, [RANDOM_FOREST], forest_rows=150)[RANDOM_FOREST]
+    nodes = [m.classifier.model.stages[0].totalNumNodes for m in (small, models[RANDOM_FOREST])]
+    assert 4 * nodes[0] < nodes[1] and len(probabilities(small, held_out)) == held_out.count()
+
+
+def test_predictions_hold_each_model_as_its_own_query_fits_it(spark, awkward):
+    predictions = risk_predictions(spark, awkward)
+    test_rows = f"FROM ({late_payment_sql.CHRONOLOGICAL_SPLIT}) WHERE split = 'test'"
+    labels = column_by(expected_rows(test_rows, awkward), "invoice_id", LABEL)
+    assert column_by(predictions, "invoice_id", LABEL) == labels
+    forest = risk_random_forest(spark, awkward)
+    assert "Python" not in forest._jdf.queryExecution().executedPlan().toString()
+    alone = pytest.approx(column_by(forest, "invoice_id", "risk_probability"), abs=5.1e-7)
+    assert column_by(predictions, "invoice_id", "random_forest_risk_probability") == alone
 
 
 def test_forest_does_not_depend_on_how_the_rows_are_stored(train, held_out, models):
@@ -135,8 +144,16 @@ def test_features_without_any_train_value_contribute_nothing(train, held_out):
         {"payment_terms_days": F.lit(None).cast("int"), "region": F.lit(None).cast("string")}
     )
     fitted = Preprocessor.fit(blank)
-    prepared = held_out.select(
-        *named({**fitted.scaler.columns(), **fitted.encoder.columns(), "inputs": fitted.inputs()})
-    ).collect()
+    scaled = fitted.with_features(held_out).withColumns(fitted.scaler.columns())
+    prepared = fitted.encoder.with_slots(scaled).collect()
     assert {(row.payment_terms_days_z, row.region_slot) for row in prepared} == {(0.0, None)}
-    assert {len(row.inputs) - row.slot_count for row in prepared} == {len(NUMERIC_FEATURES)}
+    assert {len(row.features) - row.slot_count for row in prepared} == {len(NUMERIC_FEATURES)}
+
+
+def test_each_of_very_many_categories_gets_its_own_sparse_slot(spark):
+    others = dict.fromkeys(("credit_rating", "customer_size", "region"), F.lit("same"))
+    rows = spark.range(150_000).withColumns({**others, "industry": F.format_string("%06d", "id")})
+    encoder = Encoder.fit(rows)
+    assert encoder.with_slots(rows).where("industry_slot = id + 2").count() == 150_000
+    indicators = encoder.with_indicators(rows.where("id = 123456")).first().industry_indicators
+    assert (indicators.size, indicators.indices.tolist()) == (150_000, [123_456])
