@@ -3,6 +3,7 @@
 import csv
 import shutil
 from pathlib import Path
+from statistics import mean
 from types import SimpleNamespace
 
 import pytest
@@ -32,6 +33,7 @@ from tallyworks.plans import (
     dashboard_sql,
     late_payment_sql,
     outreach,
+    outreach_sql,
     receivables_sql,
     trial_runs_sql,
 )
@@ -73,9 +75,20 @@ def copy(spark, run, tmp_path) -> TableStore:
     return TableStore(spark, shutil.copytree(run.folder, tmp_path / "books"))
 
 
-def test_second_run_finishes_the_work_and_leaves_earlier_files_alone(run):
+def test_second_run_finishes_the_work_and_leaves_earlier_files_alone(run, awkward):
     assert [stage["completed_in_run"] for stage in run.stages] == [1, 1, 1, 2, 2, 2, 2, 2]
-    assert all(stage["output_rows"] > 0 for stage in run.stages)
+    outputs = [
+        trial_runs_sql.VALIDATION_REPORT,
+        receivables_sql.AR_AGING,
+        receivables_sql.CUSTOMER_AR_SUMMARY,
+        f"FROM ({late_payment_sql.CHRONOLOGICAL_SPLIT}) WHERE split = 'test'",
+        outreach_sql.THRESHOLD_TABLE,
+        anomalies_sql.ANOMALY_FEATURES,
+        cash_flow_sql.RECURSIVE_BASELINE_FORECAST,
+        dashboard_sql.DIM_DATE,
+    ]
+    sizes = [len(expected_rows(sql, awkward)) for sql in outputs]
+    assert [stage["output_rows"] for stage in run.stages] == sizes
     assert {path: path.stat().st_mtime_ns for path in run.earlier_files} == run.earlier_files
 
 
@@ -109,6 +122,10 @@ def test_training_saves_its_dataset_and_selects_by_average_precision(spark, awkw
     predictions = rows_of(saved.read(late_payment.PREDICTIONS))
     assert len(predictions) == report["test_rows"] == len(expected) - report["train_rows"]
     assert report["train_date_max"] < report["test_date_min"]
+    split = expected_rows(late_payment_sql.CHRONOLOGICAL_SPLIT, awkward)
+    for part in ("train", "test"):
+        rate = mean(row["late_30_days"] for row in split if row["split"] == part)
+        assert report[f"{part}_late_rate"] == pytest.approx(rate, abs=5.1e-5)
     for row in predictions:
         assert row["selected_risk_probability"] == row[f"{row['selected_model']}_risk_probability"]
 
@@ -199,7 +216,7 @@ def test_forecast_job_can_be_told_to_use_the_baseline(spark, awkward, copy):
     assert_same_rows(outlook.select(schemas.CASH_OUTLOOK.names), expected)
 
 
-def test_a_department_that_is_too_new_is_reported_and_stops_no_other(spark, copy):
+def test_departments_are_forecast_alone_and_a_new_one_stops_no_other(spark, awkward, copy):
     outlook = cash_forecast.forecast_department_expenses(spark, copy.folder)
     too_new = copy.read(cash_forecast.SHORT_DEPARTMENTS)
     assert column_by(too_new, "department", "weeks") == {"New": 1}
@@ -207,6 +224,44 @@ def test_a_department_that_is_too_new_is_reported_and_stops_no_other(spark, copy
     departments = ("Sales", "sales", "Plant", "Café", "Closed")
     assert column_by(weeks, "department", "count") == dict.fromkeys(departments, 8)
 
+    spend = expected_rows(
+        """
+        SELECT department, date_trunc('week', expense_date)::DATE AS week, sum(amount) AS amount
+        FROM expenses GROUP BY ALL""",
+        awkward,
+    )
+    last = max(row["week"] for row in spend)
+    for name in departments:
+        own = {(last - r["week"]).days // 7: r["amount"] for r in spend if r["department"] == name}
+        history = [float(own.get(ago) or 0) for ago in range(max(own), -1, -1)]
+        error = mean(abs(history[at] - mean(history[at - 4 : at])) for at in range(-16, 0))
+        for week in outlook.where(F.col("department") == name).orderBy("week").collect():
+            history.append(max(mean(history[-4:]), 0))
+            by_baseline = round(week.baseline_mae, 2) <= round(week.model_mae, 2)
+            assert week.baseline_mae == pytest.approx(error)
+            assert (week.selected_method == "rolling_4_baseline") == by_baseline
+            if by_baseline:
+                assert float(week.forecast_expenses) == pytest.approx(history[-1], abs=0.0051)
+
+
+def test_model_forecast_and_intervals_agree_with_the_saved_outlook(spark, awkward, saved):
+    outlook = {row["week"]: row for row in rows_of(saved[cash_forecast.OUTLOOK])}
+    history = rows_of(saved.read(cash_forecast.HISTORY))
+    by_model = rows_of(cash_flow.recursive_model_forecast(spark, awkward))
+    intervals = rows_of(cash_flow.forecast_prediction_intervals(spark, awkward))
+    for rows in (by_model, intervals):
+        weeks = sorted((row["target"], row["horizon"], row["week"]) for row in rows)
+        assert [week[1:] for week in weeks] == list(enumerate(sorted(outlook), start=1)) * 2
+    for row in by_model:
+        target, amount, chosen = row["target"], row["forecast_amount"], outlook[row["week"]]
+        low, high = (extreme(week[target] for week in history) for extreme in (min, max))
+        assert max(low - (high - low) / 2, 0) <= amount <= high + (high - low) / 2
+        if chosen[f"{target}_method"] == "gradient_boosting":
+            assert amount == chosen[f"forecast_{target}"]
+    for row in intervals:
+        assert row["forecast_amount"] == outlook[row["week"]][f"forecast_{row['target']}"]
+        assert 0 <= row["lower_bound"] <= row["forecast_amount"] < row["upper_bound"]
+
 
 def test_exported_star_matches_the_books_and_serves_the_dashboard(spark, awkward, saved):
     tables = star_export.saved_star(spark, saved.folder)
@@ -215,6 +270,9 @@ def test_exported_star_matches_the_books_and_serves_the_dashboard(spark, awkward
         FROM ({receivables_sql.AR_AGING})"""
     assert_same_rows(tables["fact_invoice"], expected_rows(invoices, awkward))
     assert_same_rows(tables["dim_date"], expected_rows(dashboard_sql.DIM_DATE, awkward))
+    buckets = ["CURRENT", "1-30", "31-60", "61-90", "90+", "CLOSED_OR_CREDIT", "REVIEW"]
+    order = column_by(tables.read("dim_aging_bucket"), "aging_bucket", "aging_bucket_sort")
+    assert order == {bucket: str(place) for place, bucket in enumerate(buckets, start=1)}
 
     [summary] = rows_of(star.star_summary(tables))
     reported = tables.read_report(star_export.REPORT)
