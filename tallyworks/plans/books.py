@@ -55,7 +55,9 @@ class Books:
     def first_rows(self) -> DataFrame:
         """Deduplicated invoices without the tax split, which no calculation reads."""
         invoices = self.ledger("invoices").drop("subtotal_amount", "tax_amount")
-        return curation.dedup_invoices(invoices)
+        # Every invoice has an id. If a join added this filter to one use only, Spark could no
+        # longer share the deduplication between the uses.
+        return curation.dedup_invoices(invoices.where("invoice_id IS NOT NULL"))
 
     @cached_property
     def cutoff(self) -> Column | dt.date:

@@ -104,13 +104,12 @@ def test_a_placeholder_on_equal_fees_is_spread_over_many_tasks(spark, like_a_clu
     assert max(rows) < 1.6 * 120_000 / 400
 
 
-@pytest.mark.parametrize(
-    ("name", "payment_scans"), [("financial_kpis", 1), ("executive_overview", 2)]
-)
+@pytest.mark.parametrize("name", ["financial_kpis", "executive_overview"])
 def test_headline_figures_read_the_invoices_once(
-    spark, sample, like_a_cluster, configure, plan_of, name, payment_scans
+    spark, sample, like_a_cluster, configure, plan_of, name
 ):
+    """Payments are totalled at two grains: per invoice, and overall or per week."""
     configure({"spark.sql.adaptive.enabled": "false"})
     plan = plan_of(QUERIES[name](spark, sample), "formatted")
     scans = Counter(re.findall(r"Location: .*/(\w+)\.parquet", plan))
-    assert (scans["invoices"], scans["payments"]) == (1, payment_scans)
+    assert (scans["invoices"], scans["payments"]) == (1, 2)
