@@ -45,7 +45,8 @@ def forecast_open_receivables(
     layer.require(*INPUTS)
     trusted, payments, adjustments = (layer[name] for name in INPUTS)
     as_of = as_of or trusted.agg(F.max("invoice_date")).first()[0]
-    balances = materialize(collection_curve.observed_balances(trusted, payments, adjustments, as_of))
+    observed = collection_curve.observed_balances(trusted, payments, adjustments, as_of)
+    balances = materialize(observed)
     rates = store.write(RATES, collection_curve.collection_rates(balances, payments, as_of))
     schedule = store.write(SCHEDULE, collection_curve.collection_schedule(balances, rates, as_of))
     store.write(WEEKLY_TOTALS, collection_curve.weekly_totals(schedule))

@@ -65,8 +65,12 @@ def list_risk_exports(spark: SparkSession, output_dir: str) -> DataFrame:
     """The saved predictions and the exported risk fact, each numbered as it lies in its files."""
     stores = {PREDICTIONS: TableStore(spark, output_dir), RISK_FACT: saved_star(spark, output_dir)}
     columns = ("stored_position", *IDENTITY, LABEL, "invoice_amount", PROBABILITY)
-    numbered = {name: with_stored_position(stores[name][name], columns[0]) for name in stores}
-    return stack(numbered[name].select(F.lit(name).alias("table_name"), *columns) for name in stores)
+    return stack(
+        with_stored_position(store[name], "stored_position").select(
+            F.lit(name).alias("table_name"), *columns
+        )
+        for name, store in stores.items()
+    )
 
 
 def _manifest_path(output_dir: str) -> str:

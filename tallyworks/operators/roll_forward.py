@@ -43,7 +43,8 @@ def roll_forward(trusted: DataFrame, payments: DataFrame, adjustments: DataFrame
     ]
     owners = trusted.select("invoice_id", "customer_id")
     posted = totals(stack(postings), "invoice_id").join(owners, "invoice_id")
-    billed = entries(trusted, "customer_id", "invoice_date", invoiced_amount=F.col("invoice_amount"))
+    invoiced = F.col("invoice_amount")
+    billed = entries(trusted, "customer_id", "invoice_date", invoiced_amount=invoiced)
 
     movement = sum(map(F.col, _INCREASES)) - F.col("paid_amount")
     closing = F.sum(movement).over(Window.partitionBy("customer_id").orderBy("month"))

@@ -73,7 +73,8 @@ def build_financial_analytics(
 def roll_forward_receivables(spark: SparkSession, source: str) -> DataFrame:
     """Each customer's receivables month by month, tied to the reconciliation."""
     inputs = (*receivable_movements.INPUTS, receivable_movements.RECONCILIATION)
-    return receivable_movements.roll_forward_receivables(spark, _folder_with(spark, source, *inputs))
+    folder = _folder_with(spark, source, *inputs)
+    return receivable_movements.roll_forward_receivables(spark, folder)
 
 
 def forecast_open_receivables(

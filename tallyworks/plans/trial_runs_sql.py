@@ -151,7 +151,8 @@ RECEIVABLES_ROLL_FORWARD = statement(
         SELECT customer_id, booked, NULL AS invoice_amount, payment_amount, adjustment_type,
             adjustment_amount
         FROM postings JOIN trusted USING (invoice_id)
-        UNION ALL SELECT customer_id, invoice_date, invoice_amount, NULL, NULL, NULL FROM trusted""",
+        UNION ALL
+        SELECT customer_id, invoice_date, invoice_amount, NULL, NULL, NULL FROM trusted""",
     monthly=f"""
         SELECT customer_id, date_trunc('month', booked)::DATE AS month,
             coalesce(sum(invoice_amount), 0) AS invoiced_amount, {_ADJUSTMENT_SUMS},

@@ -92,7 +92,8 @@ def _orphans(payments: DataFrame, earlier: DataFrame) -> DataFrame:
 def _adopted(earlier: DataFrame) -> DataFrame:
     """Negative counts that take back all payments on the ids whose first invoice has just come."""
     months = earlier.where("invoiced AND rows = 0").select(F.inline("paid"))
-    return months.select(F.lit(quality.UNKNOWN_INVOICE), "item", -F.col("count")).toDF(*COUNTS.names)
+    taken_back = months.select(F.lit(quality.UNKNOWN_INVOICE), "item", -F.col("count"))
+    return taken_back.toDF(*COUNTS.names)
 
 
 def _one_each(rows: DataFrame, rule: Column, date: str) -> DataFrame:

@@ -106,11 +106,12 @@ def test_an_increment_counts_once_even_after_compactions(spark, tmp_path):
 def test_unnumbered_invoices_come_after_the_saved_ones_and_none_is_lost(spark, tmp_path):
     amounts = {"x": 10, "y": 20, "z": 30}
     invoices = [{"invoice_id": name, "invoice_amount": amount} for name, amount in amounts.items()]
-    old, folder = write_ledgers(tmp_path / "old", customers=[{}], invoices=invoices), f"{tmp_path}/out"
+    old = write_ledgers(tmp_path / "old", customers=[{}], invoices=invoices)
+    folder = str(tmp_path / "layer")
     refresh(spark, old, folder, stop_after="curate_ledgers")
     lines = [f"{name},C1,2024-01-10,,,,{amount}" for name, amount in zip("zyw", (999, 888, 40))]
     for name in POSTINGS:
-        header = ",".join(column for column in schemas.LEDGERS[name].names if column != "source_seq")
+        header = ",".join(schemas.LEDGERS[name].names).removeprefix("source_seq,")
         (tmp_path / f"{name}.csv").write_text("\n".join([header, *lines * (name == "invoices")]))
 
     for _ in range(2):

@@ -331,7 +331,8 @@ def test_open_receivables_can_be_forecast_from_an_earlier_date(spark, awkward, c
     assert_same_rows(schedule, expected)
     weeks = column_by(copy.read(receivable_movements.WEEKLY_TOTALS), "week", "expected_collections")
     assert (min(weeks), len(weeks)) == (day("2025-02-03"), 8)
-    assert sum(weeks.values()) == pytest.approx(sum(row["expected_collections"] for row in expected))
+    overall = sum(row["expected_collections"] for row in expected)
+    assert sum(weeks.values()) == pytest.approx(overall)
 
 
 def test_analytics_accept_a_report_date_and_replace_their_outputs(spark, saved, copy):

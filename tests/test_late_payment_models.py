@@ -94,7 +94,8 @@ def test_model_ranks_held_out_invoices_about_as_well_as_their_history(held_out,
 
 
 def test_forest_has_three_hundred_different_trees_of_depth_twelve(models):
-    trees = [tree for grove in models[RANDOM_FOREST].classifier.model.stages for tree in grove.trees]
+    groves = models[RANDOM_FOREST].classifier.model.stages
+    trees = [tree for grove in groves for tree in grove.trees]
     assert len({tree.toDebugString.partition("\n")[2] for tree in trees}) == 300
     assert max(tree.depth for tree in trees) == 12
 
