@@ -124,7 +124,7 @@ class Ragged:
         return Ragged(self.values, self.offsets[offsets])
 
     def to_binary(self) -> pa.Array:
-        buffers = [None, pa.py_buffer(self.offsets * self.values.itemsize), pa.py_buffer(self.values)]
+        buffers = [None, *map(pa.py_buffer, (self.offsets * self.values.itemsize, self.values))]
         return pa.Array.from_buffers(pa.large_binary(), len(self), buffers)
 
     def to_strings(self) -> pa.Array:

@@ -59,7 +59,7 @@ def connected_components(links: DataFrame, links_at_once: int = LINKS_AT_ONCE) -
 
 
 def label_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """Add each ``node``'s ``root``, and as ``component_id`` the least ``first_id`` under that root."""
+    """Add each ``node``'s ``root``, and the least ``first_id`` under it as ``component_id``."""
     roots = nodes.join(connected_components(links), "node", "left")
     rooted = materialize(roots.withColumn("root", F.coalesce("root", "node")))
     labels = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))

@@ -74,12 +74,13 @@ def _find_links(
     probe = partial(_probe, min_cosine=min_cosine, index=index)
     schema = "node long, table int, bucket long, is_home boolean"
     members = materialize(map_partitions(spread(vectors), probe, schema))
-    cells = members.groupBy(*BUCKET).agg(F.count("*").alias("size"), F.max("is_home").alias("lived"))
+    cells = members.groupBy(*BUCKET).agg(
+        F.count("*").alias("size"), F.count_if("is_home").alias("residents")
+    )
+    meetings = cells.where("residents > 0 AND size > 1")
     verify = partial(_verify, min_cosine=min_cosine, index=index)
     schema = "node long, other long, partners long"
-    return compare_in_tiles(
-        members, cells.where("lived AND size > 1"), verify, schema, block_size, vectors
-    )
+    return compare_in_tiles(members, meetings, verify, schema, block_size, vectors)
 
 
 def _by_length(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:

@@ -50,9 +50,9 @@ def host_reputation(
 
     estimates = _updated(nodes, F.lit(0.5), F.lit(_WEAKEST))
     for nodes, parents, strength in reversed(levels):
-        # A child's prior is vague through its own level's spread and through doubt about its parent.
-        certainty = strength * F.col("pages") / (strength + F.col("pages") + 1)
-        above = estimates.select(*parents, F.col("bad_rate").alias("prior"), certainty.alias("worth"))
+        # A child's prior is vague through its level's spread and through doubt about its parent.
+        worth = strength * F.col("pages") / (strength + F.col("pages") + 1)
+        above = estimates.select(*parents, F.col("bad_rate").alias("prior"), worth.alias("worth"))
         rows = skew_join(nodes, above, parents, "left")
         estimates = _updated(rows, F.col("prior"), F.col("worth"))
 

@@ -37,7 +37,8 @@ EQUIVALENT_SPELLINGS = {
 # A line that claims a copyright has a sign, a year or a place for one; "copyright notice" has not.
 _COPYRIGHT_LINE = r"(?:copyright\h*+(?:\(c\)|©|[\[<{]|\d{4})|\(c\)\h*+\d{4}|©).*"
 _LIST_NUMBER = r"\(?(?:\d{1,2}|[a-h])[.)](?=\h)"
-_LINE_OPENING = r"(?m)^[\h#*/;%!>-]*+"
+_COMMENT_MARKS = r"[\h#*/;%!>-]*+"
+_IGNORED = f"(?m)^{_COMMENT_MARKS}(?:{_COPYRIGHT_LINE}|{_LIST_NUMBER})"
 
 # Up to this many digests, some 100 MB, are sent to every executor; more are joined by shuffle.
 _BROADCAST_DIGESTS = 1_000_000
@@ -65,7 +66,8 @@ def scan_licenses(docs: DataFrame, known: DataFrame) -> DataFrame:
     """
     canonical = F.replace(canonical_lines(text()), F.lit("\n"))
     wordings = known.select("license", canonical.alias("unit")).where("unit != ''").dropna()
-    digests = materialize(wordings.select("license", F.sha2("unit", 256).alias("digest")).distinct())
+    digest = F.sha2("unit", 256).alias("digest")
+    digests = materialize(wordings.select("license", digest).distinct())
     if digests.count() <= _BROADCAST_DIGESTS:
         digests = F.broadcast(digests)
 
@@ -76,7 +78,7 @@ def scan_licenses(docs: DataFrame, known: DataFrame) -> DataFrame:
     distinct_units = F.array_distinct(F.concat(whole, paragraphs, F.split("col", "\n")))
     units = forms.select(*ROW, F.posexplode(distinct_units).alias("place", "unit"))
     is_whole = F.col("place") == 0
-    hashed = units.select(*ROW, "place", F.sha2("unit", 256).alias("digest"))
+    hashed = units.select(*ROW, "place", digest)
     return (
         skew_join(hashed, digests, ["digest"], "left")
         .where(is_whole | F.isnotnull("license"))
@@ -92,7 +94,7 @@ def scan_licenses(docs: DataFrame, known: DataFrame) -> DataFrame:
 
 def canonical_lines(value: Column) -> Column:
     """Only the letters and digits that matter, in lower case, and the line feeds between them."""
-    plain = F.regexp_replace(F.lower(value), f"{_LINE_OPENING}(?:{_COPYRIGHT_LINE}|{_LIST_NUMBER})", "")
+    plain = F.regexp_replace(F.lower(value), _IGNORED, "")
     for variant, spelling in EQUIVALENT_SPELLINGS.items():
         plain = F.replace(plain, F.lit(variant), F.lit(spelling))
     return F.regexp_replace(F.replace(plain, F.lit(" ")), r"[^\p{L}\p{N}\n]+", "")

@@ -52,8 +52,9 @@ def pack(
     def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         made = 0
         for block in bounded(batches, size=block_bytes):
-            ids = tokenizer.encode(block["text"])
-            ids = Ragged(np.insert(ids.values, ids.offsets[1:], end_id), offsets_of(ids.lengths + 1))
+            bare = tokenizer.encode(block["text"])
+            ended = np.insert(bare.values, bare.offsets[1:], end_id)
+            ids = Ragged(ended, offsets_of(bare.lengths + 1))
             windows = plan_sequences(ids.lengths.tolist(), capacity, spare)
             first = (block["partition"][0].as_py() << _NUMBER_BITS) + made
             made += len(windows)

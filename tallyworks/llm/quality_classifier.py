@@ -59,7 +59,7 @@ class QualityModel:
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """``doc_id`` and ``score`` of every row, without a shuffle. A null text scores as an empty one."""
+    """``doc_id`` and ``score`` of every row, without a shuffle. A null text counts as empty."""
 
     def score_batch(batch: pa.RecordBatch) -> Columns:
         return [batch["doc_id"], model.score(batch["text"])]

@@ -9,6 +9,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyworks.functions.numbers import holds
 from tallyworks.llm.robust_covariance import chi_square_quantile, robust_estimates, squared_distance
 from tallyworks.llm.text_statistics import text_statistics
 from tallyworks.llm.texts import ROW, doc_id, text, text_hash, with_row_key
@@ -61,8 +62,8 @@ def judge_documents(
     fits = robust_estimates(rows.where("NOT base_failed"), dimensions, _STEPS, support)
     distance = F.when(~F.col("base_failed"), F.sqrt(squared_distance(dimensions)))
     limit = chi_square_quantile(1 - false_alarms, dimensions) ** 0.5
-    judged = skew_join(rows, fits, ["group"], "left").select(*rows.columns, distance.alias("distance"))
-    return judged.withColumn("kept", F.coalesce(F.col("distance") <= limit, F.lit(False))).drop("point")
+    verdict = (distance.alias("distance"), holds(distance <= limit).alias("kept"))
+    return skew_join(rows, fits, ["group"], "left").select(*rows.drop("point").columns, *verdict)
 
 
 def drop_outliers(docs: DataFrame, **settings) -> DataFrame:

@@ -35,7 +35,9 @@ FROM words LEFT JOIN kept USING (doc_id)
 
 TEXT_COUNTS = rf"""
 WITH {_WORDS}, {_windows(8)},
-twins AS (SELECT doc_id, start FROM windows QUALIFY count(*) OVER (PARTITION BY doc_id, phrase) > 1),
+twins AS (
+    SELECT doc_id, start FROM windows QUALIFY count(*) OVER (PARTITION BY doc_id, phrase) > 1
+),
 covered AS (
     SELECT doc_id, count(DISTINCT place) AS n_covered
     FROM (SELECT doc_id, unnest(range(start, start + 8)) AS place FROM twins)

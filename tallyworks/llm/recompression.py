@@ -50,8 +50,8 @@ def anchors(symbols: Symbols, n_words: int, window: int) -> np.ndarray:
     The highest symbol is the one that spans most words. Ties go by name, round and position,
     all of which are the same in equal windows.
     """
-    height = np.minimum(symbols.span, 0x7FF).astype(np.int64) << 20 | (symbols.name >> 44).view("i8")
-    offer = height << 32 | np.arange(len(height))
+    span, name = np.minimum(symbols.span, 0x7FF).astype(np.int64), symbols.name >> 44
+    offer = span << 52 | name.view(np.int64) << 32 | np.arange(len(span))
     first = np.maximum(symbols.high - window, 0)
     count = symbols.low + 1 - first
 

@@ -84,7 +84,8 @@ def chi_square_quantile(probability: float, freedom: int) -> float:
     low, high = 0.0, 100.0 + 10 * freedom
     for _ in range(60):
         middle = (low + high) / 2
-        low, high = (middle, high) if chi_square_cdf(middle, freedom) < probability else (low, middle)
+        is_below = chi_square_cdf(middle, freedom) < probability
+        low, high = (middle, high) if is_below else (low, middle)
     return high
 
 

@@ -54,7 +54,7 @@ class PieceModel:
         crosses_words = any(" " in text.lstrip(" ") for text in pieces)
         probed = self.encode(pa.array([_PROBE]), add_ends=False).values.tolist()
         if crosses_words or library.unk_id() in self._byte_ids or probed != library.encode(_PROBE):
-            raise ValueError(f"{path} is not a byte-fallback BPE model with the identity normaliser.")
+            raise ValueError(f"{path} is not a byte-fallback BPE model without normalisation.")
 
     def encode(self, texts: pa.Array, add_ends: bool = True) -> Ragged:
         """The ids of each text, with ``add_ends`` between the begin and the end id."""

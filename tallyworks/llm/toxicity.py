@@ -79,9 +79,7 @@ class ToxicityModel:
     leak: float
 
     @classmethod
-    def fit(
-        cls, sample: pa.Table, penalty: float = 0.3, evidence: float = 3.0
-    ) -> "ToxicityModel":
+    def fit(cls, sample: pa.Table, penalty: float = 0.3, evidence: float = 3.0) -> "ToxicityModel":
         """Fit on the ``text`` and ``label`` of a ``labelled_sample``.
 
         A feature takes part if it occurs in more toxic texts than chance would have it, by
@@ -192,8 +190,9 @@ def _suspects(batches: list[pa.RecordBatch], evidence: float) -> np.ndarray:
     for batch in batches:
         split = Sentences(batch["text"])
         texts = np.repeat(np.arange(len(batch)), split.words.counts)
+        toxic = batch["label"].take(texts)
         for features in split.features[:, split.places]:
-            uses = pa.table({"text": texts, "feature": features, "toxic": batch["label"].take(texts)})
+            uses = pa.table({"text": texts, "feature": features, "toxic": toxic})
             once = uses.group_by(uses.column_names, use_threads=False).aggregate([])
             sums = [("toxic", "sum"), ("toxic", "count")]
             tallies.append(once.group_by("feature", use_threads=False).aggregate(sums))

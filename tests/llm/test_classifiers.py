@@ -114,7 +114,8 @@ def test_odd_rows_are_scored_by_their_text_alone(request, spark, kind, score):
     result = score(with_clashing_columns(documents(spark, rows)), model).collect()
     scores = [row.score for row in result]
     assert [row.doc_id for row in result] == [doc_id for doc_id, _ in rows]
-    assert scores == scores[::-1] and scores[0] == scores[1] and 0 <= min(scores) <= max(scores) <= 1
+    assert scores == scores[::-1] and scores[0] == scores[1]
+    assert 0 <= min(scores) <= max(scores) <= 1
     assert score(documents(spark, []), model).count() == 0
 
 

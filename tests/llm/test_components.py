@@ -9,7 +9,8 @@ from tests.llm.support import smallest_reachable
 
 
 def expected_roots(count: int, links: list[tuple]) -> dict[int, int]:
-    return {node: root for node, root in enumerate(smallest_reachable(count, links)) if node != root}
+    roots = smallest_reachable(count, links)
+    return {node: root for node, root in enumerate(roots) if node != root}
 
 
 @given(st.lists(st.tuples(st.integers(0, 30), st.integers(0, 30))))

@@ -55,11 +55,13 @@ def test_links_and_components_match_brute_force(spark, like_a_cluster):
     while len(chain) < 12:
         chain.append(at_cosine(rng, chain[-1], 0.97))
     crowd = at_cosine(rng, np.repeat(singles[1:2], 150, axis=0), 0.99)
-    inside, outside = at_cosine(rng, singles[2:22], 0.950001), at_cosine(rng, singles[22:42], 0.9499)
+    inside = at_cosine(rng, singles[2:22], 0.950001)
+    outside = at_cosine(rng, singles[22:42], 0.9499)
     vectors = np.vstack([singles, *chain, crowd, crowd[:40], inside, outside, 7 * singles[50:60]])
     rng.shuffle(vectors)
     table = spark.createDataFrame(list(enumerate(vectors.tolist())), EMBEDDINGS)
-    assert sorted(map(tuple, near_duplicates(table, block_size=32).collect())) == brute_force(vectors)
+    result = near_duplicates(table, block_size=32).collect()
+    assert sorted(map(tuple, result)) == brute_force(vectors)
 
 
 def test_odd_rows(spark):

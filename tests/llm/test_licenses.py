@@ -41,16 +41,19 @@ def test_entire_texts_match_however_they_are_set(spark):
 
 def test_notices_and_headers_inside_a_long_document(spark):
     body = prose(random.Random(1), 100_000)
-    text = f"{TEXTS['MPL-2.0']}\n \n{body}\nLicensed under CC BY-SA 4.0.\nSPDX-License-Identifier: ISC"
+    notices = "Licensed under CC BY-SA 4.0.\nSPDX-License-Identifier: ISC"
+    text = f"{TEXTS['MPL-2.0']}\n \n{body}\n{notices}"
     mention = "Whether it was released under the MIT License is unknown."
-    assert scan(spark, [text, mention]) == {0: (None, ["CC-BY-SA-4.0", "ISC", "MPL-2.0"]), 1: (None, [])}
+    found = scan(spark, [text, mention])
+    assert found == {0: (None, ["CC-BY-SA-4.0", "ISC", "MPL-2.0"]), 1: (None, [])}
 
 
 def test_odd_rows_match_nothing_and_repeats_count_once(spark):
     rows = [*enumerate([*ODD_TEXTS, "Copyright 2020 Example"]), (None, "x"), (4, "one"), (4, "two")]
     result = scan_licenses(documents(spark, rows), known_licenses(spark)).collect()
     assert len(result) == len(set(rows))
-    assert all((row.text_license, row.licenses, len(row.digest)) == (None, [], 64) for row in result)
+    for row in result:
+        assert (row.text_license, row.licenses, len(row.digest)) == (None, [], 64)
     assert scan(spark, []) == {}
 
 

@@ -52,7 +52,8 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
     packed = Counter()
     for piece in pieces:
         packed[piece.doc_id] += piece.length
-    assert packed == {piece.doc_id: piece.doc_tokens for piece in pieces} and set(packed) == set(texts)
+    assert packed == {piece.doc_id: piece.doc_tokens for piece in pieces}
+    assert set(packed) == set(texts)
 
 
 def test_empty_table_passes_through_all_stages(spark, sample, tmp_path):

@@ -48,7 +48,8 @@ def brute_force(value: str | None) -> dict[str, int]:
 def test_statistics_match_brute_force(spark):
     rng = random.Random(1)
     long = prose(rng, 100_000)
-    texts = [*ODD_TEXTS, "a\n\n \n \na\na \na\r\n#*$%&|<>", "x " * 8, "x " * 9, f"{long} {long[:999]}"]
+    texts = [*ODD_TEXTS, "a\n\n \n \na\na \na\r\n#*$%&|<>", "x " * 8, "x " * 9]
+    texts.append(f"{long} {long[:999]}")
     texts += ["".join(rng.choices(["a ", "b ", "a\n"], k=rng.randrange(60))) for _ in range(200)]
     result = documents(spark, texts).select(text_statistics(text()))
     assert [row[0].asDict() for row in result.collect()] == list(map(brute_force, texts))
@@ -68,7 +69,8 @@ def test_fit_is_the_subset_of_least_determinant(spark, like_a_cluster):
         for name, far in (("a", 5000), ("b", -4000))
     }
     rows = [(name, point.tolist()) for name, points in groups.items() for point in points]
-    table = spark.createDataFrame(rows + [("equal", [1, 2, 3])] * 3, "group string, point array<int>")
+    rows += [("equal", [1, 2, 3])] * 3
+    table = spark.createDataFrame(rows, "group string, point array<int>")
     fits = {row.group: row for row in robust_estimates(table, 3, least_spread=2).collect()}
 
     shrinkage = 2 * chi_square_cdf(chi_square_quantile(0.5, 3), 5)

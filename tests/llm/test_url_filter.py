@@ -26,7 +26,7 @@ def judge(spark, rows, outcomes=(), rules=queries.URL_RULES):
 def test_longest_rule_wins_on_odd_urls(spark):
     deep = "a." * 20_000 + "net"
     cases = {
-        "https://A.B.Example.NET/en/x?y#z": ("a.b.example.net", "/en/x", "example.net/en/", "allow"),
+        "http://A.B.Example.NET/en/x?y#z": ("a.b.example.net", "/en/x", "example.net/en/", "allow"),
         "http://example.net/EN/": ("example.net", "/EN/", "net/", "block"),
         "http://badexample.net/en/": ("badexample.net", "/en/", "net/", "block"),
         "http://example.net?/en/": ("example.net", "", None, "allow"),
