@@ -1,13 +1,13 @@
 """Allowing and blocking web pages by rules and by their host's reputation, without any Python."""
 
 import string
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.llm.host_reputation import host_reputation
+from tallyworks.llm.host_reputation import PUBLIC_SUFFIXES, host_reputation
 from tallyworks.llm.texts import SPACE, doc_id, text
 from tallyworks.operators.frames import skew_join
 
@@ -23,6 +23,7 @@ def judge_urls(
     outcomes: DataFrame,
     max_bad_rate: float = 0.5,
     confidence: float = 0.95,
+    public_suffixes: Sequence[str] = PUBLIC_SUFFIXES,
 ) -> DataFrame:
     """``page_id``, ``host``, ``path``, ``rule``, ``verdict`` and the host's rates, for every row.
 
@@ -42,7 +43,7 @@ def judge_urls(
         .groupBy("host")
         .agg(F.count("bad").alias("labelled"), F.count_if("bad").alias("bad"))
     )
-    hosts = host_reputation(tallies, confidence)
+    hosts = host_reputation(tallies, confidence, public_suffixes)
     hosts = hosts.join(_rules_by_host(hosts, rules), "host", "left")
 
     fitting = F.array_max(F.filter("rules", lambda rule: F.col("path").startswith(rule["path"])))
