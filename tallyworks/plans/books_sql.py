@@ -31,7 +31,7 @@ STEPS = {
         FROM adjustments GROUP BY invoice_id""",
     "postings": """
         SELECT invoice_id, payment_date AS booked, payment_date, payment_amount,
-            NULL AS adjustment_type, NULL AS adjustment_amount
+            NULL::VARCHAR AS adjustment_type, NULL::DECIMAL(18, 2) AS adjustment_amount
         FROM payments
         UNION ALL
         SELECT invoice_id, adjustment_date, NULL, NULL, adjustment_type, adjustment_amount

@@ -148,8 +148,8 @@ RECEIVABLES_ROLL_FORWARD = statement(
         closing_balance - invoiced_amount - adjusted + paid_amount AS opening_balance
     FROM monthly""",
     entries="""
-        SELECT customer_id, booked, NULL AS invoice_amount, payment_amount, adjustment_type,
-            adjustment_amount
+        SELECT customer_id, booked, NULL::DECIMAL(18, 2) AS invoice_amount, payment_amount,
+            adjustment_type, adjustment_amount
         FROM postings JOIN trusted USING (invoice_id)
         UNION ALL
         SELECT customer_id, invoice_date, invoice_amount, NULL, NULL, NULL FROM trusted""",
