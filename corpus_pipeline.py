@@ -7,6 +7,7 @@ All but the last return the columns of ``documents``. Run it as
 """
 
 import argparse
+import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,10 @@ from pyspark.sql import functions as F
 from tallyworks.llm import quality_rules, queries, simhash, substring_dedup
 from tallyworks.llm.quality_classifier import QualityModel, drop_low_quality
 from tallyworks.session import get_session
-from tallyworks.sources.scratch import new_folder, scratch_scope
+from tallyworks.sources.scratch import name_local_folder, new_folder, scratch_scope
+
+# On one machine the script also runs without a checkpoint folder. A cluster must have one.
+name_local_folder(tempfile.gettempdir())
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
