@@ -49,7 +49,7 @@ def train_late_payment_model(
     winner, predictions, metrics = hold_contest(split, partitions, forest_rows)
     run_together(
         spark,
-        partial(store.write, PREDICTIONS, outreach.riskiest_first(predictions)),
+        partial(store.write, PREDICTIONS, predictions.orderBy(outreach.riskiest_first())),
         partial(winner.save, spark, store.path(MODEL)),
     )
 

@@ -55,7 +55,7 @@ def export_star_schema(
     )
     star.require_integrity(tables)
     export = FORMATS[file_format](spark, store.path(FOLDER))
-    ranked = outreach.riskiest_first(tables[RISK_FACT])
+    ranked = tables[RISK_FACT].orderBy(outreach.riskiest_first())
     export.write_all({**tables, RISK_FACT: ranked, "dim_aging_bucket": star.aging_buckets(spark)})
     files.write_json(spark, _manifest_path(output_dir), {"format": file_format})
     return export.write_report(REPORT, star.star_summary(tables))

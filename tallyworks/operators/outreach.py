@@ -59,11 +59,6 @@ def with_priority(predictions: DataFrame, threshold: float = PRIORITY_THRESHOLD)
     )
 
 
-def riskiest_first(predictions: DataFrame) -> DataFrame:
-    """Predictions in the order in which collections should work through them."""
-    return predictions.orderBy(F.desc(PROBABILITY), "invoice_id")
-
-
 def collection_risk(predictions: DataFrame, threshold: float = PRIORITY_THRESHOLD) -> DataFrame:
     """Saved predictions with a priority label and a portfolio-wide percentile."""
     labelled = with_priority(predictions, threshold)
