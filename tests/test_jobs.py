@@ -84,7 +84,7 @@ def test_second_run_finishes_the_work_and_leaves_earlier_files_alone(run, awkwar
         f"FROM ({late_payment_sql.CHRONOLOGICAL_SPLIT}) WHERE split = 'test'",
         outreach_sql.THRESHOLD_TABLE,
         anomalies_sql.ANOMALY_FEATURES,
-        cash_flow_sql.RECURSIVE_BASELINE_FORECAST,
+        cash_flow_sql.WEEKLY_CASH_FLOW,
         dashboard_sql.DIM_DATE,
     ]
     sizes = [len(expected_rows(sql, awkward)) for sql in outputs]
