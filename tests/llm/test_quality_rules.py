@@ -5,7 +5,6 @@ from itertools import combinations
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from tallyworks.llm import queries, queries_sql
 from tallyworks.llm.quality_rules import drop_outliers, judge_documents
