@@ -106,14 +106,11 @@ class Ragged:
     def lengths(self) -> np.ndarray:
         return np.diff(self.offsets)
 
-    @property
-    def owners(self) -> np.ndarray:
-        """The row of every value."""
-        return np.repeat(np.arange(len(self)), self.lengths)
-
     def sums(self) -> np.ndarray:
         """The sum of each row, which does not depend on the other rows of the batch."""
-        return np.bincount(self.owners, self.values, len(self)).astype(float, copy=False)
+        sums, filled = np.zeros(len(self)), np.flatnonzero(self.lengths)
+        sums[filled] = np.add.reduceat(self.values, self.offsets[filled])
+        return sums
 
     def take(self, rows: np.ndarray) -> "Ragged":
         lengths = self.lengths[rows]

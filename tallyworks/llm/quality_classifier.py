@@ -105,8 +105,10 @@ def log_count_ratios(
 ) -> np.ndarray:
     """Per feature, the log of its smoothed share of the good counts over that of the bad."""
     of_good = np.repeat(good, grams.lengths)
-    classes = (grams.values[of_good], grams.values[~of_good])
-    counts = np.array([np.bincount(features, minlength=_FEATURES) for features in classes])
+    counts = np.zeros((2, _FEATURES), np.int64)
+    for side, in_class in zip(counts, (of_good, ~of_good)):
+        for part in np.array_split(grams.values[in_class], len(in_class) // _FEATURES + 1):
+            side += np.bincount(part, minlength=_FEATURES)
     known = counts.sum(axis=0) >= min_count
     smoothed = counts[:, known] + smoothing
     shares = smoothed / smoothed.sum(axis=1, keepdims=True)
@@ -152,7 +154,8 @@ def _scaled(grams: Ragged, ratios: np.ndarray) -> np.ndarray:
     """The indicators times their ratios, each text's at unit length."""
     values = ratios[grams.values]
     lengths = np.sqrt(Ragged(values * values, grams.offsets).sums()).astype(np.float32)
-    return values / np.repeat(np.where(lengths > 0, lengths, 1), grams.lengths)
+    values /= np.repeat(np.where(lengths > 0, lengths, 1), grams.lengths)
+    return values
 
 
 def _shapes(words: pa.Array) -> np.ndarray:
