@@ -1,17 +1,19 @@
 """Removing the passages that an earlier document already holds, found by recompression.
 
 1. Recompression gives every window an anchor that equal windows share. Consecutive windows with
-   one anchor form a stretch, so one row is shuffled for some fifteen words.
+   one anchor form a stretch, so one row is shuffled for about a dozen words.
 2. Stretches meet by anchor. One that equals a stretch of an earlier document is a repeat as a
    whole. If all stretches of an anchor are equal, the earliest is clean.
 3. Where an anchor is shared but its stretches differ, as at the ends of a repeated passage, their
    windows are compared one by one.
 
 Stretches and windows are compared by 128-bit digests of their bytes. A batch settles what it can
-among its own rows and sends one document's rows to each group, so copies make no hot key.
+among its own rows and sends one row to each group, so neither copies nor a text that repeats
+itself make a hot key.
 """
 
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -37,13 +39,25 @@ from tallyworks.llm.texts import ROW, Columns, doc_id, map_batches, quoted, text
 from tallyworks.operators.frames import skew_join
 from tallyworks.sources.scratch import materialize
 
-_FOUND = "doc_id long, text_hash long, first int, count int, digest binary, beaten boolean"
+_FOUND = "doc_id long, text_hash long, firsts array<int>, count int, digest binary, beaten boolean"
 _CLEANED = (
     "doc_id long, text string, n_words long, n_removed long, "
     "removed array<struct<start: long, length: long>>"
 )
 
 
+class _Found(NamedTuple):
+    """A row per text and content: its columns, and one of its stretches and the content by number.
+
+    A row is beaten if an earlier document of the batch has the same content.
+    """
+
+    columns: Columns
+    stretches: np.ndarray
+    contents: np.ndarray
+    beaten: np.ndarray
+
+
 def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
     """Remove each word under a window of words that also starts in a document with a smaller id.
 
@@ -97,18 +111,21 @@ def without_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
 def _judge_stretches(stretches: DataFrame) -> DataFrame:
     """Per document, the stretches that are ``repeats`` and those that remain ``doubts``."""
     # What its own batch has settled goes into a group of its own.
-    rows = stretches.withColumn("apart", F.when(~F.col("delegate"), F.hash(*ROW, "first")))
+    rows = stretches.withColumn("apart", F.when(~F.col("delegate"), F.hash(*ROW)))
     anchor = Window.partitionBy("anchor", "apart")
     equal = Window.partitionBy("anchor", "apart", "digest")
     differ = F.min("digest").over(anchor) != F.max("digest").over(anchor)
     judged = rows.repartition("anchor", "apart").select(
         *ROW,
-        F.struct("first", "count").alias("stretch"),
+        "firsts",
+        "count",
         (F.col("beaten") | (F.col("doc_id") > F.min("doc_id").over(equal))).alias("repeated"),
         (F.max("contested").over(anchor) | differ).alias("contested"),
     )
     return (
         judged.where("repeated OR contested")
+        .withColumn("first", F.explode("firsts"))
+        .withColumn("stretch", F.struct("first", "count"))
         .groupBy(*ROW)
         .agg(
             F.collect_set(F.when(F.col("repeated"), F.col("stretch"))).alias("repeats"),
@@ -120,7 +137,8 @@ def _judge_stretches(stretches: DataFrame) -> DataFrame:
 def _repeated_windows(windows: DataFrame) -> DataFrame:
     equal = Window.partitionBy("digest", F.when(F.col("beaten"), F.col("doc_id")))
     later = F.col("beaten") | (F.col("doc_id") > F.min("doc_id").over(equal))
-    return windows.withColumn("later", later).where("later").select(*ROW, "first", "count")
+    repeated = windows.withColumn("later", later).where("later")
+    return repeated.select(*ROW, F.explode("firsts").alias("first"), "count")
 
 
 def _find_stretches(batch: pa.RecordBatch, window: int) -> Columns:
@@ -141,19 +159,19 @@ def _find_stretches(batch: pa.RecordBatch, window: int) -> Columns:
     named = map(xxhash.xxh3_64_intdigest, phrases.between(low, high), name.tolist())
     anchor = np.fromiter(named, np.uint64, len(first)).view(np.int64)
 
-    found, ids, contents, beaten = _describe(batch, words, phrases, first, count, window)
-    _, speakers, groups = np.unique(anchor, return_index=True, return_inverse=True)
+    found, rows, contents, beaten = _describe(batch, words, phrases, first, count, window)
+    _, speakers, groups = np.unique(anchor[rows], return_index=True, return_inverse=True)
     contested = np.bincount(groups, contents != contents[speakers][groups])[groups] > 0
     # Of stretches that differ here already, one is enough to tell the other batches so.
-    delegate = np.where(contested, speakers[groups] == np.arange(len(ids)), ~beaten)
-    return [*found, anchor, contested, delegate]
+    delegate = np.where(contested, speakers[groups] == np.arange(len(rows)), ~beaten)
+    return [*found, anchor[rows], contested, delegate]
 
 
 def _find_windows(batch: pa.RecordBatch, window: int) -> Columns:
     batch = _distinct_rows(batch.filter(pc.is_valid(batch["doubts"])))
     words = Words(batch["text"])
     first = ranges(*_stretches_in(batch["doubts"], words))
-    return _describe(batch, words, Phrases(words), first, np.ones_like(first), window)[0]
+    return _describe(batch, words, Phrases(words), first, np.ones_like(first), window).columns
 
 
 def _distinct_rows(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -170,20 +188,21 @@ def _describe(
     first: np.ndarray,
     count: np.ndarray,
     window: int,
-) -> tuple[Columns, np.ndarray, np.ndarray, np.ndarray]:
-    """The rows for these stretches; then their ids, a number per content, and which are beaten.
-
-    A stretch is beaten if an earlier document of the batch holds an equal one.
-    """
-    texts = words.text_of(first)
+) -> _Found:
     spelled = phrases.between(first, first + count + window - 1)
-    digests = pa.array(list(map(xxhash.xxh3_128_digest, spelled)), pa.binary())
-    uniques, contents = distinct(digests)
-    ids, hashes = (batch[name].to_numpy()[texts] for name in ROW)
-    earliest = np.full(len(uniques), np.iinfo(np.int64).max)
+    digests, contents = distinct(pa.array(list(map(xxhash.xxh3_128_digest, spelled)), pa.binary()))
+    texts, order = words.text_of(first), np.argsort(contents, kind="stable")
+    edges = run_offsets(contents[order], texts[order])
+    firsts = Ragged((first - words.offsets[texts])[order], edges).to_lists()
+
+    rows = order[edges[:-1]]
+    contents = contents[rows]
+    ids, hashes = (batch[name].to_numpy()[texts[rows]] for name in ROW)
+    earliest = np.full(len(digests), np.iinfo(np.int64).max)
     np.minimum.at(earliest, contents, ids)
     beaten = ids > earliest[contents]
-    return [ids, hashes, first - words.offsets[texts], count, digests, beaten], ids, contents, beaten
+    columns = [ids, hashes, firsts, count[rows], digests.take(contents), beaten]
+    return _Found(columns, rows, contents, beaten)
 
 
 def _stretches_in(lists: pa.Array, words: Words) -> tuple[np.ndarray, np.ndarray]:
