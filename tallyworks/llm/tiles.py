@@ -17,7 +17,7 @@ from tallyworks.llm.texts import Columns, map_partitions
 from tallyworks.operators.frames import skew_join
 
 BUCKET = ["table", "bucket"]
-BLOCK_SIZE = 256
+BLOCK_SIZE = 1024
 
 _TILE = [*BUCKET, "low_block", "high_block"]
 
