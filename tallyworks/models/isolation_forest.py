@@ -71,15 +71,21 @@ def _point(columns: Sequence[str]) -> Column:
 def _offers(rows: DataFrame, key: str, row_count: int, seed: int) -> DataFrame:
     """For each ``tree``, a few more random rows than it needs, ordered by ``draw`` and ``hash``.
 
-    Every row is hashed to one of as many slots as there are rows, and each tree draws slots of
-    its own. That table has the same size for any input, so it is safe to broadcast.
+    Every row is hashed to one of as many slots as there are rows. Each tree visits slots of its
+    own, from a random start with a random stride that never comes back to a slot. That table has
+    the same size for any input, so it is safe to broadcast.
     """
     slots = max(row_count, 1)
     wanted = min(slots, math.ceil(_SURPLUS * SAMPLE_ROWS))
-    random = np.random.default_rng([seed, TREES])
-    drawn = np.concatenate([random.choice(slots, wanted, replace=False) for _ in range(TREES)])
-    tree, draw = np.divmod(np.arange(len(drawn), dtype=np.int32), wanted)
-    draws = rows.sparkSession.createDataFrame(pa.table({"tree": tree, "draw": draw, "slot": drawn}))
+    start, stride = np.random.default_rng([seed, TREES]).integers(slots, size=(2, TREES))
+    while (repeats := np.gcd(stride, slots) > 1).any():
+        stride += repeats
+    walks = pa.table({"tree": np.arange(TREES, dtype=np.int32), "start": start, "stride": stride})
+    draws = (
+        rows.sparkSession.createDataFrame(walks)
+        .withColumn("draw", F.explode(F.sequence(F.lit(0), F.lit(wanted - 1))))
+        .selectExpr("tree", "draw", f"(start + draw * stride) % {slots} AS slot")
+    )
     hashed = rows.withColumn("hash", F.xxhash64(F.lit(seed), key)).drop(key)
     return hashed.withColumn("slot", F.pmod("hash", F.lit(slots))).join(F.broadcast(draws), "slot")
 
