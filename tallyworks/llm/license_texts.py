@@ -1,4 +1,4 @@
-"""The standard wording of common short licences, licence headers and one-line notices.
+"""The standard wording of common short licences, headers and notices, and digests of long ones.
 
 Licences are named by their SPDX identifiers. Copyright lines are left out, since matching
 ignores them.
@@ -79,6 +79,30 @@ TEXTS = {
     "LicenseRef-All-Rights-Reserved": "All rights reserved.",
 }
 
+# What ``licenses.license_digests`` gives for the published texts of long licences. Where there
+# are two, the second is of the text up to END OF TERMS AND CONDITIONS, without the appendix.
+LONG_TEXT_DIGESTS = [
+    ("Apache-2.0", "465c0b1710f277ed651a3b35aacd3e49cb686e679f396dd77faef754769697c8"),
+    ("Apache-2.0", "108472c690cd6c30d0f89b9d8902ac6eae5a43c1cf01710dc5389b04dada733a"),
+    ("Artistic-1.0-Perl", "e1fa9a11cce5cc6214496f02833af373a6b77897fa3287b804c2488f505d058c"),
+    ("CC0-1.0", "d9bede14bc6733252a6af0f8346469b64bd8b813a3c2c22eef6459a3ab2ecf51"),
+    ("GFDL-1.2-only", "14e38fe255b8c3b46e4ef8f98d5e1b93ab1b52177615c0853879e38309be705c"),
+    ("GFDL-1.3-only", "c956c133b63da8eb5d66d4eadf1d9bc9c7adbdb4faaa4d86fa7deb7864c519c4"),
+    ("GPL-1.0-only", "415e1cbe182c8e01d8eef529a7989e725e12684f9996e71989919c2c294624d8"),
+    ("GPL-1.0-only", "a55397f8727ae7acc389584246534d95bed1ac7c8d39baeafa4eccdb4c20637b"),
+    ("GPL-2.0-only", "8e82fba5a143a26bc28aa8637f3d6d50d4e1a5f2148954b0cd670a0b2e1632ae"),
+    ("GPL-2.0-only", "f7eff6292492707fab3a3277d4686cf29741010e825652bc6290276be5f88017"),
+    ("GPL-3.0-only", "b689a527ff3330ae8fefb6c4db95a9e7c8268acb7d9938fae86558fb2dfd560e"),
+    ("GPL-3.0-only", "7fcd902aa0da0d6989674f01ac9882fb3e8c4fe407ed1a8282b525465b261903"),
+    ("LGPL-2.0-only", "9c605ac1baafe7fecfa5992647a430501a3e1d758205af8d28443f7b487d6cd4"),
+    ("LGPL-2.0-only", "8e47f47c0d29da672548a42b493f9daa7feda94b5e786242cf6886d175bd5674"),
+    ("LGPL-2.1-only", "c3eb20dce867ac44c490f1c9e22a60be1d3e3d7a14e446559b536ed01e99edce"),
+    ("LGPL-2.1-only", "0ee3efb78dfadae0e3b326d8c0d94336441c1fe32fbd6fbdbc4e4e87750bb6d9"),
+    ("LGPL-3.0-only", "a998df015deafedebb3ccb9677c0a7656a455b5b9aac95fb4356cdc13ef54d98"),
+    ("MPL-1.1", "4f5b1f698b043ceeef2571345293dbfb84bd53d5d3ce0401781310653bc7d08c"),
+    ("MPL-2.0", "86def89f6c27e0d338c450dcb879a9cb010f8115eadfcaf3b374f338af6f9723"),
+]
+
 # What notices call each licence, besides its identifier.
 NAMES = {
     "MIT": ["MIT License"],
@@ -108,14 +132,22 @@ _VERBS = ("licensed under", "released under", "distributed under")
 _ARTICLES = ("", "a", "the", "the terms of the")
 
 
-def standard_wordings() -> list[tuple[str, str]]:
-    """Pairs of an identifier and a wording: each text, also under its title, and each notice."""
+def short_texts() -> list[tuple[str, str]]:
+    """Pairs of an identifier and a wording: each text, also under its title, and each SPDX tag."""
     wordings = list(TEXTS.items())
     for identifier, names in NAMES.items():
-        notices = product(_SUBJECTS, _VERBS, _ARTICLES, [identifier, *names])
-        wordings += [(identifier, " ".join(parts)) for parts in notices]
         wordings.append((identifier, f"SPDX-License-Identifier: {identifier}"))
         if identifier in TEXTS:
             titles = (names[0], f"The {names[0]}", f"The {names[0]} ({identifier})")
             wordings += [(identifier, f"{title}\n{TEXTS[identifier]}") for title in titles]
     return wordings
+
+
+def notice_openings() -> list[str]:
+    """Every way in which a one-line notice leads up to the licence's name."""
+    return [" ".join(parts) for parts in product(_SUBJECTS, _VERBS, _ARTICLES)]
+
+
+def notice_names() -> list[tuple[str, str]]:
+    """Pairs of an identifier and what a notice may call that licence."""
+    return [(known, name) for known, names in NAMES.items() for name in (known, *names)]

@@ -7,12 +7,11 @@ lines, which finds a header or notice inside a longer document. Any other change
 different text and does not match.
 """
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.llm.license_texts import standard_wordings
-from tallyworks.llm.texts import ROW, doc_id, text, text_hash
+from tallyworks.llm import license_texts
+from tallyworks.llm.texts import ROW, doc_id, literal_table, text, text_hash
 from tallyworks.operators.frames import skew_join
 from tallyworks.sources.scratch import materialize
 
@@ -45,15 +44,26 @@ _BROADCAST_DIGESTS = 1_000_000
 
 
 def known_licenses(spark: SparkSession, folder: str | None = None) -> DataFrame:
-    """The ``license`` and ``text`` of the standard wordings, and of each file in ``folder``.
+    """The ``license`` and ``digest`` of the standard wordings, and of each file in ``folder``.
 
     A file is named for its licence, with or without ``.txt``, as in the SPDX licence list.
     """
-    known = spark.createDataFrame(pa.table(list(zip(*standard_wordings())), ["license", "text"]))
-    if folder is None:
-        return known
-    name = F.regexp_replace("_metadata.file_name", r"\.txt$", "")
-    return known.union(spark.read.text(folder, wholetext=True).select(name, "value"))
+    names = literal_table(spark, license_texts.notice_names(), "license", "name")
+    opened = names.withColumn("opening", F.explode(F.lit(license_texts.notice_openings())))
+    notices = opened.select("license", F.concat_ws(" ", "opening", "name"))
+    texts = literal_table(spark, license_texts.short_texts(), "license", "text").union(notices)
+    if folder is not None:
+        name = F.regexp_replace("_metadata.file_name", r"\.txt$", "")
+        texts = texts.union(spark.read.text(folder, wholetext=True).select(name, "value"))
+    long_texts = literal_table(spark, license_texts.LONG_TEXT_DIGESTS, "license", "digest")
+    return license_digests(texts).union(long_texts)
+
+
+def license_digests(texts: DataFrame) -> DataFrame:
+    """The ``license`` and canonical ``digest`` of each ``text`` that has any wording."""
+    canonical = F.replace(canonical_lines(text()), F.lit("\n"))
+    wordings = texts.select("license", canonical.alias("unit")).where("unit != ''")
+    return wordings.select("license", _digest())
 
 
 def scan_licenses(docs: DataFrame, known: DataFrame) -> DataFrame:
@@ -64,10 +74,7 @@ def scan_licenses(docs: DataFrame, known: DataFrame) -> DataFrame:
     line of it is. A null or empty text, or one of copyright lines alone, matches nothing. Rows
     that repeat both id and text are reported once.
     """
-    canonical = F.replace(canonical_lines(text()), F.lit("\n"))
-    wordings = known.select("license", canonical.alias("unit")).where("unit != ''").dropna()
-    digest = F.sha2("unit", 256).alias("digest")
-    digests = materialize(wordings.select("license", digest).distinct())
+    digests = materialize(known.select("license", "digest").dropna().distinct())
     if digests.count() <= _BROADCAST_DIGESTS:
         digests = F.broadcast(digests)
 
@@ -78,7 +85,7 @@ def scan_licenses(docs: DataFrame, known: DataFrame) -> DataFrame:
     distinct_units = F.array_distinct(F.concat(whole, paragraphs, F.split("col", "\n")))
     units = forms.select(*ROW, F.posexplode(distinct_units).alias("place", "unit"))
     is_whole = F.col("place") == 0
-    hashed = units.select(*ROW, "place", digest)
+    hashed = units.select(*ROW, "place", _digest())
     return (
         skew_join(hashed, digests, ["digest"], "left")
         .where(is_whole | F.isnotnull("license"))
@@ -98,3 +105,7 @@ def canonical_lines(value: Column) -> Column:
     for variant, spelling in EQUIVALENT_SPELLINGS.items():
         plain = F.replace(plain, F.lit(variant), F.lit(spelling))
     return F.regexp_replace(F.replace(plain, F.lit(" ")), r"[^\p{L}\p{N}\n]+", "")
+
+
+def _digest() -> Column:
+    return F.sha2("unit", 256).alias("digest")

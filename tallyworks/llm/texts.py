@@ -1,11 +1,12 @@
 """Columns of a document table, and running a function over its texts in bounded batches."""
 
+import json
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -60,6 +61,13 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def literal_table(spark: SparkSession, rows: Iterable[Sequence[str]], *names: str) -> DataFrame:
+    """A few rows of strings as one literal in the plan, so that no task needs Python for them."""
+    cells = F.from_json(F.lit(json.dumps(list(rows))), "array<array<string>>")
+    listed = spark.range(1, numPartitions=1).select(F.explode(cells).alias("cells"))
+    return listed.select([F.col("cells")[place].alias(name) for place, name in enumerate(names)])
+
+
 def bounded(
     batches: Iterable[pa.RecordBatch], column: str = "text", size: int = BATCH_BYTES
 ) -> Iterator[pa.RecordBatch]:

@@ -1,5 +1,6 @@
 import random
 import textwrap
+from pathlib import Path
 
 import pytest
 
@@ -14,6 +15,24 @@ from tests.llm.support import (
     with_clashing_columns,
 )
 
+# Where Debian keeps the full texts of common licences, and the licence in each file.
+SYSTEM_FOLDER = Path("/usr/share/common-licenses")
+SYSTEM_LICENSES = {
+    "Apache-2.0": "Apache-2.0",
+    "Artistic": "Artistic-1.0-Perl",
+    "CC0-1.0": "CC0-1.0",
+    "GFDL-1.2": "GFDL-1.2-only",
+    "GFDL-1.3": "GFDL-1.3-only",
+    "GPL-1": "GPL-1.0-only",
+    "GPL-2": "GPL-2.0-only",
+    "GPL-3": "GPL-3.0-only",
+    "LGPL-2": "LGPL-2.0-only",
+    "LGPL-2.1": "LGPL-2.1-only",
+    "LGPL-3": "LGPL-3.0-only",
+    "MPL-1.1": "MPL-1.1",
+    "MPL-2.0": "MPL-2.0",
+}
+
 
 def scan(spark, rows, folder=None) -> dict:
     docs = with_clashing_columns(documents(spark, rows))
@@ -39,6 +58,19 @@ def test_entire_texts_match_however_they_are_set(spark):
     assert [found[number][0] for number in range(len(variants))] == list(variants.values())
 
 
+@pytest.mark.skipif(not SYSTEM_FOLDER.is_dir(), reason="The system has no licence texts.")
+def test_long_licences_are_known_by_their_digests(spark):
+    variants = {}
+    for file, identifier in SYSTEM_LICENSES.items():
+        text = (SYSTEM_FOLDER / file).read_text()
+        terms = "".join(text.partition("END OF TERMS AND CONDITIONS")[:2])
+        reset = textwrap.indent(text.upper().replace("LICENSE", "LICENCE"), "# ")
+        variants |= dict.fromkeys([text, terms, reset.replace("\n", "\r\n")], identifier)
+        variants[text.replace(" not ", " ", 1)] = None
+    found = scan(spark, list(variants))
+    assert [found[number][0] for number in range(len(variants))] == list(variants.values())
+
+
 def test_notices_and_headers_inside_a_long_document(spark):
     body = prose(random.Random(1), 100_000)
     notices = "Licensed under CC BY-SA 4.0.\nSPDX-License-Identifier: ISC"
@@ -80,3 +112,4 @@ def test_notices_of_the_sample_corpus(spark, sample):
     assert dict(result.select("doc_id", "licenses").collect()) == expected
     assert any(expected.values())
     assert_runs_without_python(result)
+    assert_runs_without_python(known_licenses(spark))
