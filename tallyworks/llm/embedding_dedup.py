@@ -2,10 +2,12 @@
 
 Only ids are shuffled until a cell turns out to hold two vectors. Links are counted, and reduced
 to what connects the same vectors, inside the tasks, so the pairs of a large group never exist as
-rows. Its vectors are still compared with each other, in tiles all over the cluster.
+rows. The vectors of a crowded cell are gathered into balls, whose links are counted in bulk.
 """
 
+import math
 from collections.abc import Iterator
+from dataclasses import replace
 from functools import partial
 
 import numpy as np
@@ -14,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.llm.components import label_components, stars
+from tallyworks.llm.crowds import LINKS, ball_links, gather
 from tallyworks.llm.lattice import LatticeHash
 from tallyworks.llm.texts import Columns, map_partitions
 from tallyworks.llm.tiles import BLOCK_SIZE, BUCKET, Pairs, close_pairs, compare_in_tiles
@@ -33,12 +36,15 @@ def near_duplicates(
 
     No link has a cosine, in double precision, below ``min_cosine``. The default index finds over
     99.9% of the pairs right at that cosine, and more of the closer ones. ``component_id`` is the
-    smallest id that links reach, and a row is kept if that is its own.
+    smallest id that links reach, and a row is kept if that is its own. A task compares blocks of
+    about ``block_size`` vectors, and a cell that is home to more than that is crowded.
 
     A vector that is null, zero or empty, or holds a null or non-finite number, links with
     nothing, and neither do vectors of different lengths. Every row counts as a vector, so a
     repeated row links with its twin. A row without an id links too, but is never kept.
     """
+    if not -1 <= min_cosine <= 1:
+        raise ValueError("A cosine lies between -1 and 1.")
     rows = embeddings.select(F.col("vec_id").cast("long"), "embedding")
     finite = F.forall("embedding", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
     usable = F.coalesce(finite & F.exists("embedding", lambda x: x != 0), F.lit(False))
@@ -71,16 +77,35 @@ def _find_links(
 ) -> DataFrame:
     """Rows that tie a ``node`` to an ``other`` of its component and count some ``partners``."""
     vectors = nodes.select("node", "copies", "embedding")
-    probe = partial(_probe, min_cosine=min_cosine, index=index)
-    schema = "node long, table int, bucket long, is_home boolean"
-    members = materialize(map_partitions(spread(vectors), probe, schema))
-    cells = members.groupBy(*BUCKET).agg(
-        F.count("*").alias("size"), F.count_if("is_home").alias("residents")
-    )
-    meetings = cells.where("residents > 0 AND size > 1")
+    singles = vectors.withColumns({"body": F.col("node"), "in_ball": F.lit(False)})
+    at_home = _visits(singles, min_cosine, replace(index, probes=1))
+    homes = materialize(at_home.select(F.col("body").alias("node"), *BUCKET))
+    occupied = materialize(homes.groupBy(*BUCKET).agg(F.count("*").alias("residents")))
+
+    crowded, reach = occupied.where(F.col("residents") > block_size), math.sqrt(2 - 2 * min_cosine)
+    bodies, balls = (singles, None) if crowded.isEmpty() else gather(vectors, homes, crowded, reach)
+    visits = _visits(bodies, min_cosine, index)
+    members = materialize(skew_join(visits, occupied, BUCKET, "left_semi"))
+
+    alone = members.where("NOT in_ball").select(F.col("body").alias("node"), *BUCKET, "is_home")
+    cells = alone.groupBy(*BUCKET).agg(F.count("*").alias("size"), F.max("is_home").alias("home"))
+    meetings = cells.where("home AND size > 1")
     verify = partial(_verify, min_cosine=min_cosine, index=index)
-    schema = "node long, other long, partners long"
-    return compare_in_tiles(members, meetings, verify, schema, block_size, vectors)
+    links = compare_in_tiles(alone, meetings, verify, LINKS, block_size, vectors)
+    if balls is None:
+        return links
+
+    def compare(tile: pa.Table) -> pa.Table:
+        return _verify_guests(tile, min_cosine)
+
+    return links.unionByName(ball_links(bodies, balls, members, reach, compare, block_size))
+
+
+def _visits(vectors: DataFrame, min_cosine: float, index: LatticeHash) -> DataFrame:
+    """The cells that each vector probes, in the name of its ``body``."""
+    probe = partial(_probe, min_cosine=min_cosine, index=index)
+    schema = "body long, in_ball boolean, table int, bucket long, is_home boolean"
+    return map_partitions(spread(vectors.select("body", "in_ball", "embedding")), probe, schema)
 
 
 def _by_length(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
@@ -102,25 +127,43 @@ def _probe(
     for part in (batch[at : at + step] for batch in batches for at in range(0, len(batch), step)):
         for rows, vectors in _by_length(part):
             units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+            names = [rows[name].to_numpy(zero_copy_only=False) for name in ("body", "in_ball")]
             for table in range(index.tables):
                 cells = index.cells(units, table, min_cosine)
-                nodes = np.repeat(rows["node"].to_numpy(), cells.shape[1])
+                visitors = [np.repeat(column, cells.shape[1]) for column in names]
                 is_home = np.arange(cells.size) % cells.shape[1] == 0
-                yield [nodes, np.full(cells.size, table), cells.ravel(), is_home]
+                yield [*visitors, np.full(cells.size, table), cells.ravel(), is_home]
 
 
 def _verify(batch: pa.RecordBatch, min_cosine: float, index: LatticeHash) -> Iterator[Columns]:
     for rows, vectors in _by_length(batch):
         norms = np.linalg.norm(vectors, axis=1, keepdims=True)
-        nodes, copies = rows["node"].to_numpy(), rows["copies"].to_numpy()
         for pairs in close_pairs(rows, partial(_are_close, vectors, norms, min_cosine)):
-            first, second = _first_meetings(pairs, rows, vectors / norms, min_cosine, index)
-            partners = np.bincount(np.append(first, second), copies[np.append(second, first)])
-            others = nodes.copy()
-            leaves, roots = stars(first, second)
-            others[leaves] = nodes[roots]
-            linked = np.flatnonzero(partners)
-            yield [nodes[linked], others[linked], partners[linked]]
+            yield _tally(rows, *_first_meetings(pairs, rows, vectors / norms, min_cosine, index))
+
+
+def _verify_guests(tile: pa.Table, min_cosine: float) -> pa.Table:
+    """The links between a block of a ball's vectors and a block of others, or of its own."""
+    [(rows, vectors)] = _by_length(pa.concat_batches(tile.sort_by("is_host").to_batches()))
+    norms = np.linalg.norm(vectors, axis=1, keepdims=True)
+    guests = rows["is_host"].false_count
+    close = _are_close(vectors, norms, min_cosine, slice(guests), slice(guests, None))
+    nodes, bodies, balls = (rows[name].to_numpy() for name in ("node", "body", "ball"))
+    # Two vectors of one ball come up twice, each as the other's guest.
+    close &= (bodies != balls)[:guests, None] | (nodes[:guests, None] < nodes[guests:])
+    first, second = close.nonzero()
+    return pa.table(_tally(rows, first, second + guests), ["node", "other", "partners"])
+
+
+def _tally(rows: pa.RecordBatch, first: np.ndarray, second: np.ndarray) -> Columns:
+    """The ``LINKS`` that stand for these pairs of rows: one for each row that is in any."""
+    nodes, copies = rows["node"].to_numpy(), rows["copies"].to_numpy()
+    partners = np.bincount(np.append(first, second), copies[np.append(second, first)])
+    others = nodes.copy()
+    leaves, roots = stars(first, second)
+    others[leaves] = nodes[roots]
+    linked = np.flatnonzero(partners)
+    return [nodes[linked], others[linked], partners[linked].astype(np.int64)]
 
 
 def _are_close(

@@ -65,14 +65,15 @@ class LatticeHash:
         points = units @ _directions(random, dimensions, 8 * self.blocks) / (self.width * spread)
         points += random.uniform(0, 2, 8 * self.blocks)
 
+        steps = STEPS if self.probes > 1 else STEPS[:1]
         names, distances = np.zeros((count, 1), np.uint64), np.zeros((count, 1))
         for block in np.split(points, self.blocks, axis=1):
             home = nearest_points(block)
             # How much farther than home each neighbour is, in squared distance.
-            extra = (STEPS**2).sum(axis=1) - 2 * (block - home) @ STEPS.T
+            extra = (steps**2).sum(axis=1) - 2 * (block - home) @ steps.T
             near = self._smallest(extra)
             factors = random.integers(1 << 63, size=8, dtype=np.uint64)
-            labels = _label(home, factors)[:, None] + _label(STEPS, factors)[near]
+            labels = _label(home, factors)[:, None] + _label(steps, factors)[near]
             both = distances[:, :, None] + np.take_along_axis(extra, near, 1)[:, None]
             best = self._smallest(both.reshape(count, -1))
             distances = np.take_along_axis(both.reshape(count, -1), best, 1)

@@ -3,7 +3,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from tallyworks.llm import queries
+from tallyworks.llm import embedding_dedup, queries
 from tallyworks.llm.embedding_dedup import near_duplicates
 from tallyworks.llm.lattice import STEPS, LatticeHash, nearest_points
 from tests.llm.support import smallest_reachable, with_clashing_columns
@@ -22,6 +22,10 @@ def at_cosine(rng: np.random.Generator, vectors: np.ndarray, cosine: float) -> n
     return cosine * vectors + np.sqrt(1 - cosine**2) * across
 
 
+def around(rng: np.random.Generator, centre: np.ndarray, count: int, cosine: float) -> np.ndarray:
+    return at_cosine(rng, np.tile(centre, (count, 1)), cosine)
+
+
 def brute_force(vectors: np.ndarray) -> list[tuple]:
     linked = (units(vectors) @ units(vectors).T >= 0.95) & ~np.eye(len(vectors), dtype=bool)
     groups = smallest_reachable(len(vectors), zip(*linked.nonzero()))
@@ -48,6 +52,12 @@ def test_recall_at_the_threshold(dimensions):
     assert met.mean() > 0.995
 
 
+def test_the_home_cell_does_not_depend_on_the_number_of_probes():
+    vectors = units(np.random.default_rng(6).normal(size=(500, 64)))
+    one, many = (LatticeHash(probes=probes).cells(vectors, 5, 0.95) for probes in (1, 8))
+    assert (one == many[:, :1]).all()
+
+
 def test_links_and_components_match_brute_force(spark, like_a_cluster):
     rng = np.random.default_rng(3)
     singles = units(rng.normal(size=(200, 64)))
@@ -64,6 +74,37 @@ def test_links_and_components_match_brute_force(spark, like_a_cluster):
     assert sorted(map(tuple, result)) == brute_force(vectors)
 
 
+def test_crowds_that_straddle_the_threshold_match_brute_force(spark):
+    rng = np.random.default_rng(4)
+    core, cloud = units(rng.normal(size=(2, 16)))
+    vectors = np.vstack(
+        [
+            around(rng, core, 120, 0.9999),
+            *(around(rng, around(rng, core, 1, cosine), 60, 0.9999) for cosine in (0.98, 0.95, 0.9)),
+            *(around(rng, core, 4, cosine) for cosine in (0.99, 0.97, 0.951, 0.949, 0.92)),
+            around(rng, cloud, 150, 0.976),
+        ]
+    )
+    vectors = rng.permutation(np.vstack([vectors, vectors[::7]]))
+    scaled = vectors * rng.choice([2.0**-700, 1, 2.0**700], (len(vectors), 1))
+    table = spark.createDataFrame(list(enumerate(scaled.tolist())), EMBEDDINGS)
+    # Thousands of pairs lie at the threshold, so it takes more tables to expect every one.
+    result = near_duplicates(table, index=LatticeHash(tables=30), block_size=32).collect()
+    assert sorted(map(tuple, result)) == brute_force(vectors)
+
+
+def test_a_tight_crowd_is_counted_without_comparing_its_vectors(spark, monkeypatch):
+    def refuse(*_, **__):
+        raise AssertionError("Vectors were compared.")
+
+    monkeypatch.setattr(embedding_dedup, "_verify", refuse)
+    monkeypatch.setattr(embedding_dedup, "_verify_guests", refuse)
+    rng = np.random.default_rng(5)
+    crowd = around(rng, units(rng.normal(size=(1, 64))), 3000, 0.995)
+    result = near_duplicates(spark.createDataFrame(list(enumerate(crowd.tolist())), EMBEDDINGS))
+    assert sorted(map(tuple, result.collect())) == [(n, 2999, 0, n == 0) for n in range(3000)]
+
+
 def test_odd_rows(spark):
     nan, infinity = float("nan"), float("inf")
     useless = [None, [], [0.0, -0.0], [1.0, None], [1.0, nan], [1.0, -infinity]] * 2
