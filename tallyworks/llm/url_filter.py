@@ -3,12 +3,11 @@
 import string
 from collections.abc import Mapping, Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.llm.host_reputation import PUBLIC_SUFFIXES, host_reputation
-from tallyworks.llm.texts import SPACE, doc_id, text
+from tallyworks.llm.texts import SPACE, doc_id, literal_table, text
 from tallyworks.operators.frames import skew_join
 
 ALLOW, BLOCK = "allow", "block"
@@ -61,8 +60,7 @@ def rule_table(spark: SparkSession, verdicts: Mapping[str, str]) -> DataFrame:
     """Rules from a few entries such as ``{"example.com/de/": "block"}``."""
     if not set(verdicts.values()) <= {ALLOW, BLOCK}:
         raise ValueError(f"A rule's verdict must be {ALLOW} or {BLOCK}.")
-    columns = [pa.array(list(part), pa.string()) for part in (verdicts, verdicts.values())]
-    rules = spark.createDataFrame(pa.table(columns, ["rule", "verdict"]))
+    rules = literal_table(spark, verdicts.items(), "rule", "verdict")
     host, path = (F.regexp_extract("rule", "([^/]*)(.*)", group) for group in (1, 2))
     return rules.select(host.alias("host"), path.alias("path"), "verdict")
 
