@@ -155,3 +155,17 @@ def test_keyed_table_survives_full_copies_deletions_and_torn_writes(spark, tmp_p
     assert column_by(table.read(), "key", "value") == {"a": 12, "c": 8, "d": 5}
     assert column_by(table.read(before=1), "key", "value") == {"a": 1, "b": 1, "c": 1}
     assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
+
+
+def test_a_batch_finds_its_keyed_rows_without_listing_the_history(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "FULL_COPY_EVERY", 3)
+    monkeypatch.delattr(tables.files, "list_names")
+    schema = schemas.table(key=schemas.TEXT, value=schemas.LONG)
+    table = tables.KeyedTable(spark, str(tmp_path), schema, ["key"])
+    for batch in (tables.OPENING_BATCH, 1, 3, 4, 7):
+        table.add(spark.createDataFrame([("a", 1)], schema), batch)
+
+    assert column_by(table.read(before=3), "key", "value") == {"a": 2}
+    latest = table.read(before=9)
+    assert column_by(latest, "key", "value") == {"a": 5}
+    assert len({Path(file).parent for file in latest.inputFiles()}) == 3
