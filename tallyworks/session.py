@@ -12,6 +12,12 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Beyond 2,000 partitions Spark reports average block sizes, which would hide a hot key.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # A job runs dozens of queries. These spare each of them a stack trace per column, a full plan
+    # description per stage for the web page that is off, and compiling the same code again.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "5000",
 }
 
 # Streams keep one entry per invoice, which is too much for the JVM heap.

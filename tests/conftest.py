@@ -17,10 +17,6 @@ TEST_SETTINGS = {
         "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
     ),
     "spark.buffer.pageSize": "1m",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.sql.artifact.isolation.enabled": "false",
-    "spark.sql.codegen.cache.maxEntries": "5000",
-    "spark.sql.ui.explainMode": "simple",
 }
 
 
