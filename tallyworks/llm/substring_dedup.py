@@ -7,13 +7,14 @@
 3. Where an anchor is shared but its stretches differ, as at the ends of a repeated passage, their
    windows are compared one by one.
 
-Stretches and windows are compared by 128-bit digests of their bytes. A batch settles what it can
-among its own rows and sends one row to each group, so neither copies nor a text that repeats
-itself make a hot key.
+Stretches and windows are compared by 128-bit digests of their bytes. A task first compares them
+among themselves, in lots of ``_LOT_ROWS``, and only the earliest document of a lot meets those of
+other lots. A passage in every document thus gives its group one row in a quarter of a million, so
+neither copies nor a text that repeats itself make a hot key.
 """
 
+from collections.abc import Iterator
 from functools import partial
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -35,27 +36,29 @@ from tallyworks.llm.arrays import (
     struct_lists,
 )
 from tallyworks.llm.recompression import anchors, interior_symbols
-from tallyworks.llm.texts import ROW, Columns, doc_id, map_batches, quoted, text, text_hash
+from tallyworks.llm.texts import (
+    ROW,
+    Columns,
+    bounded,
+    doc_id,
+    lots,
+    map_batches,
+    map_partitions,
+    quoted,
+    text,
+    text_hash,
+)
 from tallyworks.operators.frames import skew_join
 from tallyworks.sources.scratch import materialize
 
-_FOUND = "doc_id long, text_hash long, firsts array<int>, count int, digest binary, beaten boolean"
+_FOUND = "doc_id long, text_hash long, firsts array<int>, count int, digest binary"
 _CLEANED = (
     "doc_id long, text string, n_words long, n_removed long, "
     "removed array<struct<start: long, length: long>>"
 )
 
-
-class _Found(NamedTuple):
-    """A row per text and content: its columns, and one of its stretches and the content by number.
-
-    A row is beaten if an earlier document of the batch has the same content.
-    """
-
-    columns: Columns
-    stretches: np.ndarray
-    contents: np.ndarray
-    beaten: np.ndarray
+# How many stretches or windows a task compares at once: under 20 MB of them.
+_LOT_ROWS = 250_000
 
 
 def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
@@ -79,16 +82,11 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
         F.isnull("text").alias("is_null"),
         F.struct(*[quoted(name) for name in others.columns] or [F.lit(0)]).alias("others"),
     )
-
-    schema = f"{_FOUND}, anchor long, contested boolean, delegate boolean"
-    texts = rows.select(*ROW, "text")
-    stretches = map_batches(texts, partial(_find_stretches, window=window), schema)
-    verdicts = materialize(_judge_stretches(stretches))
+    verdicts = materialize(_judge_stretches(anchored_stretches(rows, window)))
 
     # Both joins read the same columns of the documents, so Spark shuffles them only once.
     doubtful = verdicts.where(F.size("doubts") > 0).select(*ROW, "doubts")
-    doubts = skew_join(rows, doubtful, ROW, "left")
-    windows = map_batches(doubts, partial(_find_windows, window=window), _FOUND)
+    windows = doubtful_windows(skew_join(rows, doubtful, ROW, "left"), window)
     settled = verdicts.select(*ROW, F.inline("repeats"))
     repeats = (
         settled.unionByName(_repeated_windows(windows))
@@ -108,9 +106,34 @@ def without_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
     )
 
 
+def anchored_stretches(rows: DataFrame, window: int) -> DataFrame:
+    """The distinct stretches of each ``text``: ``count`` windows from each word in ``firsts``.
+
+    Within its lot, a stretch is ``beaten`` if an earlier document holds it too, and ``contested``
+    if another one has the same ``anchor``. Only a ``delegate`` has to meet those of other lots.
+    """
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        found = (_find_stretches(batch, window) for batch in bounded(batches))
+        return (_with_delegates(_with_beaten(lot)) for lot in lots(found, _LOT_ROWS))
+
+    schema = f"{_FOUND}, anchor long, beaten boolean, contested boolean, delegate boolean"
+    return map_partitions(rows.select(*ROW, "text"), search, schema)
+
+
+def doubtful_windows(rows: DataFrame, window: int) -> DataFrame:
+    """The distinct windows in each text's ``doubts``, and whether their lot has them ``beaten``."""
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        found = (_find_windows(batch, window) for batch in bounded(batches))
+        return (_with_beaten(lot).columns for lot in lots(found, _LOT_ROWS))
+
+    return map_partitions(rows, search, f"{_FOUND}, beaten boolean")
+
+
 def _judge_stretches(stretches: DataFrame) -> DataFrame:
     """Per document, the stretches that are ``repeats`` and those that remain ``doubts``."""
-    # What its own batch has settled goes into a group of its own.
+    # What its own lot has settled goes into a group of its own.
     rows = stretches.withColumn("apart", F.when(~F.col("delegate"), F.hash(*ROW)))
     anchor = Window.partitionBy("anchor", "apart")
     equal = Window.partitionBy("anchor", "apart", "digest")
@@ -141,7 +164,7 @@ def _repeated_windows(windows: DataFrame) -> DataFrame:
     return repeated.select(*ROW, F.explode("firsts").alias("first"), "count")
 
 
-def _find_stretches(batch: pa.RecordBatch, window: int) -> Columns:
+def _find_stretches(batch: pa.RecordBatch, window: int) -> pa.RecordBatch:
     batch = _distinct_rows(batch)
     words = Words(batch["text"])
     phrases = Phrases(words)
@@ -158,20 +181,14 @@ def _find_stretches(batch: pa.RecordBatch, window: int) -> Columns:
     # Equal windows share the symbol's context too, which makes chance meetings far rarer.
     named = map(xxhash.xxh3_64_intdigest, phrases.between(low, high), name.tolist())
     anchor = np.fromiter(named, np.uint64, len(first)).view(np.int64)
-
-    found, rows, contents, beaten = _describe(batch, words, phrases, first, count, window)
-    _, speakers, groups = np.unique(anchor[rows], return_index=True, return_inverse=True)
-    contested = np.bincount(groups, contents != contents[speakers][groups])[groups] > 0
-    # Of stretches that differ here already, one is enough to tell the other batches so.
-    delegate = np.where(contested, speakers[groups] == np.arange(len(rows)), ~beaten)
-    return [*found, anchor[rows], contested, delegate]
+    return _describe(batch, words, phrases, first, count, window, anchor=anchor)
 
 
-def _find_windows(batch: pa.RecordBatch, window: int) -> Columns:
+def _find_windows(batch: pa.RecordBatch, window: int) -> pa.RecordBatch:
     batch = _distinct_rows(batch.filter(pc.is_valid(batch["doubts"])))
     words = Words(batch["text"])
     first = ranges(*_stretches_in(batch["doubts"], words))
-    return _describe(batch, words, Phrases(words), first, np.ones_like(first), window).columns
+    return _describe(batch, words, Phrases(words), first, np.ones_like(first), window)
 
 
 def _distinct_rows(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -188,7 +205,9 @@ def _describe(
     first: np.ndarray,
     count: np.ndarray,
     window: int,
-) -> _Found:
+    **details: np.ndarray,
+) -> pa.RecordBatch:
+    """A row for each text and content of these stretches, with their ``details``."""
     spelled = phrases.between(first, first + count + window - 1)
     digests, contents = distinct(pa.array(list(map(xxhash.xxh3_128_digest, spelled)), pa.binary()))
     texts, order = words.text_of(first), np.argsort(contents, kind="stable")
@@ -196,13 +215,30 @@ def _describe(
     firsts = Ragged((first - words.offsets[texts])[order], edges).to_lists()
 
     rows = order[edges[:-1]]
-    contents = contents[rows]
-    ids, hashes = (batch[name].to_numpy()[texts[rows]] for name in ROW)
-    earliest = np.full(len(digests), np.iinfo(np.int64).max)
-    np.minimum.at(earliest, contents, ids)
-    beaten = ids > earliest[contents]
-    columns = [ids, hashes, firsts, count[rows], digests.take(contents), beaten]
-    return _Found(columns, rows, contents, beaten)
+    columns = {name: batch[name].take(texts[rows]) for name in ROW}
+    columns |= {"firsts": firsts, "count": count[rows], "digest": digests.take(contents[rows])}
+    return pa.record_batch(columns | {name: values[rows] for name, values in details.items()})
+
+
+def _with_beaten(lot: pa.RecordBatch) -> pa.RecordBatch:
+    """Each row once, and whether an earlier document of the lot has the same content."""
+    ids, hashes = (lot[name].to_numpy() for name in ROW)
+    contents = distinct(lot["digest"])[1]
+    order = np.lexsort((hashes, ids, contents))
+    rows = order[run_offsets(contents[order], ids[order], hashes[order])[:-1]]
+    edges = run_offsets(contents[rows])
+    earliest = np.repeat(ids[rows[edges[:-1]]], np.diff(edges))
+    return lot.take(rows).append_column("beaten", pa.array(ids[rows] > earliest))
+
+
+def _with_delegates(lot: pa.RecordBatch) -> Columns:
+    anchor, beaten = (lot[name].to_numpy(zero_copy_only=False) for name in ("anchor", "beaten"))
+    _, speakers, groups = np.unique(anchor, return_index=True, return_inverse=True)
+    differs = pc.not_equal(lot["digest"], lot["digest"].take(speakers[groups]))
+    contested = np.bincount(groups, differs.to_numpy(zero_copy_only=False))[groups] > 0
+    # Of stretches that differ here already, one is enough to tell the other lots so.
+    delegate = np.where(contested, speakers[groups] == np.arange(len(lot)), ~beaten)
+    return [*lot.columns, contested, delegate]
 
 
 def _stretches_in(lists: pa.Array, words: Words) -> tuple[np.ndarray, np.ndarray]:

@@ -79,6 +79,19 @@ def bounded(
         yield from (batch[start:stop] for start, stop in zip(cuts[:-1], cuts[1:]))
 
 
+def lots(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    """Join consecutive batches until they hold ``rows`` rows. The last lot may hold fewer."""
+    held, size = [], 0
+    for batch in filter(len, batches):
+        held.append(batch)
+        size += len(batch)
+        if size >= rows:
+            lot, held, size = pa.concat_batches(held), [], 0
+            yield lot
+    if held:
+        yield pa.concat_batches(held)
+
+
 def map_partitions(
     frame: DataFrame,
     compute: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]],

@@ -3,14 +3,22 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tallyworks.llm import queries, queries_sql
 from tallyworks.llm.arrays import mix
 from tallyworks.llm.recompression import anchors, interior_symbols
-from tallyworks.llm.substring_dedup import remove_repeats, without_repeats
+from tallyworks.llm.substring_dedup import (
+    anchored_stretches,
+    doubtful_windows,
+    remove_repeats,
+    without_repeats,
+)
+from tallyworks.llm.texts import lots, text_hash
 from tests.llm.support import (
     ODD_TEXTS,
     documents,
@@ -21,6 +29,8 @@ from tests.llm.support import (
     words_in,
 )
 
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}
+
 
 def brute_force(rows: list[tuple], window: int) -> list[tuple]:
     """Each row's id, word count, removed count and kept words, from a table of all windows."""
@@ -111,13 +121,39 @@ def test_odd_rows(spark):
     assert_matches_brute_force(spark, rows, 50)
 
 
-def test_passage_in_most_documents(spark, like_a_cluster):
+@pytest.mark.parametrize("batching", [{}, SMALL_BATCHES])
+def test_passage_in_most_documents(spark, like_a_cluster, configure, batching):
+    configure(batching)
     rng = random.Random(5)
     passage = prose(rng, 70)
     texts = [f"{prose(rng, n % 40)} {passage} {prose(rng, n % 7)}" for n in range(600)]
     assert_matches_brute_force(spark, list(enumerate(texts + [passage] * 300))[::-1], 50, 8)
 
 
+def test_a_task_sends_one_row_to_a_hot_group_however_many_batches_it_has(spark, configure):
+    configure(SMALL_BATCHES)
+    rng, tasks = random.Random(6), 2
+    passage = prose(rng, 90)
+    # Falling ids make every batch hold an earlier document than the one before it.
+    rows = [(400 - n, f"{passage} {prose(rng, n % 30)}") for n in range(400)] + [(0, passage)] * 50
+    texts = documents(spark, rows, tasks).select("*", text_hash())
+    delegates = anchored_stretches(texts, 50).where("delegate").select("anchor")
+    assert max(Counter(delegates.collect()).values()) <= tasks
+
+    doubts = texts.withColumn("doubts", F.expr("array(named_struct('first', 0, 'count', 41))"))
+    unbeaten = Counter(doubtful_windows(doubts, 50).where("NOT beaten").select("digest").collect())
+    assert len(unbeaten) == 41 and max(unbeaten.values()) <= tasks
+
+
+@given(st.lists(st.integers(0, 9)))
+def test_lots_hold_every_row_and_stay_bounded(sizes):
+    batches = [pa.record_batch({"n": np.arange(size)}) for size in sizes]
+    joined = list(lots(batches, 10))
+    expected = [n for size in sizes for n in range(size)]
+    assert [n for lot in joined for n in lot["n"].to_pylist()] == expected
+    assert all(0 < len(lot) < 20 for lot in joined) and all(len(lot) >= 10 for lot in joined[:-1])
+
+
 def test_other_columns_and_null_texts_pass_through(spark):
     docs = with_clashing_columns(documents(spark, ODD_TEXTS))
     assert sorted(without_repeats(docs).collect()) == sorted(docs.collect())
