@@ -46,7 +46,8 @@ def compare_in_tiles(
     that is to be compared. ``details`` about each ``node`` are joined only to those members.
     """
     blocks = sizes.select(*BUCKET, F.ceil(F.col("size") / block_size).cast("int").alias("blocks"))
-    rows = skew_join(members, blocks, BUCKET, "inner")
+    # Spark's size estimates ignore that a node is in many buckets, so it would broadcast them all.
+    rows = skew_join(members, blocks.hint("merge"), BUCKET, "inner")
     if details is not None:
         rows = rows.join(details, "node")
     block = F.pmod(F.hash("node", "table"), F.col("blocks"))

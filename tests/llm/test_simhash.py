@@ -9,6 +9,7 @@ import xxhash
 
 from tallyworks.llm import queries, simhash
 from tallyworks.llm.components import connected_components
+from tallyworks.sources.scratch import materialize
 from tests.llm.support import (
     ODD_TEXTS,
     documents,
@@ -55,6 +56,12 @@ def test_full_buckets_lose_no_link(spark, like_a_cluster):
     assert 10 < len(set(expected)) < 400
 
 
+def test_bucket_members_are_never_broadcast(spark, capsys):
+    nodes = materialize(spark.range(100).toDF("node"))
+    simhash.fingerprint_links(nodes, 4, block_size=2).explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_odd_rows_and_near_copies(spark):
     rng = random.Random(7)
     base = prose(rng, 400).split()
