@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallyworks import schemas
 from tallyworks.operators import curation
 from tallyworks.operators.curated_layer import curate_receivables
-from tallyworks.operators.frames import require_unique, skew_join, stack
+from tallyworks.operators.frames import require_unique, sift, skew_join, stack
 from tallyworks.operators.reconciliation import reconciliation_changes
 from tallyworks.sources import files
 from tallyworks.sources.curated import CuratedLayer
@@ -73,7 +73,8 @@ def merge_rows(
             arrivals["invoices"] = _numbered_after(layer, invoices)
         # Postings on an id that has no invoice, such as a placeholder, are only ever added.
         posted = stack([payments, adjustments]).select("invoice_id").distinct()
-        touched = posted.join(_first_rows(layer), "invoice_id", "left_semi")
+        known = sift(_first_rows(layer), posted, "invoice_id").candidates
+        touched = posted.join(known, "invoice_id", "left_semi")
         touched = touched.union(invoices.select("invoice_id")).distinct()
         _revise(layer, layer["customers_clean"], touched, arrivals, label)
 
@@ -147,7 +148,8 @@ def _revise(
             for name in _HOMES[ledger]
         )
         saved = stack(homes).select(schemas.LEDGERS[ledger].names)
-        rows = skew_join(saved, touched, ["invoice_id"], "left_semi")
+        candidates = sift(saved, touched, "invoice_id").candidates
+        rows = skew_join(candidates, touched, ["invoice_id"], "left_semi")
         return rows.unionByName(arrivals[ledger]) if ledger in arrivals else rows
 
     invoices, *postings = materialize_all(*map(source_rows, _HOMES))

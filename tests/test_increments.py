@@ -11,6 +11,7 @@ from tallyworks.errors import IntegrityError, MissingInputError
 from tallyworks.jobs import increments
 from tallyworks.jobs.curate import save_curated_layer
 from tallyworks.jobs.refresh import refresh
+from tallyworks.operators import frames
 from tallyworks.sources import files
 from tallyworks.sources.curated import CuratedLayer
 from tallyworks.sources.ledgers import read_ledgers
@@ -146,3 +147,22 @@ def test_a_layer_whose_replacement_was_stopped_cannot_be_read(spark, fresh, tmp_
         CuratedLayer.replace(spark, str(tmp_path), failing)
     with pytest.raises(MissingInputError, match="half-written"):
         CuratedLayer(spark, str(tmp_path))
+
+
+@pytest.mark.parametrize(("words", "most"), [(1, 2000), (1 << 19, 25)])
+def test_sifting_loses_no_row_however_full_the_sieve(spark, monkeypatch, words, most):
+    monkeypatch.setattr(frames, "_SIEVE_WORDS", words)
+    rows = spark.range(2000).selectExpr("id", "string(nullif(id, 0)) AS key")
+    parts = frames.sift(rows, rows.where("id % 100 = 0"), "key")
+    candidates, rest = ([row.id for row in part.collect()] for part in parts)
+    assert sorted(candidates + rest) == list(range(2000))
+    assert set(range(0, 2000, 100)) <= set(candidates) and len(candidates) < most
+
+
+def test_untouched_rows_come_straight_from_their_files(spark, like_a_cluster, tmp_path):
+    ids = spark.range(400, numPartitions=1).selectExpr("string(id) AS invoice_id")
+    CuratedLayer.replace(spark, str(tmp_path), {"notes": ids.withColumn("note", F.lit("old"))})
+    layer, touched = CuratedLayer(spark, str(tmp_path)), ids.where("invoice_id = '7'")
+    layer.revise({"notes": touched.withColumn("note", F.lit("new"))}, touched, "one note")
+    per_task = layer["notes"].groupBy("note", F.spark_partition_id()).count()
+    assert column_by(per_task, "note", "count") == {"old": 399, "new": 1}
