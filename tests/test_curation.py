@@ -1,9 +1,11 @@
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyworks.errors import IntegrityError
-from tallyworks.operators import curation, quality, reconciliation, warehouse
+from tallyworks.operators import curation, frames, quality, reconciliation, warehouse
+from tallyworks.operators.curated_layer import curate_receivables
 from tallyworks.operators.frames import checked_join
 from tests.support import column_by, day, ledger, reconciled, rows_of
 
@@ -145,3 +147,27 @@ def test_checked_join_fails_rather_than_multiply_rows(spark):
         checked_join(invoices, twice, ["customer_id"])
     with pytest.raises(IntegrityError, match="left side"):
         checked_join(invoices, once, ["customer_id"], one_to_one=True)
+
+
+def curated_with_strays(spark, strays: list) -> dict:
+    known = [{"invoice_id": f"I{number}"} for number in range(200)]
+    payments = ledger(spark, "payments", *known, *({"invoice_id": stray} for stray in strays))
+    return curate_receivables(
+        ledger(spark, "customers", {}),
+        ledger(spark, "invoices", *known, *known[:30]),
+        payments.coalesce(1),
+        ledger(spark, "adjustments"),
+    )
+
+
+def test_applied_payments_are_not_shuffled(spark, like_a_cluster):
+    applied = curated_with_strays(spark, [None, "X"])["payments_clean"]
+    per_task = applied.groupBy(F.spark_partition_id()).count()
+    assert [row["count"] for row in per_task.collect()] == [200]
+
+
+def test_a_crowded_sieve_sets_no_good_row_aside(spark, monkeypatch):
+    monkeypatch.setattr(frames, "_SIEVE_WORDS", 1)
+    tables = curated_with_strays(spark, [None, *(f"X{number}" for number in range(39))])
+    names = ("payments_clean", "unapplied_payments", "duplicate_invoice_rows")
+    assert [tables[name].count() for name in names] == [200, 40, 30]
