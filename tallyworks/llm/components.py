@@ -60,10 +60,11 @@ def connected_components(links: DataFrame, links_at_once: int = LINKS_AT_ONCE) -
 
 def label_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Add each ``node``'s ``root``, and the least ``first_id`` under it as ``component_id``."""
-    roots = nodes.join(connected_components(links), "node", "left")
+    # Both lookups grow with the nodes, and as broadcasts take many times their size on disk.
+    roots = nodes.join(connected_components(links).hint("merge"), "node", "left")
     rooted = materialize(roots.withColumn("root", F.coalesce("root", "node")))
     labels = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    return skew_join(rooted, labels, ["root"], "left")
+    return skew_join(rooted, labels.hint("merge"), ["root"], "left")
 
 
 def _downward(links: DataFrame) -> DataFrame:

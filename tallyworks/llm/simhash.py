@@ -40,7 +40,7 @@ def near_duplicates(
     by_node = rows.withColumnRenamed("fingerprint", "node")
     nodes = materialize(by_node.groupBy("node").agg(F.min("doc_id").alias("first_id")))
     labels = label_components(nodes, fingerprint_links(nodes, max_distance, block_size))
-    labelled = skew_join(by_node, labels.drop("first_id"), ["node"], "left")
+    labelled = skew_join(by_node, labels.drop("first_id").hint("merge"), ["node"], "left")
     return labelled.withColumnRenamed("node", "fingerprint")
 
 
@@ -55,7 +55,8 @@ def drop_near_duplicates(
     groups = near_duplicates(docs, shingle_words, max_distance)
     firsts = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
     copies = firsts.groupBy("root", F.struct(*ROW).alias("key")).count()
-    keepers = materialize(first_per_key(copies, ["root"], "key"))
+    # Most documents are keepers, so their keys must not be gathered for a broadcast.
+    keepers = materialize(first_per_key(copies, ["root"], "key")).hint("merge")
 
     rows = with_row_key(docs)
     single = skew_join(rows, keepers.where("count = 1"), ["key"], "left_semi")

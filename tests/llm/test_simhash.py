@@ -97,3 +97,9 @@ def test_sample_corpus(spark, sample):
         for doc, value, group in zip(docs, prints, close_groups(prints, 4))
     ]
     assert sorted(map(tuple, queries.group_by_simhash(spark, sample).collect())) == expected
+
+
+@pytest.mark.parametrize("operator", [simhash.near_duplicates, simhash.drop_near_duplicates])
+def test_labels_and_keepers_are_never_broadcast(spark, capsys, operator):
+    operator(documents(spark, [(1, "a b"), (2, "A b"), (3, "c")])).explain()
+    assert "Broadcast" not in capsys.readouterr().out
