@@ -1,6 +1,7 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.linalg import DenseVector, SparseVector
 from pyspark.sql import functions as F
 
 from tallyworks.errors import MissingInputError, ShortHistoryError
@@ -100,6 +101,16 @@ def test_forest_has_three_hundred_different_trees_of_depth_twelve(models):
     assert max(tree.depth for tree in trees) == 12
 
 
+def test_forest_reads_unpacked_vectors_and_scores_as_on_sparse_ones(held_out, models):
+    model = models[RANDOM_FOREST]
+    rows = model.preprocessor.with_features(held_out)
+    plain = model.classifier.model.transform(rows).collect()
+    assert all(isinstance(row.features, SparseVector) for row in plain)
+    assert isinstance(model.classifier.score(rows, "risk").first().features, DenseVector)
+    expected = {row.invoice_id: np.mean(row[len(rows.columns) :]) for row in plain}
+    assert probabilities(model, held_out) == pytest.approx(expected, abs=1e-15)
+
+
 def test_forest_can_be_fitted_on_fewer_rows_and_still_scores_all(train, held_out, models):
     small = late_payment.fit_models(train, [RANDOM_FOREST], forest_rows=150)[RANDOM_FOREST]
     nodes = [m.classifier.model.stages[0].totalNumNodes for m in (small, models[RANDOM_FOREST])]
