@@ -169,3 +169,7 @@ def test_each_of_very_many_categories_gets_its_own_sparse_slot(spark):
     assert encoder.with_slots(rows).where("industry_slot = id + 2").count() == 150_000
     indicators = encoder.with_indicators(rows.where("id = 123456")).first().industry_indicators
     assert (indicators.size, indicators.indices.tolist()) == (150_000, [123_456])
+
+
+def test_regression_stacks_its_rows_in_small_blocks(models):
+    assert 0 < models[LOGISTIC_REGRESSION].classifier.model.getMaxBlockSizeInMB() < 0.1
