@@ -77,3 +77,14 @@ def test_kpis_of_empty_books_are_zero_or_undefined(spark):
         "cash_coverage_ratio",
         "avg_days_to_last_payment",
     }
+
+
+def test_balances_are_added_up_in_whole_cents(spark, capsys):
+    invoices = ledger(spark, "invoices", {"invoice_id": "I", "invoice_amount": "9" * 16 + ".99"})
+    payments = ledger(spark, "payments", *[{"invoice_id": "I", "payment_amount": "0.01"}] * 3)
+    adjustments = ledger(spark, "adjustments", {"invoice_id": "I", "adjustment_amount": None})
+    spans = receivables.balance_spans(invoices, payments, adjustments)
+    spans.explain()
+    assert "sum(payment_amount" not in capsys.readouterr().out
+    balances = [str(row.outstanding_amount) for row in spans.orderBy("since").collect()]
+    assert balances == ["9" * 16 + ".99", "9" * 16 + ".96"]
