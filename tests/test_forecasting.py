@@ -2,6 +2,7 @@ import datetime as dt
 import math
 from decimal import Decimal
 from itertools import repeat
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -203,3 +204,12 @@ def test_unknown_method_and_unsupported_coverage_are_refused(spark):
         forecasting.forecast(series(spark), "crystal_ball")
     with pytest.raises(ValueError, match="cannot support"):
         forecasting.prediction_intervals(series(spark), coverage=0.99)
+
+
+def test_the_roots_of_all_trees_share_one_line_up(monkeypatch):
+    line_up = Mock(wraps=boosting._line_up)
+    monkeypatch.setattr(boosting, "_line_up", line_up)
+    examples = [[week, week % 3] for week in range(20)]
+    _, feature, threshold, _ = boosting._fit(*boosting._padded([examples], [[0] * 10 + [9] * 10]))
+    assert (feature[0, 0, 1], threshold[0, 0, 1]) == (0, 9.5)
+    assert line_up.call_count == 1 + boosting.TREES * (boosting.DEPTH - 1)
