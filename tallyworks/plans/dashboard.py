@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyworks.jobs.star_export import saved_star
 from tallyworks.operators import reports, star
 from tallyworks.operators.measures import Filters, evaluate
-from tallyworks.plans.books import Books, LiveStar
+from tallyworks.plans.books import Books, LiveStar, ReconciledBooks
 
 # The standing view of the largest accounts: measures of all five facts, month by month.
 KEY_ACCOUNT_MEASURES = (
@@ -39,7 +39,8 @@ def slice_measures(
     """Any measures side by side under shared filters. Without measures, the key-account view."""
     if measures is None:
         measures, filters = KEY_ACCOUNT_MEASURES, {**KEY_ACCOUNT_FILTERS, **(filters or {})}
-    return evaluate(_star(spark, source, saved_dir, with_reviews=True), measures, by, filters)
+    live = LiveStar(ReconciledBooks(spark, source), with_reviews=True)
+    return evaluate(saved_star(spark, saved_dir) if saved_dir else live, measures, by, filters)
 
 
 def dim_customer(spark: SparkSession, source: str, saved_dir: str | None = None) -> DataFrame:

@@ -113,3 +113,9 @@ def test_headline_figures_read_the_invoices_once(
     plan = plan_of(QUERIES[name](spark, sample), "formatted")
     scans = Counter(re.findall(r"Location: .*/(\w+)\.parquet", plan))
     assert (scans["invoices"], scans["payments"]) == (1, 2)
+
+
+def test_measures_across_facts_share_one_reconciliation(spark, awkward, plan_of):
+    measures = ["overdue_ar", "priority_invoice_count", "forecast_net_cash_flow"]
+    sliced = QUERIES["slice_measures"](spark, awkward, measures=measures)
+    assert "source_seq" not in plan_of(sliced, "formatted")
