@@ -22,7 +22,7 @@ from tallyworks.jobs import (
     star_export,
     warehouse,
 )
-from tallyworks.jobs.refresh import refresh
+from tallyworks.jobs.refresh import STAGES, refresh
 from tallyworks.operators import forecasting, star
 from tallyworks.plans import (
     anomalies,
@@ -381,3 +381,15 @@ def test_forecast_job_refuses_a_short_history(spark, tmp_path):
     TableStore(spark, tmp_path).write_all(tables)
     with pytest.raises(ShortHistoryError, match="found 4"):
         cash_forecast.forecast_cash_flow(spark, str(tmp_path))
+
+
+def test_a_restart_starts_every_stage_whose_inputs_are_saved(spark, tmp_path, monkeypatch):
+    finished, waves, module = list(STAGES)[:3], [], refresh.__module__
+    monkeypatch.setattr(f"{module}._Progress.is_finished", lambda _, name: name in finished)
+    monkeypatch.setattr(f"{module}._Progress.status", lambda *_: spark.range(1))
+    monkeypatch.setattr(f"{module}.run_together", lambda _, *runs: waves.append(runs))
+    refresh(spark, str(tmp_path), str(tmp_path))
+    assert [[run.args[0] for run in wave] for wave in waves] == [
+        ["train_late_payment_model", "detect_expense_anomalies", "forecast_cash_flow"],
+        ["evaluate_collection_strategy", "export_star_schema"],
+    ]
