@@ -12,7 +12,12 @@ from pyspark.sql import functions as F
 
 from tallyworks.functions.numbers import round_half_up
 from tallyworks.operators.quantiles import exact_quantile, median_and_mad
-from tallyworks.operators.ranking import with_earlier_totals, with_percentiles, with_position
+from tallyworks.operators.ranking import (
+    with_earlier_totals,
+    with_percentiles,
+    with_position,
+    with_stored_position,
+)
 from tests.support import column_by, rows_of
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
@@ -107,3 +112,14 @@ def test_rounding_sends_ties_away_from_zero(spark):
     cases = {0.125: 0.13, 1.005: 1.01, -2.675: -2.68, 0.124999: 0.12, 0.285: 0.29}
     frame = spark.createDataFrame([(value,) for value in cases], "value double")
     assert column_by(frame.withColumn("r", round_half_up("value", 2)), "value", "r") == cases
+
+
+def test_stored_positions_cross_files_and_splits_unsorted(spark, configure, tmp_path, monkeypatch):
+    configure({"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "1"})
+    for name, lines in {"a": range(1, 20), "b": range(20, 900), "c": range(900, 1000)}.items():
+        (tmp_path / f"{name}.csv").write_text("\n".join(map(str, lines)))
+    table = spark.read.csv(str(tmp_path), "line long")
+    monkeypatch.setattr(type(table), "repartitionByRange", None)
+    positions = column_by(with_stored_position(table, "position"), "line", "position")
+    assert positions == {line: line for line in range(1, 1000)}
+    assert with_stored_position(table.where("line < 0"), "position").isEmpty()
