@@ -173,3 +173,8 @@ def test_each_of_very_many_categories_gets_its_own_sparse_slot(spark):
 
 def test_regression_stacks_its_rows_in_small_blocks(models):
     assert 0 < models[LOGISTIC_REGRESSION].classifier.model.getMaxBlockSizeInMB() < 0.1
+
+
+def test_forest_scores_in_many_tasks_however_the_rows_arrive(held_out, models):
+    scored = models[RANDOM_FOREST].score(held_out.coalesce(1))
+    assert scored.select(F.spark_partition_id()).distinct().count() >= 8
