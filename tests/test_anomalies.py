@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tallyworks.models import isolation_forest
+from tallyworks.models import isolation_forest, packed_forest
 from tallyworks.models.isolation_forest import IsolationForest
 from tallyworks.operators import anomalies, peers
 from tests.support import column_by, ledger, rows_of
@@ -134,3 +134,22 @@ def test_scorer_refuses_an_expense_without_a_positive_amount(spark, amount):
 def test_review_fraction_must_be_a_proper_share(spark, fraction):
     with pytest.raises(ValueError, match="strictly between"):
         anomalies.review_expenses(ledger(spark, "expenses"), fraction)
+
+
+def test_ties_and_nan_go_left_and_early_leaves_keep_their_value(spark):
+    tree = packed_forest.Tree(8)
+    tree.split(1, 0, 1.0)
+    tree.split(3, 0, 2.0)
+    for node in (2, 6, 7):
+        tree.end(node, node)
+    forest = packed_forest.PackedForest(*(np.array([part]) for part in vars(tree).values()))
+    values = [-math.inf, 1.0, math.nan, 1.5, 2.0, math.inf]
+    rows = spark.createDataFrame([([value],) for value in values], "point array<double>")
+    leaves = rows.select(forest.mean_value(spark, F.col("point"))).collect()
+    assert [leaf for [leaf] in leaves] == [2, 2, 2, 6, 6, 7]
+
+
+def test_a_batch_goes_through_a_tall_tree_in_one_byte_per_row():
+    passed, rank = {0: np.array([0, 1], np.uint8)}, [-1, 0, -1, -1]
+    places = packed_forest._arrivals(passed, [0, 0], rank, 1, np.arange(256, dtype=np.uint8))
+    assert (places.tolist(), places.itemsize) == ([0, 128], 1)
