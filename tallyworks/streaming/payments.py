@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from tallyworks import schemas
 from tallyworks.concurrency import run_together
 from tallyworks.operators import curation, reconciliation, weekly
-from tallyworks.operators.frames import stack
+from tallyworks.operators.frames import sift, stack
 from tallyworks.schemas import DATE, MONEY
+from tallyworks.sources.scratch import materialize
 from tallyworks.streaming.runtime import StreamJob
+from tallyworks.streaming.tables import AppendTable
 
 WEEKS = schemas.table(week=DATE, collections=MONEY, expenses=MONEY, net_cash_flow=MONEY)
 
@@ -20,19 +22,27 @@ def reconcile_postings(job: StreamJob, trusted: DataFrame) -> DataFrame:
 
     The invoices enter the state in the first batch, beside their running totals. A later batch
     thus looks up only the ids that it mentions, and never scans the invoice table. Postings
-    without a trusted invoice are kept in the two exception tables.
+    without a trusted invoice are kept in the two exception tables; only those that may be such
+    are shuffled to be told apart.
     """
     balances = job.keyed_table("invoice_reconciliation", schemas.RECONCILIATION, ["invoice_id"])
     unapplied = job.append_table("unapplied_payments", schemas.PAYMENTS)
     orphans = job.append_table("orphan_adjustments", schemas.ADJUSTMENTS)
 
     def handle(batch: int, payments: DataFrame, adjustments: DataFrame, totals: DataFrame) -> None:
-        changed = totals.where(F.isnotnull("invoice")).select("*", "invoice.*")
+        changed = totals.where("is_trusted").select("*", "invoice.*")
+        strays = materialize(totals.where("NOT is_trusted").select("invoice_id"))
+        lookalikes = sift(changed, strays, "invoice_id").candidates
+
+        def set_aside(exceptions: AppendTable, postings: DataFrame) -> None:
+            doubtful = sift(postings, strays, "invoice_id").candidates
+            exceptions.append(curation.unapplied(materialize(doubtful), lookalikes), batch)
+
         run_together(
             job.spark,
             partial(balances.upsert, reconciliation.settle(changed), batch),
-            partial(unapplied.append, curation.unapplied(payments, changed), batch),
-            partial(orphans.append, curation.unapplied(adjustments, changed), batch),
+            partial(set_aside, unapplied, payments),
+            partial(set_aside, orphans, adjustments),
         )
 
     terms = F.struct("customer_id", "invoice_date", "due_date", "invoice_amount").alias("invoice")
@@ -46,6 +56,7 @@ def reconcile_postings(job: StreamJob, trusted: DataFrame) -> DataFrame:
             *reconciliation.payment_aggregates(),
             *reconciliation.adjustment_aggregates(),
         )
+        .withColumn("is_trusted", F.isnotnull("invoice"))
     )
     job.run(handle, payments=payments, adjustments=adjustments, totals=totals)
     return balances.read().select(

@@ -169,3 +169,14 @@ def test_a_batch_finds_its_keyed_rows_without_listing_the_history(spark, tmp_pat
     latest = table.read(before=9)
     assert column_by(latest, "key", "value") == {"a": 5}
     assert len({Path(file).parent for file in latest.inputFiles()}) == 3
+
+
+def test_a_keyed_table_reads_only_the_columns_asked_for(spark, tmp_path, capsys):
+    schema = schemas.table(key=schemas.TEXT, value=schemas.LONG, remark=schemas.TEXT)
+    table = tables.KeyedTable(spark, str(tmp_path), schema, ["key"])
+    for batch in (0, 1):
+        table.upsert(spark.createDataFrame([("a", batch, "long")], schema), batch)
+    values = table.read().select("key", "value")
+    values.explain("formatted")
+    assert "remark" not in capsys.readouterr().out
+    assert column_by(values, "key", "value") == {"a": 1}
