@@ -171,3 +171,10 @@ def test_a_crowded_sieve_sets_no_good_row_aside(spark, monkeypatch):
     tables = curated_with_strays(spark, [None, *(f"X{number}" for number in range(39))])
     names = ("payments_clean", "unapplied_payments", "duplicate_invoice_rows")
     assert [tables[name].count() for name in names] == [200, 40, 30]
+
+
+def test_only_repeated_invoices_are_shuffled_to_be_deduplicated(spark, monkeypatch):
+    given, dedup = [], curation.dedup_invoices
+    monkeypatch.setattr(curation, "dedup_invoices", lambda rows: given.append(rows) or dedup(rows))
+    assert curated_with_strays(spark, [])["invoices_clean"].count() == 200
+    assert [rows.count() for rows in given] == [60]
