@@ -2,73 +2,82 @@
 
 Five rules are settled when a row arrives. The other two can change afterwards: an invoice row
 becomes a duplicate when its id comes again, and a payment stops being an orphan when its invoice
-comes. For those the state counts, per id, the invoice rows and each month's payments seen so far.
-A batch thus reads nothing but its own rows, their state and the customers.
+comes. For those the state counts, per id, the invoice rows and the payments seen so far. The months
+of payments that came without an invoice are kept in a table of their own, which a batch reads only
+if it brings such an invoice. Otherwise it reads its own rows, their state and the customers.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks import schemas
+from tallyworks.concurrency import run_together
 from tallyworks.functions.dates import month_start
-from tallyworks.functions.numbers import count_or_zero
 from tallyworks.operators import quality
 from tallyworks.operators.frames import mentioned_in, skew_join, stack
 from tallyworks.schemas import DATE, LONG, TEXT
-from tallyworks.sources.scratch import materialize
+from tallyworks.sources.scratch import materialize_all
 from tallyworks.streaming.runtime import StreamJob
 
 COUNTS = schemas.table(rule=TEXT, month=DATE, violation_count=LONG)
-
-# A frequency sketch with room for every month of the years 1 to 9999 never has to estimate. It
-# takes space only for the months that occur, which makes it an exact map from month to count.
-_ALL_MONTHS = 12 * 9999
-_PAYMENTS_BY_MONTH = f"""
-    approx_top_k(trunc(payment_date, 'month'), {_ALL_MONTHS}, {_ALL_MONTHS})
-    FILTER (WHERE payment_date IS NOT NULL) AS paid"""
+EARLY_PAYMENTS = schemas.table(invoice_id=TEXT, month=DATE, payments=LONG)
 
 
 def monitor_quality(job: StreamJob, customers: DataFrame) -> DataFrame:
     """Count violations per rule and month as rows arrive. Findings never stop the streams."""
     report = job.keyed_table("quality_violations", COUNTS, ["rule", "month"])
+    early = job.append_table("early_payments", EARLY_PAYMENTS)
 
     def handle(
         batch: int, invoices: DataFrame, payments: DataFrame, expenses: DataFrame, seen: DataFrame
     ) -> None:
-        earlier = materialize(_before_batch(seen, invoices))
+        earlier, orphans = materialize_all(
+            _before_batch(seen, stack([invoices, payments])), _orphans(payments, seen)
+        )
         billed = mentioned_in(invoices, customers, "customer_id")
         standalone = quality.standalone_violations(billed, invoices, payments, expenses)
         changes = [
             _one_each(standalone, F.col("rule"), "record_date"),
             _new_duplicates(invoices, seen, earlier),
-            _orphans(payments, earlier),
-            _adopted(earlier),
+            _orphan_counts(orphans, 1),
         ]
-        report.add(stack(changes), batch)
+        awaited = earlier.where(F.col("rows") == 0)
+        if not awaited.isEmpty():
+            adopted = early.read(batch).join(awaited, "invoice_id", "left_semi")
+            changes.append(_orphan_counts(adopted, -1))
+        run_together(
+            job.spark,
+            partial(report.add, stack(changes), batch),
+            partial(early.append, orphans.where(F.isnotnull("invoice_id")), batch),
+        )
 
     invoices = job.ledger("invoices").drop("subtotal_amount", "tax_amount")
     payments = job.ledger("payments").drop("customer_id", "payment_method")
     expenses = job.ledger("expenses").select("expense_id", "expense_date", "amount")
-    seen = _tally(stack([invoices, payments]), F.expr(_PAYMENTS_BY_MONTH))
+    seen = _tally(stack([invoices, payments]))
     job.run(handle, invoices=invoices, payments=payments, expenses=expenses, seen=seen)
     return report.read().where(F.col("violation_count") > 0)
 
 
-def _tally(mentions: DataFrame, *more: Column) -> DataFrame:
-    """Per invoice id, the number of invoice ``rows`` and the sum of their ``days``."""
-    days = F.sum(F.unix_date("invoice_date")).alias("days")
-    return mentions.groupBy("invoice_id").agg(F.count("invoice_date").alias("rows"), days, *more)
+def _tally(mentions: DataFrame) -> DataFrame:
+    """Per invoice id, the invoice ``rows``, the sum of their ``days``, and the ``payments``."""
+    return mentions.groupBy("invoice_id").agg(
+        F.count("invoice_date").alias("rows"),
+        F.sum(F.unix_date("invoice_date")).alias("days"),
+        F.count("payment_date").alias("payments"),
+    )
 
 
-def _before_batch(seen: DataFrame, invoices: DataFrame) -> DataFrame:
-    """For the ids of a batch, the invoice tally before it, and whether it ``invoiced`` them."""
-    own = _tally(invoices).toDF("invoice_id", "own_rows", "own_days")
-    return seen.join(own, "invoice_id", "left").select(
+def _before_batch(seen: DataFrame, mentions: DataFrame) -> DataFrame:
+    """For the ids that a batch invoices and that were known already, the tally before it."""
+    own = _tally(mentions).toDF("invoice_id", "own_rows", "own_days", "own_payments")
+    both = seen.where("rows > 0 AND rows + payments > 1").join(own, "invoice_id")
+    return both.where("own_rows > 0 AND rows + payments > own_rows + own_payments").select(
         "invoice_id",
-        "paid",
-        F.isnotnull("own_rows").alias("invoiced"),
-        (F.col("rows") - count_or_zero("own_rows")).alias("rows"),
-        (F.col("days") - count_or_zero("own_days")).alias("days"),
+        (F.col("rows") - F.col("own_rows")).alias("rows"),
+        (F.col("days") - F.col("own_days")).alias("days"),
     )
 
 
@@ -76,24 +85,22 @@ def _new_duplicates(invoices: DataFrame, seen: DataFrame, earlier: DataFrame) ->
     """The batch's rows of repeated ids, and the earlier rows that were alone until now."""
     repeats = skew_join(invoices, seen.where(F.col("rows") > 1), ["invoice_id"], "left_semi")
     # Where one row came earlier, the sum of earlier days is that row's own day.
-    no_longer_alone = earlier.where("invoiced AND rows = 1").select(F.date_from_unix_date("days"))
+    no_longer_alone = earlier.where(F.col("rows") == 1).select(F.date_from_unix_date("days"))
     dates = repeats.select("invoice_date").union(no_longer_alone)
     return _one_each(dates, F.lit(quality.DUPLICATE_INVOICE), "invoice_date")
 
 
-def _orphans(payments: DataFrame, earlier: DataFrame) -> DataFrame:
-    """The batch's payments whose invoice had not come before it, counted per id and month."""
+def _orphans(payments: DataFrame, seen: DataFrame) -> DataFrame:
+    """The batch's ``payments`` whose invoice has not come yet, counted per id and month."""
     counts = payments.groupBy("invoice_id", month_start("payment_date").alias("month")).agg(
-        F.lit(quality.UNKNOWN_INVOICE).alias("rule"), F.count("*").alias("violation_count")
+        F.count("*").alias("payments")
     )
-    return counts.join(earlier.where(F.col("rows") > 0), "invoice_id", "left_anti")
+    return counts.join(seen.where("rows > 0 AND payments > 0"), "invoice_id", "left_anti")
 
 
-def _adopted(earlier: DataFrame) -> DataFrame:
-    """Negative counts that take back all payments on the ids whose first invoice has just come."""
-    months = earlier.where("invoiced AND rows = 0").select(F.inline("paid"))
-    taken_back = months.select(F.lit(quality.UNKNOWN_INVOICE), "item", -F.col("count"))
-    return taken_back.toDF(*COUNTS.names)
+def _orphan_counts(orphans: DataFrame, sign: int) -> DataFrame:
+    counts = orphans.select(F.lit(quality.UNKNOWN_INVOICE), "month", sign * F.col("payments"))
+    return counts.toDF(*COUNTS.names)
 
 
 def _one_each(rows: DataFrame, rule: Column, date: str) -> DataFrame:

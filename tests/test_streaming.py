@@ -22,7 +22,7 @@ from tallyworks.plans import curation_sql, quality_sql
 from tallyworks.plans.books import Books
 from tallyworks.streaming import expenses, invoices, payments, quality, tables
 from tallyworks.streaming.runtime import StreamJob
-from tests.support import assert_same_rows, column_by, expected_rows
+from tests.support import assert_same_rows, column_by, day, expected_rows, ledger, ledger_table
 
 FILES = 3
 
@@ -180,3 +180,22 @@ def test_a_keyed_table_reads_only_the_columns_asked_for(spark, tmp_path, capsys)
     values.explain("formatted")
     assert "remark" not in capsys.readouterr().out
     assert column_by(values, "key", "value") == {"a": 1}
+
+
+def test_early_payments_wait_outside_the_state_until_their_invoice_comes(spark, tmp_path):
+    def deliver(number: int, **ledgers: list[dict]) -> dict:
+        for name in ("invoices", "payments", "expenses"):
+            (tmp_path / name).mkdir(exist_ok=True)
+            rows = ledger_table(name, ledgers.get(name, []))
+            pq.write_table(rows, tmp_path / name / f"{number}.parquet")
+        counts = quality.monitor_quality(job, ledger(spark, "customers", {}))
+        return column_by(counts, "month", "violation_count")
+
+    job, may, june = StreamJob(spark, tmp_path, tmp_path / "out"), "2024-05-01", "2024-06-01"
+    paid = [("known", may), ("late", may), ("late", june), ("late", june), (None, may)]
+    arrived = [{"invoice_id": invoice, "payment_date": date} for invoice, date in paid]
+    first = deliver(0, invoices=[{"invoice_id": "known"}], payments=arrived)
+    assert first == {day(may): 2, day(june): 2}
+    early = job.append_table("early_payments", quality.EARLY_PAYMENTS).read()
+    assert column_by(early, "month", "payments") == {day(may): 1, day(june): 2}
+    assert deliver(1, invoices=[{"invoice_id": "late"}], payments=arrived[1:2]) == {day(may): 1}
