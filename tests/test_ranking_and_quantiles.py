@@ -123,3 +123,10 @@ def test_stored_positions_cross_files_and_splits_unsorted(spark, configure, tmp_
     positions = column_by(with_stored_position(table, "position"), "line", "position")
     assert positions == {line: line for line in range(1, 1000)}
     assert with_stored_position(table.where("line < 0"), "position").isEmpty()
+
+
+def test_earlier_totals_of_ordinary_groups_need_no_slices(spark, monkeypatch):
+    frame = spark.range(1000).withColumn("grp", F.col("id") % 100)
+    monkeypatch.setattr(type(frame), "repartitionByRange", None)
+    totals = with_earlier_totals(frame, "grp", ["id"], {"n": F.lit(1)})
+    assert column_by(totals, "id", "n") == {number: number // 100 for number in range(1000)}
