@@ -178,3 +178,11 @@ def test_regression_stacks_its_rows_in_small_blocks(models):
 def test_forest_scores_in_many_tasks_however_the_rows_arrive(held_out, models):
     scored = models[RANDOM_FOREST].score(held_out.coalesce(1))
     assert scored.select(F.spark_partition_id()).distinct().count() >= 8
+
+
+def test_a_contest_encodes_the_test_rows_once(held_out, models, monkeypatch):
+    calls, encode = [], Preprocessor.with_features
+    monkeypatch.setattr(late_payment, "fit_models", lambda *_: models)
+    monkeypatch.setattr(Preprocessor, "with_features", lambda *a: calls.append(a) or encode(*a))
+    assert late_payment.hold_contest(held_out).predictions.count() == held_out.count()
+    assert len(calls) == 1
