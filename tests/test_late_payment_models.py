@@ -186,3 +186,9 @@ def test_a_contest_encodes_the_test_rows_once(held_out, models, monkeypatch):
     monkeypatch.setattr(Preprocessor, "with_features", lambda *a: calls.append(a) or encode(*a))
     assert late_payment.hold_contest(held_out).predictions.count() == held_out.count()
     assert len(calls) == 1
+
+
+def test_forest_takes_a_task_through_one_grove_at_a_time(held_out, models, capsys):
+    forest = models[RANDOM_FOREST]
+    forest.score(held_out).explain()
+    assert capsys.readouterr().out.count("Sort [_row") == len(forest.classifier.model.stages)
